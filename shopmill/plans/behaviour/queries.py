@@ -55,10 +55,15 @@ def burst_ips(spark: SparkSession, data_dir: str) -> DataFrame:
     return traffic.burst_ips(read_table(spark, data_dir, "shop_events"))
 
 
+def daily_visitor_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Summarise each day's visitors in a sketch that can answer any range of days."""
+    return traffic.daily_visitor_sketches(read_table(spark, data_dir, "shop_events"))
+
+
 def approx_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store daily visitor sketches and estimate daily, weekly and four-weekly visitors."""
-    sketches = traffic.daily_visitor_sketches(read_table(spark, data_dir, "shop_events"))
-    return traffic.active_visitors(write_table(sketches, f"{scratch_folder(spark)}/sketches"))
+    """Store those sketches and estimate daily, weekly and four-weekly visitors from them."""
+    location = f"{scratch_folder(spark)}/sketches"
+    return traffic.active_visitors(write_table(daily_visitor_sketches(spark, data_dir), location))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:

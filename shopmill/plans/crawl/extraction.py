@@ -65,6 +65,8 @@ FALLBACK_WORDS = ("product", "sku", "price", "name")
 
 NO_TITLE = "No title"
 
+_MATCH_TYPE = "struct<script_index: long, pattern_number: long, payload: string>"
+
 
 def fetched_pages(responses: DataFrame) -> DataFrame:
     """The responses that delivered a page. A missing body is an empty page."""
@@ -137,34 +139,35 @@ def readable_title(source: Column | str) -> Column:
 
 
 def without_backtracking(pattern: str) -> str:
-    """A payload pattern that finds the same candidates but does not stall on a large script.
+    """A payload pattern that finds the same candidates in time linear in the script's length.
 
-    If the rest of a pattern fails after the first occurrence of a quoted name, it fails after all
-    later ones too, so the search for each name is made atomic. Likewise, once a pattern has failed
-    from one opening, it would fail from every opening that its first gap reaches, so a second
-    alternative skips that far and yields an empty candidate.
+    Three kinds of retry can never succeed, and are cut out: trying a later occurrence of a quoted
+    name, trying a later `{` before the same `}`, and starting again at a later opening within the
+    stretch that has just failed. The last is skipped by an alternative with an empty candidate.
     """
     opening, gap = re.match(r"(.*?)(\.\*|\[\^\}\]\*)", pattern).groups()
-    atomic = re.sub(r'(\.|\[\^\}\])\*\??("\w+")', r"(?>\1*?\2)", pattern)
-    return f"(?sU){atomic}|{opening.replace('(', '')}{gap}"
+    direct = re.sub(r'(\.|\[\^\}\])\*\??("\w+")', r"(?>\1*?\2)", pattern)
+    direct = re.sub(r"\.\*\?\((\\\{.*)\)$", r"(?:[^{]++|(?!\1)\\{[^}]*+)*+(\1)", direct)
+    return f"{direct}|{opening.replace('(', '')}{gap}"
 
 
 def _pattern_match(scripts: Column | str) -> Column:
-    """The first valid candidate by script, then pattern, then position; later ones are not tried."""
-
-    def in_script(script: Column) -> Column:
-        def by_pattern(number: int, pattern: str) -> Column:
-            candidates = F.regexp_extract_all(script["body"], F.lit(without_backtracking(pattern)))
-            valid = F.filter(candidates, lambda text: _mentions(text, PAYLOAD_WORDS) & is_json(text))
-            labelled = F.transform(valid, lambda text: F.struct(script["index"], F.lit(number), text))
-            return F.get(labelled, 0).cast(found_type)
+    """The first valid candidate by script, pattern and position. The search stops at it."""
 
-        return F.coalesce(*(by_pattern(*entry) for entry in enumerate(PAYLOAD_PATTERNS, 1)))
+    def keep_searching(found: Column, script: Column) -> Column:
+        patterns = enumerate(PAYLOAD_PATTERNS, 1)
+        return F.coalesce(found, *(_first_candidate(script, *pattern) for pattern in patterns))
 
-    found_type = "struct<script_index: long, pattern_number: long, payload: string>"
     numbered = F.transform(scripts, lambda body, i: F.struct(i.alias("index"), body.alias("body")))
-    nothing = F.lit(None).cast(found_type)
-    return F.aggregate(numbered, nothing, lambda found, script: F.coalesce(found, in_script(script)))
+    return F.aggregate(numbered, F.lit(None).cast(_MATCH_TYPE), keep_searching)
+
+
+def _first_candidate(script: Column, number: int, pattern: str) -> Column:
+    regex = F.lit(f"(?sU){without_backtracking(pattern)}")
+    candidates = F.regexp_extract_all(script["body"], regex)
+    valid = F.filter(candidates, lambda text: _mentions(text, PAYLOAD_WORDS) & is_json(text))
+    matches = F.transform(valid, lambda text: F.struct(script["index"], F.lit(number), text))
+    return F.get(matches, 0).cast(_MATCH_TYPE)
 
 
 def _fallback_match(scripts: Column | str) -> Column:

@@ -21,6 +21,9 @@ log = logging.getLogger(__name__)
 EXPORTED = "exported"
 REJECTED = "rejected"
 
+# The collections that need no normalising.
+PLAIN_COLLECTIONS = ("raw_products", "ip_locations")
+
 
 @dataclass(frozen=True)
 class ExportReport:

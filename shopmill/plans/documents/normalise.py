@@ -1,10 +1,11 @@
 """Rewriting dumped lines of unknown shape into plain JSON documents."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmill.functions.json_text import string_field
+from shopmill.functions.json_text import is_json_object, string_field
 from shopmill.functions.rewriting import compact_document, normalised_document
+from shopmill.sources.files import read_lines
 
 # The fields in which the tracker writes "" for an empty list.
 ARRAY_FIELDS = ("option", "cart_products")
@@ -14,6 +15,11 @@ _EMPTY_STRING_VALUE = r'(?<=[:\[,])""(?!:)'
 _ANY_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 
+def read_documents(spark: SparkSession, location: str) -> DataFrame:
+    """The lines of JSONL files that are one JSON object, unchanged; the others are skipped."""
+    return read_lines(spark, location).where(is_json_object("line_text"))
+
+
 def with_document(lines: DataFrame) -> DataFrame:
     """Add each line's normalised `document`; null if the line is not one JSON object."""
     return lines.withColumn("document", normalised_document("line_text", ARRAY_FIELDS))

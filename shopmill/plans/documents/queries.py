@@ -9,7 +9,6 @@ from shopmill.plans.documents import daily_sales, export, fields, load, normalis
 from shopmill.sources.scratch import checkpoint, scratch_folder
 from shopmill.sources.tables import read_for_parsing, read_table
 
-EXPORTED_COLLECTIONS = ("raw_products", "ip_locations")
 DUMP_PREFIX = "summary"
 
 
@@ -28,7 +27,7 @@ def export_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def export_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the products and the IP table unchanged, and account for what arrived."""
     read = partial(read_table, spark, data_dir)
-    report = export.export_collections(spark, EXPORTED_COLLECTIONS, read, scratch_folder(spark))
+    report = export.export_collections(spark, export.PLAIN_COLLECTIONS, read, scratch_folder(spark))
     if not report.exported:
         raise RuntimeError(f"No collection could be exported: {report.failed}")
     return export.account_for(report.exported)

@@ -1,6 +1,6 @@
 """Building the whole warehouse from the four raw tables."""
 
-from dataclasses import dataclass, fields
+from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +24,18 @@ class RawTables:
     raw_products: DataFrame
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> "RawTables":
-        """Read the four tables of a folder against their declared schemas."""
-        return cls(*(read_table(spark, data_dir, table.name) for table in fields(cls)))
+    def read(
+        cls, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+    ) -> "RawTables":
+        """Read the tables of a folder. Rates that were loaded into the warehouse take precedence."""
+        read = partial(read_table, spark, data_dir)
+        read_rates = warehouse.read if warehouse and warehouse.has("exchange_rates") else read
+        return cls(
+            shop_events=read("shop_events"),
+            ip_locations=read("ip_locations"),
+            exchange_rates=read_rates("exchange_rates"),
+            raw_products=read("raw_products"),
+        )
 
 
 def publish_staging(

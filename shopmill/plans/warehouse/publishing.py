@@ -5,6 +5,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmill.sources.filesystem import exists, qualified
 from shopmill.sources.scratch import scratch_folder
 
 MODELS_BY_LAYER = {
@@ -58,13 +59,17 @@ class Warehouse:
             rows.createOrReplaceTempView(model)
         else:
             schema = self.schema_of(model)
-            folder = f"{self.location}/{schema}".replace("\\", "\\\\").replace("'", "\\'")
+            folder = self._folder(model).rpartition("/")[0].replace("\\", "\\\\").replace("'", "\\'")
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION '{folder}'")
             rows.write.saveAsTable(
                 self._name(model), "parquet", "overwrite", path=self._folder(model)
             )
         return self.spark.table(self._name(model))
 
+    def has(self, model: str) -> bool:
+        """True if a table has been written for the model."""
+        return exists(self.spark, self._folder(model))
+
     def read(self, model: str) -> DataFrame:
         """A published model. Tables are also found when another catalog registered them."""
         if stored_as(model) == "view" or self.spark.catalog.tableExists(self._name(model)):
@@ -75,7 +80,8 @@ class Warehouse:
         return model if stored_as(model) == "view" else f"{_quoted(self.schema_of(model))}.{model}"
 
     def _folder(self, model: str) -> str:
-        return f"{self.location}/{self.schema_of(model)}/{model}"
+        # The catalog would resolve a relative path against its own folder.
+        return qualified(self.spark, f"{self.location}/{self.schema_of(model)}/{model}")
 
 
 def _quoted(identifier: str) -> str:

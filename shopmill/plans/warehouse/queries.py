@@ -45,24 +45,44 @@ def derive_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_user(read_table(spark, data_dir, "shop_events"))
 
 
+def stg_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a view of the days on which any event happened."""
+    return _publish(derive_dates(spark, data_dir), "stg_date")
+
+
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the days on which any event happened."""
-    return _publish(derive_dates(spark, data_dir), "stg_date", "dim_date")
+    """Publish the days on which any event happened as a dimension table."""
+    return _publish(stg_date(spark, data_dir), "dim_date")
+
+
+def stg_ip_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a view of the valid places of the IP table."""
+    return _publish(derive_places(spark, data_dir), "stg_ip_location")
 
 
 def dim_ip_location(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the valid places of the IP table."""
-    return _publish(derive_places(spark, data_dir), "stg_ip_location", "dim_ip_location")
+    """Publish the valid places of the IP table as a dimension table."""
+    return _publish(stg_ip_location(spark, data_dir), "dim_ip_location")
+
+
+def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a view of the cleaned catalog."""
+    return _publish(derive_products(spark, data_dir), "stg_products")
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the cleaned catalog."""
-    return _publish(derive_products(spark, data_dir), "stg_products", "dim_products")
+    """Publish the cleaned catalog as a dimension table."""
+    return _publish(stg_products(spark, data_dir), "dim_products")
+
+
+def stg_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a view of the users that have exactly one email address."""
+    return _publish(derive_users(spark, data_dir), "stg_user")
 
 
 def dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the users that have exactly one email address."""
-    return _publish(derive_users(spark, data_dir), "stg_user", "dim_user")
+    """Publish the users that have exactly one email address as a dimension table."""
+    return _publish(stg_user(spark, data_dir), "dim_user")
 
 
 def stg_fact_sales_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,8 +173,5 @@ def _daily_figures(sales: DataFrame, moment: str) -> DataFrame:
     )
 
 
-def _publish(rows: DataFrame, *models: str) -> DataFrame:
-    warehouse = Warehouse.in_scratch(rows.sparkSession)
-    for model in models:
-        rows = warehouse.publish(model, rows)
-    return rows
+def _publish(rows: DataFrame, model: str) -> DataFrame:
+    return Warehouse.in_scratch(rows.sparkSession).publish(model, rows)

@@ -13,6 +13,7 @@ RECORDS_PER_FILE = 1_000_000
 # Standard CSV: quotes are doubled and outer spaces belong to the value. Spark's defaults differ.
 _CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "encoding": "UTF-8",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
@@ -41,7 +42,7 @@ def read_csv(
 
 def read_key_list(spark: SparkSession, location: str, key: str, header: bool = True) -> DataFrame:
     """Read a one-column CSV list. Keys stay text, so `007` is not `7`."""
-    return read_csv(spark, location, f"{key} string", header).dropna()
+    return read_csv(spark, location, f"{key} string", header).fillna("")
 
 
 def write_csv(

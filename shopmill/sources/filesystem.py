@@ -12,6 +12,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and an absolute path."""
+    file_system, path = _resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
 def finished_folders(spark: SparkSession, location: str) -> Iterator[str]:
     """Names of the subfolders that a Spark write has completed, from the greatest name down."""
     file_system, markers = _resolve(spark, f"{escape_glob(location)}/*/_SUCCESS")

@@ -1,22 +1,20 @@
 """The streams on a folder of raw tables: each catches up in scratch space and returns its table."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.functions.json_text import text_fields
 from shopmill.plans.crawl import PAIR
-from shopmill.plans.crawl.frontier import Frontier
 from shopmill.sources.scratch import scratch_folder
-from shopmill.sources.tables import read_table, stream_table
-from shopmill.streaming import behaviour, crawl, warehouse
-from shopmill.streaming.outputs import Output
+from shopmill.streaming import jobs
+from shopmill.streaming.outputs import LiveTable, Output
 
 
 def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise arriving documents into the typed raw table, and show where each line went."""
-    lines = stream_table(spark, data_dir, "event_documents")
-    stored = warehouse.ingest_events(lines, _scratch_output(spark)).result()
-    return stored.select(
+    return _caught_up(jobs.raw_events, spark, data_dir).select(
         "line_id",
         "outcome",
         F.col("_id").alias("doc_id"),
@@ -28,58 +26,47 @@ def stream_event_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the sales fact current as checkout events arrive."""
-    return warehouse.maintain_fact(
-        stream_table(spark, data_dir, "shop_events"),
-        read_table(spark, data_dir, "ip_locations"),
-        read_table(spark, data_dir, "exchange_rates"),
-        _scratch_output(spark),
-    ).result()
+    return _caught_up(jobs.sales_fact, spark, data_dir)
 
 
 def stream_dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the user dimension current."""
-    events = stream_table(spark, data_dir, "shop_events")
-    return warehouse.maintain_users(events, _scratch_output(spark)).result()
+    """Keep the user dimension current, withdrawing users as soon as they have two addresses."""
+    return _caught_up(jobs.users, spark, data_dir)
 
 
 def stream_product_discovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed the crawl queue with products as soon as they first appear."""
-    events = stream_table(spark, data_dir, "shop_events")
-    listed = Frontier.from_tables(spark, data_dir)
-    return crawl.queue_new_products(events, listed, _scratch_output(spark)).result()
+    return _caught_up(jobs.crawl_queue, spark, data_dir)
 
 
 def stream_ledger_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each pair's current crawl status from the stream of ledger writes."""
-    entries = stream_table(spark, data_dir, "crawl_ledger")
-    return crawl.maintain_ledger(entries, _scratch_output(spark)).result()
+    return _caught_up(jobs.ledger_state, spark, data_dir)
 
 
 def stream_page_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract page records while responses are still arriving."""
-    responses = stream_table(spark, data_dir, "page_responses")
-    records = crawl.maintain_page_records(responses, _scratch_output(spark)).result()
+    records = _caught_up(jobs.page_records, spark, data_dir)
     fields = F.inline(F.array(text_fields("file_text", ["name", "price"])))
     return records.select(*PAIR, "response_id", "outcome", fields)
 
 
 def stream_hourly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep live hourly counts of events and visitors per event type."""
-    events = stream_table(spark, data_dir, "shop_events")
-    return behaviour.count_hourly_traffic(events, _scratch_output(spark)).result()
+    return _caught_up(jobs.hourly_traffic, spark, data_dir)
 
 
 def stream_visitor_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maintain visitor sessions, merging those that late events connect."""
-    events = stream_table(spark, data_dir, "shop_events")
-    return behaviour.maintain_sessions(events, _scratch_output(spark)).result()
+    return _caught_up(jobs.sessions, spark, data_dir)
 
 
 def stream_cart_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match cart additions with purchases of the same product within an hour."""
-    events = stream_table(spark, data_dir, "shop_events")
-    return behaviour.match_conversions(events, _scratch_output(spark)).result()
+    return _caught_up(jobs.cart_conversions, spark, data_dir)
 
 
-def _scratch_output(spark: SparkSession) -> Output:
-    return Output(scratch_folder(spark))
+def _caught_up(
+    start: Callable[[SparkSession, str, Output], LiveTable], spark: SparkSession, data_dir: str
+) -> DataFrame:
+    return start(spark, data_dir, Output(scratch_folder(spark))).result()
