@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from shopmill.operators.joins import lookup, tiled_join
 from shopmill.operators.keyed import top_per_key
-from shopmill.sources.scratch import checkpoint
+from shopmill.sources.scratch import materialise
 
 LARGE_BASKET = 200
 
@@ -61,7 +61,7 @@ def frequent_sets(
     for size in range(2, max_size + 1):
         frequent = stored.pair_counts(min_count).where("item < partner")
         if size < max_size:
-            frequent = checkpoint(frequent)
+            frequent = materialise(frequent)
             stored = _Baskets.store(stored.extensions(frequent), large)
         levels.append(frequent)
     return reduce(DataFrame.unionByName, levels).select(
@@ -88,7 +88,7 @@ class _Baskets:
 
     @classmethod
     def store(cls, rows: DataFrame, large: int) -> "_Baskets":
-        rows = checkpoint(rows)
+        rows = materialise(rows)
         count, large_count = rows.agg(F.count("*"), F.count_if(F.size("items") > large)).first()
         return cls(rows, large, count, large_count > 0)
 
@@ -150,7 +150,7 @@ class _Baskets:
         enough = tiled_join(
             shared.where(F.col("shared") >= min_count), classes, ["scope", "item_class"]
         )
-        large_only = tiled_join(checkpoint(enough), partner_classes, ["scope", "partner_class"])
+        large_only = tiled_join(materialise(enough), partner_classes, ["scope", "partner_class"])
         return (
             topped_up.select(*_PAIR, total.alias("count"))
             .union(large_only.where("item != partner").select(*_PAIR, "shared"))
@@ -165,8 +165,8 @@ class _Baskets:
             F.bit_xor(F.xxhash64(F.lit(1), "basket")).alias("high"),
             F.bit_xor(F.xxhash64(F.lit(2), "basket")).alias("low"),
         )
-        classes = checkpoint(members.groupBy("scope", "item").agg(fingerprint.alias("item_class")))
-        present = checkpoint(lookup(members, classes, ["scope", "item"]).drop("item").distinct())
+        classes = materialise(members.groupBy("scope", "item").agg(fingerprint.alias("item_class")))
+        present = materialise(lookup(members, classes, ["scope", "item"]).drop("item").distinct())
         together = tiled_join(present, present.withColumnsRenamed(_AS_PARTNER), ["scope", "basket"])
         by_classes = together.groupBy("scope", "item_class", "partner_class")
-        return classes, checkpoint(by_classes.agg(F.count("*").alias("shared")))
+        return classes, materialise(by_classes.agg(F.count("*").alias("shared")))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.operators.joins import lookup
-from shopmill.sources.scratch import checkpoint
+from shopmill.sources.scratch import materialise
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +19,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = checkpoint(links.where("node != root").distinct())
+    links = materialise(links.where("node != root").distinct())
     while not _are_stars(links):
-        links = checkpoint(_small_star(_large_star(links)))
+        links = materialise(_small_star(_large_star(links)))
     return links
 
 

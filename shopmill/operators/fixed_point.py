@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.operators.joins import lookup
-from shopmill.sources.scratch import checkpoint
+from shopmill.sources.scratch import materialise
 
 # Edges plus nodes up to which a graph, a few megabytes, costs less to solve than to schedule.
 SMALL_GRAPH_ROWS = 500_000
@@ -18,7 +18,7 @@ TOLERANCE = 1e-10
 MAX_STEPS = 10_000
 
 _DENSE_NODES = 1_000
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_PLAN = 8
 
 
 def solve_fixed_point(
@@ -38,14 +38,14 @@ def solve_fixed_point(
 
 def _iterate_on_spark(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     values = nodes.withColumnRenamed("base", "value")
-    for _ in range(MAX_STEPS // _STEPS_PER_CHECKPOINT):
+    for _ in range(MAX_STEPS // _STEPS_PER_PLAN):
         earlier = values.withColumnRenamed("value", "earlier")
-        # The steps between two checkpoints form one plan, which shuffles the edges only once.
-        for _ in range(_STEPS_PER_CHECKPOINT):
+        # These steps form one plan, which shuffles the edges only once.
+        for _ in range(_STEPS_PER_PLAN):
             sent = lookup(edges, values.withColumnRenamed("node", "source"), ["source"], "inner")
             received = nodes.union(sent.select("target", F.col("weight") * F.col("value")))
             values = received.groupBy("node").agg(F.sum("base").alias("value"))
-        compared = checkpoint(values.join(earlier, "node"))
+        compared = materialise(values.join(earlier, "node"))
         values = compared.select("node", "value")
         if compared.where(F.col("value") - F.col("earlier") > TOLERANCE * F.col("value")).isEmpty():
             return values

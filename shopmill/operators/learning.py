@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.operators.columns import array_constant
-from shopmill.sources.scratch import checkpoint, scratch_folder
+from shopmill.sources.scratch import materialise, scratch_folder
 
 
 def with_probability(
@@ -23,7 +23,7 @@ def with_probability(
     the L2 penalty, counted in examples. Equal examples are merged before the fit.
     """
     merged = examples.groupBy("tokens", F.col("label").cast("double").alias("label"))
-    weighted = checkpoint(merged.count())
+    weighted = materialise(merged.count())
     total, positives = weighted.agg(F.sum("count"), F.sum(F.col("count") * F.col("label"))).first()
     if not total or positives in (0, total):
         return rows.withColumn(name, F.lit(((positives or 0) + 1) / ((total or 0) + 2)))
@@ -46,7 +46,7 @@ def area_under_roc(rows: DataFrame, label: str, score: str) -> float:
 
 def with_cluster(rows: DataFrame, point: Column, clusters: int, name: str) -> DataFrame:
     """Number each row's k-means cluster from 0. All are used if there are enough distinct points."""
-    points = checkpoint(rows.groupBy(point.alias("point")).count())
+    points = materialise(rows.groupBy(point.alias("point")).count())
     centres = [centre for centre, _ in points.take(clusters + 1)]
     if len(centres) > clusters:
         learner = KMeans(k=clusters, weightCol="count", seed=1, maxIter=100, tol=5e-3)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from shopmill.operators.joins import lookup, tiled_join
 from shopmill.operators.keyed import duplicate_keys
-from shopmill.sources.scratch import checkpoint
+from shopmill.sources.scratch import materialise
 
 
 def similar_pairs(rows: DataFrame, threshold: Fraction) -> DataFrame:
@@ -23,7 +23,7 @@ def similar_pairs(rows: DataFrame, threshold: Fraction) -> DataFrame:
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
     ordered = rows.select("key", F.sort_array("tokens").alias("tokens"))
-    members = checkpoint(ordered.withColumn("set_id", F.md5(F.to_json("tokens"))))
+    members = materialise(ordered.withColumn("set_id", F.md5(F.to_json("tokens"))))
     sets = members.select("set_id", "tokens").distinct()
 
     compared = lookup(_candidates(sets, threshold), sets, ["set_id"])
@@ -36,7 +36,7 @@ def similar_pairs(rows: DataFrame, threshold: Fraction) -> DataFrame:
     equal = duplicate_keys(members, ["set_id"]).select("set_id", "set_id", F.lit(1.0))
 
     keys = members.select("set_id", "key")
-    one_end = checkpoint(lookup(keys, similar.union(equal), ["set_id"], "inner"))
+    one_end = materialise(lookup(keys, similar.union(equal), ["set_id"], "inner"))
     both_ends = tiled_join(one_end, _as_other(keys), ["other_set_id"])
     return both_ends.where("set_id != other_set_id OR key < other_key").select(
         F.least("key", "other_key").alias("key"),
@@ -55,7 +55,7 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
 
     size, other_size = F.col("size"), F.col("other_size")
     overlap_share = threshold / (1 + threshold)
-    prefixes = checkpoint(ranked.where(_at_least(F.col("room"), threshold, size)))
+    prefixes = materialise(ranked.where(_at_least(F.col("room"), threshold, size)))
     smaller = prefixes.where(_at_least(F.col("room"), 2 * overlap_share, size))
     larger = _as_other(prefixes).withColumnRenamed("other_token", "token")
     return (

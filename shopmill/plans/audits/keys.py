@@ -11,7 +11,7 @@ from shopmill.operators.columns import with_blank_rows
 from shopmill.operators.joins import lookup
 from shopmill.operators.keyed import duplicate_keys
 from shopmill.plans.warehouse.dimensions import identified_events
-from shopmill.sources.scratch import checkpoint
+from shopmill.sources.scratch import materialise
 
 FOREIGN_KEYS = {
     "dim_date": "date_key",
@@ -55,7 +55,7 @@ def orphan_keys(fact: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFra
 def conflicting_users(events: DataFrame) -> DataFrame:
     """The users that the user dimension drops, with each of their competing addresses."""
     sightings = identified_events(events).groupBy("user_key", "email_address")
-    addresses = checkpoint(sightings.agg(F.count_distinct("_id").alias("event_count")))
+    addresses = materialise(sightings.agg(F.count_distinct("_id").alias("event_count")))
     # All guests share one key, so the addresses are counted by grouping and not in a window.
     conflicts = duplicate_keys(addresses, ["user_key"], "address_count")
     return lookup(addresses, conflicts, ["user_key"], "inner").select(

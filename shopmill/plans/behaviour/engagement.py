@@ -10,7 +10,7 @@ from shopmill.functions.urls import DEFAULT_BRAND
 from shopmill.operators.joins import lookup
 from shopmill.plans.behaviour.visits import count_of, each_once
 from shopmill.plans.discovery.hosts import on_storefronts
-from shopmill.sources.scratch import checkpoint
+from shopmill.sources.scratch import materialise
 
 _RECOMMENDATION_STAGES = {
     "shown": event_types.RECOMMENDATION_SHOWN,
@@ -55,7 +55,7 @@ def option_popularity(events: DataFrame, products: DataFrame) -> DataFrame:
         .dropna(subset=labels)
         .groupBy("category_name", *(ascii_lower(label).alias(label) for label in labels))
     )
-    values = checkpoint(
+    values = materialise(
         choices.agg(F.count("*").alias("choices"), F.count_distinct("ip").alias("visitors"))
     )
     # An option such as an engraving has any number of values, so its total is not a window.

@@ -10,7 +10,7 @@ from shopmill.operators.fixed_point import SMALL_GRAPH_ROWS, solve_fixed_point
 from shopmill.operators.joins import lookup
 from shopmill.operators.timeline import Running
 from shopmill.plans.behaviour.sessions import along_sessions, latest, session_events
-from shopmill.sources.scratch import checkpoint
+from shopmill.sources.scratch import materialise
 
 DAMPING = 0.85
 
@@ -31,9 +31,9 @@ def navigation_rank(
     Random jumps and dead ends both spread evenly, so together they add the same amount to every
     product. Solving with 1 for that amount and scaling afterwards gives the same scores.
     """
-    moves = checkpoint(product_moves(events))
+    moves = materialise(product_moves(events))
     ends = moves.unpivot("moves", ["source", "target"], "end", "node")
-    products = checkpoint(
+    products = materialise(
         ends.groupBy("node").agg(
             sum_or_zero(F.when(F.col("end") == "target", F.col("moves"))).alias("moves_in"),
             sum_or_zero(F.when(F.col("end") == "source", F.col("moves"))).alias("moves_out"),
@@ -63,7 +63,7 @@ def checkout_reach(events: DataFrame, small_graph_rows: int = SMALL_GRAPH_ROWS)
         previous=latest("collection"),
         paid=Running(F.max, F.when(F.col("collection") == PAID_ORDER, True)),
     )
-    arrivals = checkpoint(
+    arrivals = materialise(
         steps.where("collection IS NOT NULL AND paid IS NULL")
         .groupBy(F.col("previous.value").alias("origin"), F.col("collection").alias("destination"))
         .count()
@@ -74,7 +74,7 @@ def checkout_reach(events: DataFrame, small_graph_rows: int = SMALL_GRAPH_ROWS)
     )
     visited = arrivals.where(~ordered).groupBy(F.col("destination").alias("node"))
     types = visited.agg(F.sum(count).alias("move_count")).join(onward, "node", "left").fillna(0)
-    types = checkpoint(types.withColumn("base", F.col("orders") / F.col("move_count")))
+    types = materialise(types.withColumn("base", F.col("orders") / F.col("move_count")))
     # The chance of an order flows backwards, from the next event's type to the one before it.
     moves = lookup(arrivals.where(~ordered), types.withColumnRenamed("node", "origin"), ["origin"], "inner")
     edges = moves.selectExpr(

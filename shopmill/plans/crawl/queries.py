@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shopmill.plans.crawl import attempts, extraction, health, ledger, run
 from shopmill.plans.crawl.frontier import Frontier
 from shopmill.sources.files import write_table
-from shopmill.sources.scratch import checkpoint, scratch_folder
+from shopmill.sources.scratch import materialise, scratch_folder
 from shopmill.sources.tables import read_for_parsing, read_table
 
 
@@ -95,7 +95,7 @@ def upsert_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     before = stored.read()
     frontier = Frontier.from_tables(spark, data_dir)
     resolved = frontier.keep_pending(resolve_attempts(spark, data_dir), before)
-    changes = checkpoint(run.ledger_changes(resolved, datetime.now(UTC)))
+    changes = materialise(run.ledger_changes(resolved, datetime.now(UTC)))
     stored.upsert(changes)
     return ledger.describe_merge(before, changes, stored.read())
 

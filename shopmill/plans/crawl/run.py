@@ -15,7 +15,7 @@ from shopmill.plans.crawl.attempts import FAILED_ALL_ATTEMPTS
 from shopmill.plans.crawl.frontier import Frontier
 from shopmill.plans.crawl.ledger import FAILED, SUCCESS, open_ledger
 from shopmill.sources.keyed_table import KeyedTable
-from shopmill.sources.scratch import checkpoint
+from shopmill.sources.scratch import materialise
 
 
 @dataclass(frozen=True)
@@ -55,7 +55,7 @@ def run_crawl(
     """
     extracted_at = extracted_at or datetime.now(UTC)
     statuses = store.ledger.read()
-    outcomes = checkpoint(frontier.keep_pending(records.page_outcomes(responses), statuses))
+    outcomes = materialise(frontier.keep_pending(records.page_outcomes(responses), statuses))
     store.records.upsert(
         records.page_records(outcomes, extracted_at, frontier.url_format, exact_field_count)
     )

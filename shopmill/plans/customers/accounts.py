@@ -11,7 +11,7 @@ from shopmill.operators.columns import with_costly_column
 from shopmill.operators.components import connected_components
 from shopmill.operators.joins import lookup
 from shopmill.operators.timeline import SLOT_WIDTH, Running, with_history
-from shopmill.sources.scratch import checkpoint
+from shopmill.sources.scratch import materialise
 
 _EVENTS_PER_SLOT = 1_000_000
 
@@ -25,7 +25,7 @@ def account_events(events: DataFrame) -> DataFrame:
 
 def email_history(events: DataFrame) -> DataFrame:
     """Each account's email addresses as dated versions. An address that returns is a new version."""
-    boundaries = checkpoint(_version_boundaries(events))
+    boundaries = materialise(_version_boundaries(events))
     # Every boundary but an account's first closes the version that the one before it opened.
     closing = with_history(
         boundaries,
@@ -78,7 +78,7 @@ def identity_groups(events: DataFrame) -> DataFrame:
     """
     spellings = account_events(events.select("user_id_db", "email_address").distinct())
     address = ascii_lower(non_blank("email_address")).alias("address")
-    sightings = checkpoint(spellings.select("user_key", address).distinct())
+    sightings = materialise(spellings.select("user_key", address).distinct())
     owners = sightings.dropna().groupBy("address").agg(F.min("user_key").alias("owner"))
     links = lookup(sightings, owners, ["address"], "inner").select("user_key", "owner")
     roots = connected_components(links).toDF("user_key", "root")

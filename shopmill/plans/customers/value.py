@@ -9,7 +9,7 @@ from shopmill.functions.numbers import sum_or_zero, to_cents
 from shopmill.operators.columns import attach_scalar
 from shopmill.operators.learning import with_cluster
 from shopmill.operators.positions import with_rank_scores
-from shopmill.sources.scratch import checkpoint
+from shopmill.sources.scratch import materialise
 
 MEASURES = ("recency_days", "order_count", "revenue_usd")
 
@@ -17,7 +17,7 @@ MEASURES = ("recency_days", "order_count", "revenue_usd")
 def buyer_measures(fact: DataFrame) -> DataFrame:
     """The three measures per account. Recency counts back from the latest sale to any account."""
     known = fact.where(F.isnotnull("date_key") & (F.col("user_key") != MISSING_KEY))
-    buyers = checkpoint(
+    buyers = materialise(
         known.groupBy("user_key").agg(
             key_date(F.max("date_key")).alias("last_sale"),
             F.count_distinct("order_key").alias("order_count"),

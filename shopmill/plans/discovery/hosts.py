@@ -13,7 +13,7 @@ from shopmill.functions.urls import DEFAULT_BRAND, is_storefront, storefront_nam
 from shopmill.operators.columns import with_costly_column
 from shopmill.operators.positions import number_rows
 from shopmill.sources.files import observed, read_key_list, write_csv
-from shopmill.sources.scratch import checkpoint
+from shopmill.sources.scratch import materialise
 
 log = logging.getLogger(__name__)
 
@@ -100,6 +100,6 @@ def compare_hosts(saved: DataFrame, batch: DataFrame) -> DataFrame:
 
 def merge_hosts(batch: DataFrame, location: str) -> DataFrame:
     """Append a batch's unknown hosts to the CSV list at `location`; return the comparison."""
-    compared = checkpoint(compare_hosts(read_hosts(batch.sparkSession, location), batch))
+    compared = materialise(compare_hosts(read_hosts(batch.sparkSession, location), batch))
     write_csv(compared.where("is_new").select("domain"), location, mode="append")
     return compared

@@ -10,7 +10,7 @@ from shopmill.functions.json_text import field_names, is_json_object
 from shopmill.functions.numbers import sum_or_zero
 from shopmill.functions.rewriting import TYPE_COUNTS_SCHEMA, count_value_types
 from shopmill.sources.files import write_lines
-from shopmill.sources.scratch import checkpoint
+from shopmill.sources.scratch import materialise
 
 log = logging.getLogger(__name__)
 
@@ -35,7 +35,7 @@ def field_usage(lines: DataFrame) -> DataFrame:
 
 def save_field_list(lines: DataFrame, location: str) -> FieldsReport:
     """Write the sorted top-level fields as one JSON array, a line at a time."""
-    usage = checkpoint(field_usage(lines))
+    usage = materialise(field_usage(lines))
     fields = usage.select("field").dropna()
     skipped, last = usage.agg(
         sum_or_zero(F.when(F.isnull("field"), F.col("lines"))), F.max("field")

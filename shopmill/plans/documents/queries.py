@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.plans.documents import daily_sales, export, fields, load, normalise
-from shopmill.sources.scratch import checkpoint, scratch_folder
+from shopmill.sources.scratch import materialise, scratch_folder
 from shopmill.sources.tables import read_for_parsing, read_table
 
 DUMP_PREFIX = "summary"
@@ -19,7 +19,7 @@ def read_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise and export every event document, and describe each one."""
-    normalised = checkpoint(normalise.with_document(read_dump(spark, data_dir)))
+    normalised = materialise(normalise.with_document(read_dump(spark, data_dir)))
     export.export_documents(normalised, f"{scratch_folder(spark)}/export")
     return normalise.describe_documents(normalised)
 

@@ -17,7 +17,7 @@ from shopmill.plans.behaviour.visits import each_once
 from shopmill.plans.discovery.hosts import on_storefronts
 from shopmill.plans.predictions import Prediction
 from shopmill.plans.warehouse.fact import paid_orders
-from shopmill.sources.scratch import checkpoint
+from shopmill.sources.scratch import materialise
 
 HISTORY_DAYS = 84
 HORIZON_DAYS = 14
@@ -35,7 +35,7 @@ def forecast_orders(
     orders = on_storefronts(paid_orders(events).where(F.isnotnull("time_stamp")), brand)
     day, count = F.col("day"), F.col("count")
     dated = each_once(orders, "storefront", F.datediff("time_stamp", F.lit(first_day)).alias("day"))
-    daily = checkpoint(dated.groupBy("storefront", "day").count())
+    daily = materialise(dated.groupBy("storefront", "day").count())
 
     in_history = day.between(-HISTORY_DAYS, -1)
     totals = dict(daily.where(in_history).groupBy("day").sum("count").collect())

@@ -8,7 +8,7 @@ from shopmill.functions.text import ascii_lower, distinct_words
 from shopmill.operators.keyed import first_per_key
 from shopmill.operators.learning import with_probability
 from shopmill.plans.predictions import Prediction
-from shopmill.sources.scratch import checkpoint
+from shopmill.sources.scratch import materialise
 
 MEN = "men"
 WOMEN = "women"
@@ -29,7 +29,7 @@ def impute_gender(products: DataFrame) -> Prediction:
         .when(F.pmod("product_key", F.lit(HELD_OUT_EVERY)) == 0, "test")
         .otherwise("train")
     )
-    described = checkpoint(
+    described = materialise(
         versions.select(
             "product_key", split.alias("split"), gender.alias("known_gender"), _tokens().alias("tokens")
         )

@@ -12,7 +12,7 @@ from shopmill.operators.learning import area_under_roc, with_probability
 from shopmill.operators.timeline import Running
 from shopmill.plans.behaviour.sessions import along_sessions, session_events
 from shopmill.plans.predictions import Prediction
-from shopmill.sources.scratch import checkpoint
+from shopmill.sources.scratch import materialise
 
 OPENING_EVENTS = 3
 
@@ -52,7 +52,7 @@ def session_openings(events: DataFrame) -> DataFrame:
 
 def predict_purchases(events: DataFrame, cutoff: datetime) -> Prediction:
     """Learn from the sessions that end before `cutoff` and score those that start at or after it."""
-    sessions = checkpoint(session_openings(events))
+    sessions = materialise(session_openings(events))
     past = sessions.where(F.col("session_end") < utc_literal(cutoff))
     scored = with_probability(
         sessions.where(F.col("session_start") >= utc_literal(cutoff)),

@@ -14,7 +14,7 @@ from shopmill.operators.timeline import SLOT_WIDTH, Running, with_history
 from shopmill.plans.behaviour.visits import product_actions
 from shopmill.plans.customers.accounts import account_events
 from shopmill.plans.predictions import Prediction
-from shopmill.sources.scratch import checkpoint
+from shopmill.sources.scratch import materialise
 
 # Two products are related when an account comes to them within this many products of each other.
 CONTEXT = 5
@@ -31,9 +31,9 @@ def recommend_products(events: DataFrame, cutoff: datetime, count: int = 10) ->
     those who went on to any unseen one, and the same share for the most popular products.
     """
     interactions = account_events(product_actions(events, PRODUCT_VIEW, CART_ADD))
-    first_met = checkpoint(interactions.groupBy(*_USER_PRODUCT).agg(F.min("time_stamp").alias("met")))
+    first_met = materialise(interactions.groupBy(*_USER_PRODUCT).agg(F.min("time_stamp").alias("met")))
     earlier = F.col("met") < utc_literal(cutoff)
-    history = checkpoint(_numbered_history(first_met.where(earlier)))
+    history = materialise(_numbered_history(first_met.where(earlier)))
     audiences = history.groupBy("product_key").agg((-F.count("*")).alias("fewer_users"))
     popularity, _ = number_rows(audiences, ["fewer_users", "product_key"], "place")
     popular = _popular_unseen(history, popularity, count)
@@ -45,7 +45,7 @@ def recommend_products(events: DataFrame, cutoff: datetime, count: int = 10) ->
     votes = votes.union(popular.select(*_USER_PRODUCT, 1e-6 / F.col("place")))
     scores = votes.groupBy(*_USER_PRODUCT).agg(F.round(F.sum("score"), 12).alias("score"))
     offers = top_per_key(scores, ["user_key"], [F.desc("score"), "product_key"], count, "offer_rank")
-    offers = checkpoint(offers.select("user_key", "offer_rank", "product_key", "score"))
+    offers = materialise(offers.select("user_key", "offer_rank", "product_key", "score"))
 
     later = lookup(first_met.where(~earlier), popularity, ["product_key"], "left_semi")
     later = lookup(later, history.where("position = 0"), ["user_key"], "left_semi")

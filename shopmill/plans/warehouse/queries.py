@@ -7,7 +7,7 @@ from shopmill.functions.numbers import sum_or_zero
 from shopmill.plans.warehouse import build, dimensions, fact, marts, quality
 from shopmill.plans.warehouse.incremental import IncrementalFact
 from shopmill.plans.warehouse.publishing import Warehouse
-from shopmill.sources.scratch import checkpoint, scratch_folder
+from shopmill.sources.scratch import materialise, scratch_folder
 from shopmill.sources.tables import read_table
 
 # An `_id` starts with the second of arrival in hex; this one falls on 4 February 2024.
@@ -157,7 +157,7 @@ def fact_incremental_merge(
     is_early = F.col("_id") < second_load_from_id
 
     stored.merge("early", events.where(is_early), ip_locations, rates)
-    before = checkpoint(_daily_figures(stored.read(), "before").drop("quantity_before"))
+    before = materialise(_daily_figures(stored.read(), "before").drop("quantity_before"))
     stored.merge("late", events.where(~is_early), ip_locations, rates)
     both = before.unionByName(_daily_figures(stored.read(), "after"), allowMissingColumns=True)
 

@@ -6,13 +6,23 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmill.sources.files import write_table
 from shopmill.sources.filesystem import make_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
+def materialise(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a scratch table, cutting their lineage.
+
+    Unlike a checkpoint, a table tells the planner its true size. A checkpoint keeps the estimate,
+    which every join multiplies, until planning alone stalls an iterative job.
+    """
+    return write_table(rows, f"{scratch_folder(rows.sparkSession)}/rows")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows once and store them reliably, cutting their lineage."""
+    """Compute the rows once into a reliable checkpoint, which keeps their partitions and order."""
     _shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
