@@ -10,22 +10,23 @@ from collections.abc import Sequence
 from typing import Literal, get_args, get_origin
 
 from shopmill.commands import COMMANDS
-from shopmill.session import build_session
+from shopmill.session import build_session, local_settings
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job. The exit status is 1 if the job reports that it did not succeed."""
     options = vars(build_parser().parse_args(arguments))
-    command = options.pop("command")
+    command, cores = options.pop("command"), options.pop("local")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shopmill").setLevel(logging.INFO)
-    succeeded = command(build_session(f"shopmill {command.__name__}"), **options)
-    return 1 if succeeded is False else 0
+    spark = build_session(f"shopmill {command.__name__}", local_settings(cores) if cores else None)
+    return 1 if command(spark, **options) is False else 0
 
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser("shopmill", description="Analytics jobs for an online shop.")
+    parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:
         description = inspect.getdoc(command)

@@ -60,6 +60,7 @@ REPORTS = {
         audits.localized_prices,
         audits.cart_item_audit,
         audits.repeated_checkouts,
+        audits.revenue_by_correction,
         audits.fact_orphan_keys,
         audits.conflicting_users,
         customers.user_email_history,
@@ -128,7 +129,9 @@ def shard_product_ids(
     product_ids.save_shards(ids, output, shard_size)
 
 
-def list_pending(spark: SparkSession, host_list: str, id_list: str, store: str, output: str) -> None:
+def list_pending(
+    spark: SparkSession, host_list: str, id_list: str, store: str, output: str
+) -> None:
     """Write the pairs that are still to be fetched, with their URLs, as Parquet."""
     statuses = CrawlStore.at(spark, store).ledger.read()
     files.write_table(Frontier.from_csv(spark, host_list, id_list).pending(statuses), output)
@@ -204,6 +207,11 @@ def export_catalog(spark: SparkSession, product_table: str, output: str) -> None
     catalog_export.export_catalog(spark.read.parquet(product_table), output)
 
 
+def load_products(spark: SparkSession, product_table: str, output: str) -> None:
+    """Write the products table as the typed raw catalog that the warehouse reads."""
+    files.write_table(products.as_raw_products(spark.read.parquet(product_table)), output)
+
+
 def export_events(
     spark: SparkSession, dump: str, output: str, records_per_file: int = files.RECORDS_PER_FILE
 ) -> None:
@@ -223,7 +231,12 @@ def export_collections(
 
 
 def compact_jsonl(
-    spark: SparkSession, folder: str, prefix: str, output: str, suffix: str = ".jsonl", parts: int = 0
+    spark: SparkSession,
+    folder: str,
+    prefix: str,
+    output: str,
+    suffix: str = ".jsonl",
+    parts: int = 0,
 ) -> None:
     """Merge the files of a folder that share a prefix, into at most --parts files if given."""
     export.compact_lines(files.read_unnumbered_lines(spark, folder), output, prefix, suffix, parts)
@@ -312,8 +325,8 @@ def recommend_products(spark: SparkSession, data_dir: str, cutoff: str, output:
 
 def score_sessions(spark: SparkSession, data_dir: str, cutoff: str, output: str) -> None:
     """Write the purchase probability of each session from an ISO date on."""
-    scores = predictions.session_purchase_propensity(spark, data_dir, datetime.fromisoformat(cutoff))
-    files.write_table(scores, output)
+    moment = datetime.fromisoformat(cutoff)
+    files.write_table(predictions.session_purchase_propensity(spark, data_dir, moment), output)
 
 
 def forecast_orders(spark: SparkSession, data_dir: str, first_day: str, output: str) -> None:
@@ -342,8 +355,8 @@ def _rules(corrections: Sequence[str]) -> Rules:
     return Rules(**dict.fromkeys(corrections, True))
 
 
-def _warehouse(spark: SparkSession, location: str, default: str, others: Sequence[str]) -> Warehouse:
-    return Warehouse(spark, location, default, dict(entry.split("=", 1) for entry in others))
+def _warehouse(spark: SparkSession, folder: str, default: str, others: Sequence[str]) -> Warehouse:
+    return Warehouse(spark, folder, default, dict(entry.split("=", 1) for entry in others))
 
 
 COMMANDS = (
@@ -358,6 +371,7 @@ COMMANDS = (
     dedupe_products,
     build_catalog,
     export_catalog,
+    load_products,
     export_events,
     export_collections,
     compact_jsonl,

@@ -9,7 +9,7 @@ import sys
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopmill.functions.text import WHITE_SPACE, matches_whole, trimmed
+from shopmill.functions.text import WHITE_SPACE, matches_whole, non_empty
 
 _INTEGER = r"[+-]?[0-9]++"
 _NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -19,14 +19,12 @@ _GROUPING_SEPARATOR = r"[.,](?![0-9]{1,2}\z)"
 
 def as_integer(text: Column | str) -> Column:
     """A sign and ASCII digits as a 64-bit integer; null for anything else, such as `7.0`."""
-    digits = trimmed(text)
-    return F.when(matches_whole(digits, _INTEGER), digits.try_cast("long"))
+    return _spelled_as(text, _INTEGER).try_cast("long")
 
 
 def as_number(text: Column | str) -> Column:
     """A finite decimal number, with or without an exponent; null for anything else."""
-    digits = trimmed(text)
-    return _finite(F.when(matches_whole(digits, _NUMBER), digits.try_cast("double")))
+    return _finite(_spelled_as(text, _NUMBER).try_cast("double"))
 
 
 def as_local_number(text: Column | str) -> Column:
@@ -55,5 +53,10 @@ def sum_or_zero(amount: Column | str) -> Column:
     return F.coalesce(F.sum(amount), F.lit(0))
 
 
+def _spelled_as(text: Column | str, spelling: str) -> Column:
+    """The trimmed text if it has this spelling, else null."""
+    return non_empty(F.regexp_extract(text, rf"\A{WHITE_SPACE}*+({spelling}){WHITE_SPACE}*+\z", 1))
+
+
 def _finite(number: Column) -> Column:
     return F.when(F.abs(number) <= sys.float_info.max, number)

@@ -101,8 +101,8 @@ def count_value_types(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def _map_documents(rewrite: Callable[[dict], str]) -> Callable[[Column | str], Column]:
     def apply(lines: pa.Array) -> pa.Array:
-        parse = _document_parser()
-        return pa.array([_rewritten(parse(line), rewrite) for line in lines.to_pylist()], pa.string())
+        documents = map(_document_parser(), lines.to_pylist())
+        return pa.array([_rewritten(document, rewrite) for document in documents], pa.string())
 
     # Marked as non-deterministic only so that a filter on the result does not run it twice.
     return F.arrow_udf(apply, StringType()).asNondeterministic()

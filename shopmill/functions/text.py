@@ -5,11 +5,8 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The code points with the Unicode property White_Space.
-WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+# Unicode white space in a Java regular expression. It includes the tab and the no-break space.
+WHITE_SPACE = r"\p{IsWhite_Space}"
 
 UNKNOWN = "Unknown"
 
@@ -19,7 +16,7 @@ PLACEHOLDERS = ("", "-")
 
 def trimmed(text: Column | str) -> Column:
     """Text without white space at either end. Spark's own `trim` removes plain spaces only."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    return F.regexp_extract(text, f"(?s)[^{WHITE_SPACE}](?:.*[^{WHITE_SPACE}])?", 0)
 
 
 def non_empty(text: Column | str) -> Column:
@@ -74,4 +71,4 @@ def matches_whole(text: Column | str, pattern: str) -> Column:
 
 def distinct_words(text: Column | str) -> Column:
     """The distinct pieces between runs of white space, with ASCII letters in lower case."""
-    return F.array_remove(F.array_distinct(F.split(ascii_lower(text), f"[{WHITE_SPACE}]+")), "")
+    return F.array_remove(F.array_distinct(F.split(ascii_lower(text), f"{WHITE_SPACE}+")), "")

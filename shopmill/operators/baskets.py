@@ -21,6 +21,7 @@ from shopmill.sources.scratch import materialise
 LARGE_BASKET = 200
 
 _PAIR = ["scope", "item", "partner"]
+_PARTNER_CLASS = ["scope", "partner_class"]
 _AS_PARTNER = {"item": "partner", "item_class": "partner_class"}
 
 
@@ -143,14 +144,14 @@ class _Baskets:
         total = F.col("count") + F.coalesce("shared", F.lit(0))
 
         if partners_needed:
-            # Members of a class tie, so only the lowest can win; one of them may be the item itself.
+            # Members of a class tie, so only the lowest can win; one may be the item itself.
             partner_classes = top_per_key(
-                partner_classes, ["scope", "partner_class"], ["partner"], partners_needed + 1, "rank"
+                partner_classes, _PARTNER_CLASS, ["partner"], partners_needed + 1, "rank"
             )
         enough = tiled_join(
             shared.where(F.col("shared") >= min_count), classes, ["scope", "item_class"]
         )
-        large_only = tiled_join(materialise(enough), partner_classes, ["scope", "partner_class"])
+        large_only = tiled_join(materialise(enough), partner_classes, _PARTNER_CLASS)
         return (
             topped_up.select(*_PAIR, total.alias("count"))
             .union(large_only.where("item != partner").select(*_PAIR, "shared"))

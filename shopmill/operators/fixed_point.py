@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from shopmill.operators.joins import lookup
 from shopmill.sources.scratch import materialise
 
-# Edges plus nodes up to which a graph, a few megabytes, costs less to solve than to schedule.
-SMALL_GRAPH_ROWS = 500_000
+# Edges plus nodes up to which a graph, 24 MB at most, costs less to solve than to schedule.
+SMALL_GRAPH_ROWS = 1_000_000
 TOLERANCE = 1e-10
 MAX_STEPS = 10_000
 
@@ -55,7 +55,8 @@ def _iterate_on_spark(nodes: DataFrame, edges: DataFrame) -> DataFrame:
 def _solve_small_graph(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     node_table, edge_table = nodes.toArrow(), edges.toArrow()
     names = node_table["node"].combine_chunks()
-    source, target = (pc.index_in(edge_table[end], names).to_numpy() for end in ("source", "target"))
+    source = pc.index_in(edge_table["source"], names).to_numpy()
+    target = pc.index_in(edge_table["target"], names).to_numpy()
     values = _solve(node_table["base"].to_numpy(), source, target, edge_table["weight"].to_numpy())
     return nodes.sparkSession.createDataFrame(pa.table({"node": names, "value": values}))
 

@@ -29,10 +29,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = reduce(operator.and_, (F.equal_null(*names) for names in renamed.items()))
     side = table.dropna(subset=list(keys)).withColumnsRenamed(renamed)
-    joined = rows.join(side, same_key, how)
-    if how == "right":
-        joined = joined.withColumns({key: F.col(alias) for key, alias in renamed.items()})
-    return joined.drop(*renamed.values())
+    return rows.join(side, same_key, how).drop(*renamed.values())
 
 
 def tiled_join(

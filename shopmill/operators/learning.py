@@ -45,7 +45,7 @@ def area_under_roc(rows: DataFrame, label: str, score: str) -> float:
 
 
 def with_cluster(rows: DataFrame, point: Column, clusters: int, name: str) -> DataFrame:
-    """Number each row's k-means cluster from 0. All are used if there are enough distinct points."""
+    """Number each row's k-means cluster from 0. All are used, given enough distinct points."""
     points = materialise(rows.groupBy(point.alias("point")).count())
     centres = [centre for centre, _ in points.take(clusters + 1)]
     if len(centres) > clusters:
@@ -59,7 +59,8 @@ def _all_in_use(points: DataFrame, centres: list[list[float]], clusters: int) ->
     """Replace centres that k-means lost or left without members by the worst-served points."""
     while True:
         assigned = points.select("point", F.inline(F.array(_nearest(F.col("point"), centres))))
-        farthest = dict(assigned.groupBy("index").agg(F.max(F.struct("distance", "point"))).collect())
+        per_centre = assigned.groupBy("index").agg(F.max(F.struct("distance", "point")))
+        farthest = dict(per_centre.collect())
         if len(farthest) == clusters:
             return centres
         centres = [centres[index] for index in farthest] + [max(farthest.values()).point]

@@ -1,21 +1,25 @@
 """An exact Jaccard self-join by prefix, length and position filtering.
 
 Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008). With tokens ordered
-from rare to common, two similar sets must share one of their first few tokens, so common tokens
-produce no candidates. Equal sets are searched as one and told apart only in the result.
+from rare to common, two similar sets must share two of their first few tokens. Joining on two
+rather than one keeps the candidates few even when the vocabulary stops growing with the data.
+Equal sets are searched as one and told apart only in the result.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.operators.joins import lookup, tiled_join
 from shopmill.operators.keyed import duplicate_keys
 from shopmill.sources.scratch import materialise
 
+# Longer sets would have too many pairs of early tokens, and are joined on single ones.
+LONG_SET = 32
 
-def similar_pairs(rows: DataFrame, threshold: Fraction) -> DataFrame:
+
+def similar_pairs(rows: DataFrame, threshold: Fraction, long_set: int = LONG_SET) -> DataFrame:
     """Every `(key, other_key, similarity)` with `key < other_key` that reaches the threshold.
 
     `rows` holds a unique `key` and its non-empty array of distinct `tokens`.
@@ -26,7 +30,7 @@ def similar_pairs(rows: DataFrame, threshold: Fraction) -> DataFrame:
     members = materialise(ordered.withColumn("set_id", F.md5(F.to_json("tokens"))))
     sets = members.select("set_id", "tokens").distinct()
 
-    compared = lookup(_candidates(sets, threshold), sets, ["set_id"])
+    compared = lookup(_candidates(sets, threshold, long_set), sets, ["set_id"])
     compared = lookup(compared, _as_other(sets), ["other_set_id"])
     shared = F.size(F.array_intersect("tokens", "other_tokens"))
     either = F.size(F.array_union("tokens", "other_tokens"))
@@ -45,21 +49,15 @@ def similar_pairs(rows: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """Pairs of different sets whose rarest shared token leaves room for enough overlap."""
-    tokens = sets.select("set_id", F.size("tokens").alias("size"), F.explode("tokens").alias("token"))
-    counted = lookup(tokens, tokens.groupBy("token").count(), ["token"])
-    # The most that a set can share with another if this token is the rarest one they share.
-    room = F.row_number().over(Window.partitionBy("set_id").orderBy(F.desc("count"), "token"))
-    ranked = counted.select("token", "set_id", "size", room.alias("room"))
-
+def _candidates(sets: DataFrame, threshold: Fraction, long_set: int) -> DataFrame:
+    """Pairs of different sets with a shared signature that leaves room for enough overlap."""
     size, other_size = F.col("size"), F.col("other_size")
     overlap_share = threshold / (1 + threshold)
-    prefixes = materialise(ranked.where(_at_least(F.col("room"), threshold, size)))
-    smaller = prefixes.where(_at_least(F.col("room"), 2 * overlap_share, size))
-    larger = _as_other(prefixes).withColumnRenamed("other_token", "token")
+    signatures = materialise(_signatures(sets, threshold, long_set))
+    smaller = signatures.where(_at_least(F.col("room"), 2 * overlap_share, size))
+    larger = _as_other(signatures).withColumnRenamed("other_signature", "signature")
     return (
-        tiled_join(smaller, larger, ["token"])
+        tiled_join(smaller, larger, ["signature"])
         .where("size < other_size OR (size = other_size AND set_id < other_set_id)")
         .where(_at_least(F.least("room", "other_room"), overlap_share, size + other_size))
         .select("set_id", "other_set_id")
@@ -67,6 +65,34 @@ def _candidates(sets: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
+def _signatures(sets: DataFrame, threshold: Fraction, long_set: int) -> DataFrame:
+    """Hashes of the one or two rarest tokens that a set could share with a similar one.
+
+    `room` is the most that the two can have in common in that case. The smaller set's length
+    decides between one token and two, so a set near the limit offers both, as does one so short
+    that a single shared token is enough.
+    """
+    tokens = sets.select("set_id", F.explode("tokens").alias("token"))
+    counted = lookup(tokens, tokens.groupBy("token").count(), ["token"])
+    rare_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
+    ordered = counted.groupBy("set_id").agg(rare_first.alias("tokens"))
+
+    size, position = F.size("tokens"), F.col("position")
+    rarer = F.when(_at_least(F.lit(long_set), threshold, size), position).otherwise(0)
+    leads = F.slice("tokens", 1, rarer)
+    also_alone = (size > long_set) | _at_least(F.lit(1), threshold, size)
+    leads = F.when(also_alone, F.concat(leads, F.array(F.lit(None)))).otherwise(leads)
+    room = size - position + F.isnotnull("lead").cast("int")
+    return (
+        ordered.select("*", F.posexplode("tokens").alias("position", "token"))
+        .where(_at_least(size - position + 1, threshold, size))
+        .withColumn("lead", F.explode(leads))
+        .where(_at_least(room, threshold, size))
+        .select(F.xxhash64("lead", "token"), "set_id", size, room)
+        .toDF("signature", "set_id", "size", "room")
+    )
+
+
 def _at_least(part: Column, share: Fraction, whole: Column) -> Column:
     return part.cast("long") * share.denominator >= whole.cast("long") * share.numerator
 

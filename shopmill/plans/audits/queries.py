@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmill.plans.audits import keys, orders
+from shopmill.plans.audits import corrections, keys, orders
 from shopmill.plans.warehouse import queries as warehouse
 from shopmill.sources.tables import read_table
 
@@ -22,6 +22,11 @@ def repeated_checkouts(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.repeated_checkouts(read_table(spark, data_dir, "shop_events"))
 
 
+def revenue_by_correction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how each optional correction of the fact changes its lines, units and revenue."""
+    return corrections.revenue_by_correction(*warehouse.read_fact_inputs(spark, data_dir))
+
+
 def fact_orphan_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check that each foreign key of the fact finds exactly one dimension row."""
     dimensions = {

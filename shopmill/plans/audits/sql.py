@@ -1,6 +1,6 @@
 """The expected results of the audits, in DuckDB's SQL."""
 
-from shopmill.functions.sql import as_local_number, as_number, trimmed
+from shopmill.functions.sql import as_integer, as_local_number, as_number, date_key, trimmed
 from shopmill.plans.warehouse import sql as warehouse
 
 PRICE_READINGS = f"""
@@ -70,3 +70,60 @@ FROM ({warehouse.IDENTIFIED_EVENTS})
 GROUP BY user_key, email_address
 QUALIFY address_count > 1
 """
+
+REVENUE_BY_CORRECTION = f"""
+WITH places AS (
+    SELECT ip, location_key, min(country_short) OVER (PARTITION BY ip, location_key) AS country
+    FROM ({warehouse.VALID_IP_ROWS})
+),
+variants AS (
+    SELECT unnest([
+        'none', 'one_rate_per_symbol', 'keep_unlocated', 'weighted_total', 'localized_prices', 'all'
+    ]) AS correction
+),
+items AS (
+    SELECT *, coalesce(
+        if(correction IN ('localized_prices', 'all'), {as_local_number("price")},
+            {as_number("price")}),
+        0
+    ) AS unit_price
+    FROM (
+        SELECT *, unnest((SELECT list(correction) FROM variants)) AS correction
+        FROM ({warehouse.CART_ITEMS})
+        WHERE product_key IS NOT NULL
+    )
+),
+lines AS (
+    SELECT *, row_number() OVER () AS line
+    FROM (
+        SELECT correction, ip, coalesce({trimmed("order_id")}, '') AS order_text,
+            coalesce({as_integer("user_id_db")}, -1) AS user_key,
+            {date_key("time_stamp")} AS date_key, local_time, product_key, currency, location_key,
+            country, sum(amount) AS units, avg(unit_price) AS mean_price,
+            sum(amount * unit_price) AS weighted
+        FROM items LEFT JOIN places USING (ip)
+        WHERE location_key IS NOT NULL OR correction IN ('keep_unlocated', 'all')
+        GROUP BY ALL
+    )
+),
+priced AS (
+    SELECT *, coalesce(exchange_rate_to_usd, 1) AS rate
+    FROM (SELECT *, correction IN ('one_rate_per_symbol', 'all') AS one_rate FROM lines)
+    LEFT JOIN exchange_rates
+        ON currency = currency_symbol AND (exchange_rate_to_usd IS NOT NULL OR NOT one_rate)
+    QUALIFY NOT one_rate OR 1 = row_number() OVER (
+        PARTITION BY line
+        ORDER BY coalesce(country_code = country, false) DESC, country_code, exchange_rate_to_usd
+    )
+),
+facts AS (
+    SELECT DISTINCT correction, ip, order_text, user_key, date_key, local_time, product_key,
+        location_key, units, currency_symbol, mean_price * rate,
+        if(correction IN ('weighted_total', 'all'), weighted, mean_price * units) * rate AS total
+    FROM priced
+)
+SELECT correction, count(product_key) AS sales_lines, coalesce(sum(units), 0)::BIGINT AS quantity,
+    coalesce(sum(total), 0) AS revenue_usd
+FROM variants LEFT JOIN facts USING (correction)
+GROUP BY correction
+"""

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.event_types import CART_ADD, PAID_ORDER, PRODUCT_VIEW, RECOMMENDATION_CLICKED
@@ -22,36 +22,39 @@ VISITOR_PRODUCT = ("ip", "product_key")
 def product_funnel(events: DataFrame) -> DataFrame:
     """Per product, the visitors who viewed it, then added it to the cart, then bought it.
 
-    A visitor got that far if any addition lies between their first view and their last purchase,
-    so two times per visitor and product decide it and no events need sorting.
+    A visitor got that far if any addition lies between their first view and their last purchase.
+    Their last addition nearly always tells; the others are looked at only if it came too late.
     """
     visits = visitor_events(events)
-    time, kind = F.col("time_stamp"), F.col("collection")
-    bounds = (
-        product_actions(visits, PRODUCT_VIEW)
+    visitors = (
+        product_actions(visits, PRODUCT_VIEW, CART_ADD)
         .unionByName(purchases(visits))
         .groupBy(*VISITOR_PRODUCT)
         .agg(
-            F.min(F.when(kind == PRODUCT_VIEW, time)).alias("first_view"),
-            F.max(F.when(kind == PAID_ORDER, time)).alias("last_purchase"),
+            F.min(_time_of(PRODUCT_VIEW)).alias("first_view"),
+            F.max(_time_of(CART_ADD)).alias("last_addition"),
+            F.max(_time_of(PAID_ORDER)).alias("last_purchase"),
         )
         .where(F.isnotnull("first_view"))
     )
-    additions = product_actions(visits, CART_ADD).select(*VISITOR_PRODUCT, "time_stamp")
-    progress = (
-        lookup(additions, bounds, VISITOR_PRODUCT, "right")
-        .groupBy(*VISITOR_PRODUCT)
-        .agg(
-            F.bool_or(time >= F.col("first_view")).alias("added"),
-            F.bool_or(time.between(F.col("first_view"), F.col("last_purchase"))).alias("bought"),
-        )
+    progress = visitors.selectExpr(
+        "product_key",
+        "true AS viewed",
+        "last_addition >= first_view AS added",
+        "last_addition BETWEEN first_view AND last_purchase AS bought",
     )
-    return progress.groupBy("product_key").agg(
-        F.count("*").alias("viewers"),
-        F.count_if("added").alias("adders"),
-        F.count_if("bought").alias("buyers"),
-        (F.count_if("bought") / F.count("*")).alias("conversion"),
+    added_again = visitors.where("last_addition > last_purchase")
+    bought_before = (
+        lookup(product_actions(visits, CART_ADD), added_again, VISITOR_PRODUCT, "inner")
+        .where("time_stamp BETWEEN first_view AND last_purchase")
+        .select(*VISITOR_PRODUCT)
+        .distinct()
+        .selectExpr("product_key", "false", "false", "true")
     )
+    stages = {"viewers": "viewed", "adders": "added", "buyers": "bought"}
+    funnel = progress.union(bought_before).groupBy("product_key")
+    funnel = funnel.agg(*(F.count_if(reached).alias(name) for name, reached in stages.items()))
+    return funnel.withColumn("conversion", F.col("buyers") / F.col("viewers"))
 
 
 def abandoned_carts(events: DataFrame, patience: timedelta = ABANDONED_AFTER) -> DataFrame:
@@ -91,3 +94,7 @@ def recommendation_attribution(
         click["viewing_product_id"].alias("source_product"),
         whole_seconds(click["time_stamp"], sold_at).alias("seconds_to_purchase"),
     )
+
+
+def _time_of(event_type: str) -> Column:
+    return F.when(F.col("collection") == event_type, F.col("time_stamp"))

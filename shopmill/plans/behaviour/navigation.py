@@ -20,7 +20,8 @@ def product_moves(events: DataFrame) -> DataFrame:
     viewed = F.when(F.col("collection") == PRODUCT_VIEW, as_integer("product_id")).alias("target")
     steps = along_sessions(session_events(events, viewed), previous=latest("target"))
     moves = steps.select(F.col("previous.value").alias("source"), "target")
-    return moves.where("source != target").groupBy("source", "target").agg(F.count("*").alias("moves"))
+    moves = moves.where("source != target")
+    return moves.groupBy("source", "target").agg(F.count("*").alias("moves"))
 
 
 def navigation_rank(
@@ -76,8 +77,8 @@ def checkout_reach(events: DataFrame, small_graph_rows: int = SMALL_GRAPH_ROWS)
     types = visited.agg(F.sum(count).alias("move_count")).join(onward, "node", "left").fillna(0)
     types = materialise(types.withColumn("base", F.col("orders") / F.col("move_count")))
     # The chance of an order flows backwards, from the next event's type to the one before it.
-    moves = lookup(arrivals.where(~ordered), types.withColumnRenamed("node", "origin"), ["origin"], "inner")
-    edges = moves.selectExpr(
+    origins = types.withColumnRenamed("node", "origin")
+    edges = lookup(arrivals.where(~ordered), origins, ["origin"], "inner").selectExpr(
         "destination AS source", "origin AS target", "count / move_count AS weight"
     )
     return types.join(solve_fixed_point(types, edges, small_graph_rows), "node").select(

@@ -25,7 +25,8 @@ def catalog_coverage(
         F.count("*").alias("catalog_rows"), F.bool_or(is_known("name")).alias("named")
     )
     ids = traffic.join(listed, "product_id", "left")
-    compared = lookup(ids.withColumn("product_key", as_integer("product_id")), catalog, ["product_key"])
+    keyed = ids.withColumn("product_key", as_integer("product_id"))
+    compared = lookup(keyed, catalog, ["product_key"])
     coverage = (
         F.when(F.isnull("product_key"), "bad_id")
         .when(F.isnull("catalog_rows"), "missing")

@@ -76,5 +76,5 @@ def _all_field_names(products: DataFrame) -> list[str]:
     ranked = names.where(F.col("field") != ID).groupBy("field").agg(F.max("position"))
     header = ranked.orderBy("max(position)", "field").take(MAX_CSV_COLUMNS)
     if len(header) == MAX_CSV_COLUMNS:
-        raise ValueError(f"The records have too many fields for a CSV of {MAX_CSV_COLUMNS} columns.")
+        raise ValueError(f"The records' fields do not fit a CSV of {MAX_CSV_COLUMNS} columns.")
     return [name for name, _ in header]

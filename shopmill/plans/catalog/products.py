@@ -6,13 +6,17 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shopmill.functions.dates import utc_literal
+from shopmill.functions.json_text import text_fields
+from shopmill.functions.numbers import as_integer
 from shopmill.operators.keyed import first_per_key
 from shopmill.plans.catalog.records import LOAD_ORDER, LoadReport, append_records
 from shopmill.plans.crawl.frontier import Frontier
 from shopmill.plans.crawl.run import CrawlRun, CrawlStore, run_crawl
 from shopmill.sources.files import observed, write_table
+from shopmill.sources.schemas import RAW_SCHEMAS
 from shopmill.sources.scratch import scratch_folder
 
 log = logging.getLogger(__name__)
@@ -59,6 +63,13 @@ def write_products(
     return ProductsReport(counts.get["written"], table)
 
 
+def as_raw_products(products: DataFrame) -> DataFrame:
+    """The products in the layout of the raw catalog table that the warehouse is built from."""
+    columns = StructType.fromDDL(RAW_SCHEMAS["raw_products"]).names
+    texts = products.select(F.inline(F.array(text_fields("record", columns))))
+    return texts.withColumn("product_id", as_integer("product_id"))
+
+
 def build_catalog(
     frontier: Frontier,
     responses: DataFrame,

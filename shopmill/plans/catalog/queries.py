@@ -36,6 +36,11 @@ def export_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("file_format", "product_id", "has_id", *_COMPARED_FIELDS)
 
 
+def load_raw_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn the products table into the typed raw catalog that the warehouse reads."""
+    return products.as_raw_products(_products_table(spark, data_dir))
+
+
 def build_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job, from work lists and stored responses to one row per product."""
     report = products.build_catalog(

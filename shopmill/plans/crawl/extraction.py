@@ -1,6 +1,7 @@
 """Finding the product JSON, the payload, in a page's scripts. Pages are never shuffled."""
 
 import re
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -152,35 +153,51 @@ def without_backtracking(pattern: str) -> str:
 
 
 def _pattern_match(scripts: Column | str) -> Column:
-    """The first valid candidate by script, pattern and position. The search stops at it."""
+    """The first valid candidate by script, pattern and position."""
 
-    def keep_searching(found: Column, script: Column) -> Column:
-        patterns = enumerate(PAYLOAD_PATTERNS, 1)
-        return F.coalesce(found, *(_first_candidate(script, *pattern) for pattern in patterns))
+    def by_pattern(script: Column, number: Column) -> Column:
+        valid = F.filter(_candidates(script["body"], number), _is_payload)
+        return F.get(F.transform(valid, lambda text: F.struct(script["index"], number, text)), 0)
+
+    def in_script(script: Column) -> Column:
+        numbers = F.sequence(F.lit(1), F.lit(len(PAYLOAD_PATTERNS)))
+        return _first_match(numbers, lambda number: by_pattern(script, number).cast(_MATCH_TYPE))
 
     numbered = F.transform(scripts, lambda body, i: F.struct(i.alias("index"), body.alias("body")))
-    return F.aggregate(numbered, F.lit(None).cast(_MATCH_TYPE), keep_searching)
+    return _first_match(numbered, in_script)
 
 
-def _first_candidate(script: Column, number: int, pattern: str) -> Column:
-    regex = F.lit(f"(?sU){without_backtracking(pattern)}")
-    candidates = F.regexp_extract_all(script["body"], regex)
-    valid = F.filter(candidates, lambda text: _mentions(text, PAYLOAD_WORDS) & is_json(text))
-    matches = F.transform(valid, lambda text: F.struct(script["index"], F.lit(number), text))
-    return F.get(matches, 0).cast(_MATCH_TYPE)
+def _first_match(items: Column, search: Callable[[Column], Column]) -> Column:
+    """The first non-null result of `search`, which is not evaluated for the items after it."""
+    nothing = F.lit(None).cast(_MATCH_TYPE)
+    return F.aggregate(items, nothing, lambda found, item: F.coalesce(found, search(item)))
 
 
-def _fallback_match(scripts: Column | str) -> Column:
-    def is_payload(text: Column) -> Column:
-        return (
-            (F.length(text) > FALLBACK_LONGER_THAN)
-            & _mentions(text, FALLBACK_WORDS)
-            & is_json(text)
-            & F.arrays_overlap(field_names(text), array_constant(CATALOG_FIELDS, "string"))
-        )
+def _candidates(script: Column, number: Column) -> Column:
+    # One branch per pattern keeps each a constant, which Spark compiles only once.
+    branches = F.when(F.lit(False), None)
+    for position, pattern in enumerate(PAYLOAD_PATTERNS, 1):
+        found = F.regexp_extract_all(script, F.lit(f"(?sU){without_backtracking(pattern)}"))
+        branches = branches.when(number == position, found)
+    return branches
+
+
+def _is_payload(text: Column) -> Column:
+    return _mentions(text, PAYLOAD_WORDS) & is_json(text)
+
 
+def _fallback_match(scripts: Column | str) -> Column:
     candidates = F.regexp_extract_all(F.array_join(scripts, " "), F.lit(FALLBACK_PATTERN), 0)
-    return F.get(F.filter(candidates, is_payload), 0)
+    return F.get(F.filter(candidates, _is_fallback_payload), 0)
+
+
+def _is_fallback_payload(text: Column) -> Column:
+    return (
+        (F.length(text) > FALLBACK_LONGER_THAN)
+        & _mentions(text, FALLBACK_WORDS)
+        & is_json(text)
+        & F.arrays_overlap(field_names(text), array_constant(CATALOG_FIELDS, "string"))
+    )
 
 
 def _mentions(text: Column, words: tuple[str, ...]) -> Column:

@@ -34,11 +34,22 @@ class CrawlStore:
 
 @dataclass(frozen=True)
 class CrawlRun:
-    """A finished run: a row for each pair that it worked on, and a one-row summary."""
+    """A finished run, with the ledger as it was before and the outcomes of the pending pairs."""
 
     extracted_at: datetime
-    pairs: DataFrame
-    summary: DataFrame
+    frontier: Frontier
+    statuses: DataFrame
+    outcomes: DataFrame
+
+    @property
+    def pairs(self) -> DataFrame:
+        """A row for each pair that the run worked on."""
+        return describe_pairs(self.outcomes)
+
+    @property
+    def summary(self) -> DataFrame:
+        """One row with the progress over the whole frontier."""
+        return summarise(self.frontier, self.statuses, self.outcomes)
 
 
 def run_crawl(
@@ -60,7 +71,7 @@ def run_crawl(
         records.page_records(outcomes, extracted_at, frontier.url_format, exact_field_count)
     )
     store.ledger.upsert(ledger_changes(outcomes, extracted_at))
-    return CrawlRun(extracted_at, describe_pairs(outcomes), summarise(frontier, statuses, outcomes))
+    return CrawlRun(extracted_at, frontier, statuses, outcomes)
 
 
 def ledger_changes(resolved: DataFrame, written_at: datetime) -> DataFrame:

@@ -24,7 +24,7 @@ def account_events(events: DataFrame) -> DataFrame:
 
 
 def email_history(events: DataFrame) -> DataFrame:
-    """Each account's email addresses as dated versions. An address that returns is a new version."""
+    """Each account's email addresses as dated versions. One that returns is a new version."""
     boundaries = materialise(_version_boundaries(events))
     # Every boundary but an account's first closes the version that the one before it opened.
     closing = with_history(
@@ -111,7 +111,7 @@ def _version_boundaries(events: DataFrame) -> DataFrame:
         events_before=Running(F.sum, F.lit(1)),
     )
     changes = in_order.where(~F.equal_null("previous.email_address", "email_address")).select(
-        "user_key", F.zeroifnull("events_before").alias("events_before"), "time_stamp", "email_address"
+        "user_key", "events_before", "time_stamp", "email_address"
     )
     ends = sightings.groupBy("user_key").agg(F.count("*").alias("events_before"))
-    return changes.unionByName(ends, allowMissingColumns=True)
+    return changes.fillna(0).unionByName(ends, allowMissingColumns=True)

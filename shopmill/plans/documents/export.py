@@ -72,7 +72,7 @@ def read_export(spark: SparkSession, location: str, outcome: str = EXPORTED) ->
 def export_collections(
     spark: SparkSession, names: Sequence[str], read: Callable[[str], DataFrame], base: str
 ) -> CollectionsReport:
-    """Export each collection unchanged to `<base>/<name>`. One that fails does not stop the rest."""
+    """Export each collection unchanged to `<base>/<name>`. A failure does not stop the rest."""
     if not exists(spark, base):
         raise FileNotFoundError(f"The base location does not exist: {base}")
     report = CollectionsReport({}, {})

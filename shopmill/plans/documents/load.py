@@ -55,7 +55,7 @@ def with_event_columns(normalised: DataFrame) -> DataFrame:
     is read against the declared schema with variants for leaves, and each leaf is then converted.
     """
     schema = StructType.fromDDL(RAW_SCHEMAS["shop_events"])
-    # Quoting keeps every digit of an oversized id, which a variant would round.
+    # Quoting keeps every digit of an oversized id, which a variant would not.
     document = F.try_parse_json(F.regexp_replace("document", _LONG_INTEGER_FIELD, '"$1"'))
     loose = normalised.withColumn("_event", document.try_cast(_with_variant_leaves(schema)))
     event = F.col("_event")

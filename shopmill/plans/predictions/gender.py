@@ -29,16 +29,13 @@ def impute_gender(products: DataFrame) -> Prediction:
         .when(F.pmod("product_key", F.lit(HELD_OUT_EVERY)) == 0, "test")
         .otherwise("train")
     )
-    described = materialise(
-        versions.select(
-            "product_key", split.alias("split"), gender.alias("known_gender"), _tokens().alias("tokens")
-        )
-    )
+    columns = {"split": split, "known_gender": gender, "tokens": _tokens()}
+    described = materialise(versions.withColumns(columns).select("product_key", *columns))
     examples = described.where("split = 'train'").withColumn("label", F.col("known_gender") == MEN)
     scored = with_probability(described, examples, "men_probability", buckets=2**15, shrinkage=10.0)
     predicted = F.when(F.col("men_probability") >= 0.5, MEN).otherwise(WOMEN)
-    rows = scored.select(
-        "product_key", "split", "known_gender", predicted.alias("predicted_gender"), "men_probability"
+    rows = scored.withColumn("predicted_gender", predicted).select(
+        "product_key", "split", "known_gender", "predicted_gender", "men_probability"
     )
     held_out = rows.where("split = 'test'").selectExpr(
         "count(*) AS test_products", "avg(int(predicted_gender = known_gender)) AS accuracy"

@@ -36,10 +36,11 @@ def session_openings(events: DataFrame) -> DataFrame:
         F.min(F.when(F.col("collection") == PAID_ORDER, position)).alias("first_order"),
         F.sort_array(F.collect_list(F.when(position < OPENING_EVENTS, step))).alias("opening"),
     )
+    products = F.array_distinct(F.array_compact("opening.product"))
     tokens = F.concat(
         F.transform("opening.collection", lambda kind, i: F.format_string("type%d=%s", i, kind)),
         F.array(
-            F.format_string("products=%d", F.size(F.array_distinct(F.array_compact("opening.product")))),
+            F.format_string("products=%d", F.size(products)),
             F.format_string("signed_in=%s", F.array_max("opening.signed_in")),
         ),
     )
@@ -51,7 +52,7 @@ def session_openings(events: DataFrame) -> DataFrame:
 
 
 def predict_purchases(events: DataFrame, cutoff: datetime) -> Prediction:
-    """Learn from the sessions that end before `cutoff` and score those that start at or after it."""
+    """Learn from sessions that end before `cutoff` and score those that start at or after it."""
     sessions = materialise(session_openings(events))
     past = sessions.where(F.col("session_end") < utc_literal(cutoff))
     scored = with_probability(
@@ -61,4 +62,5 @@ def predict_purchases(events: DataFrame, cutoff: datetime) -> Prediction:
         buckets=2**14,
         shrinkage=2.0,
     ).select("ip", "session_start", "purchased", "purchase_probability")
-    return Prediction(scored, {"roc_auc": area_under_roc(scored, "purchased", "purchase_probability")})
+    area = area_under_roc(scored, "purchased", "purchase_probability")
+    return Prediction(scored, {"roc_auc": area})

@@ -31,7 +31,9 @@ def recommend_products(events: DataFrame, cutoff: datetime, count: int = 10) ->
     those who went on to any unseen one, and the same share for the most popular products.
     """
     interactions = account_events(product_actions(events, PRODUCT_VIEW, CART_ADD))
-    first_met = materialise(interactions.groupBy(*_USER_PRODUCT).agg(F.min("time_stamp").alias("met")))
+    first_met = materialise(
+        interactions.groupBy(*_USER_PRODUCT).agg(F.min("time_stamp").alias("met"))
+    )
     earlier = F.col("met") < utc_literal(cutoff)
     history = materialise(_numbered_history(first_met.where(earlier)))
     audiences = history.groupBy("product_key").agg((-F.count("*")).alias("fewer_users"))
@@ -44,7 +46,8 @@ def recommend_products(events: DataFrame, cutoff: datetime, count: int = 10) ->
     # A popular product's score is too small to do more than break ties and fill up short lists.
     votes = votes.union(popular.select(*_USER_PRODUCT, 1e-6 / F.col("place")))
     scores = votes.groupBy(*_USER_PRODUCT).agg(F.round(F.sum("score"), 12).alias("score"))
-    offers = top_per_key(scores, ["user_key"], [F.desc("score"), "product_key"], count, "offer_rank")
+    best_first = [F.desc("score"), "product_key"]
+    offers = top_per_key(scores, ["user_key"], best_first, count, "offer_rank")
     offers = materialise(offers.select("user_key", "offer_rank", "product_key", "score"))
 
     later = lookup(first_met.where(~earlier), popularity, ["product_key"], "left_semi")
@@ -97,7 +100,8 @@ def _popular_unseen(history: DataFrame, popularity: DataFrame, count: int) -> Da
 
 def _hit_rates(later: DataFrame, **offers: DataFrame) -> dict[str, float | None]:
     for name, offered in offers.items():
-        later = later.join(offered.select(*_USER_PRODUCT, F.lit(1).alias(name)), _USER_PRODUCT, "left")
-    users = later.groupBy("user_key").agg(*(F.zeroifnull(F.max(name)).alias(name) for name in offers))
-    rates = (F.avg(name).alias(name) for name in offers)
+        hits = offered.select(*_USER_PRODUCT, F.lit(1).alias(name))
+        later = later.join(hits, _USER_PRODUCT, "left")
+    users = later.groupBy("user_key").agg(*(F.max(name).alias(name) for name in offers))
+    rates = (F.avg(F.zeroifnull(name)).alias(name) for name in offers)
     return users.agg(F.count("*").alias("test_users"), *rates).first().asDict()

@@ -27,7 +27,7 @@ class RawTables:
     def read(
         cls, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
     ) -> "RawTables":
-        """Read the tables of a folder. Rates that were loaded into the warehouse take precedence."""
+        """Read the tables of a folder. Rates loaded into the warehouse take precedence."""
         read = partial(read_table, spark, data_dir)
         read_rates = warehouse.read if warehouse and warehouse.has("exchange_rates") else read
         return cls(

@@ -58,12 +58,12 @@ class Warehouse:
         if stored_as(model) == "view":
             rows.createOrReplaceTempView(model)
         else:
-            schema = self.schema_of(model)
-            folder = self._folder(model).rpartition("/")[0].replace("\\", "\\\\").replace("'", "\\'")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema)} LOCATION '{folder}'")
-            rows.write.saveAsTable(
-                self._name(model), "parquet", "overwrite", path=self._folder(model)
+            folder = self._folder(model)
+            self.spark.sql(
+                f"CREATE SCHEMA IF NOT EXISTS {_quoted(self.schema_of(model))} LOCATION :parent",
+                args={"parent": folder.rpartition("/")[0]},
             )
+            rows.write.saveAsTable(self._name(model), "parquet", "overwrite", path=folder)
         return self.spark.table(self._name(model))
 
     def has(self, model: str) -> bool:

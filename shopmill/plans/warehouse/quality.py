@@ -68,7 +68,7 @@ def run_checks(model: str, rows: DataFrame, checks: Checks) -> DataFrame:
         rows = rows.groupBy(checks.unique).agg(F.count(checks.unique).alias("_uses"), *per_value)
         failures = {(name, "not_null"): sum_or_zero(f"{name}_nulls") for name in required}
         failures[checks.unique, "unique"] = F.count_if(F.col("_uses") > 1)
-    results = (F.struct(F.lit(name), F.lit(kind), count) for (name, kind), count in failures.items())
+    results = (F.struct(*map(F.lit, check), count) for check, count in failures.items())
     listed = rows.agg(F.array(*results).alias("results")).select(F.lit(model), F.inline("results"))
     return listed.toDF("model", "column_name", "check_name", "failures")
 

@@ -12,6 +12,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def size_in_bytes(spark: SparkSession, location: str) -> int:
+    """The total size of the files at or below a location."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getContentSummary(path).getLength()
+
+
 def qualified(spark: SparkSession, location: str) -> str:
     """The location with its scheme and an absolute path."""
     file_system, path = _resolve(spark, location)

@@ -48,9 +48,12 @@ class KeyedTable:
         folders = self._live_folders(before)
         if not folders:
             return empty_table(self.spark, self.schema)
-        rows = narrow(reduce(DataFrame.unionByName, map(self._read_folder, folders)))
-        if len(folders) > 1:
-            rows = last_per_key(rows, self.keys, ["_version"])
+        *later, rows = map(self._read_folder, folders)
+        rows = narrow(rows)
+        if later:
+            # The oldest folder is the bulk of the table, and small changes leave it unshuffled.
+            changes = narrow(reduce(DataFrame.unionByName, later))
+            rows = self._overlaid(rows, last_per_key(changes, self.keys, ["_version"]))
         return rows.where(~F.col(DELETED)).select(*StructType.fromDDL(self.schema).names)
 
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
@@ -64,13 +67,11 @@ class KeyedTable:
         if version < upcoming:
             # Stateful operators commit their state only when their output is consumed.
             changes.write.format("noop").mode("overwrite").save()
-        elif len(folders) < self.snapshot_every:
-            self._write(changes, version, _CHANGES)
-        else:
-            old = self._stored_form(self.read()).withColumn("_version", F.lit(0))
-            new = self._stored_form(changes).withColumn("_version", F.lit(1))
-            merged = last_per_key(old.unionByName(new), self.keys, ["_version"])
-            self._write(merged.where(~F.col(DELETED)), version, _SNAPSHOT)
+            return
+        self._write(changes, version, _CHANGES)
+        if len(folders) >= self.snapshot_every:
+            # A snapshot's folder sorts after the changes of the same version, and supersedes them.
+            self._write(self.read(), version, _SNAPSHOT)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows, at most one per key, the whole content of the table."""
@@ -81,6 +82,12 @@ class KeyedTable:
         """Forget every row."""
         self.replace(empty_table(self.spark, self.schema))
 
+    def _overlaid(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+        # Packed into a struct, null parts of a key compare as equal.
+        key = F.struct(*self.keys)
+        changed = changes.select(key.alias("_changed"))
+        return rows.join(changed, key == F.col("_changed"), "left_anti").unionByName(changes)
+
     def _live_folders(self, before: int | None = None) -> list[str]:
         """Finished folders from the latest one back to the latest snapshot."""
         live = []

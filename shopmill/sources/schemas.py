@@ -6,8 +6,8 @@ RAW_SCHEMAS = {
         _id string, collection string, time_stamp timestamp_ntz, local_time string, ip string,
         user_id_db string, email_address string, order_id string, current_url string,
         product_id string, viewing_product_id string,
-        cart_products array<struct<product_id: long, amount: long, price: string, currency: string>>,
-        option array<struct<option_label: string, value_label: string>>
+        cart_products array<struct<product_id long, amount long, price string, currency string>>,
+        option array<struct<option_label string, value_label string>>
     """,
     # Text lines dumped from the document store, most of them JSON objects.
     "event_documents": "line_id long, file_name string, line_text string",

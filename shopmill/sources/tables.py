@@ -2,11 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmill.sources.filesystem import size_in_bytes
 from shopmill.sources.schemas import RAW_SCHEMAS
 
 # Bounds the work of one micro-batch, also while a stream catches up on a long backlog.
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 
+_BYTES_PER_CORE = 8 * 1024**2
+
 
 def read_collection(
     spark: SparkSession, location: str, schema: str, source_format: str = "parquet", **options: str
@@ -24,11 +27,12 @@ def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame
     """Read a raw table whose rows cost far more to process than to move.
 
     A few well-compressed files would keep only a few cores busy, so those are dealt out over all
-    of them. A table that already has a split per core is not shuffled.
+    of them. A table that is large enough to be split for every core is not shuffled.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    return table.repartition(cores) if table.rdd.getNumPartitions() * 2 <= cores else table
+    is_small = size_in_bytes(spark, f"{data_dir}/{name}.parquet") < cores * _BYTES_PER_CORE
+    return table.repartition(cores) if is_small else table
 
 
 def stream_files(
@@ -49,4 +53,4 @@ def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")

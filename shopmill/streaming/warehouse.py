@@ -19,7 +19,9 @@ def ingest_events(lines: DataFrame, output: Output) -> LiveTable:
 
     The two are partitions of one output, so a batch commits to both or to neither.
     """
-    return output.append(sort_lines(lines), partition_by=["outcome"])
+    # A batch is often a single file, and parsing a line costs far more than moving it.
+    spread = lines.repartition(lines.sparkSession.sparkContext.defaultParallelism)
+    return output.append(sort_lines(spread), partition_by=["outcome"])
 
 
 def maintain_fact(

@@ -4,21 +4,18 @@ import os
 
 import pytest
 
-from shopmill.session import build_session
+from shopmill.session import build_session, local_settings
 from tests.support.odd_shop import odd_tables
 from tests.support.tables import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    settings = {
+    settings = local_settings(cores=8, memory="2g") | {
         "spark.master": "local[*]",
-        "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "8",
         # The sample ends on a day when this zone skips an hour. No result may depend on the zone.
         "spark.sql.session.timeZone": "America/New_York",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("shopmill-tests", settings)
     session.sparkContext.setLogLevel("OFF")

@@ -33,10 +33,7 @@ def assert_rows(frame, expected):
     """The frame holds exactly these rows: tuples, or dicts with at least the frame's columns."""
     columns = frame.columns
     actual = sorted((tuple(row.values()) for row in rows_of(frame)), key=_sort_key)
-    wanted = sorted(
-        (tuple(row[name] for name in columns) if isinstance(row, dict) else row for row in expected),
-        key=_sort_key,
-    )
+    wanted = sorted((_as_tuple(row, columns) for row in expected), key=_sort_key)
     for got, want in zip(actual, wanted):
         assert len(got) == len(want) and all(map(_same, got, want)), f"{columns}\n{got}\n{want}"
     assert len(actual) == len(wanted)
@@ -55,6 +52,10 @@ def _database(data_dir):
     return database
 
 
+def _as_tuple(row, columns):
+    return tuple(row[name] for name in columns) if isinstance(row, dict) else row
+
+
 def _same(got, want):
     if isinstance(got, float) and want is not None:
         return math.isclose(got, want, rel_tol=1e-8, abs_tol=1e-10)

@@ -57,10 +57,12 @@ DUMPED_LINES = [
     '{"_id":12,"time_stamp":"2024-01-05T15:41:16","order_id":7.0,"user_id_db":true}',
     '{"time_stamp":"2024-01-05 15:41:16","order_id":' + "1234567890" * 5 + ',"ip":1e3}',
     '{"time_stamp":"2024-13-05T15:41:16","order_id":-9223372036854775808,"IP":"other"}',
-    '{"time_stamp":{"$date":"2024-01-05T15:41:16.123456789Z"},"ip":{"$date":"2024-01-05T00:00:00Z"}}',
+    '{"time_stamp":{"$date":"2024-01-05T15:41:16.123456789Z"}}',
+    '{"ip":{"$date":"2024-01-05T00:00:00Z"}}',
     '{"$date":"2024-01-05T15:41:16.000Z","time_stamp":"-","collection":["search"]}',
     '{"option":["",null,[""],{"a":"","option":""},""],"Option":"","cart_products":{"a":""}}',
-    '{"cart_products":[{"amount":" 2 ","product_id":"007"},{"amount":1.0},3,"",null,{"amount":-5}]}',
+    '{"cart_products":[{"amount":" 2 ","product_id":"007"},{"amount":1.0},{"amount":-5}]}',
+    '{"cart_products":[3,"",null,[{"amount":1}]]}',
     '{"cart_products":[{"amount":1,"amount":4,"price":12},{"amount":"x"}],"option":"no list"}',
     '{"ip":"first","ip":"last","a":"","a":[],"b":[],"b":""}',
     ' {\t"a.b" : [ ] , "a" : { "b" : "" }, "" : "" , "malformed": 1, "v": null } ',
@@ -272,10 +274,12 @@ def _responses(chance, pairs):
         ending = chance.choice(["", "", f'<script type="text/javascript">{SCRIPTS[0]}'])
         return chance.choice(["".join(parts) + ending] * 19 + [None])
 
-    statuses = [200] * 9 + [404, 403, 429, 503, 500, None]
+    def attempt():
+        return chance.randrange(-1, 7), chance.choice([200] * 9 + [404, 403, 429, 503, 500, None])
+
     fetched_at = datetime(2024, 3, 1)
     return [
-        (n, *chance.choice(pairs), chance.randrange(-1, 7), chance.choice(statuses), fetched_at, page())
+        (n, *chance.choice(pairs), *attempt(), fetched_at, page())
         for n in chance.sample(range(5000), 500)
     ] + [(5000, "late.acme.test", "1", 5, 200, fetched_at, "")]
 
@@ -287,4 +291,5 @@ def _files(chance, pairs):
         return chance.choice([good] * 5 + [chance.choice(BAD_FILES)])
 
     suffixes = [".json"] * 8 + [".JSON", ".json.bak"]
-    return [(f"{host}_{n}{chance.choice(suffixes)}", text()) for host, n in chance.sample(pairs, 80)]
+    saved = chance.sample(pairs, 80)
+    return [(f"{host}_{n}{chance.choice(suffixes)}", text()) for host, n in saved]

@@ -10,6 +10,7 @@ from functools import cache
 from tests.support.tables import read_rows
 
 _INVALID = object()
+_MAIN_FIELDS = ("product_id", "name", "price", "status")
 
 
 def parse(text):
@@ -26,8 +27,13 @@ def as_text(value):
     return json.dumps(value, separators=(",", ":"), ensure_ascii=False)
 
 
+def as_integer(text):
+    digits = re.fullmatch(r"[+-]?[0-9]+", (text or "").strip())
+    return int(digits[0]) if digits and -(2**63) <= int(digits[0]) < 2**63 else None
+
+
 def as_number(text):
-    spelled = re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", (text or "").strip(), re.ASCII)
+    spelled = re.fullmatch(r"(?a)[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", (text or "").strip())
     return float(spelled[0]) if spelled and math.isfinite(float(spelled[0])) else None
 
 
@@ -95,8 +101,7 @@ def typed_events(data_dir):
         return str(value) if type(value) in (str, int) else None
 
     def integer(value):
-        digits = re.fullmatch(r"[+-]?[0-9]+", (text(value) or "").strip())
-        return int(digits[0]) if digits and -(2**63) <= int(digits[0]) < 2**63 else None
+        return as_integer(text(value))
 
     def items(value, **readers):
         def item(entry):
@@ -138,7 +143,7 @@ def load_records(files):
         if all(isinstance(record, dict) for record in records):
             rows += [
                 {"file_name": file_name, "record_index": index, "field_count": len(record)}
-                | {key: as_text(record.get(key)) for key in ("product_id", "name", "price", "status")}
+                | {key: as_text(record.get(key)) for key in _MAIN_FIELDS}
                 | {"record": record}
                 for index, record in enumerate(records)
             ]

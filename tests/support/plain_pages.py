@@ -48,9 +48,10 @@ class Page(HTMLParser):
         )
 
     def _fallback_matches(self):
+        backtracking_pattern = extraction.FALLBACK_PATTERN.replace("*+", "*")
         return (
             text
-            for text in re.findall(extraction.FALLBACK_PATTERN.replace("*+", "*"), " ".join(self.scripts))
+            for text in re.findall(backtracking_pattern, " ".join(self.scripts))
             if len(text) > 100
             and _is_object_about(text, extraction.FALLBACK_WORDS)
             and set(parse(text)) & set(extraction.CATALOG_FIELDS)

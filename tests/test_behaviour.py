@@ -7,6 +7,7 @@ from itertools import pairwise
 
 import numpy as np
 
+from shopmill.event_types import RECOMMENDATION_CLICKED
 from shopmill.plans.behaviour import conversion, queries, sessions, sql, traffic
 from shopmill.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_rows, query_cases, rows_of, sql_rows
@@ -93,7 +94,7 @@ def test_exactly_a_day_is_not_abandoned_and_exactly_a_week_is_credited(spark):
     for name, seconds in [("early", -TICK), ("just", 0)]:
         events += [
             event("add_to_cart_action", seconds - DAY, product_id="1", _id=f"{name} add"),
-            event("product_view_all_recommend_clicked", seconds - 7 * DAY, product_id="1", _id=name),
+            event(RECOMMENDATION_CLICKED, seconds - 7 * DAY, product_id="1", _id=name),
         ]
     log = frame(spark, "shop_events", events)
     assert_rows(conversion.abandoned_carts(log).select("event_id"), [("early add",)])
@@ -119,8 +120,8 @@ def test_active_visitors_are_within_five_percent(spark, estimate_dir):
     for row in estimates:
         assert row["row_count"] == days[row["event_date"]]["row_count"]
         for period in (1, 7, 28):
-            recent = [d["ips"] for day, d in days.items() if 0 <= (row["event_date"] - day).days < period]
-            exact = len(set().union(*recent))
+            recent = [day for day in days if 0 <= (row["event_date"] - day).days < period]
+            exact = len({ip for day in recent for ip in days[day]["ips"]})
             assert abs(row[f"visitors_{period}d"] - exact) <= max(0.05 * exact, 2)
 
 

@@ -11,6 +11,7 @@ from shopmill.sources.files import read_whole_files
 from tests.support import plain_pages
 from tests.support.compare import assert_matches_sql, assert_rows, query_cases, rows_of
 from tests.support.plain_json import (
+    as_integer,
     as_number,
     as_text,
     first_records,
@@ -18,7 +19,7 @@ from tests.support.plain_json import (
     load_records,
     saved_files,
 )
-from tests.support.tables import frame, lines_in, read_rows
+from tests.support.tables import SCHEMAS, frame, lines_in, read_rows
 
 
 @query_cases(
@@ -47,8 +48,17 @@ def exported(data_dir):
     ]
 
 
+def raw_products(data_dir):
+    return [
+        {name: as_text(product["record"].get(name)) for name in SCHEMAS["raw_products"].names}
+        | {"product_id": as_integer(product["product_id"])}
+        for product in deduplicated(data_dir)
+    ]
+
+
 def files_of(pairs):
-    return {pair["record_name"]: json.dumps(pair["record"]) for pair in pairs if pair["record_name"]}
+    saved = (pair for pair in pairs if pair["record_name"])
+    return {pair["record_name"]: json.dumps(pair["record"]) for pair in saved}
 
 
 def built(data_dir):
@@ -77,7 +87,8 @@ def changes(data_dir):
             for field, label in [("price", "repriced"), ("name", "renamed")]
             if len({old.get(field), new[field]} - {None}) == 2
         ]
-        by_outcome = {"not_found": ["withdrawn"] if old else [], "payload": differing if old else ["new"]}
+        if_saved = {"not_found": ["withdrawn"], "payload": differing}
+        by_outcome = if_saved if old else {"payload": ["new"]}
         for change in by_outcome.get(new["outcome"], [])[:1]:
             pair = new["domain"], new["product_id"]
             yield *pair, change, old.get("name"), new["name"], old.get("price"), new["price"]
@@ -108,6 +119,7 @@ def price_spread(data_dir):
     (queries.load_page_files, loaded),
     (queries.dedupe_products, deduplicated),
     (queries.export_catalog, exported),
+    (queries.load_raw_products, raw_products),
     (queries.build_catalog, built),
     (queries.catalog_changes, changes),
     (queries.storefront_price_spread, price_spread),

@@ -15,12 +15,12 @@ from tests.support.tables import START, event, lines_in, write_tables
 @pytest.fixture
 def run(spark, tmp_path, monkeypatch):
     """Run a command line, in which `@` stands for the test's folder, and give its exit status."""
-    monkeypatch.setattr(cli, "build_session", lambda name: spark)
+    monkeypatch.setattr(cli, "build_session", lambda name, settings: spark)
     return lambda line: cli.main([word.replace("@", f"{tmp_path}/") for word in line.split()])
 
 
 def test_from_events_to_the_exported_catalog(spark, run, tmp_path, capsys):
-    page = '<script type="text/javascript">var react_data = {"product_id":7,"name":"Ring"};</script>'
+    page = '<script type=text/javascript>var react_data = {"product_id":7,"name":"Ring"};</script>'
     write_tables(
         tmp_path / "raw",
         shop_events=[
@@ -40,6 +40,7 @@ def test_from_events_to_the_exported_catalog(spark, run, tmp_path, capsys):
         "reset-ledger @store",
         "build-catalog @shops @ids @raw/page_responses.parquet @store @products",
         "export-catalog @products @export",
+        "load-products @products @raw_products",
     ):
         assert run(line) == 0
 
@@ -48,6 +49,8 @@ def test_from_events_to_the_exported_catalog(spark, run, tmp_path, capsys):
     assert_rows(pending, [("https://www.gems.de/catalog/product/view/id/8",)])
     (line,) = (line for file in lines_in(tmp_path / "export" / "jsonl") for line in file)
     assert json.loads(line)["name"] == "Ring"
+    loaded = spark.read.parquet(f"{tmp_path}/raw_products")
+    assert_rows(loaded.select("product_id", "name"), [(7, "Ring")])
 
 
 def test_deduplication_fails_until_a_record_is_loaded(run, tmp_path):
@@ -75,8 +78,8 @@ def test_from_a_dump_and_a_rate_file_to_a_checked_warehouse(spark, run, tmp_path
         "Germany,DE,€,euro,2\n",
         encoding="utf-8",
     )
-    write_tables(tmp_path / "raw", ip_locations=[("192.0.2.1", "DE", "Germany", "Berlin", "Berlin")])
-    warehouse = "@raw @warehouse --schema cli --schema-for mart=cli_marts --correct localized_prices"
+    write_tables(tmp_path / "raw", ip_locations=[("192.0.2.1", "DE", "Germany", "Hesse", "Fulda")])
+    warehouse = "@raw @warehouse --schema cli --schema-for mart=reports --correct localized_prices"
     for line in (
         "compact-jsonl @dump log @merged --parts 1",
         "discover-fields @merged @fields",
@@ -90,7 +93,7 @@ def test_from_a_dump_and_a_rate_file_to_a_checked_warehouse(spark, run, tmp_path
     ):
         assert run(line) == 0
 
-    assert_rows(spark.table("cli_marts.total_revenue"), [(42,)])
+    assert_rows(spark.table("reports.total_revenue"), [(42,)])
     assert_rows(spark.read.parquet(f"{tmp_path}/chain/daily_sales"), [(20240105, 1, 1, 2, 21)])
     assert run("export-collections @raw @chain --names ip_locations missing") == 1
 

@@ -117,8 +117,8 @@ def test_odd_pages_exercise_every_pattern_and_the_fallback(odd_dir):
 @pytest.mark.parametrize("pattern", extraction.PAYLOAD_PATTERNS)
 def test_pattern_without_backtracking_finds_the_same_candidates(pattern):
     pieces = ["var react_data = ", "window.react_data=", "var a=", "window.b =", "=", "\n", ";"]
-    pieces += ['"product_id"', '"product_id": 12', '"name"', '"price"', '"sku"', '"attribute_set_id"']
-    pieces += ["{", "}", "};"] * 3
+    pieces += ['"product_id"', '"product_id": 12', '"name"', '"price"', '"sku"']
+    pieces += ['"attribute_set_id"'] + ["{", "}", "};"] * 3
     chance, found = random.Random(1), 0
     for _ in range(3_000):
         script = "".join(chance.choices(pieces, k=40))
@@ -181,7 +181,8 @@ def test_run_saves_whole_records_and_reset_keeps_them(small_crawl):
     saved = {row.file_name: row.file_text for row in store.records.read().collect()}
     assert saved.pop("a.test_01.json") == (
         '{"product_id":1,"name":"Rosé","qty":1.50,"_metadata":'
-        '{"extraction_timestamp":1000000000.500000,"fields_extracted":2,"total_fields_available":4}}'
+        '{"extraction_timestamp":1000000000.500000,'
+        '"fields_extracted":2,"total_fields_available":4}}'
     )
     assert json.loads(saved.pop("a.test_2.json")) == {
         "url": "https://a.test/catalog/product/view/id/2",

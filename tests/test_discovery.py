@@ -35,10 +35,11 @@ def test_step_matches_sql(spark, odd_dir, query, expected):
 
 def test_saving_hosts_replaces_the_list_and_reports_counts(spark, tmp_path):
     def views(*urls):
-        return frame(spark, "shop_events", [event("view_product_detail", current_url=u) for u in urls])
+        rows = [event("view_product_detail", current_url=url) for url in urls]
+        return frame(spark, "shop_events", rows)
 
     hosts.save_seen_hosts(views("//old.test"), str(tmp_path))
-    report = hosts.save_seen_hosts(views("//a.test/1", "//a.test/2", "no host", None), str(tmp_path))
+    report = hosts.save_seen_hosts(views("//a.test/1", "//a.test/2", "/path", None), str(tmp_path))
     assert report == hosts.HostReport(urls_read=3, hosts_saved=1)
     assert lines_in(tmp_path) == [["domain", "a.test"]]
 

@@ -6,7 +6,8 @@ from functools import partial
 
 import pytest
 
-from shopmill.plans.documents import daily_sales, export, fields, load, normalise, queries, sql, steps
+from shopmill.plans.documents import export, fields, load, normalise, queries, sql, steps
+from shopmill.plans.documents.daily_sales import dump_to_daily_sales
 from shopmill.plans.warehouse.sql import FACT_SALES_ORDER
 from shopmill.sources.files import read_lines, read_unnumbered_lines
 from shopmill.sources.tables import read_table
@@ -168,7 +169,7 @@ def test_running_the_chain_again_doubles_nothing(spark, odd_dir, tmp_path):
     names = ("event_documents", "ip_locations", "exchange_rates")
     inputs = [read_table(spark, odd_dir, name) for name in names]
     for _ in range(2):
-        result = daily_sales.dump_to_daily_sales(*inputs, f"{tmp_path}/chain")
+        result = dump_to_daily_sales(*inputs, f"{tmp_path}/chain")
     assert_rows(result, expected_daily_sales(odd_dir, tmp_path))
 
 
@@ -178,7 +179,7 @@ def dump_of(spark, *lines):
 
 def test_export_bounds_its_files_and_sets_bad_lines_aside(spark, tmp_path):
     # Made-up lines: the document has an unpaired surrogate and numbers that no double holds.
-    line = r'{"name": "Ros\u00e9 \ud800", "coupon": null, "n": [1.50, 1e400, 0.1000000000000000001]}'
+    line = r'{"name": "Ros\u00e9 \ud800", "coupon": null, "n": [1.50,1e400,0.1000000000000000001]}'
     export.export_documents(normalise.with_document(dump_of(spark, '{"old":1}')), str(tmp_path))
     lines = dump_of(spark, *[line] * 5, "cursor lost").coalesce(1)
     report = export.export_documents(normalise.with_document(lines), str(tmp_path), 2)
@@ -204,7 +205,8 @@ def test_failing_collection_is_reported_and_the_next_is_exported(spark, odd_dir,
 def test_compaction_merges_chosen_files_and_leaves_the_folder_alone(spark, tmp_path):
     folder = tmp_path / "dump"
     folder.mkdir()
-    files = {"log_1.jsonl": b"a\r\n\n b \ra", "log_2.jsonl": b"{\n", "log_3.tmp": b"x", "Log.jsonl": b"y"}
+    files = {"log_1.jsonl": b"a\r\n\n b \ra", "log_2.jsonl": b"{\n"}
+    files |= {"log_3.tmp": b"x", "Log.jsonl": b"y"}
     for name, content in files.items():
         (folder / name).write_bytes(content)
     for _ in range(2):

@@ -2,7 +2,6 @@
 
 from datetime import datetime
 
-import pytest
 from pyspark.sql import functions as F
 
 from shopmill.functions import dates, json_text, keys, markup, numbers, rewriting, text, urls
@@ -10,11 +9,14 @@ from tests.support.compare import assert_rows, query_cases
 
 NO_INTEGERS = ["7.0", "0x1A", "1e3", "٧", "+", "1 2", "9223372036854775808", "", None]
 NO_NUMBERS = ["1,234.00", "12d", "NaN", "Infinity", "1e999", "0x1p3", ".", "1.2.3", "", None]
+LOCAL_PRICES = ["1,234.50", "1.234,50", "1 234,5", "1'234.50"]
+NO_STOREFRONTS = ["a.acme.de", "acme.de.", "acme.de\n", "acme.d", "acme"]
 NO_JSON = ["{} x", "{}]", "{}}", "1,2", '1,"a":2', "{'a':1}", "[1,]", "NaN", "\xa01", "", None]
 
 
 @query_cases(
-    (text.trimmed, {"\t\xa0a b\u3000\n": "a b", "a\u200f": "a\u200f", "\x1fa": "\x1fa", None: None}),
+    (text.trimmed, {"\t\xa0a b\u3000\n": "a b", "a\u200f": "a\u200f", "\x1fa": "\x1fa"}),
+    (text.trimmed, {" a\nb ": "a\nb", " 💍 ": "💍", " ": "", None: None}),
     (text.clean_text, {" a ": "a", "\xa0": "Unknown", None: "Unknown", "-": "-"}),
     (text.clean_name, {" a ": "a", "\xa0": "", None: "Unknown"}),
     (text.is_known, {"a": True, " - ": False, "": False, "--": True, None: None}),
@@ -22,18 +24,19 @@ NO_JSON = ["{} x", "{}]", "{}}", "1,2", '1,"a":2', "{'a':1}", "[1,]", "NaN", "\x
     (numbers.as_integer, {"007": 7, "\xa0+5\n": 5, "-9223372036854775808": -(2**63)}),
     (numbers.as_integer, dict.fromkeys(NO_INTEGERS)),
     (numbers.as_number, {"1.25e2": 125, " .5": 0.5, "-7.": -7} | dict.fromkeys(NO_NUMBERS)),
-    (numbers.as_local_number, dict.fromkeys(["1,234.50", "1.234,50", "1 234,5", "1'234.50"], 1234.5)),
+    (numbers.as_local_number, dict.fromkeys(LOCAL_PRICES, 1234.5)),
     (numbers.as_local_number, {"12,500": 12500, "12.500": 12.5, "1,,2": None, "+1,5": None}),
     (keys.integer_key, {" 7": 7, "guest": -1, None: -1}),
     (keys.surrogate_key, {" b ": 0x92EB5FFEE6AE2FEC - 2**64, "a": 0x0CC175B9C0F1B6A8}),
-    (urls.url_host, {"HTTP://u@A.b:1/x y": "u@A.b:1", " /\t/a?b": "a", "a.de/x": None, "x:///": None}),
+    (urls.url_host, {"HTTP://u@A.b:1/x y": "u@A.b:1", " /\t/a?b": "a"}),
+    (urls.url_host, dict.fromkeys(["a.de/x", "x:///", "1x://a", None])),
     (urls.is_storefront, dict.fromkeys(["acme.de", "WWW.Acme.com.AU", "acme.local"], True)),
-    (urls.is_storefront, dict.fromkeys(["a.acme.de", "acme.de.", "acme.de\n", "acme.d", "acme"], False)),
+    (urls.is_storefront, dict.fromkeys(NO_STOREFRONTS, False)),
     (json_text.is_json, dict.fromkeys([' {"a":1,"a":2}\n', "null", "1e400", '"]"'], True)),
     (json_text.is_json, dict.fromkeys(NO_JSON, False)),
     (json_text.json_records, {"{}": ["{}"], "[{}, {}]": ["{}", "{}"], "[]": [], '["{}"]': None}),
     (markup.title_source, {"<title>a<b</title>": "a<b", "<title></title>": "", "<title>a": None}),
-    (rewriting.decode_entities, {"&amp;amp;": "&amp;", "&#" + "9" * 5000 + ";": "\ufffd", None: None}),
+    (rewriting.decode_entities, {"&amp;amp;": "&amp;", f"&#{'9' * 5000};": "\ufffd", None: None}),
 )
 def test_text_function(spark, query, expected):
     texts = spark.createDataFrame([(value,) for value in expected], "text string").coalesce(1)

@@ -1,4 +1,4 @@
-"""The generic operators against brute force, with their size limits set low enough to be crossed."""
+"""The generic operators against brute force, with size limits low enough to be crossed."""
 
 import random
 from collections import Counter
@@ -39,7 +39,8 @@ def test_lookup_never_matches_null(table):
 def test_tiled_join_is_exact_and_spreads_a_hot_key(table):
     left = [(min(n % 5, 2), n) for n in range(100)] + [(7, 0), (None, 0)]
     right = [(min(n % 9, 2), n) for n in range(80)] + [(2, 2), (8, 0), (None, 0)]
-    joined = joins.tiled_join(table(left, "k long, a long"), table(right, "k long, b long"), ["k"], 10)
+    sides = table(left, "k long, a long"), table(right, "k long, b long")
+    joined = joins.tiled_join(*sides, ["k"], tile_rows=10)
     expected = [(k, a, b) for k, a in left for other, b in right if k == other and k is not None]
     assert_rows(joined, expected)
     (busiest,) = joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()
@@ -149,7 +150,7 @@ def test_top_partners_do_not_depend_on_which_baskets_are_large(table, mixed_bask
 
 @pytest.mark.parametrize("large", [4, 100])
 def test_frequent_sets_do_not_depend_on_which_baskets_are_large(table, mixed_baskets, large):
-    counts = Counter(s for items in mixed_baskets for n in (2, 3, 4) for s in combinations(items, n))
+    counts = Counter(s for b in mixed_baskets for size in (2, 3, 4) for s in combinations(b, size))
     expected = [(list(s), n, n / len(mixed_baskets)) for s, n in counts.items() if n >= 3]
     rows = table(enumerate(mixed_baskets), "basket long, items array<long>")
     assert_rows(baskets.frequent_sets(rows, 4, 3, large), expected)
@@ -170,7 +171,7 @@ def test_similar_pairs_misses_none(table, chance, threshold):
     ]
     rows = table(enumerate(map(list, sets)), "key long, tokens array<string>")
     expected = [(a, b, float(share)) for a, b, share in shares if share >= threshold]
-    assert_rows(similar_pairs(rows, threshold), expected)
+    assert_rows(similar_pairs(rows, threshold, long_set=6), expected)
 
 
 @pytest.mark.parametrize("distinct_points", [1, 5, 6])

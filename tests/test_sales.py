@@ -20,6 +20,7 @@ from tests.support.plain_json import group_by
     (audits.localized_prices, audits_sql.PRICE_READINGS),
     (audits.cart_item_audit, audits_sql.CART_ITEM_FINDINGS),
     (audits.repeated_checkouts, audits_sql.REPEATED_CHECKOUTS),
+    (audits.revenue_by_correction, audits_sql.REVENUE_BY_CORRECTION),
     (audits.fact_orphan_keys, audits_sql.ORPHAN_KEYS),
     (audits.conflicting_users, audits_sql.CONFLICTING_USERS),
 )

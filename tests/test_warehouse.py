@@ -148,8 +148,9 @@ def test_two_builds_give_the_hand_worked_figures(spark, small_shop, tmp_path):
     build.build_warehouse(small_shop, warehouse)
     models = build.build_warehouse(small_shop, warehouse)
 
+    sales = models["fact_sales_order"]
     assert_rows(
-        models["fact_sales_order"].drop("sales_hash_key", "location_key", "local_time", "ip_address"),
+        sales.drop("sales_hash_key", "location_key", "local_time", "ip_address"),
         [
             (1, 7, 20200405, 100, 4, 165, "€", 660),
             (2, 7, 20200405, 100, 1, 55, "€", 55),
@@ -162,7 +163,7 @@ def test_two_builds_give_the_hand_worked_figures(spark, small_shop, tmp_path):
     )
     assert spark.table("stg_fact_sales_order").count() == 9
     assert_rows(
-        spark.table("hand_worked.dim_date").select("date_key", "date", "day_of_week", "day_of_year"),
+        spark.table("hand_worked.dim_date").drop("day_of_month", "month", "year"),
         [(20200405, 5, 1, 96), (20200406, 6, 2, 97), (20200407, 7, 3, 98), (20200505, 5, 3, 126)],
     )
     assert_rows(models["dim_user"], [(7, "a@example.com"), (-1, "Unknown")])
@@ -172,9 +173,14 @@ def test_two_builds_give_the_hand_worked_figures(spark, small_shop, tmp_path):
     assert_rows(models["sales_by_gender"], [(1, "women"), *[(2, "men"), (4, "women")] * 2])
     assert_rows(
         models["product_top_ten"],
-        [(1, "Ring A", 165, "women", 660), (2, "Ring B", 100, "men", 200), (3, "", 0, "Unknown", 0)],
+        [
+            (1, "Ring A", 165, "women", 660),
+            (2, "Ring B", 100, "men", 200),
+            (3, "", 0, "Unknown", 0),
+        ],
     )
-    assert_rows(models["check_join"].drop("location_key"), [(1, "192.0.2.1", "GermanyBerlinBerlin")])
+    visits = models["check_join"].drop("location_key")
+    assert_rows(visits, [(1, "192.0.2.1", "GermanyBerlinBerlin")])
 
     report = quality.check_warehouse(warehouse)
     assert not report.passed
