@@ -1,6 +1,7 @@
 """Small questions to whichever file system a location names: local, HDFS or an object store."""
 
 import re
+import uuid
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -32,13 +33,13 @@ def finished_folders(spark: SparkSession, location: str) -> Iterator[str]:
         yield found[index].getPath().getParent().getName()
 
 
-def make_temporary_folder(spark: SparkSession, location: str) -> None:
-    """Create a folder that is removed again when the application ends. It must not exist yet."""
+def new_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Create a uniquely named folder inside `parent`. It alone goes when the application ends."""
+    location = f"{parent}/shopmill-{uuid.uuid4().hex}"
     file_system, path = _resolve(spark, location)
-    if file_system.exists(path):
-        raise FileExistsError(location)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    return location
 
 
 def escape_glob(text: str) -> str:

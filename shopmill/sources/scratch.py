@@ -2,12 +2,11 @@
 
 import re
 import tempfile
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shopmill.sources.files import write_table
-from shopmill.sources.filesystem import make_temporary_folder
+from shopmill.sources.filesystem import new_temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -29,9 +28,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    location = f"{_shared_folder(spark)}/shopmill-{uuid.uuid4().hex}"
-    make_temporary_folder(spark, location)
-    return location
+    return new_temporary_folder(spark, _shared_folder(spark))
 
 
 def _shared_folder(spark: SparkSession) -> str:
