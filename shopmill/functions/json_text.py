@@ -11,6 +11,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
+_STRING_TAG = "="
 
 
 def is_json(text: Column | str) -> Column:
@@ -61,7 +62,21 @@ def text_fields(document: Column | str, names: Sequence[str]) -> Column:
     return F.from_json(document, schema, {"columnNameOfCorruptRecord": unused_name})
 
 
-def string_field(document: Column | str, name: str) -> Column:
-    """A top-level field of a JSON object if it holds a string; null for any other value."""
-    value = F.from_json(document, f"`{name}` variant")[name]
-    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))
+def tag_strings(document: Column | str) -> Column:
+    """Valid JSON with a tag at the start of its string values, so that text fields keep their type.
+
+    Read as text, `"true"` and `true` look alike; once tagged, `untagged` tells them apart. This
+    covers the values of names that end in a letter or digit, and items that could pass for objects.
+    """
+    return F.regexp_replace(document, r'\w"\s*+:\s*+"|[\[,]\s*+"(?=\{)', f"$0{_STRING_TAG}")
+
+
+def untagged(text: Column) -> Column:
+    """The string behind a text field of tagged JSON; null if the field held another type."""
+    return F.when(text.startswith(_STRING_TAG), F.substr(text, F.lit(2)))
+
+
+def string_fields(document: Column | str, names: Sequence[str]) -> list[Column]:
+    """Top-level fields of a JSON object, each null unless it holds a string."""
+    fields = text_fields(tag_strings(document), names)
+    return [untagged(fields[name]) for name in names]

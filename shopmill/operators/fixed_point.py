@@ -6,71 +6,97 @@ PageRank and the absorption probabilities of a Markov chain both have this form.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shopmill.functions.numbers import sum_or_zero
+from shopmill.operators.columns import attach_scalar
 from shopmill.operators.joins import lookup
+from shopmill.sources.files import observed
 from shopmill.sources.scratch import materialise
 
-# Edges plus nodes up to which a graph, 24 MB at most, costs less to solve than to schedule.
-SMALL_GRAPH_ROWS = 1_000_000
-TOLERANCE = 1e-10
+# A system with up to this many unknowns is a matrix of 8 MB, which is solved directly.
+DENSE_NODES = 1_000
 MAX_STEPS = 10_000
 
-_DENSE_NODES = 1_000
-_STEPS_PER_PLAN = 8
+# The steps of one pass form one plan, which shuffles the edges only once.
+_STEPS_PER_PASS = 8
+
+
+def page_rank(edges: DataFrame, damping: float, tolerance: float = 1e-6) -> DataFrame:
+    """Weighted PageRank for edges `(source, target, weight)`, which are read twice.
+
+    Gives `node, weight_in, weight_out, score`, once a pass changes no score by more than the
+    relative `tolerance`. Random jumps and dead ends both spread evenly, so together they add the
+    same amount to every node; the iteration takes 1 for it and the scores are scaled afterwards.
+    """
+    ends = edges.unpivot("weight", ["source", "target"], "end", "node")
+    nodes = materialise(
+        ends.groupBy("node").agg(
+            sum_or_zero(F.when(F.col("end") == "target", F.col("weight"))).alias("weight_in"),
+            sum_or_zero(F.when(F.col("end") == "source", F.col("weight"))).alias("weight_out"),
+            F.lit(1.0).alias("base"),
+        )
+    )
+    shares = lookup(edges, nodes.withColumnRenamed("node", "source"), ["source"])
+    shares = shares.withColumn("weight", damping * F.col("weight") / F.col("weight_out"))
+    # At the fixed point as much leaks out as is added. Restoring that balance before each pass
+    # removes the slowest part of the error, and with it about three steps in four.
+    leak = F.col("value") * F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0)
+    values = _iterate(nodes, shares, tolerance, rescale=F.sum("base") / F.sum(leak))
+    scaled = attach_scalar(values, values.agg(F.sum("value").alias("total")))
+    return scaled.selectExpr("node", "weight_in", "weight_out", "value / total AS score")
 
 
 def solve_fixed_point(
-    nodes: DataFrame, edges: DataFrame, small_graph_rows: int = SMALL_GRAPH_ROWS
+    nodes: DataFrame, edges: DataFrame, dense_nodes: int = DENSE_NODES
 ) -> DataFrame:
-    """Solve for `(node, value)`, given `(node, base)` and edges `(source, target, weight)`.
+    """Solve for `(node, value)`, given stored `(node, base)` and edges `(source, target, weight)`.
 
     An edge adds `weight` times the value of its source to its target. Bases and weights must not
-    be negative, and both inputs should be materialised, as they are read repeatedly. The graph is
-    counted first: a small one is solved in memory, any other by Spark joins.
+    be negative.
     """
-    nodes, edges = nodes.select("node", "base"), edges.select("source", "target", "weight")
-    if nodes.select("node").union(edges.select("source")).count() > small_graph_rows:
-        return _iterate_on_spark(nodes, edges)
-    return _solve_small_graph(nodes, edges)
-
-
-def _iterate_on_spark(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    values = nodes.withColumnRenamed("base", "value")
-    for _ in range(MAX_STEPS // _STEPS_PER_PLAN):
-        earlier = values.withColumnRenamed("value", "earlier")
-        # These steps form one plan, which shuffles the edges only once.
-        for _ in range(_STEPS_PER_PLAN):
-            sent = lookup(edges, values.withColumnRenamed("node", "source"), ["source"], "inner")
-            received = nodes.union(sent.select("target", F.col("weight") * F.col("value")))
-            values = received.groupBy("node").agg(F.sum("base").alias("value"))
-        compared = materialise(values.join(earlier, "node"))
-        values = compared.select("node", "value")
-        if compared.where(F.col("value") - F.col("earlier") > TOLERANCE * F.col("value")).isEmpty():
-            return values
-    raise ArithmeticError(f"No fixed point within {MAX_STEPS} steps.")
-
-
-def _solve_small_graph(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    node_table, edge_table = nodes.toArrow(), edges.toArrow()
-    names = node_table["node"].combine_chunks()
-    source = pc.index_in(edge_table["source"], names).to_numpy()
-    target = pc.index_in(edge_table["target"], names).to_numpy()
-    values = _solve(node_table["base"].to_numpy(), source, target, edge_table["weight"].to_numpy())
+    if nodes.count() > dense_nodes:
+        return _iterate(nodes, edges, tolerance=1e-10).select("node", "value")
+    unknowns = nodes.select("node", "base").toArrow()
+    cells = edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")).toArrow()
+    names = unknowns["node"].combine_chunks()
+    row, column = (pc.index_in(cells[end], names).to_numpy() for end in ("target", "source"))
+    system = np.eye(len(names))
+    system[row, column] -= cells["weight"].to_numpy()
+    values = np.linalg.solve(system, unknowns["base"].to_numpy()).clip(min=0.0)
     return nodes.sparkSession.createDataFrame(pa.table({"node": names, "value": values}))
 
 
-def _solve(
-    base: np.ndarray, source: np.ndarray, target: np.ndarray, weight: np.ndarray
-) -> np.ndarray:
-    if len(base) <= _DENSE_NODES:
-        system = np.eye(len(base))
-        np.subtract.at(system, (target, source), weight)
-        return np.linalg.solve(system, base).clip(min=0.0)
-    values = base
-    for _ in range(MAX_STEPS):
-        earlier, values = values, base + np.bincount(target, weight * values[source], len(base))
-        if np.all(values - earlier <= TOLERANCE * values):
-            return values
+def _iterate(
+    nodes: DataFrame, edges: DataFrame, tolerance: float, rescale: Column | None = None
+) -> DataFrame:
+    """Add each node's `value`. `rescale` is an aggregate to multiply by between passes."""
+    # A weightless loop brings each node its base, also where no edge leads to it.
+    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "base")
+    links = materialise(loops.union(edges.selectExpr("source", "target", "weight", "0D")))
+    measures = {"change": F.max(F.try_divide(F.abs(F.col("value") - F.col("earlier")), "value"))}
+    if rescale is not None:
+        measures["factor"] = rescale
+
+    state, factor = nodes.withColumn("value", F.col("base")), 1.0
+    if rescale is not None:
+        (factor,) = state.agg(rescale).first()
+    for _ in range(MAX_STEPS // _STEPS_PER_PASS):
+        start = state.select(*nodes.columns, (F.col("value") * factor).alias("earlier"))
+        stepped = _one_pass(links, start.select("node", F.col("earlier").alias("value")))
+        state, observation = observed(start.join(stepped, "node"), **measures)
+        state = materialise(state)
+        if (observation.get["change"] or 0.0) <= tolerance:
+            return state
+        factor = observation.get.get("factor", 1.0)
     raise ArithmeticError(f"No fixed point within {MAX_STEPS} steps.")
+
+
+def _one_pass(links: DataFrame, values: DataFrame) -> DataFrame:
+    # Null-safe for the reason given in `lookup`: the edges of a hub can then be split.
+    from_node = F.equal_null("source", "node")
+    target, received = F.col("target").alias("node"), F.expr("sum(base + weight * value) AS value")
+    for _ in range(_STEPS_PER_PASS):
+        values = links.join(values, from_node).groupBy(target).agg(received)
+    return values

@@ -28,7 +28,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     """
     renamed = {key: f"_lookup_{key}" for key in keys}
     same_key = reduce(operator.and_, (F.equal_null(*names) for names in renamed.items()))
-    side = table.dropna(subset=list(keys)).withColumnsRenamed(renamed)
+    side = table.where(reduce(operator.and_, map(F.isnotnull, keys))).withColumnsRenamed(renamed)
     return rows.join(side, same_key, how).drop(*renamed.values())
 
 

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.event_types import PAID_ORDER, PRODUCT_VIEW
-from shopmill.functions.numbers import as_integer, sum_or_zero
-from shopmill.operators.columns import attach_scalar
-from shopmill.operators.fixed_point import SMALL_GRAPH_ROWS, solve_fixed_point
+from shopmill.functions.numbers import as_integer
+from shopmill.operators.fixed_point import page_rank, solve_fixed_point
 from shopmill.operators.joins import lookup
 from shopmill.operators.timeline import Running
 from shopmill.plans.behaviour.sessions import along_sessions, latest, session_events
@@ -24,36 +23,13 @@ def product_moves(events: DataFrame) -> DataFrame:
     return moves.groupBy("source", "target").agg(F.count("*").alias("moves"))
 
 
-def navigation_rank(
-    events: DataFrame, damping: float = DAMPING, small_graph_rows: int = SMALL_GRAPH_ROWS
-) -> DataFrame:
-    """The weighted PageRank of each product in the graph of moves.
-
-    Random jumps and dead ends both spread evenly, so together they add the same amount to every
-    product. Solving with 1 for that amount and scaling afterwards gives the same scores.
-    """
-    moves = materialise(product_moves(events))
-    ends = moves.unpivot("moves", ["source", "target"], "end", "node")
-    products = materialise(
-        ends.groupBy("node").agg(
-            sum_or_zero(F.when(F.col("end") == "target", F.col("moves"))).alias("moves_in"),
-            sum_or_zero(F.when(F.col("end") == "source", F.col("moves"))).alias("moves_out"),
-            F.lit(1.0).alias("base"),
-        )
-    )
-    edges = lookup(moves, products.withColumnRenamed("node", "source"), ["source"])
-    edges = edges.withColumn("weight", damping * F.col("moves") / F.col("moves_out"))
-    values = solve_fixed_point(products, edges, small_graph_rows)
-    scaled = attach_scalar(values, values.agg(F.sum("value").alias("total")))
-    return products.join(scaled, "node").select(
-        F.col("node").alias("product_key"),
-        "moves_in",
-        "moves_out",
-        (F.col("value") / F.col("total")).alias("score"),
-    )
+def navigation_rank(events: DataFrame, damping: float = DAMPING) -> DataFrame:
+    """The PageRank of each product in the graph of moves, with its moves in and out."""
+    moves = materialise(product_moves(events)).withColumnRenamed("moves", "weight")
+    return page_rank(moves, damping).toDF("product_key", "moves_in", "moves_out", "score")
 
 
-def checkout_reach(events: DataFrame, small_graph_rows: int = SMALL_GRAPH_ROWS) -> DataFrame:
+def checkout_reach(events: DataFrame) -> DataFrame:
     """For each event type, the chance that a session goes on from there to a paid order.
 
     Sessions, cut after their first paid order, are read as a Markov chain over event types. Every
@@ -81,7 +57,7 @@ def checkout_reach(events: DataFrame, small_graph_rows: int = SMALL_GRAPH_ROWS)
     edges = lookup(arrivals.where(~ordered), origins, ["origin"], "inner").selectExpr(
         "destination AS source", "origin AS target", "count / move_count AS weight"
     )
-    return types.join(solve_fixed_point(types, edges, small_graph_rows), "node").select(
+    return types.join(solve_fixed_point(types, edges), "node").select(
         F.col("node").alias("event_type"),
         "move_count",
         (F.col("move_count") - F.col("onward")).alias("exit_count"),

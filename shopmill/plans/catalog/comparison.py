@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmill.functions.json_text import string_field
+from shopmill.functions.json_text import string_fields
 from shopmill.functions.numbers import as_number
 from shopmill.functions.text import ascii_lower
 from shopmill.functions.urls import record_name
+from shopmill.operators.columns import with_costly_column
 from shopmill.operators.joins import lookup
 from shopmill.operators.keyed import first_per_key
 from shopmill.plans.catalog.records import LOAD_ORDER, read_records
@@ -45,11 +46,11 @@ def catalog_changes(responses: DataFrame, files: DataFrame) -> DataFrame:
 
 def storefront_price_spread(files: DataFrame, rates: DataFrame) -> DataFrame:
     """The range of dollar list prices of each product that two or more storefronts offer."""
+    (store_code,) = string_fields("record", ["store_code"])
     offers = (
-        read_records(files, "store_code")
+        with_costly_column(read_records(files), "store_code", store_code)
         .withColumn("price", as_number("price"))
-        .where("product_id IS NOT NULL AND price > 0")
-        .where(string_field("record", "store_code").isNotNull())
+        .where("product_id IS NOT NULL AND store_code IS NOT NULL AND price > 0")
         .select("product_id", "store_code", "price", *LOAD_ORDER)
     )
     listed = first_per_key(offers, ["product_id", "store_code"], LOAD_ORDER)

@@ -27,12 +27,12 @@ class LoadReport:
     unreadable_files: DataFrame
 
 
-def read_records(files: DataFrame, *extra_fields: str) -> DataFrame:
+def read_records(files: DataFrame) -> DataFrame:
     """One row per record, as its whole JSON text in `record` and its main fields as columns.
 
     A `.json` file holds one object or an array of objects; any other file gives nothing.
     """
-    return _one_row_per_record(_parsed(files), extra_fields)
+    return _one_row_per_record(_parsed(files))
 
 
 def with_field_count(records: DataFrame) -> DataFrame:
@@ -60,11 +60,10 @@ def _parsed(files: DataFrame) -> DataFrame:
     return with_costly_column(wanted, "records", json_records("file_text")).drop("file_text")
 
 
-def _one_row_per_record(parsed: DataFrame, extra_fields: tuple[str, ...] = ()) -> DataFrame:
+def _one_row_per_record(parsed: DataFrame) -> DataFrame:
     records = (
         parsed.select("*", F.posexplode("records").alias("record_index", "record"))
         .withColumn("record_index", F.col("record_index").cast("long"))
         .drop("records")
     )
-    fields = text_fields("record", MAIN_FIELDS + extra_fields)
-    return records.select("*", F.inline(F.array(fields)))
+    return records.select("*", F.inline(F.array(text_fields("record", MAIN_FIELDS))))

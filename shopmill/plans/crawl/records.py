@@ -9,7 +9,7 @@ from shopmill.functions.dates import epoch_micros, utc_literal
 from shopmill.functions.json_text import field_names, text_fields
 from shopmill.functions.markup import title_source
 from shopmill.functions.rewriting import compact_document
-from shopmill.functions.text import non_empty, or_empty
+from shopmill.functions.text import or_empty
 from shopmill.functions.urls import PRODUCT_URL_FORMAT, product_url, record_name
 from shopmill.plans.crawl import PAIR
 from shopmill.plans.crawl.attempts import FAILED_ALL_ATTEMPTS, FETCHED, HTTP_OK, resolve_attempts
@@ -87,7 +87,8 @@ def page_records(
     text = F.when(
         F.col("outcome") == PAYLOAD, _product_record(epoch_seconds, exact_field_count)
     ).otherwise(F.to_json(status_record, {"ignoreNullFields": "true"}))
-    return outcomes.where(F.col("outcome") != FAILED_ALL_ATTEMPTS).select(
+    decided = outcomes.where(F.col("outcome") != FAILED_ALL_ATTEMPTS)
+    return decided.withColumn("names", field_names("payload")).select(
         *PAIR,
         "response_id",
         "outcome",
@@ -99,8 +100,9 @@ def page_records(
 
 def _product_record(epoch_seconds: Column, exact_field_count: bool) -> Column:
     """The payload's catalog fields with their own JSON types, followed by `_metadata`."""
-    counts = field_counts(field_names("payload"), exact_field_count)
+    counts = field_counts("names", exact_field_count)
     metadata = F.to_json(F.struct(epoch_seconds.alias("extraction_timestamp"), *counts))
-    fields = F.regexp_extract(compact_document("payload", only=CATALOG_FIELDS), r"(?s)\{(.*)\}", 1)
-    members = F.concat_ws(",", non_empty(fields), F.concat(F.lit('"_metadata":'), metadata))
-    return F.concat(F.lit("{"), members, F.lit("}"))
+    fields = compact_document("payload", only=CATALOG_FIELDS)
+    unclosed = F.left(fields, F.length(fields) - 1)
+    comma = F.when(fields == "{}", "").otherwise(",")
+    return F.concat(unclosed, comma, F.lit('"_metadata":'), metadata, F.lit("}"))

@@ -5,16 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    ArrayType,
-    DataType,
-    LongType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-    VariantType,
-)
+from pyspark.sql.types import ArrayType, DataType, LongType, StructType, TimestampNTZType
 
+from shopmill.functions.json_text import tag_strings, text_fields, untagged
 from shopmill.functions.numbers import as_integer
 from shopmill.functions.text import matches_whole
 from shopmill.plans.documents.normalise import with_document
@@ -27,8 +20,6 @@ LOADED = "loaded"
 QUARANTINED = "quarantined"
 
 _NORMALISED_TIME = r"(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{6})?"
-# A field whose value is an integer that may not fit 64 bits.
-_LONG_INTEGER_FIELD = r'(?<=\w":)(-?\d{19,}+)(?=[,}])'
 
 
 @dataclass(frozen=True)
@@ -51,16 +42,12 @@ class RawEventTable:
 def with_event_columns(normalised: DataFrame) -> DataFrame:
     """Add the columns of the event log to rows with a normalised `document`.
 
-    A value of the wrong type becomes null and never rejects its document. To that end the document
-    is read against the declared schema with variants for leaves, and each leaf is then converted.
+    A value of the wrong type becomes null and never rejects its document. To that end the fields
+    of the declared schema are read as text, and each is then converted on its own.
     """
     schema = StructType.fromDDL(RAW_SCHEMAS["shop_events"])
-    # Quoting keeps every digit of an oversized id, which a variant would not.
-    document = F.try_parse_json(F.regexp_replace("document", _LONG_INTEGER_FIELD, '"$1"'))
-    loose = normalised.withColumn("_event", document.try_cast(_with_variant_leaves(schema)))
-    event = F.col("_event")
-    columns = {field.name: _converted(event[field.name], field.dataType) for field in schema}
-    return loose.withColumns(columns).drop("_event")
+    parsed = normalised.withColumn("_texts", text_fields(tag_strings("document"), schema.names))
+    return parsed.select(*normalised.columns, *_converted_fields(F.col("_texts"), schema))
 
 
 def sort_lines(lines: DataFrame) -> DataFrame:
@@ -84,23 +71,27 @@ def load_raw_events(lines: DataFrame, location: str) -> RawEventTable:
     return table
 
 
-def _with_variant_leaves(declared: DataType) -> DataType:
-    if isinstance(declared, StructType):
-        return StructType([StructField(f.name, _with_variant_leaves(f.dataType)) for f in declared])
-    if isinstance(declared, ArrayType):
-        return ArrayType(_with_variant_leaves(declared.elementType))
-    return VariantType()
+def _converted_fields(texts: Column, schema: StructType) -> list[Column]:
+    return [_converted(texts[field.name], field.dataType).alias(field.name) for field in schema]
 
 
-def _converted(value: Column, declared: DataType) -> Column:
-    if isinstance(declared, StructType):
-        fields = (_converted(value[f.name], f.dataType).alias(f.name) for f in declared)
-        return F.when(F.isnotnull(value), F.struct(*fields))
+def _converted(text: Column, declared: DataType) -> Column:
     if isinstance(declared, ArrayType):
-        return F.transform(value, lambda item: _converted(item, declared.elementType))
-    text = F.when(F.schema_of_variant(value).isin("STRING", "BIGINT"), value.cast("string"))
+        return _converted_items(text, declared.elementType)
+    value = F.coalesce(untagged(text), F.when(matches_whole(text, "-?[0-9]+"), text))
     if isinstance(declared, LongType):
-        return as_integer(text)
+        return as_integer(value)
     if isinstance(declared, TimestampNTZType):
-        return F.when(matches_whole(text, _NORMALISED_TIME), text.try_cast(declared))
-    return text
+        return F.when(matches_whole(value, _NORMALISED_TIME), value.try_cast(declared))
+    return value
+
+
+def _converted_items(text: Column, schema: StructType) -> Column:
+    def parsed(item: Column) -> Column:
+        return F.when(item.startswith("{"), text_fields(item, schema.names))
+
+    def converted(texts: Column) -> Column:
+        return F.when(F.isnotnull(texts), F.struct(*_converted_fields(texts, schema)))
+
+    items = F.when(text.startswith("["), F.from_json(text, "array<string>"))
+    return F.transform(F.transform(items, parsed), converted)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmill.functions.json_text import is_json_object, string_field
+from shopmill.functions.json_text import is_json_object, string_fields
 from shopmill.functions.rewriting import compact_document, normalised_document
 from shopmill.sources.files import read_lines
 
@@ -27,10 +27,11 @@ def with_document(lines: DataFrame) -> DataFrame:
 
 def describe_documents(normalised: DataFrame) -> DataFrame:
     """Each document with its id, its time and the numbers of empty values left in it."""
+    doc_id, time_text = string_fields("document", ["_id", "time_stamp"])
     return normalised.where(F.isnotnull("document")).select(
         "line_id",
-        string_field("document", "_id").alias("doc_id"),
-        string_field("document", "time_stamp").alias("time_text"),
+        doc_id.alias("doc_id"),
+        time_text.alias("time_text"),
         _empty_arrays("document").alias("empty_arrays"),
         _empty_strings("document").alias("empty_strings"),
         "document",

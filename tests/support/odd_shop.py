@@ -62,6 +62,8 @@ DUMPED_LINES = [
     '{"$date":"2024-01-05T15:41:16.000Z","time_stamp":"-","collection":["search"]}',
     '{"option":["",null,[""],{"a":"","option":""},""],"Option":"","cart_products":{"a":""}}',
     '{"cart_products":[{"amount":" 2 ","product_id":"007"},{"amount":1.0},{"amount":-5}]}',
+    r'{"cart_products":["{\"amount\":1}",{"price":"=1"}],"option":"[]","ip":"a\":\"b","{":"{"}',
+    '{"collection":"true","ip":"1.5","order_id":"{}","email_address":{},"local_time":"[\\"{"}',
     '{"cart_products":[3,"",null,[{"amount":1}]]}',
     '{"cart_products":[{"amount":1,"amount":4,"price":12},{"amount":"x"}],"option":"no list"}',
     '{"ip":"first","ip":"last","a":"","a":[],"b":[],"b":""}',

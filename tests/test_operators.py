@@ -111,8 +111,8 @@ def test_components_of_a_long_shuffled_chain_and_a_hub(table, chance):
     assert_rows(connected_components(table(edges, "a long, b long")), expected)
 
 
-@pytest.mark.parametrize("size, small_graph_rows", [(30, 0), (30, 10**6), (1_200, 10**6)])
-def test_fixed_point_is_the_same_by_every_method(table, chance, size, small_graph_rows):
+@pytest.mark.parametrize("size, dense_nodes", [(30, 0), (30, 1_000), (1_200, 1_000)])
+def test_fixed_point_is_the_same_by_every_method(table, chance, size, dense_nodes):
     edges = [(source, chance.randrange(size), 0.15) for source in range(1, size) for _ in range(2)]
     base = [chance.choice([0.0, 1.0]) for _ in range(size)]
     system = np.eye(size)
@@ -121,11 +121,19 @@ def test_fixed_point_is_the_same_by_every_method(table, chance, size, small_grap
     solved = fixed_point.solve_fixed_point(
         table(enumerate(base), "node long, base double"),
         table(edges, "source long, target long, weight double"),
-        small_graph_rows,
+        dense_nodes,
     )
     assert_rows(solved, enumerate(np.linalg.solve(system, base).tolist()))
 
 
+def test_page_rank_of_a_cycle_beside_a_dead_end(table):
+    edges = [(1, 2, 1), (2, 1, 1), (3, 1, 1), (3, 4, 3)]
+    passes_on = np.array([[0, 1, 0, 0], [1, 0, 0, 0], [0.25, 0, 0, 0.75], [0.25] * 4])
+    exact = np.linalg.solve(np.eye(4) - 0.5 * passes_on.T, np.full(4, 0.5 / 4))
+    ranks = fixed_point.page_rank(table(edges, "source long, target long, weight long"), 0.5)
+    assert [row.score for row in ranks.orderBy("node").collect()] == pytest.approx(exact, rel=1e-7)
+
+
 @pytest.fixture
 def mixed_baskets(chance):
     small = [chance.sample(range(25), chance.randrange(1, 5)) for _ in range(60)]

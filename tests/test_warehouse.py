@@ -39,6 +39,10 @@ def test_query_matches_sql(spark, data_dir, query, expected):
 
 
 @query_cases(
+    (queries.stg_date, sql.DIM_DATE),
+    (queries.stg_ip_location, sql.DIM_IP_LOCATION),
+    (queries.stg_products, sql.DIM_PRODUCTS),
+    (queries.stg_user, sql.DIM_USER),
     (steps.raw_catalog, sql.RAW_CATALOG),
     (steps.cleaned_product_names, sql.CLEANED_PRODUCT_NAMES),
     (steps.cleaned_product_traits, sql.CLEANED_PRODUCT_TRAITS),
