@@ -12,6 +12,8 @@ _STRICT = {
     "columnNameOfCorruptRecord": "malformed",
 }
 _STRING_TAG = "="
+# The quote that opens a string after a name, or any unescaped quote before a brace.
+_VALUE_OPENING = r'"(?:(?<=\w")\s*+:\s*+"|(?<!\\")(?=\{))'
 
 
 def is_json(text: Column | str) -> Column:
@@ -68,7 +70,7 @@ def tag_strings(document: Column | str) -> Column:
     Read as text, `"true"` and `true` look alike; once tagged, `untagged` tells them apart. This
     covers the values of names that end in a letter or digit, and items that could pass for objects.
     """
-    return F.regexp_replace(document, r'\w"\s*+:\s*+"|[\[,]\s*+"(?=\{)', f"$0{_STRING_TAG}")
+    return F.regexp_replace(document, _VALUE_OPENING, f"$0{_STRING_TAG}")
 
 
 def untagged(text: Column) -> Column:

@@ -1,8 +1,8 @@
 """Exact counts of the items that occur together in baskets of any size.
 
-Only baskets up to a fixed size are expanded into pairs, which bounds the work per item. In larger
-baskets, items that occur in exactly the same large baskets are interchangeable, so they are counted
-once as a class: a single basket of a million items is one class and one pair.
+Equal baskets are merged first. Only those up to a fixed size are expanded into pairs, which bounds
+the work per item. Beyond it, items that occur in exactly the same large baskets are
+interchangeable, so they are counted once as a class: a basket of a million items is a single pair.
 
 A `scope` is the list of items that a set is known to start with. Counting pairs among what can
 follow a scope gives the sets that are two items longer, so one routine serves every set size.
@@ -14,12 +14,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopmill.functions.numbers import sum_or_zero
 from shopmill.operators.joins import lookup, tiled_join
 from shopmill.operators.keyed import top_per_key
+from shopmill.sources.files import observed
 from shopmill.sources.scratch import materialise
 
 LARGE_BASKET = 200
 
+_BASKET = ["scope", "basket", "copies"]
 _PAIR = ["scope", "item", "partner"]
 _PARTNER_CLASS = ["scope", "partner_class"]
 _AS_PARTNER = {"item": "partner", "item_class": "partner_class"}
@@ -28,14 +31,15 @@ _AS_PARTNER = {"item": "partner", "item_class": "partner_class"}
 def top_partners(
     baskets: DataFrame, partners: int, min_count: int, large: int = LARGE_BASKET
 ) -> DataFrame:
-    """Each item's most frequent partners in `(basket, items)`, ties going to the lower partner.
+    """Each item's most frequent partners in arrays of `items`, ties going to the lower one.
 
     Gives `item, partner_rank, partner, basket_count, confidence, lift`.
     """
     stored = _Baskets.unscoped(baskets, large)
     pairs = stored.pair_counts(min_count, partners_needed=partners)
     best = top_per_key(pairs, ["item"], [F.desc("count"), "partner"], partners, "partner_rank")
-    totals = stored.rows.select(F.explode("items")).groupBy("col").count()
+    members = stored.rows.withColumn("item", F.explode("items"))
+    totals = members.groupBy("item").sum("copies")
     best = lookup(best, totals.toDF("item", "item_baskets"), ["item"])
     best = lookup(best, totals.toDF("partner", "partner_baskets"), ["partner"])
     confidence = F.col("count") / F.col("item_baskets")
@@ -52,7 +56,7 @@ def top_partners(
 def frequent_sets(
     baskets: DataFrame, max_size: int, min_count: int, large: int = LARGE_BASKET
 ) -> DataFrame:
-    """The sets of two to `max_size` items that lie in at least `min_count` of `(basket, items)`.
+    """The sets of two to `max_size` items that lie in at least `min_count` arrays of `items`.
 
     Gives sorted `items`, `basket_count` and `support`. Only frequent sets are ever extended.
     """
@@ -74,7 +78,7 @@ def frequent_sets(
 
 @dataclass(frozen=True)
 class _Baskets:
-    """Materialised rows of `(scope, basket, items)`, the items sorted and distinct."""
+    """Materialised rows of `(scope, basket, copies, items)`, the items sorted and distinct."""
 
     rows: DataFrame
     large: int
@@ -84,14 +88,16 @@ class _Baskets:
     @classmethod
     def unscoped(cls, baskets: DataFrame, large: int) -> "_Baskets":
         items = F.sort_array(F.array_distinct(F.array_compact("items"))).alias("items")
-        rows = baskets.select(F.slice(items, 1, 0).alias("scope"), "basket", items)
-        return cls.store(rows.where(F.size("items") > 0), large)
+        merged = baskets.groupBy(items).agg(F.count("*").alias("copies"))
+        labels = {"scope": F.slice("items", 1, 0), "basket": F.md5(F.to_json("items"))}
+        return cls.store(merged.where(F.size("items") > 0).withColumns(labels), large)
 
     @classmethod
     def store(cls, rows: DataFrame, large: int) -> "_Baskets":
-        rows = materialise(rows)
-        count, large_count = rows.agg(F.count("*"), F.count_if(F.size("items") > large)).first()
-        return cls(rows, large, count, large_count > 0)
+        rows, seen = observed(
+            rows, count=sum_or_zero("copies"), any_large=F.count_if(F.size("items") > large) > 0
+        )
+        return cls(materialise(rows), large, **seen.get)
 
     def pair_counts(self, min_count: int, partners_needed: int | None = None) -> DataFrame:
         """`(scope, item, partner, count)` in both directions, for counts of `min_count` and up.
@@ -102,7 +108,7 @@ class _Baskets:
             F.struct("item", "partner"),
             F.struct(F.col("partner").alias("item"), F.col("item").alias("partner")),
         )
-        counts = self._small_pairs().groupBy(*_PAIR).count()
+        counts = self._small_pairs().groupBy(*_PAIR).agg(F.sum("copies").alias("count"))
         counts = counts.select("scope", F.inline(mirrored), "count")
         if self.any_large:
             counts = self._with_large_baskets(counts, min_count, partners_needed)
@@ -117,7 +123,8 @@ class _Baskets:
             possible = tiled_join(members, pairs, ["scope", "item"])
             present = members.withColumnsRenamed(_AS_PARTNER)
             found = found.unionByName(lookup(possible, present, present.columns, "left_semi"))
-        longer = found.groupBy(F.array_append("scope", F.col("item")).alias("scope"), "basket")
+        scope = F.array_append("scope", F.col("item")).alias("scope")
+        longer = found.groupBy(scope, "basket", "copies")
         remaining = longer.agg(F.sort_array(F.collect_list("partner")).alias("items"))
         return remaining.where(F.size("items") > 1)
 
@@ -125,12 +132,12 @@ class _Baskets:
         small = self.rows.where(F.size("items").between(2, self.large))
         later_items = F.slice("items", F.col("position") + 2, F.size("items"))
         return small.select("*", F.posexplode("items").alias("position", "item")).select(
-            "scope", "basket", "item", F.explode(later_items).alias("partner")
+            *_BASKET, "item", F.explode(later_items).alias("partner")
         )
 
     def _large_members(self) -> DataFrame:
         large = self.rows.where(F.size("items") > self.large)
-        return large.select("scope", "basket", F.explode("items").alias("item"))
+        return large.select(*_BASKET, F.explode("items").alias("item"))
 
     def _with_large_baskets(
         self, small_counts: DataFrame, min_count: int, partners_needed: int | None
@@ -168,6 +175,6 @@ class _Baskets:
         )
         classes = materialise(members.groupBy("scope", "item").agg(fingerprint.alias("item_class")))
         present = materialise(lookup(members, classes, ["scope", "item"]).drop("item").distinct())
-        together = tiled_join(present, present.withColumnsRenamed(_AS_PARTNER), ["scope", "basket"])
+        together = tiled_join(present, present.withColumnsRenamed(_AS_PARTNER), _BASKET)
         by_classes = together.groupBy("scope", "item_class", "partner_class")
-        return classes, materialise(by_classes.agg(F.count("*").alias("shared")))
+        return classes, materialise(by_classes.agg(F.sum("copies").alias("shared")))

@@ -1,7 +1,5 @@
 """Single steps of the catalog build on a folder of raw tables."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,7 +19,7 @@ def first_records(spark: SparkSession, data_dir: str) -> DataFrame:
 def appended_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the saved records, append those of the fetched pages, and list the resulting table."""
     location = f"{scratch_folder(spark)}/records"
-    fresh = page_records(page_outcomes(read_pages(spark, data_dir)), datetime.now(UTC))
+    fresh = page_records(page_outcomes(read_pages(spark, data_dir)), F.col("fetched_at"))
     records.append_records(read_files(spark, data_dir), location)
     table = records.append_records(fresh.select("file_name", "file_text"), location).table
     return table.select(*records.LOAD_ORDER, *records.MAIN_FIELDS)

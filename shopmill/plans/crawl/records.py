@@ -1,11 +1,9 @@
 """From a pair's responses to its outcome and the record that is saved for it."""
 
-from datetime import datetime
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmill.functions.dates import epoch_micros, utc_literal
+from shopmill.functions.dates import epoch_micros
 from shopmill.functions.json_text import field_names, text_fields
 from shopmill.functions.markup import title_source
 from shopmill.functions.rewriting import compact_document
@@ -52,7 +50,7 @@ def page_outcomes(responses: DataFrame) -> DataFrame:
         .when(F.isnull("payload"), NO_PAYLOAD)
         .otherwise(PAYLOAD)
     )
-    resolved = resolve_attempts(findings, "payload", "title", "page_size")
+    resolved = resolve_attempts(findings, "fetched_at", "payload", "title", "page_size")
     return resolved.withColumn("outcome", outcome)
 
 
@@ -69,12 +67,11 @@ def page_title() -> Column:
 
 def page_records(
     outcomes: DataFrame,
-    extracted_at: datetime,
+    moment: Column,
     url_format: str = PRODUCT_URL_FORMAT,
     exact_field_count: bool = False,
 ) -> DataFrame:
-    """The JSON record of each decided pair: its catalog fields, or a status that says why not."""
-    moment = utc_literal(extracted_at)
+    """Each decided pair's JSON record, stamped with `moment`: its catalog fields, or a status."""
     epoch_seconds = (epoch_micros(moment).cast("decimal(20,0)") / 1_000_000).cast("decimal(20,6)")
     status_record = F.struct(
         product_url(*PAIR, url_format).alias("url"),

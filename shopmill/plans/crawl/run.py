@@ -67,9 +67,9 @@ def run_crawl(
     extracted_at = extracted_at or datetime.now(UTC)
     statuses = store.ledger.read()
     outcomes = materialise(frontier.keep_pending(records.page_outcomes(responses), statuses))
-    store.records.upsert(
-        records.page_records(outcomes, extracted_at, frontier.url_format, exact_field_count)
-    )
+    stamp = utc_literal(extracted_at)
+    saved = records.page_records(outcomes, stamp, frontier.url_format, exact_field_count)
+    store.records.upsert(saved)
     store.ledger.upsert(ledger_changes(outcomes, extracted_at))
     return CrawlRun(extracted_at, frontier, statuses, outcomes)
 

@@ -1,7 +1,5 @@
 """Single steps of the crawl on a folder of raw tables."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,6 +45,6 @@ def stored_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the record of every decided pair, and list what the store then holds."""
     store = records.open_records(spark, scratch_folder(spark))
     outcomes = records.page_outcomes(read_pages(spark, data_dir))
-    store.upsert(records.page_records(outcomes, datetime.now(UTC)))
+    store.upsert(records.page_records(outcomes, F.col("fetched_at")))
     field_count = F.size(field_names("file_text")).cast("long").alias("field_count")
     return store.read().select(*PAIR, "file_name", "outcome", field_count)

@@ -11,7 +11,7 @@ from shopmill.sources.files import read_lines
 ARRAY_FIELDS = ("option", "cart_products")
 
 # Both patterns are for compact JSON, where a quote inside a string is always escaped.
-_EMPTY_STRING_VALUE = r'(?<=[:\[,])""(?!:)'
+_EMPTY_STRING_VALUE = r'""(?<=[:\[,]"")(?!:)'
 _ANY_STRING = r'"(?:[^"\\]++|\\.)*+"'
 
 

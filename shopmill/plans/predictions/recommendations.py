@@ -1,4 +1,9 @@
-"""Which unseen products to offer each account: an item-to-item nearest-neighbour model."""
+"""Which unseen products to offer each account: an item-to-item nearest-neighbour model.
+
+Every unseen product has a score: the votes of the account's own products for it, plus a tiny term
+for its popularity. The best ones are found exactly without scoring them all, because a product
+without votes can be among them only if it is one of the most popular unseen ones.
+"""
 
 from datetime import datetime
 
@@ -18,7 +23,7 @@ from shopmill.sources.scratch import materialise
 
 # Two products are related when an account comes to them within this many products of each other.
 CONTEXT = 5
-# The k of the nearest-neighbour model. All other products still rank, by their popularity.
+# The k of the nearest-neighbour model.
 NEIGHBOURS = 30
 
 _USER_PRODUCT = ["user_key", "product_key"]
@@ -36,16 +41,17 @@ def recommend_products(events: DataFrame, cutoff: datetime, count: int = 10) ->
     )
     earlier = F.col("met") < utc_literal(cutoff)
     history = materialise(_numbered_history(first_met.where(earlier)))
-    audiences = history.groupBy("product_key").agg((-F.count("*")).alias("fewer_users"))
-    popularity, _ = number_rows(audiences, ["fewer_users", "product_key"], "place")
+    audiences = history.groupBy("product_key").agg(F.count("*").alias("audience"))
+    ordered = audiences.withColumn("obscurity", -F.col("audience"))
+    popularity, _ = number_rows(ordered, ["obscurity", "product_key"], "place")
     popular = _popular_unseen(history, popularity, count)
 
-    related = lookup(history, _neighbours(history), ["product_key"], "inner")
-    votes = related.select("user_key", F.col("neighbour").alias("product_key"), "score")
+    related = lookup(history, _neighbours(history, popularity), ["product_key"], "inner")
+    votes = related.select("user_key", F.col("neighbour").alias("product_key"), "place", "vote")
     votes = votes.join(history, _USER_PRODUCT, "left_anti")
-    # A popular product's score is too small to do more than break ties and fill up short lists.
-    votes = votes.union(popular.select(*_USER_PRODUCT, 1e-6 / F.col("place")))
-    scores = votes.groupBy(*_USER_PRODUCT).agg(F.round(F.sum("score"), 12).alias("score"))
+    votes = votes.union(popular.select(*_USER_PRODUCT, "place", F.lit(0.0)))
+    score = F.round(F.sum("vote"), 9) + 1e-6 / F.col("place")
+    scores = votes.groupBy(*_USER_PRODUCT, "place").agg(score.alias("score"))
     best_first = [F.desc("score"), "product_key"]
     offers = top_per_key(scores, ["user_key"], best_first, count, "offer_rank")
     offers = materialise(offers.select("user_key", "offer_rank", "product_key", "score"))
@@ -68,7 +74,7 @@ def _numbered_history(first_met: DataFrame) -> DataFrame:
     return numbered.select(*_USER_PRODUCT, F.zeroifnull("position").alias("position"))
 
 
-def _neighbours(history: DataFrame) -> DataFrame:
+def _neighbours(history: DataFrame, popularity: DataFrame) -> DataFrame:
     """Each product's most related products. The work per account is linear in its history."""
     position = F.col("position")
     nearby = F.array_remove(F.sequence(position - CONTEXT, position + CONTEXT), position)
@@ -76,15 +82,12 @@ def _neighbours(history: DataFrame) -> DataFrame:
         "user_key", F.col("product_key").alias("neighbour"), F.explode(nearby).alias("position")
     )
     together = history.join(context, ["user_key", "position"]).groupBy("product_key", "neighbour")
-    audience = history.groupBy("product_key").agg(F.count("*").alias("audience"))
-    sized = lookup(together.count(), audience.toDF("neighbour", "reach"), ["neighbour"])
-    order = [F.desc("count"), F.desc("reach"), "neighbour"]
-    nearest = top_per_key(sized, ["product_key"], order, NEIGHBOURS, "rank")
+    places = popularity.select(F.col("product_key").alias("neighbour"), "place")
+    placed = lookup(together.count(), places, ["neighbour"])
+    nearest = top_per_key(placed, ["product_key"], [F.desc("count"), "place"], NEIGHBOURS, "rank")
     # A best seller says less about an account's taste than a niche product does.
-    score = F.col("count") / F.sqrt("audience")
-    return nearest.join(audience, "product_key").select(
-        "product_key", "neighbour", score.alias("score")
-    )
+    sized = nearest.join(popularity.select("product_key", "audience"), "product_key")
+    return sized.withColumn("vote", F.col("count") / F.sqrt("audience"))
 
 
 def _popular_unseen(history: DataFrame, popularity: DataFrame, count: int) -> DataFrame:

@@ -20,14 +20,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-# The streams never expire state, so it belongs on disk rather than on the heap.
-STREAMING_SETTINGS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 
 def build_session(app_name: str, overrides: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and `spark.checkpoint.dir` come from the cluster."""

@@ -13,6 +13,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def is_folder(spark: SparkSession, location: str) -> bool:
+    """True for a folder and false for a file."""
+    file_system, path = _resolve(spark, location)
+    return file_system.getFileStatus(path).isDirectory()
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     """The total size of the files at or below a location."""
     file_system, path = _resolve(spark, location)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopmill.sources.filesystem import size_in_bytes
+from shopmill.sources.filesystem import is_folder, size_in_bytes
 from shopmill.sources.schemas import RAW_SCHEMAS
 
 # Bounds the work of one micro-batch, also while a stream catches up on a long backlog.
@@ -47,8 +47,11 @@ def stream_files(
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read the raw table `<data_dir>/<name>.parquet` as a stream."""
-    # The file source takes a single file only when it is named by a glob.
-    return stream_files(spark, f"{data_dir}/{{{name}}}.parquet", name)
+    location = f"{data_dir}/{name}.parquet"
+    if not is_folder(spark, location):
+        # The file source takes a single file only when it is named by a glob.
+        location = f"{data_dir}/{{{name}}}.parquet"
+    return stream_files(spark, location, name)
 
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:

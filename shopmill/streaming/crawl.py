@@ -1,7 +1,5 @@
 """Streams that feed the crawl and follow its progress."""
 
-from datetime import UTC, datetime
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,10 +37,13 @@ def maintain_ledger(entries: DataFrame, output: Output) -> LiveTable:
 
 
 def maintain_page_records(responses: DataFrame, output: Output) -> LiveTable:
-    """Keep one record per decided pair. An earlier attempt that arrives late replaces it."""
+    """Keep one record per decided pair. An earlier attempt that arrives late replaces it.
+
+    A record is stamped with the time of its response, so that it is the same whenever it is made.
+    """
     return output.upsert(
         page_outcomes(responses),
         RECORD_SCHEMA,
         PAIR,
-        lambda outcomes: page_records(outcomes, datetime.now(UTC)),
+        lambda outcomes: page_records(outcomes, F.col("fetched_at")),
     )

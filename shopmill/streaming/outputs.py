@@ -4,11 +4,21 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from shopmill.session import session_settings
 from shopmill.sources.keyed_table import KeyedTable
 
+# State never expires, so it goes to disk rather than the heap, unless the session names a store.
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_STATE_ON_DISK = {
+    _STATE_STORE: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    "spark.sql.streaming.join.stateFormatVersion": "3",
+}
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -36,7 +46,7 @@ class Output:
     def append(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> LiveTable:
         """Append the stream's rows to a Parquet table."""
         writer = rows.writeStream.format("parquet").option("path", self._table_folder)
-        query = self._start(writer.partitionBy(*partition_by))
+        query = self._start(rows.sparkSession, writer.partitionBy(*partition_by))
         reader = rows.sparkSession.read.schema(rows.schema)
         return LiveTable(query, lambda: reader.parquet(self._table_folder))
 
@@ -66,13 +76,15 @@ class Output:
             table = table_in(batch)
             table.upsert(to_changes(batch, partial(table.read, batch_id)), batch_id)
 
-        query = self._start(updates.writeStream.outputMode("update").foreachBatch(apply))
-        return LiveTable(query, table_in(updates).read)
+        writer = updates.writeStream.outputMode("update").foreachBatch(apply)
+        return LiveTable(self._start(updates.sparkSession, writer), table_in(updates).read)
 
     @property
     def _table_folder(self) -> str:
         return f"{self.location}/table"
 
-    def _start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        return writer.trigger(**trigger).start(checkpointLocation=f"{self.location}/checkpoint")
+        # A query takes a copy of the session's settings when it starts.
+        with session_settings(spark, {} if spark.conf.get(_STATE_STORE, None) else _STATE_ON_DISK):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{self.location}/checkpoint")

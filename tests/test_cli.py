@@ -89,6 +89,7 @@ def test_from_a_dump_and_a_rate_file_to_a_checked_warehouse(spark, run, tmp_path
         "load-rates @rates.csv @warehouse --schema cli",
         f"build-warehouse {warehouse}",
         f"check-warehouse {warehouse}",
+        "stream users @raw @users",
         "dump-to-sales @merged @raw @chain --correct localized_prices",
     ):
         assert run(line) == 0

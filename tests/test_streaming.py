@@ -9,7 +9,7 @@ import pytest
 from shopmill.plans.crawl.frontier import Frontier
 from shopmill.plans.documents.load import RawEventTable
 from shopmill.plans.warehouse import sql as warehouse_sql
-from shopmill.session import STREAMING_SETTINGS, session_settings
+from shopmill.session import session_settings
 from shopmill.sources.keyed_table import KeyedTable
 from shopmill.sources.tables import read_table, stream_files
 from shopmill.streaming import behaviour, crawl, queries, sql, warehouse
@@ -65,8 +65,7 @@ class Feed:
         for rows in batches:
             number = len(list(self.inbox.iterdir()))
             pq.write_table(arrow_table(self.table, rows), self.inbox / f"{number}.parquet")
-        settings = STREAMING_SETTINGS | {"spark.sql.shuffle.partitions": "2"}
-        with session_settings(self.spark, settings):
+        with session_settings(self.spark, {"spark.sql.shuffle.partitions": "2"}):
             stream = stream_files(self.spark, str(self.inbox), self.table, files_per_batch=1)
             return self.start(stream, self.output).result()
 
