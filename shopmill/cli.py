@@ -9,7 +9,7 @@ import logging
 from collections.abc import Sequence
 from typing import Literal, get_args, get_origin
 
-from shopmill.commands import COMMANDS
+from shopmill.commands import COMMANDS, PARAMETER_HELP
 from shopmill.session import build_session, local_settings
 
 
@@ -42,11 +42,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind, settings = parameter.annotation, {}
+    kind, settings = parameter.annotation, {"help": PARAMETER_HELP.get(parameter.name)}
     if get_origin(kind) is Sequence:
         (kind,), settings["nargs"] = get_args(kind), "+"
     if get_origin(kind) is Literal:
-        settings["choices"] = get_args(kind)
+        listed = f"{settings['help'] or 'one of'}: %(choices)s"
+        settings |= {"choices": get_args(kind), "metavar": "NAME", "help": listed}
     elif kind is bool:
         settings["action"] = "store_true"
     elif kind is int:

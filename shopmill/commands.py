@@ -1,8 +1,4 @@
-"""The jobs as commands: each reads its inputs from locations and writes to a location.
-
-A `data_dir` is a folder with raw tables named as in `shopmill.sources.schemas`, and a `store` is
-the folder in which a crawl keeps its ledger and page records.
-"""
+"""The jobs as commands: each reads its inputs from locations and writes to a location."""
 
 import logging
 from collections.abc import Sequence
@@ -41,6 +37,29 @@ from shopmill.streaming.outputs import Output
 
 log = logging.getLogger(__name__)
 
+# A parameter means the same in every command that has it.
+PARAMETER_HELP = {
+    "data_dir": "folder of raw tables, each named <table>.parquet",
+    "dump": "JSONL file, or folder of them, with event documents",
+    "output": "where the result goes",
+    "host_list": "CSV list with the header domain",
+    "id_list": "CSV list with the header product_id: one shard, or the folder of all",
+    "responses": "Parquet table of the responses that the fetcher stored",
+    "store": "folder in which the crawl keeps its ledger and page records",
+    "older_files": "folder of JSON page records from before the store existed",
+    "record_table": "Parquet table of all crawled records",
+    "product_table": "Parquet table with one record per product",
+    "prefer_payload": "let a status record win only if its product has no other",
+    "exact_field_count": "do not count one field too few in a record's _metadata",
+    "rate_file": "CSV list of exchange rates",
+    "warehouse": "folder that holds the warehouse's tables",
+    "schema": "schema of the tables that --schema-for does not name",
+    "schema_for": "LAYER=SCHEMA or MODEL=SCHEMA",
+    "correct": "corrections to the standard way of counting",
+    "load_name": "a load that is merged again under its name counts once",
+    "interval": "time between batches, such as '1 minute'; without it the stream stops when done",
+}
+
 Correction = Literal[
     "one_rate_per_symbol", "keep_unlocated", "weighted_total", "localized_prices", "calendar_days"
 ]
@@ -278,7 +297,7 @@ def build_warehouse(
     schema_for: Sequence[str] = (),
     correct: Sequence[Correction] = (),
 ) -> None:
-    """Build the star schema and the marts. --schema-for takes LAYER=SCHEMA or MODEL=SCHEMA."""
+    """Build the star schema and the marts."""
     target = _warehouse(spark, warehouse, schema, schema_for)
     build.build_warehouse(build.RawTables.read(spark, data_dir, target), target, _rules(correct))
 

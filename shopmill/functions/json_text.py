@@ -59,9 +59,7 @@ def text_fields(document: Column | str, names: Sequence[str]) -> Column:
     Strings are decoded, absent and null fields are null, and any other value is written out again
     as compact JSON. Of a repeated name the last value counts.
     """
-    schema = StructType([StructField(name, StringType()) for name in names])
-    unused_name = "_" * (1 + max(map(len, names), default=0))
-    return F.from_json(document, schema, {"columnNameOfCorruptRecord": unused_name})
+    return F.from_json(document, StructType([StructField(name, StringType()) for name in names]))
 
 
 def tag_strings(document: Column | str) -> Column:

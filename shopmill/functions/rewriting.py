@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType
 
 # Send this module along with each task, so that executors need no copy of the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -68,6 +68,25 @@ def compact_document(
     return _map_documents(compact)(text)
 
 
+def verbatim_fields(text: Column | str, names: Sequence[str]) -> Column:
+    """Top-level fields of a JSON object as an array of texts, for exports.
+
+    Unlike `text_fields`, this spells numbers as the document does and escapes no non-ASCII text.
+    """
+
+    def cell(value: object) -> str | None:
+        if value is None:
+            return None
+        return _encodable(str(value) if isinstance(value, str) else _render(value))
+
+    def read(texts: pa.Array) -> pa.Array:
+        documents = (document or {} for document in map(_document_parser(), texts.to_pylist()))
+        rows = [[cell(document.get(name)) for name in names] for document in documents]
+        return pa.array(rows, pa.list_(pa.string()))
+
+    return F.arrow_udf(read, ArrayType(StringType()))(text)
+
+
 def decode_entities(text: Column | str) -> Column:
     """Text with its named, decimal and hexadecimal HTML entities decoded once."""
 
@@ -131,7 +150,7 @@ def _document_parser() -> Callable[[str | None], dict | None]:
     return parse
 
 
-def _render(document: dict, array_fields: Sequence[str] = (), unwrap_dates: bool = False) -> str:
+def _render(root: object, array_fields: Sequence[str] = (), unwrap_dates: bool = False) -> str:
     def render(value: object, field: str) -> str:
         kind = type(value)
         if kind is str:
@@ -147,7 +166,7 @@ def _render(document: dict, array_fields: Sequence[str] = (), unwrap_dates: bool
         pairs = [f"{encode_basestring(name)}:{render(item, name)}" for name, item in value.items()]
         return f"{{{','.join(pairs)}}}"
 
-    return members(document)
+    return members(root) if type(root) is dict else render(root, "")
 
 
 def _wrapped(value: object, wrapper: str) -> str | None:

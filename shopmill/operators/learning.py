@@ -1,5 +1,6 @@
 """A token classifier and k-means, on top of MLlib."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 from shopmill.operators.columns import array_constant
 from shopmill.sources.scratch import materialise, scratch_folder
 
+MAX_KMEANS_STARTS = 4
+
 
 def with_probability(
     rows: DataFrame, examples: DataFrame, name: str, buckets: int, shrinkage: float
@@ -44,17 +47,31 @@ def area_under_roc(rows: DataFrame, label: str, score: str) -> float:
     return BinaryClassificationEvaluator(labelCol=label, numBins=0).evaluate(scores)
 
 
-def with_cluster(rows: DataFrame, point: Column, clusters: int, name: str) -> DataFrame:
-    """Number each row's k-means cluster from 0. All are used, given enough distinct points."""
+def with_cluster(
+    rows: DataFrame, point: Column, clusters: int, name: str, good_cost: float = math.inf
+) -> DataFrame:
+    """Number each row's k-means cluster from 0. All are used, given enough distinct points.
+
+    k-means can settle in a poor optimum. It is started afresh, a few times at most, while the
+    squared distances to the centres add up to more than `good_cost`.
+    """
     points = materialise(rows.groupBy(point.alias("point")).count())
     centres = [centre for centre, _ in points.take(clusters + 1)]
     if len(centres) > clusters:
-        learner = KMeans(k=clusters, weightCol="count", seed=1, maxIter=100, tol=5e-3)
-        model = learner.fit(points.withColumn("features", array_to_vector("point")))
-        centres = _all_in_use(points, [c.tolist() for c in model.clusterCenters()], clusters)
+        centres = _all_in_use(points, _fitted_centres(points, clusters, good_cost), clusters)
     return rows.withColumn(name, _nearest(point, sorted(centres))["index"].cast("long"))
 
 
+def _fitted_centres(points: DataFrame, clusters: int, good_cost: float) -> list[list[float]]:
+    vectors, fits = points.withColumn("features", array_to_vector("point")), []
+    for seed in range(1, MAX_KMEANS_STARTS + 1):
+        model = KMeans(k=clusters, weightCol="count", seed=seed, maxIter=100, tol=5e-3).fit(vectors)
+        fits.append((model.summary.trainingCost, [c.tolist() for c in model.clusterCenters()]))
+        if model.summary.trainingCost <= good_cost:
+            break
+    return min(fits)[1]
+
+
 def _all_in_use(points: DataFrame, centres: list[list[float]], clusters: int) -> list[list[float]]:
     """Replace centres that k-means lost or left without members by the worst-served points."""
     while True:

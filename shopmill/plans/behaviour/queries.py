@@ -61,7 +61,7 @@ def daily_visitor_sketches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store those sketches and estimate daily, weekly and four-weekly visitors from them."""
+    """Store daily sketches and estimate daily, weekly and four-weekly visitors from them."""
     location = f"{scratch_folder(spark)}/sketches"
     return traffic.active_visitors(write_table(daily_visitor_sketches(spark, data_dir), location))
 

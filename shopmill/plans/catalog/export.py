@@ -3,12 +3,12 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shopmill.functions.json_text import field_names, text_fields
-from shopmill.functions.rewriting import compact_document
+from shopmill.functions.json_text import field_names
+from shopmill.functions.rewriting import compact_document, verbatim_fields
 from shopmill.functions.text import non_empty
 from shopmill.plans.catalog.records import LOAD_ORDER
 from shopmill.session import session_settings
@@ -34,10 +34,11 @@ class CatalogExport:
     def read_back(self, spark: SparkSession, fields: Sequence[str]) -> DataFrame:
         """Some fields of every exported record in both formats, with empty values as null."""
         values = [non_empty(name).alias(name) for name in fields]
-        from_jsonl = spark.read.text(self.jsonl_location).select(
+        lines = spark.read.text(self.jsonl_location)
+        from_jsonl = lines.withColumn("cells", verbatim_fields("value", fields)).select(
             F.lit("jsonl").alias("file_format"),
             F.array_contains(field_names("value"), ID).alias("has_id"),
-            F.inline(F.array(text_fields("value", fields))),
+            *_named_cells(fields),
         )
         # Columns are read by position, as the session may not tell all of their names apart.
         names = [
@@ -64,12 +65,16 @@ def export_catalog(products: DataFrame, location: str) -> CatalogExport:
     export = CatalogExport(f"{location}/jsonl", f"{location}/csv", [ID, *fields])
     write_lines(products.select(compact_document("record", without=[ID])), export.jsonl_location)
     row_id = F.substring(F.md5(F.concat_ws("/", *LOAD_ORDER)), 1, 24)
+    rows = products.select(row_id.alias(ID), verbatim_fields("record", fields).alias("cells"))
     with session_settings(products.sparkSession, _EXACT_NAMES):
-        parsed = products.select(row_id.alias(ID), text_fields("record", fields).alias("fields"))
-        write_csv(parsed.select(ID, "fields.*"), export.csv_location)
+        write_csv(rows.select(ID, *_named_cells(fields)), export.csv_location)
     return export
 
 
+def _named_cells(names: Sequence[str]) -> list[Column]:
+    return [F.expr(f"cells[{position}]").alias(name) for position, name in enumerate(names)]
+
+
 def _all_field_names(products: DataFrame) -> list[str]:
     """The union of the records' top-level names, in the order that they have in the records."""
     names = products.select(F.posexplode(field_names("record")).alias("position", "field"))

@@ -6,7 +6,7 @@ and how large the frontier is, follows from the two lists alone.
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.functions.urls import PRODUCT_URL_FORMAT, product_url
@@ -47,14 +47,14 @@ class Frontier:
 
     def pairs_for(self, product_ids: DataFrame) -> DataFrame:
         """The pairs and URLs of any distinct product ids on the listed hosts."""
-        pairs = fan_out(product_ids, self.hosts)
-        return pairs.select(*PAIR, product_url(*PAIR, self.url_format).alias("url"))
+        return fan_out(product_ids, self.hosts).select(*PAIR, self._url())
 
     def pending(self, statuses: DataFrame) -> DataFrame:
         """The pairs that are untried or whose `last_status` is no success."""
         last = statuses.select(*PAIR, F.col("status").alias("last_status"))
-        pairs = self.pairs().join(last, list(PAIR), "left")
-        return pairs.where(~F.col("last_status").eqNullSafe(SUCCESS))
+        pairs = self.pairs().drop("url").join(last, list(PAIR), "left")
+        unfinished = pairs.where(~F.col("last_status").eqNullSafe(SUCCESS))
+        return unfinished.select(*PAIR, self._url(), "last_status")
 
     def keep_listed(self, rows: DataFrame) -> DataFrame:
         """The rows whose pair is on the frontier."""
@@ -72,3 +72,6 @@ class Frontier:
         hosts = self.hosts.join(done.agg(F.count("*").alias("done")), "domain", "left").fillna(0)
         sized = attach_scalar(hosts, id_count)
         return sized.withColumn("pending", F.col("total_pairs") - F.col("done"))
+
+    def _url(self) -> Column:
+        return product_url(*PAIR, self.url_format).alias("url")

@@ -44,9 +44,11 @@ def segment_buyers(fact: DataFrame, segments: int = 5) -> DataFrame:
     """Cluster buyers on the standardised logarithms of the measures; segment 0 bought last."""
     buyers = buyer_measures(fact)
     logs = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
-    moments = buyers.agg(*(F.array(F.avg(log), F.stddev_pop(log)) for log in logs)).first()
+    spreads = (F.array(F.avg(log), F.stddev_pop(log)) for log in logs)
+    count, *moments = buyers.agg(F.count("*"), *spreads).first()
     coordinates = [
         (log - mean) / spread if (spread or 0) > 1e-12 else F.lit(0.0)
         for log, (mean, spread) in zip(logs, moments)
     ]
-    return with_cluster(buyers, F.array(*coordinates), segments, "segment")
+    # The total variance is 3 per buyer, and a good segmentation leaves less than a third of it.
+    return with_cluster(buyers, F.array(*coordinates), segments, "segment", good_cost=count)

@@ -18,7 +18,7 @@ def product_event_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def named_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Those two fields beside the one product that each event is taken to name."""
+    """Each product event's two id fields beside the one product that it is taken to name."""
     named = first_non_empty("product_id", "viewing_product_id")
     return product_event_ids(spark, data_dir).withColumn("named_product", named)
 
@@ -49,7 +49,7 @@ def host_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def event_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The URL of each such event beside its host, where it has one."""
+    """The URL of each product event beside its host, where it has one."""
     return hosts.with_host(host_events(spark, data_dir)).drop("collection").dropna()
 
 

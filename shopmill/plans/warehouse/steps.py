@@ -216,7 +216,7 @@ def best_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ten_best_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest of those lines, whether or not the catalog knows their products."""
+    """The ten products with the largest sales line, whether or not the catalog knows them."""
     largest_first = [F.desc_nulls_last("line_total_usd"), "product_key"]
     return best_lines(spark, data_dir).orderBy(*largest_first).limit(10)
 

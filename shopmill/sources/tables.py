@@ -8,6 +8,7 @@ from shopmill.sources.schemas import RAW_SCHEMAS
 # Bounds the work of one micro-batch, also while a stream catches up on a long backlog.
 MAX_BYTES_PER_BATCH = 64 * 1024**3
 
+_BYTES_WORTH_A_TASK = 128 * 1024
 _BYTES_PER_CORE = 8 * 1024**2
 
 
@@ -26,13 +27,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a raw table whose rows cost far more to process than to move.
 
-    A few well-compressed files would keep only a few cores busy, so those are dealt out over all
+    A few well-compressed files would keep only a few cores busy, so those are dealt out over more
     of them. A table that is large enough to be split for every core is not shuffled.
     """
     table = read_table(spark, data_dir, name)
     cores = spark.sparkContext.defaultParallelism
-    is_small = size_in_bytes(spark, f"{data_dir}/{name}.parquet") < cores * _BYTES_PER_CORE
-    return table.repartition(cores) if is_small else table
+    size = size_in_bytes(spark, f"{data_dir}/{name}.parquet")
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return table.repartition(tasks) if tasks > 1 and size < cores * _BYTES_PER_CORE else table
 
 
 def stream_files(

@@ -173,7 +173,8 @@ def test_no_records_is_an_error_that_keeps_the_old_products(spark, tmp_path, cap
 
 
 def test_exports_are_standard_files_and_replace_earlier_ones(spark, tmp_path):
-    ring = {"product_id": 1, "name": ' Rosé 💍, "A"\n', "Name": "x", "tags": ["a"], "sku": None}
+    ring = {"product_id": 1, "name": ' Rosé 💍, "A"\n', "Name": "x", "tags": ["💍"], "sku": None}
+    ring |= {"timestamp": 1704351269.792, "gender": False}
     export.export_catalog(records_of(spark, {"old": 1}), str(tmp_path))
     export.export_catalog(records_of(spark, ring | {"_id": 9}, {"status": "gone"}), str(tmp_path))
 
@@ -187,7 +188,9 @@ def test_exports_are_standard_files_and_replace_earlier_ones(spark, tmp_path):
     assert len({row.pop("_id") for row in rows}) == 2
     empty = dict.fromkeys([*ring, "status"], "")
     assert sorted(rows, key=lambda row: row["status"]) == [
-        empty | {"product_id": "1", "name": ring["name"], "Name": "x", "tags": '["a"]'},
+        empty
+        | {"product_id": "1", "name": ring["name"], "Name": "x", "tags": '["💍"]'}
+        | {"timestamp": "1704351269.792", "gender": "false"},
         empty | {"status": "gone"},
     ]
 
