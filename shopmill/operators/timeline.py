@@ -3,7 +3,8 @@
 A window over one key would put all rows of a gateway address into one task. Here the rows are
 partitioned by key and slot, a short stretch of the timeline. Each slot is reduced to one summary
 row, only those summaries meet in a window over the key, and what they carry forward is fed back in
-at the head of each slot. A key has at most as many summaries as the calendar has slots.
+at the head of each slot. A key has about as many summaries at most as the calendar has slots. If a
+burst crowds millions of rows into one slot, that slot is cut into pieces that act as slots.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,9 +15,12 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from shopmill.functions.dates import epoch_micros, micros, slot_of, time_slot
+from shopmill.operators.pieces import with_piece
 
 SLOT_WIDTH = timedelta(hours=1)
 
+_SLOT = ("_slot", "_piece")
+
 
 class Running(NamedTuple):
     """A measure over earlier rows. The aggregate must accept its own results: max, min or sum."""
@@ -36,8 +40,8 @@ def with_history(
 
     `slot` must never decrease along `order`.
     """
-    marked = _marked(rows, slot, measures)
-    summaries = marked.groupBy(*keys, "_slot").agg(*_totals(measures))
+    marked = _marked(rows, keys, slot, order, measures)
+    summaries = marked.groupBy(*keys, *_SLOT).agg(*_totals(measures))
     return _resumed(marked, _carried(summaries, keys, measures), keys, order, measures)
 
 
@@ -53,8 +57,8 @@ def with_session_history(
     The first column of `order` is the time. A pause of more than `gap` starts a new session.
     """
     time = order[0]
-    marked = _marked(rows, time_slot(F.col(time), gap), measures)
-    spans = marked.groupBy(*keys, "_slot").agg(*_span_bounds(time), *_totals(measures))
+    marked = _marked(rows, keys, time_slot(F.col(time), gap), order, measures)
+    spans = marked.groupBy(*keys, *_SLOT).agg(*_span_bounds(time), *_totals(measures))
     carried = _carried(with_session_start(spans, keys, gap), [*keys, "session_start"], measures)
     measures = {**measures, "session_start": Running(F.max, F.col("session_start"))}
     return _resumed(marked, carried.drop("span_start", "span_end"), keys, order, measures)
@@ -81,13 +85,19 @@ def with_session_start(spans: DataFrame, keys: Sequence[str], gap: timedelta) ->
 
 
 def as_of_match(
-    rows: DataFrame, candidates: DataFrame, keys: Sequence[str], time: str, forward: bool = False
+    rows: DataFrame,
+    candidates: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    forward: bool = False,
 ) -> DataFrame:
     """Add the key's latest candidate at or before each row's time, as the struct `match`.
 
     With `forward`, take the earliest at or after it. Ties go to the candidate whose other columns
     are greatest. The cost is linear: rows and candidates are merged by time, never paired.
+    `order` names the time of both sides, then any columns that tell simultaneous rows apart.
     """
+    time, *tiebreak = order
     position = -epoch_micros(F.col(time)) if forward else epoch_micros(F.col(time))
     details = [name for name in candidates.columns if name not in keys]
     offers = candidates.withColumn("_position", position).select(
@@ -99,7 +109,7 @@ def as_of_match(
         merged,
         keys,
         slot_of(F.col("_position"), micros(SLOT_WIDTH)),
-        ["_position", is_row],
+        ["_position", is_row, "_offer", *tiebreak],
         match=Running(F.max, F.col("_offer")),
     )
     return matched.where(is_row).select(
@@ -129,8 +139,15 @@ def trailing_counts(rows: DataFrame, keys: Sequence[str], time: str, span: timed
     return counted.where(F.col("_slot") == own_slot).select(*keys, time, "trailing_count")
 
 
-def _marked(rows: DataFrame, slot: Column, measures: dict[str, Running]) -> DataFrame:
-    return rows.withColumns({"_slot": slot} | {name: m.value for name, m in measures.items()})
+def _marked(
+    rows: DataFrame,
+    keys: Sequence[str],
+    slot: Column,
+    order: Sequence[Column | str],
+    measures: dict[str, Running],
+) -> DataFrame:
+    divided = with_piece(rows.withColumn("_slot", slot), [*keys, "_slot"], order, "_piece")
+    return divided.withColumns({name: measure.value for name, measure in measures.items()})
 
 
 def _totals(measures: dict[str, Running]) -> list[Column]:
@@ -151,7 +168,7 @@ def _accumulated(rows: DataFrame, window: WindowSpec, measures: dict[str, Runnin
 
 
 def _carried(summaries: DataFrame, keys: Sequence[str], measures: dict[str, Running]) -> DataFrame:
-    return _accumulated(summaries, Window.partitionBy(*keys).orderBy("_slot"), measures)
+    return _accumulated(summaries, Window.partitionBy(*keys).orderBy(*_SLOT), measures)
 
 
 def _resumed(
@@ -163,5 +180,5 @@ def _resumed(
 ) -> DataFrame:
     heads = carried.dropna(how="all", subset=list(measures)).withColumn("_is_row", F.lit(False))
     both = marked.withColumn("_is_row", F.lit(True)).unionByName(heads, allowMissingColumns=True)
-    in_slot = Window.partitionBy(*keys, "_slot").orderBy("_is_row", *order)
+    in_slot = Window.partitionBy(*keys, *_SLOT).orderBy("_is_row", *order)
     return _accumulated(both, in_slot, measures).where("_is_row").drop("_slot", "_is_row")

@@ -10,7 +10,13 @@ from shopmill.functions.dates import whole_seconds
 from shopmill.functions.numbers import sum_or_zero
 from shopmill.operators.joins import lookup
 from shopmill.operators.timeline import as_of_match
-from shopmill.plans.behaviour.visits import each_once, product_actions, purchases, visitor_events
+from shopmill.plans.behaviour.visits import (
+    EVENT_ORDER,
+    each_once,
+    product_actions,
+    purchases,
+    visitor_events,
+)
 from shopmill.plans.warehouse.fact import checkouts, product_items
 
 ABANDONED_AFTER = timedelta(hours=24)
@@ -62,7 +68,7 @@ def abandoned_carts(events: DataFrame, patience: timedelta = ABANDONED_AFTER) ->
     visits = visitor_events(events)
     additions = each_once(product_actions(visits, CART_ADD), *VISITOR_PRODUCT, "time_stamp")
     bought = purchases(visits).select(*VISITOR_PRODUCT, "time_stamp").distinct()
-    followed = as_of_match(additions, bought, VISITOR_PRODUCT, "time_stamp", forward=True).select(
+    followed = as_of_match(additions, bought, VISITOR_PRODUCT, EVENT_ORDER, forward=True).select(
         F.col("_id").alias("event_id"),
         *VISITOR_PRODUCT,
         F.col("time_stamp").alias("added_at"),
@@ -86,7 +92,7 @@ def recommendation_attribution(
     clicks = each_once(clicks, *VISITOR_PRODUCT, "time_stamp", "viewing_product_id")
     clicked_at, sold_at = F.col("match.time_stamp"), F.col("time_stamp")
     click = F.when(sold_at - clicked_at <= F.lit(window), F.col("match"))
-    return as_of_match(sold, clicks, VISITOR_PRODUCT, "time_stamp").select(
+    return as_of_match(sold, clicks, VISITOR_PRODUCT, EVENT_ORDER).select(
         F.col("_id").alias("event_id"),
         "product_key",
         "quantity",

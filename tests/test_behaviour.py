@@ -8,7 +8,11 @@ from itertools import pairwise
 import numpy as np
 
 from shopmill.event_types import RECOMMENDATION_CLICKED
+from shopmill.operators.pieces import PIECE_ROWS_SETTING
 from shopmill.plans.behaviour import conversion, queries, sessions, sql, traffic
+from shopmill.plans.customers.queries import user_email_history
+from shopmill.plans.customers.sql import EMAIL_HISTORY
+from shopmill.session import session_settings
 from shopmill.sources.tables import read_table
 from tests.support.compare import assert_matches_sql, assert_rows, query_cases, rows_of, sql_rows
 from tests.support.tables import event, frame
@@ -83,6 +87,18 @@ def test_query_matches_dense_matrices(spark, data_dir, query, expected):
     assert_rows(query(spark, data_dir), expected(data_dir))
 
 
+def test_cutting_crowded_slots_changes_no_result(spark, odd_dir):
+    with session_settings(spark, {PIECE_ROWS_SETTING: "2"}):
+        chances = queries.checkout_reach_probability(spark, odd_dir)
+        assert_rows(chances, reach_probabilities(odd_dir))
+        for query, expected in [
+            (queries.abandoned_carts, sql.ABANDONED_CARTS),
+            (queries.recommendation_attribution, sql.RECOMMENDATION_ATTRIBUTION),
+            (user_email_history, EMAIL_HISTORY),
+        ]:
+            assert_matches_sql(query(spark, odd_dir), odd_dir, expected)
+
+
 def test_exactly_thirty_minutes_continue_a_session(spark):
     events = [event("search", seconds) for seconds in (-1, 1_799, 3_599 + TICK)]
     found = sessions.visitor_sessions(frame(spark, "shop_events", events * 2))

@@ -84,7 +84,7 @@ def test_as_of_match_finds_the_nearest_candidate_in_any_slot(table, chance, forw
         table(rows, "key long, time timestamp_ntz"),
         table(offers, "key long, time timestamp_ntz, offer long"),
         ["key"],
-        "time",
+        ["time"],
         forward,
     )
 

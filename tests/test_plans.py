@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shopmill.operators.joins import lookup
+from shopmill.operators.pieces import PIECE_ROWS_SETTING
 from shopmill.plans.behaviour import queries as behaviour
 from shopmill.plans.behaviour import sessions
 from shopmill.plans.crawl import extraction, records
@@ -89,13 +90,14 @@ def test_hot_key_of_a_lookup_is_split_even_between_two_groupings(spark, plan_of)
     assert "skew=true" in plan_of(totals)
 
 
-def test_gateway_with_a_third_of_the_events_is_spread_over_the_tasks(spark):
+@pytest.mark.parametrize("pause", [10, 0], ids=["over ten days", "in one instant"])
+def test_gateway_with_a_third_of_the_events_is_spread_over_the_tasks(spark, pause):
     events = spark.range(90_000).selectExpr(
         "string(id) AS _id",
         "string(if(id % 3 = 0, -1, id DIV 10)) AS ip",
-        "TIMESTAMP_NTZ '2024-01-01' + INTERVAL 10 SECONDS * id AS time_stamp",
+        f"TIMESTAMP_NTZ '2024-01-01' + INTERVAL {pause} SECONDS * id AS time_stamp",
     )
-    with session_settings(spark, NOTHING_IS_SMALL):
+    with session_settings(spark, NOTHING_IS_SMALL | {PIECE_ROWS_SETTING: "100"}):
         steps = sessions.along_sessions(events, previous=sessions.latest("_id"))
         tasks = steps.groupBy(F.spark_partition_id()).agg(F.count("previous")).collect()
     assert sum(count for _, count in tasks) == 90_000 - 9_001
