@@ -10,9 +10,6 @@ WHITE_SPACE = r"\p{IsWhite_Space}"
 
 UNKNOWN = "Unknown"
 
-# What the raw feeds write where they have no value.
-PLACEHOLDERS = ("", "-")
-
 
 def trimmed(text: Column | str) -> Column:
     """Text without white space at either end. Spark's own `trim` removes plain spaces only."""
@@ -50,8 +47,8 @@ def clean_name(text: Column | str) -> Column:
 
 
 def is_known(text: Column | str) -> Column:
-    """True if the trimmed text is no placeholder; null for null, which filters treat as false."""
-    return ~trimmed(text).isin(*PLACEHOLDERS)
+    """False for a blank or a dash, which the raw feeds write for no value; null for null."""
+    return ~matches_whole(text, f"{WHITE_SPACE}*+-?{WHITE_SPACE}*+")
 
 
 def first_non_empty(*texts: Column | str) -> Column:

@@ -7,11 +7,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.event_types import PAID_ORDER
+from shopmill.functions.dates import time_slot
 from shopmill.functions.numbers import as_integer
+from shopmill.operators.joins import lookup
 from shopmill.operators.keyed import first_per_key
 from shopmill.operators.timeline import trailing_counts
 from shopmill.plans.behaviour.sessions import session_events
 from shopmill.plans.behaviour.visits import count_of, visitor_events
+from shopmill.sources.scratch import materialise
 
 BURST_SPAN = timedelta(seconds=60)
 BURST_EVENTS = 20
@@ -30,8 +33,14 @@ _MERGE_GROUPS = 512
 def burst_ips(
     events: DataFrame, span: timedelta = BURST_SPAN, min_events: int = BURST_EVENTS
 ) -> DataFrame:
-    """The addresses that at some time sent `min_events` events within `span`."""
-    visits = session_events(events, "user_id_db")
+    """The addresses that at some time sent `min_events` events within `span`.
+
+    A burst lies in at most two slots of that width, so one of them holds half of it. That cheap
+    count rules out nearly every shopper before the exact one.
+    """
+    slots = visitor_events(events).groupBy("ip", time_slot(F.col("time_stamp"), span)).count()
+    suspects = materialise(slots.where(F.col("count") * 2 >= min_events).select("ip").distinct())
+    visits = session_events(lookup(events, suspects, ["ip"], "left_semi"), "user_id_db")
     bursts = trailing_counts(visits, ["ip"], "time_stamp", span).select(
         "ip", F.col("trailing_count").alias("peak_events"), F.col("time_stamp").alias("peak_at")
     )
