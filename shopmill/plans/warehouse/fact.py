@@ -114,8 +114,9 @@ def sales_lines(
         priced = with_every_rate(placed, rates, rate_repeats)
     copies = F.coalesce("place_rows", F.lit(1))
     quantity = F.col("quantity") * copies
-    mean_price = F.col("price_sum") / F.col("item_count")
-    total = F.col("value_sum") * copies if rules.weighted_total else mean_price * quantity
+    rate = F.col("rate")
+    price = F.col("price_sum") / F.col("item_count") * rate
+    total = F.col("value_sum") * copies * rate if rules.weighted_total else price * quantity
     hash_key = surrogate_key("ip", "order_id", "product_key", separator=rules.key_separator)
     return priced.withColumns(
         {
@@ -123,9 +124,9 @@ def sales_lines(
             "order_key": integer_key("order_id"),
             "ip_address": F.col("ip"),
             "product_quantity": quantity,
-            "product_price_usd": mean_price * F.col("rate"),
+            "product_price_usd": price,
             "product_currency": or_unknown("listed_symbol"),
-            "line_total_usd": total * F.col("rate"),
+            "line_total_usd": total,
         }
     )
 

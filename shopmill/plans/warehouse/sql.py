@@ -174,7 +174,7 @@ SELECT {_SALES_HASH_KEY} AS sales_hash_key, product_key, user_key, location_key,
     coalesce({as_integer("order_id")}, -1) AS order_key, local_time, ip AS ip_address,
     quantity AS product_quantity, price * coalesce(exchange_rate_to_usd, 1) AS product_price_usd,
     coalesce(currency_symbol, 'Unknown') AS product_currency,
-    quantity * price * coalesce(exchange_rate_to_usd, 1) AS line_total_usd
+    product_price_usd * quantity AS line_total_usd
 FROM (
     SELECT {_LINE_KEYS}, location_key, sum(amount)::BIGINT AS quantity, avg(price) AS price
     FROM ({_KEYED_ITEMS}) JOIN ({VALID_IP_ROWS}) USING (ip)
