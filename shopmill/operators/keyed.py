@@ -1,7 +1,8 @@
 """Choosing rows per key. All of these reduce on the map side, so a hot key never gathers."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,6 +32,21 @@ def top_per_key(
     return ranked.where(F.col(rank) <= count).withColumn(rank, F.col(rank).cast("long"))
 
 
+def distinct_rows(rows: DataFrame) -> DataFrame:
+    """Drop repeated rows from a table, or from a stream of flat rows.
+
+    A table's `distinct` starts on the map side, but a stream's would send all copies of a row to
+    one task. So a stream is first thinned out within each Arrow batch.
+    """
+
+    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return (rows.mapInArrow(thinned, rows.schema) if rows.isStreaming else rows).distinct()
+
+
 def duplicate_keys(rows: DataFrame, keys: Sequence[str], count: str = "row_count") -> DataFrame:
     """The keys that have more than one row, with their number of rows."""
     return rows.groupBy(*keys).agg(F.count("*").alias(count)).where(F.col(count) > 1)

@@ -120,23 +120,20 @@ def as_of_match(
 def trailing_counts(rows: DataFrame, keys: Sequence[str], time: str, span: timedelta) -> DataFrame:
     """For each key and distinct time t, `trailing_count` counts its rows in (t - span, t].
 
-    The last moments of a slot are copied into the next one. The count is the difference of two
-    running sums, because Spark would add up a sliding frame afresh for every row.
+    Rows enter a running sum at their time and leave it one span later. This is linear, whereas
+    Spark would add up a sliding frame afresh for every row.
     """
-    length, width = micros(span), micros(max(span, SLOT_WIDTH))
-    position = F.col("_position")
-    own_slot = slot_of(position, width)
-    moments = (
-        rows.groupBy(*keys, time)
-        .count()
-        .withColumn("_position", epoch_micros(F.col(time)))
-        .withColumn("_slot", F.explode(F.sequence(own_slot, slot_of(position + length, width))))
+    steps = F.expr(f"inline(array((0L, true), ({micros(span)}L, false))) AS (_delay, _enters)")
+    moments = rows.groupBy(*keys, time).count().select("*", steps)
+    balanced = with_history(
+        moments.withColumn("_position", epoch_micros(F.col(time)) + F.col("_delay")),
+        keys,
+        slot_of(F.col("_position"), micros(SLOT_WIDTH)),
+        ["_position", "_enters"],
+        _present=Running(F.sum, F.expr("if(_enters, count, -count)")),
     )
-    in_order = Window.partitionBy(*keys, "_slot").orderBy("_position")
-    so_far = F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, 0))
-    expired = F.sum("count").over(in_order.rangeBetween(Window.unboundedPreceding, -length))
-    counted = moments.withColumn("trailing_count", so_far - F.coalesce(expired, F.lit(0)))
-    return counted.where(F.col("_slot") == own_slot).select(*keys, time, "trailing_count")
+    total = F.zeroifnull("_present") + F.col("count")
+    return balanced.where("_enters").select(*keys, time, total.alias("trailing_count"))
 
 
 def _marked(

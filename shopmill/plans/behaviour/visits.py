@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shopmill.functions.numbers import as_integer
 from shopmill.operators.columns import with_costly_column
+from shopmill.operators.keyed import distinct_rows
 from shopmill.plans.warehouse.fact import paid_orders
 
 # Events are ordered by time; the id breaks ties.
@@ -19,9 +20,9 @@ def visitor_events(events: DataFrame) -> DataFrame:
 def each_once(events: DataFrame, *columns: Column | str) -> DataFrame:
     """The `_id` and these columns of each event, without the copies that redelivery makes.
 
-    Copies are equal throughout, so a plain `distinct` over the few columns in use is enough.
+    Copies are equal throughout, so comparing the few columns in use is enough.
     """
-    return events.select("_id", *columns).distinct()
+    return distinct_rows(events.select("_id", *columns))
 
 
 def product_actions(events: DataFrame, *types: str) -> DataFrame:

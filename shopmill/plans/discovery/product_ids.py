@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from shopmill import event_types
 from shopmill.functions.text import first_non_empty
+from shopmill.operators.keyed import distinct_rows
 from shopmill.operators.positions import assign_shards
 from shopmill.plans.discovery.hosts import HOST_EVENTS, host_events
 from shopmill.sources.files import read_key_list, write_csv
@@ -44,7 +45,7 @@ def product_events(events: DataFrame) -> DataFrame:
 
 def seen_product_ids(events: DataFrame) -> DataFrame:
     """The distinct product ids of product events."""
-    return product_events(events).select("product_id").distinct()
+    return distinct_rows(product_events(events).select("product_id"))
 
 
 def read_product_ids(spark: SparkSession, location: str) -> DataFrame:

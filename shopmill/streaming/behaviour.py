@@ -10,6 +10,7 @@ from shopmill.event_types import CART_ADD
 from shopmill.functions.dates import hour_start, time_slot, utc_literal, whole_seconds
 from shopmill.functions.text import non_empty, or_unknown
 from shopmill.operators.joins import lookup
+from shopmill.operators.keyed import distinct_rows
 from shopmill.plans.behaviour import sessions
 from shopmill.plans.behaviour.conversion import VISITOR_PRODUCT
 from shopmill.plans.behaviour.visits import each_once, product_actions, purchases, visitor_events
@@ -32,7 +33,7 @@ def count_hourly_traffic(events: DataFrame, output: Output) -> LiveTable:
     for its visitor, repeated marks are dropped, and the rest are counted.
     """
     keys = ["hour_start", "collection"]
-    marks = (
+    marks = distinct_rows(
         events.where(F.isnotnull("time_stamp"))
         .select(
             hour_start("time_stamp").alias("hour_start"),
@@ -42,7 +43,6 @@ def count_hourly_traffic(events: DataFrame, output: Output) -> LiveTable:
         )
         .unpivot(keys, ["event", "visitor"], "kind", "mark")
         .where(F.isnotnull("mark"))
-        .distinct()
     )
     counts = marks.groupBy(*keys).agg(
         F.count_if(F.col("kind") == "event").alias("event_count"),

@@ -7,11 +7,9 @@ from shopmill.plans.crawl import PAIR
 from shopmill.plans.crawl.frontier import Frontier
 from shopmill.plans.crawl.ledger import SUCCESS, current_entries
 from shopmill.plans.crawl.records import RECORD_SCHEMA, page_outcomes, page_records
-from shopmill.plans.discovery.product_ids import product_events
+from shopmill.plans.discovery.product_ids import seen_product_ids
 from shopmill.streaming.outputs import LiveTable, Output
 
-_SALTS = 64
-
 _LEDGER_STATE_SCHEMA = """
     domain string, product_id string, entry_id long, status string, written_at timestamp_ntz,
     entry_count long, failure_count long
@@ -20,10 +18,7 @@ _LEDGER_STATE_SCHEMA = """
 
 def queue_new_products(events: DataFrame, listed: Frontier, output: Output) -> LiveTable:
     """Queue a product for every host when it first shows up, unless it is listed already."""
-    # A stream drops repeats only after the shuffle, so a best seller is first spread out by a salt.
-    salt = F.pmod(F.xxhash64("_id"), F.lit(_SALTS)).alias("salt")
-    thinned = product_events(events).select("product_id", salt).distinct()
-    first_seen = thinned.select("product_id").distinct()
+    first_seen = seen_product_ids(events)
     unlisted = first_seen.join(listed.product_ids.distinct(), "product_id", "left_anti")
     return output.append(listed.pairs_for(unlisted))
 
