@@ -117,6 +117,12 @@ def test_command_writes_its_table(spark, run, odd_dir, tmp_path, line, result, e
     assert_matches_sql(spark.read.parquet(f"{tmp_path}/{result}"), odd_dir, expected)
 
 
+@pytest.mark.parametrize("command", ["recommend-products", "score-sessions", "forecast-orders"])
+def test_model_command_takes_its_own_date(spark, run, odd_dir, tmp_path, command):
+    assert run(f"{command} {odd_dir} 2024-02-01 @out") == 0
+    assert not spark.read.parquet(f"{tmp_path}/out").isEmpty()
+
+
 def test_unknown_report_is_refused(run):
     with pytest.raises(SystemExit):
         run("report no_such_report @raw @out")

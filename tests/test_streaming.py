@@ -124,6 +124,23 @@ def test_raw_events_from_shuffled_batches(spark, odd_dir, tmp_path):
     assert_rows(stored.quarantine, [line for line in lines if line["line_id"] not in documents])
 
 
+def test_stream_with_an_interval_keeps_running_and_can_be_read_meanwhile(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    entries = stream_files(spark, f"{tmp_path}/inbox", "crawl_ledger")
+    live = crawl.maintain_ledger(entries, Output(f"{tmp_path}/output", "100 milliseconds"))
+    try:
+        for entry_id, status in enumerate(["failed", "success"]):
+            file = tmp_path / f"{entry_id}.parquet"
+            pq.write_table(arrow_table("crawl_ledger", [(entry_id, "a.test", "1", status)]), file)
+            file.rename(tmp_path / "inbox" / file.name)
+            # The first call may be answered by a trigger that began before the file arrived.
+            live.query.processAllAvailable()
+            live.query.processAllAvailable()
+            assert_rows(live.read().select("status"), [(status,)])
+    finally:
+        live.query.stop()
+
+
 def test_user_stays_withdrawn_when_the_first_address_returns(spark, tmp_path):
     def seen_with(address):
         return [event("search", user_id_db="7", email_address=address)]
