@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.operators.joins import lookup
-from shopmill.sources.scratch import materialise
+from shopmill.sources.scratch import Workspace
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,9 +19,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     links = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialise(links.where("node != root").distinct())
+    passes = Workspace(edges.sparkSession)
+    links = passes.store(links.where("node != root").distinct())
     while not _are_stars(links):
-        links = materialise(_small_star(_large_star(links)))
+        links = passes.supersede(_small_star(_large_star(links)))
     return links
 
 

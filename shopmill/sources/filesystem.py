@@ -39,13 +39,19 @@ def finished_folders(spark: SparkSession, location: str) -> Iterator[str]:
         yield found[index].getPath().getParent().getName()
 
 
-def new_temporary_folder(spark: SparkSession, parent: str) -> str:
-    """Create a uniquely named folder inside `parent`. It alone goes when the application ends."""
-    location = f"{parent}/shopmill-{uuid.uuid4().hex}"
-    file_system, path = _resolve(spark, location)
-    file_system.mkdirs(path)
-    file_system.deleteOnExit(path)
-    return location
+class TemporaryFolder:
+    """A uniquely named folder, created inside `parent`. It alone goes when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        self.location = f"{parent}/shopmill-{uuid.uuid4().hex}"
+        self._file_system, self._path = _resolve(spark, self.location)
+        self._file_system.mkdirs(self._path)
+        self._file_system.deleteOnExit(self._path)
+
+    def remove(self) -> None:
+        """Remove the folder now rather than when the application ends."""
+        self._file_system.delete(self._path, True)
+        self._file_system.cancelDeleteOnExit(self._path)
 
 
 def escape_glob(text: str) -> str:

@@ -2,14 +2,49 @@
 
 import re
 import tempfile
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shopmill.session import session_settings
 from shopmill.sources.files import write_table
-from shopmill.sources.filesystem import new_temporary_folder
+from shopmill.sources.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_DROP_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
+
+class Workspace:
+    """The intermediate tables of one job. Used in a `with` block, it removes them at the end."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[TemporaryFolder] = []
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self._release(keep=0)
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows once into a table, and free the shuffle files that it took."""
+        folder = TemporaryFolder(self._spark, _shared_folder(self._spark))
+        self._folders.append(folder)
+        with session_settings(self._spark, _DROP_SHUFFLE_FILES):
+            return write_table(rows, f"{folder.location}/rows")
+
+    def supersede(self, rows: DataFrame) -> DataFrame:
+        """Store the rows, then remove every table that this workspace stored before them."""
+        stored = self.store(rows)
+        self._release(keep=1)
+        return stored
+
+    def _release(self, keep: int) -> None:
+        while len(self._folders) > keep:
+            self._folders.pop(0).remove()
+
 
 def materialise(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a scratch table, cutting their lineage.
@@ -28,7 +63,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder on shared storage that lasts as long as the application."""
-    return new_temporary_folder(spark, _shared_folder(spark))
+    return TemporaryFolder(spark, _shared_folder(spark)).location
 
 
 def _shared_folder(spark: SparkSession) -> str:
