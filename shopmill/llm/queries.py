@@ -1,10 +1,63 @@
 """The corpus operators with their standard settings, on a folder of corpus tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmill.llm import jaccard, mixing, quality, repeats, sharding
+from shopmill.llm import (
+    decontamination,
+    jaccard,
+    licences,
+    mixing,
+    quality,
+    repeats,
+    secret_scan,
+    sharding,
+    token_files,
+)
 from shopmill.llm.corpus import read_corpus, whole_text
+from shopmill.llm.licence_model import fit_licence_model
+from shopmill.sources.scratch import scratch_folder
+
+
+def licence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's licence families, with the least confidence and similarity among them."""
+    docs = read_corpus(spark, data_dir)
+    return licences.find_licences(docs, fit_licence_model(docs)).select(
+        "doc_id",
+        F.size("notices").cast("long").alias("n_notices"),
+        F.array_join(F.sort_array(F.array_distinct("notices.family")), ",").alias("families"),
+        F.array_join(F.col("notices.paragraph").cast("array<string>"), ",").alias("paragraphs"),
+        F.array_min("notices.confidence").alias("confidence"),
+        F.array_min("notices.similarity").alias("similarity"),
+    )
+
+
+def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files, and read back each document's place and checksum."""
+    location = f"{scratch_folder(spark)}/tokens"
+    docs = read_corpus(spark, data_dir)
+    token_files.write_token_files(docs, location, token_files.default_tokenizer())
+    return token_files.read_token_checksums(spark, location)
+
+
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets: counts and a digest of the pattern matches, and all spans."""
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+    def listed(spans: Column | str) -> Column:
+        each = F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"]))
+        return F.array_join(each, ",")
+
+    kinds = secret_scan.PATTERN_KINDS
+    return secret_scan.find_secrets(read_corpus(spark, data_dir)).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in kinds),
+        F.sha2(listed(of_kinds(*kinds)), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+        (F.size("spans") - F.size(of_kinds(*kinds))).cast("long").alias("n_confirmed"),
+    )
 
 
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +85,18 @@ def shard_assignment(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, whether it holds benchmark items, which ones and how closely."""
+    docs, benchmark = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_leaks(docs, benchmark).select(
+        "doc_id",
+        (F.size("leaks") > 0).alias("contaminated"),
+        F.size("leaks").cast("long").alias("n_items"),
+        F.array_join(F.col("leaks.item_id").cast("array<string>"), ",").alias("item_ids"),
+        F.coalesce(F.array_max("leaks.similarity"), F.lit(0.0)).alias("similarity"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, and whether it reads like the well-labelled ones."""
     docs = read_corpus(spark, data_dir)
