@@ -38,7 +38,10 @@ class Bundles:
     tasks: int
 
     def beside(
-        self, messages: DataFrame, work: Callable[[int, pa.RecordBatch, pa.Table], pa.Table], schema: str
+        self,
+        messages: DataFrame,
+        work: Callable[[int, pa.RecordBatch, pa.Table], pa.Table],
+        schema: str,
     ) -> DataFrame:
         """Apply `work` to the number, the rows and the messages of each bundle."""
 
@@ -72,7 +75,8 @@ def store_bundles(rows: DataFrame, workspace: Workspace, bundle_bytes: int) -> B
     table = workspace.store(packed)
     text_bytes = table.agg(F.sum("size")).first()[0] or 0
     tasks = text_bytes // (bundle_bytes * _BUNDLES_PER_TASK)
-    return Bundles(table.drop("size"), text_bytes, max(tasks, spark.sparkContext.defaultParallelism))
+    cores = spark.sparkContext.defaultParallelism
+    return Bundles(table.drop("size"), text_bytes, max(tasks, cores))
 
 
 @dataclass(frozen=True)

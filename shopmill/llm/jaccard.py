@@ -147,7 +147,8 @@ class _Join:
         )
         roots = connected_components(self._join_tiles(dealt, _spanning_links).drop("overlap"))
 
-        crowded = lookup(self._members.where("across > 1"), roots.toDF("set_id", "node"), ["set_id"])
+        labels = roots.toDF("set_id", "node")
+        crowded = lookup(self._members.where("across > 1"), labels, ["set_id"])
         crowded = crowded.withColumn("node", F.coalesce("node", "set_id"))
         groups = crowded.groupBy("block", "node").agg(F.sum("load").alias("load"))
         largest = F.max(F.struct("load", "node"))
@@ -176,9 +177,12 @@ class _Join:
             F.greatest("n_shingles", F.lit(least_load)).alias("load"),
             F.slice("tokens", 1, F.col("prefix").cast("int")).alias("token"),
         )
-        postings = prefixes.join(firsts, "set_id", "left_semi").withColumn("token", F.explode("token"))
-        owners = postings.groupBy("token").agg(F.min("set_id").alias("block"), F.count("*").alias("n"))
-        placed = lookup(postings, owners.where("n > 1"), ["token"], "inner")
+        distinct = prefixes.join(firsts, "set_id", "left_semi")
+        postings = distinct.withColumn("token", F.explode("token"))
+        owners = postings.groupBy("token").agg(
+            F.min("set_id").alias("block"), F.count("*").alias("sets")
+        )
+        placed = lookup(postings, owners.where("sets > 1"), ["token"], "inner")
         members = self._workspace.store(placed.select("block", "set_id", "load").distinct())
         parts = members.groupBy("block").agg(self._parts(F.sum("load"), "across"))
         return lookup(members, parts, ["block"], "inner")

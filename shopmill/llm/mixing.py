@@ -48,7 +48,7 @@ class Mix:
 
     `units` has each `unit` (an id, a text and a source) with its `size` in words and its number of
     `copies`. `targets` has each source's `source_size` and `target`. `draws` has a row each time
-    that a unit is taken: its `epoch`, its `shard` and the `words` that count.
+    that a unit is taken: its `size`, `epoch` and `shard`, and the `words` that count.
     """
 
     docs: DataFrame
@@ -76,11 +76,21 @@ class Mix:
         """
         unit = unused_name(self.docs, "unit")
         keyed = self.docs.withColumn(unit, _unit()).drop("epoch", "words", "shard", "slot")
-        drawn = lookup(keyed, self.draws.withColumnRenamed("unit", unit), [unit], "inner")
+        draws = self.draws.drop("size").withColumnRenamed("unit", unit)
+        drawn = lookup(keyed, draws, [unit], "inner")
         luck = F.xxhash64(F.lit(self.layout.seed), unit, "epoch")
         rank = F.row_number().over(Window.partitionBy("shard").orderBy(luck, unit, "epoch"))
         return drawn.withColumn("slot", rank.cast("long") - 1).drop(unit)
 
+    def whole_rows(self) -> DataFrame:
+        """Each input row, unchanged, once for every draw that takes at least half of its words.
+
+        This is the mix for a consumer that orders the rows itself and never cuts a text.
+        """
+        unit = unused_name(self.docs, "unit")
+        drawn = self.draws.where("2 * words >= size").select(F.col("unit").alias(unit))
+        return lookup(self.docs.withColumn(unit, _unit()), drawn, [unit], "inner").drop(unit)
+
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = WEIGHT_CYCLE) -> DataFrame:
     """`(source, weight)`: the sources in code point order, null last, take the weights in turn."""
@@ -112,10 +122,10 @@ def plan_mix(
     counted = measured.groupBy("unit", "size").agg(F.count("*").alias("copies"))
     units = materialise(counted).withColumn("origin", F.struct("unit.source"))
     targets = _targets(units, weights, share, max_epochs)
-    budgets = targets.select("origin", F.round("target").cast("long").alias("budget"), "source_size")
+    budgets = targets.withColumn("budget", F.round("target").cast("long"))
     blocks = _deal_blocks(budgets.where("budget > 0"), layout)
     draws = lookup(_draws(units, budgets, layout), blocks, ["origin", "block"], "inner")
-    return Mix(docs, units, targets, draws.select("unit", "epoch", "words", "shard"), layout)
+    return Mix(docs, units, targets, draws.drop("origin", "block"), layout)
 
 
 def split_quotas(quotas: DataFrame, shards: int, trees: int = 1, seed: int = 0) -> DataFrame:
@@ -171,7 +181,8 @@ def _unit() -> Column:
 def _targets(units: DataFrame, weights: DataFrame, share: float, max_epochs: int) -> DataFrame:
     """Raise the words per unit of weight until the sources that are not full take up the rest."""
     sizes = units.groupBy("origin").agg(F.sum(F.col("size") * F.col("copies")).alias("source_size"))
-    weighed = weights.groupBy(F.struct("source").alias("origin")).agg(F.sum("weight").alias("weight"))
+    by_origin = weights.groupBy(F.struct("source").alias("origin"))
+    weighed = by_origin.agg(F.sum("weight").alias("weight"))
     weight = F.greatest(F.col("weight").cast("double"), F.lit(0.0))
     sources = materialise(sizes.join(weighed, "origin", "left").withColumn("weight", weight))
     limit = (F.col("source_size") * max_epochs).cast("double")
@@ -211,6 +222,7 @@ def _draws(units: DataFrame, budgets: DataFrame, layout: Layout) -> DataFrame:
     return epochs.select(
         "origin",
         "unit",
+        "size",
         "epoch",
         F.least("size", quotient(F.col("budget") - start, F.col("copies"))).alias("words"),
         quotient(start, layout.block_words).alias("block"),
@@ -227,7 +239,8 @@ def _with_offsets(units: DataFrame, layout: Layout) -> DataFrame:
     )
 
     def before(keys: list[str], *order: Column | str) -> Column:
-        earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+        ordered = Window.partitionBy(*keys).orderBy(*order)
+        earlier = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return F.sum("span").over(earlier) - F.col("span")
 
     totals = cut.groupBy("origin", "run").agg(F.sum("span").alias("span"))

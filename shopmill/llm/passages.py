@@ -39,7 +39,8 @@ class Passages(NamedTuple):
             content = pa.decompress(parcel[8:], head + size, "zstd", asbytes=True)
             origins.append(content[:head])
             texts.append(content[head:])
-        return cls(np.frombuffer(b"".join(texts), np.uint8), np.frombuffer(b"".join(origins), ORIGIN))
+        data = np.frombuffer(b"".join(texts), np.uint8)
+        return cls(data, np.frombuffer(b"".join(origins), ORIGIN))
 
     def pack(self) -> bytes:
         """The passages as one compressed value."""
@@ -94,7 +95,8 @@ class SortedWindows(NamedTuple):
     @classmethod
     def of(cls, shard: Passages, starts: np.ndarray, window: int) -> "SortedWindows":
         """The windows at these starts, which are in suffix order."""
-        return cls(at_every_byte(shard.data, f"S{window}")[starts], shard.origins_of(starts, window))
+        strings = at_every_byte(shard.data, f"S{window}")
+        return cls(strings[starts], shard.origins_of(starts, window))
 
     def merge(self, other: "SortedWindows") -> tuple["SortedWindows", np.ndarray]:
         """Merge two shards by binary search; also return the origins of the windows beaten."""

@@ -52,7 +52,9 @@ class Sizes:
     crowded: int = 10_000
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW_BYTES, sizes: Sizes = Sizes()) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, window: int = WINDOW_BYTES, sizes: Sizes = Sizes()
+) -> DataFrame:
     """Remove each byte under a string of `window` bytes that a smaller `doc_id` has too.
 
     Returns `doc_id`, `n_bytes`, the maximal removed `spans` and the `kept` bytes for every row.

@@ -71,7 +71,8 @@ def common_prefixes(data: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
         known += equal
         lanes = np.flatnonzero((equal == 8) & (known < limit))
         while len(lanes):
-            equal = _equal_bytes(words[own[lanes] + known[lanes]], words[other[lanes] + known[lanes]])
+            ahead = known[lanes]
+            equal = _equal_bytes(words[own[lanes] + ahead], words[other[lanes] + ahead])
             known[lanes] += equal
             lanes = lanes[(equal == 8) & (known[lanes] < limit)]
         known = np.minimum(known, np.minimum(size - np.maximum(own, other), limit))

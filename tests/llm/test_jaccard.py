@@ -9,7 +9,12 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from shopmill.llm import queries
-from shopmill.llm.jaccard import Similarity, drop_near_duplicates, near_duplicate_groups, similar_pairs
+from shopmill.llm.jaccard import (
+    Similarity,
+    drop_near_duplicates,
+    near_duplicate_groups,
+    similar_pairs,
+)
 from shopmill.llm.prefix_tree import PrefixTree
 from tests.llm.support import (
     documents,

@@ -45,7 +45,7 @@ def check_account(account, rows, shortfall=0):
         taken[row["source"]] += row["taken"]
         if row["size"]:
             epochs[row["source"]].add(row["epochs"])
-    assert all(-0.5 <= target - taken[source] <= 0.5 + shortfall for source, target in targets.items())
+    assert all(-0.5 <= targets[source] - taken[source] <= 0.5 + shortfall for source in targets)
     assert all(max(own) - min(own) <= 1 for own in epochs.values())
 
 
@@ -74,9 +74,10 @@ def test_a_corpus_without_words_gives_an_empty_mix(spark, rows):
 
 def test_shards_are_mixed_and_do_not_depend_on_partitioning(spark):
     rows = [(n, prose(n, 10 + n % 20), "hot" if n % 8 else f"small{n % 3}") for n in range(600)]
-    weights = spark.createDataFrame([("hot", 1), ("small0", 1), ("small1", 1)], "source string, weight int")
+    equal = [("hot", 1), ("small0", 1), ("small1", 1)]
+    weights = spark.createDataFrame(equal, "source string, weight int")
     first, second = (
-        rows_of(mixing.plan_mix(documents(spark, rows, parts), weights, 0.5, layout=FINE).documents())
+        rows_of(mixing.plan_mix(documents(spark, rows, parts), weights, 0.5, 3, FINE).documents())
         for parts in (1, 7)
     )
     place = lambda row: (row["shard"], row["slot"])
@@ -105,7 +106,7 @@ def test_the_tree_parts_quotas_exactly(spark, shards, trees):
 def test_draws_follow_the_multivariate_hypergeometric_law(spark):
     counts, trials = (4, 3, 2), 20_000
     drawn = sampling.multivariate_hypergeometric(F.lit(list(counts)), F.lit(4), F.col("id"))
-    seen = Counter(tuple(row["drawn"]) for row in rows_of(spark.range(trials).withColumn("drawn", drawn)))
+    seen = Counter(tuple(outcome) for (outcome,) in spark.range(trials).select(drawn).collect())
     assert len(seen) == 11
     for outcome, times in seen.items():
         expected = trials * math.prod(map(math.comb, counts, outcome)) / math.comb(9, 4)
@@ -120,6 +121,7 @@ def test_large_draws_have_the_right_mean_and_spread(spark):
 
 @pytest.mark.parametrize("size", [1, 2, 1_000])
 def test_permutations_are_one_to_one(spark, size):
-    moved = spark.range(size).withColumn("to", sampling.permuted(F.col("id"), F.lit(size), F.lit(7)))
+    image = sampling.permuted(F.col("id"), F.lit(size), F.lit(7))
+    moved = spark.range(size).withColumn("to", image)
     assert_rows(moved.select("to"), [(index,) for index in range(size)])
     assert moved.where("id = to").count() <= 6

@@ -62,7 +62,7 @@ def test_documents_whose_labels_are_held_out_are_judged_right(spark, sample_dir)
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     ratios = quality.fit_log_ratios(docs, quality.trusted_ids(labels.where("doc_id % 2 = 0")))
     held_out = quality.assess_quality(docs, ratios).join(labels.where("doc_id % 2 = 1"), "doc_id")
-    outcomes = Counter((row["quality"], row["kept"]) for row in rows_of(held_out.where("NOT base_failed")))
+    outcomes = Counter(held_out.where("NOT base_failed").select("quality", "kept").collect())
     assert outcomes[0, False] >= 5 and outcomes[0, True] == 0
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
 

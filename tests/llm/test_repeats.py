@@ -68,7 +68,8 @@ def test_results_do_not_depend_on_the_shards(spark, sizes, window):
     def patchwork():
         starts = chance.choices(range(len(pool)), k=chance.randrange(5))
         pieces = [pool[start : start + chance.randrange(20, 160)] for start in starts]
-        return "".join([*pieces, prose(chance.random(), 4), "a footer that all of them share ", *pieces[:1]])
+        footer = "a footer that all of them share "
+        return "".join([*pieces, prose(chance.random(), 4), footer, *pieces[:1]])
 
     rows = [(chance.randrange(100), patchwork()) for _ in range(120)]
     cleaned = remove_repeats(documents(spark, rows), window, sizes)
