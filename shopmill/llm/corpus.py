@@ -1,8 +1,11 @@
 """The tables of a corpus, and what all operators mean by a text, a word and a document."""
 
+from contextlib import AbstractContextManager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmill.session import session_settings
 from shopmill.sources.tables import read_collection
 
 SCHEMAS = {
@@ -22,6 +25,11 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str = "documents") ->
     return read_collection(spark, f"{data_dir}/{name}.parquet", SCHEMAS[name])
 
 
+def small_batches(spark: SparkSession, size: int) -> AbstractContextManager:
+    """Within a `with` block, Python is handed batches of about this many bytes."""
+    return session_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(size)})
+
+
 def whole_text() -> Column:
     """A document's text; null counts as empty."""
     return F.coalesce(F.col("text"), F.lit(""))

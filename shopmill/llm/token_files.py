@@ -23,7 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shopmill.llm.arrays import bounds_of, end_to_end, portions
+from shopmill.llm.arrays import bounds_of, portions
+from shopmill.llm.corpus import small_batches
 from shopmill.llm.elias_fano import EliasFano
 from shopmill.llm.task_files import list_files, new_folder, open_file, part_file
 from shopmill.llm.tokenising import Encoder
@@ -106,7 +107,8 @@ def write_token_files(
     files = max(text_bytes // text_bytes_per_file, spark.sparkContext.defaultParallelism)
     order = ["doc_id", F.xxhash64("text")]
     ordered = texts.repartitionByRange(files, *order).sortWithinPartitions(*order)
-    return ordered.mapInArrow(write, "tokens long").agg(F.sum("tokens")).first()[0] or 0
+    with small_batches(spark, _BYTES_AT_ONCE):
+        return ordered.mapInArrow(write, "tokens long").agg(F.sum("tokens")).first()[0] or 0
 
 
 def read_token_files(spark: SparkSession, location: str) -> DataFrame:
@@ -138,10 +140,9 @@ def _write(
     lengths, doc_ids = [], []
     for batch in batches:
         doc_ids.append(batch["doc_id"].drop_null().to_numpy().copy())
-        for part in portions(end_to_end(batch["text"])[1], _BYTES_AT_ONCE):
-            ids, bounds = encoder.encode(batch["text"][part])
-            stream.write(np.insert(ids.astype(dtype), bounds[1:], end_id))
-            lengths.append(np.diff(bounds) + 1)
+        ids, bounds = encoder.encode(batch["text"])
+        stream.write(np.insert(ids.astype(dtype), bounds[1:], end_id))
+        lengths.append(np.diff(bounds) + 1)
     boundaries = bounds_of(np.concatenate(lengths))
     indexes = [EliasFano.encode(own).to_bytes() for own in (boundaries, np.concatenate(doc_ids))]
     sizes = [boundaries[-1] * dtype.itemsize, *map(len, indexes)]

@@ -1,16 +1,21 @@
 """Encoding many texts with a tokenizer of the `tokenizers` library."""
 
-from array import array
+import re
+from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from shopmill.llm.arrays import binary_array, bounds_of, end_to_end, ranges
+from shopmill.llm.arrays import binary_array, bounds_of, end_to_end, portions, ranges
 
-_MAX_REMEMBERED_BYTES = 12 * 1024**2
-_PIECES_AT_ONCE = 4096
+_MAX_REMEMBERED_BYTES = 32 * 1024**2
+_LINE_BYTES = 4096
+_BYTES_PER_CALL = 64 * 1024
 
 _LETTER, _PRINTABLE, _WORD_START, _STOP = 1, 2, 4, 8
 
@@ -37,53 +42,109 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._tokenizer = tokenizer = Tokenizer.from_str(definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
-        self._by_word = (
-            isinstance(splitter, ByteLevel)
-            and splitter.use_regex
-            and not splitter.add_prefix_space
-            and tokenizer.normalizer is None
-            and not any(t.lstrip or t.rstrip or t.single_word for t in added)
-            and not any(set(t.content) & set(" \n.,") for t in added)
-        )
-        self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._token_bytes = _token_bytes(self._tokenizer)
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the texts' bounds in them."""
         data, bounds = end_to_end(texts)
-        cuts = _sure_splits(data) if self._by_word else np.zeros(len(data) + 1, bool)
+        if self._token_bytes is None:
+            ids, counts = self._each(binary_array(data, bounds))
+            return ids, bounds_of(counts)
+        cuts = _sure_splits(data)
         cuts[bounds] = True
         cuts = np.flatnonzero(cuts)
         pieces = binary_array(data, cuts).dictionary_encode()
-        distinct = [piece.decode(errors="replace") for piece in pieces.dictionary.to_pylist()]
-        encoded = self._encoded(distinct)
-        sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // 4
-        codes = pieces.indices.to_numpy()
-        table = np.frombuffer(b"".join(encoded), np.uint32)
-        ids = table[ranges(bounds_of(sizes)[codes], sizes[codes])]
-        return ids, bounds_of(sizes[codes])[np.searchsorted(cuts, bounds)]
-
-    def _encoded(self, pieces: list[str]) -> list[bytes]:
-        if self._known_bytes > _MAX_REMEMBERED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        new = [piece for piece in pieces if piece not in self._known]
-        for start in range(0, len(new), _PIECES_AT_ONCE):
-            some = new[start : start + _PIECES_AT_ONCE]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self._known.update(zip(some, (array("I", own.ids).tobytes() for own in encodings)))
-        self._known_bytes += sum(map(len, new))
-        return list(map(self._known.__getitem__, pieces))
+        entries, codes = self._remember(pieces.dictionary), pieces.indices.to_numpy()
+        starts = self._bounds[entries]
+        counts = (self._bounds[entries + 1] - starts)[codes]
+        ids = self._ids[ranges(starts[codes], counts)]
+        return ids, bounds_of(counts)[np.searchsorted(cuts, bounds)]
+
+    def _forget(self) -> None:
+        self._pieces: list[pa.Array] = []
+        self._ids, self._bounds = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def _remember(self, pieces: pa.Array) -> np.ndarray:
+        """Encode those of the distinct pieces that are new, and return the entry of each piece."""
+        if sum(known.nbytes for known in self._pieces) > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        places = pc.index_in(pa.chunked_array(self._pieces, pieces.type), pieces)
+        entries = np.full(len(pieces) + 1, -1)
+        entries[places.fill_null(len(pieces)).to_numpy()] = np.arange(len(places))
+        entries = entries[:-1]
+
+        data, bounds = end_to_end(pieces)
+        is_word = _leading_spaces(data)[bounds[:-1]] & (np.diff(bounds) > 1)
+        for encode, chosen in ((self._in_lines, is_word), (self._each, ~is_word)):
+            new = np.flatnonzero(chosen & (entries < 0))
+            self._pieces.append(pieces.take(new))
+            ids, counts = encode(self._pieces[-1])
+            entries[new] = len(self._bounds) - 1 + np.arange(len(new))
+            self._bounds = np.append(self._bounds, len(self._ids) + bounds_of(counts)[1:])
+            self._ids = np.append(self._ids, ids)
+        return entries
+
+    def _each(self, pieces: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the pieces end to end, and how many each has."""
+        counts = []
+
+        def encoded() -> Iterator[list[int]]:
+            for part in portions(end_to_end(pieces)[1], _BYTES_PER_CALL):
+                texts = [piece.decode(errors="replace") for piece in pieces[part].to_pylist()]
+                for encoding in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False):
+                    counts.append(len(encoding))
+                    yield encoding.ids
+
+        return np.fromiter(chain.from_iterable(encoded()), np.uint32), np.array(counts, np.int64)
+
+    def _in_lines(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Like `_each` for words with their leading space, which may follow each other freely."""
+        data, bounds = end_to_end(words)
+        line_ends = [part.stop for part in portions(bounds, _LINE_BYTES)]
+        ids, _ = self._each(binary_array(data, bounds[[0, *line_ends]]))
+        return ids, np.diff(np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+
+def _token_bytes(tokenizer: Tokenizer) -> np.ndarray | None:
+    """The bytes of text behind each id, if this is a plain byte-level tokenizer."""
+    splitter, model, vocabulary = tokenizer.pre_tokenizer, tokenizer.model, tokenizer.get_vocab()
+    added = tokenizer.get_added_tokens_decoder()
+    is_plain = (
+        tokenizer.normalizer is None
+        and isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and isinstance(model, BPE)
+        and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
+        and all(letter in vocabulary for letter in ByteLevel.alphabet())
+        and not any(token.lstrip or token.rstrip or token.single_word for token in added.values())
+        and all(re.fullmatch(r"[\w<>|/\[\]]+", token.content, re.ASCII) for token in added.values())
+    )
+    if not is_plain:
+        return None
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return sizes
+
+
+def _leading_spaces(data: np.ndarray) -> np.ndarray:
+    """For each byte and for the end, whether it is a space that a word follows."""
+    leading = np.zeros(len(data) + 1, bool)
+    leading[:-2] = (data[:-1] == ord(" ")) & (_kinds(data)[1:] & _WORD_START > 0)
+    return leading
+
+
+def _kinds(data: np.ndarray) -> np.ndarray:
+    return np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
 
 
 def _sure_splits(data: np.ndarray) -> np.ndarray:
     """Before the space that leads a word, a line break after a word, or a stop after a letter."""
-    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[:-2] = (data[:-1] == ord(" ")) & (kinds[1:] & _WORD_START > 0)
+    kinds, cuts = _kinds(data), _leading_spaces(data)
     cuts[1:-1] |= (data[1:] == ord("\n")) & (kinds[:-1] & _PRINTABLE > 0)
     cuts[1:-1] |= (kinds[1:] & _STOP > 0) & (kinds[:-1] & _LETTER > 0)
     return cuts
