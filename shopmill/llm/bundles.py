@@ -17,16 +17,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shopmill.llm.arrays import binary_array, end_to_end, portions, run_bounds
+from shopmill.llm.arrays import binary_array, end_to_end, run_bounds
+from shopmill.llm.corpus import small_batches
 from shopmill.sources.scratch import Workspace
 
-BUNDLE_BYTES = 8 * 1024**2
+BUNDLE_BYTES = 4 * 1024**2
 
 _FINGERPRINTS_PER_BUCKET = 1_000_000
 _TALLY_SCHEMA = "bundle long, bucket long, tags binary, counts binary"
 _TAG_BITS = 32
 _MAX_COUNT = 2**32 - 1
-_BUNDLES_PER_TASK = 4
+_BUNDLES_PER_TASK = 6
 
 
 @dataclass(frozen=True)
@@ -61,18 +62,16 @@ def store_bundles(rows: DataFrame, workspace: Workspace, bundle_bytes: int) -> B
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            _, bounds = end_to_end(batch["text"])
-            for part in portions(bounds, bundle_bytes):
-                size = bounds[part.stop] - bounds[part.start]
-                number = batch["row"][part.start].as_py()
-                yield pa.record_batch(
-                    {"bundle": [number], "size": [size], "packed": [_pack(batch[part])]}
-                )
+            size = len(end_to_end(batch["text"])[0])
+            yield pa.record_batch(
+                {"bundle": batch["row"][:1], "size": [size], "packed": [_pack(batch)]}
+            )
 
     spark = rows.sparkSession
     numbered = rows.withColumn("row", F.monotonically_increasing_id())
     packed = numbered.mapInArrow(pack, "bundle long, size long, packed binary")
-    table = workspace.store(packed)
+    with small_batches(spark, bundle_bytes):
+        table = workspace.store(packed)
     text_bytes = table.agg(F.sum("size")).first()[0] or 0
     tasks = text_bytes // (bundle_bytes * _BUNDLES_PER_TASK)
     cores = spark.sparkContext.defaultParallelism

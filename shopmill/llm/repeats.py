@@ -46,7 +46,7 @@ class Sizes:
     `crowded` times would overfill its bucket, so its windows are dealt out by all their bytes.
     """
 
-    bundle_bytes: int = BUNDLE_BYTES
+    bundle_bytes: int = 2 * BUNDLE_BYTES
     shard_bytes: int = 512 * 1024
     bucket_bytes: int = 4 * 1024**2
     crowded: int = 10_000
