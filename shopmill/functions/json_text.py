@@ -1,4 +1,9 @@
-"""Strict JSON reading on the JVM."""
+"""Strict JSON reading on the JVM, at any depth and with numbers spelt as in the source.
+
+Spark's parser refuses very deep values and very long names and numbers, and it rewrites fractions
+as doubles. So fractions pass through it as marked strings, and of a text that it refuses, only the
+top level does.
+"""
 
 from collections.abc import Sequence
 
@@ -6,11 +11,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-_STRICT = {
+from shopmill.operators.columns import let
+
+_UNLIMITED = dict.fromkeys(["maxNestingDepth", "maxNumLen", "maxStringLen"], str(2**31 - 1))
+_STRICT = _UNLIMITED | {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "malformed",
 }
+# No shorter text is too deep or has too long a number for the parser, or too long a name.
+_ALWAYS_PARSED_BYTES = 1_000
+_LONGEST_NAME = 50_000
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_VALID_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_TOKEN = rf'{_STRING}|[{{}}\[\],:]|[^\s"{{}}\[\],:]++'
+_NAME_OR_VALUE_START = rf'{_STRING}\s*+:|({_STRING}|[{{\[]|[^\s"{{}}\[\],:]++)'
+# All up to the next number that is not a plain integer, and that number.
+_NEXT_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|(?!-0)-?\d++(?![.eE]))*+)([\d.eE+-]++)'
+# A control character, which valid JSON can spell in this one way only.
+_NUMBER_MARK = r"\u0001"
+_MARKED_NUMBER = r'\A\x01|"\\u0001([^"]++)"'
+
 _STRING_TAG = "="
 # The quote that opens a string after a name, or any unescaped quote before a brace.
 _VALUE_OPENING = r'"(?:(?<=\w")\s*+:\s*+"|(?<!\\")(?=\{))'
@@ -22,9 +44,14 @@ def is_json(text: Column | str) -> Column:
     Spark's parsers stop after the first value and ignore what follows it. So the text is parsed
     once inside brackets and once inside braces: no trailing text can close both.
     """
-    as_item = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
-    as_member = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), "malformed string", _STRICT)
-    return as_item.eqNullSafe(1) & as_member["malformed"].isNull()
+    emptied = F.regexp_replace(text, _VALID_STRING, '""')
+    value = F.coalesce(F.when(F.octet_length(text) > _LONGEST_NAME, emptied), text, F.lit(""))
+
+    def parses(opening: str, closing: str) -> Column:
+        enclosed = F.concat(F.lit(opening), value, F.lit(closing))
+        return F.from_json(enclosed, "malformed string", _STRICT)["malformed"].isNull()
+
+    return parses('{"v":', "}") & parses('{"v":[', "]}")
 
 
 def opens_object(text: Column | str) -> Column:
@@ -37,29 +64,70 @@ def is_json_object(text: Column | str) -> Column:
     return opens_object(text) & is_json(text)
 
 
+def json_items(array: Column | str) -> Column:
+    """The items of a JSON array as texts, read as by `text_fields`."""
+    marked = F.from_json(_marked(array), "array<string>", _UNLIMITED)
+    return F.when(_is_unusual(array), _decoded(_top_level(array))).otherwise(
+        F.transform(marked, _unmarked)
+    )
+
+
 def json_records(text: Column | str) -> Column:
     """The records of a JSON object or an array of objects, as JSON texts; null for other text."""
-    only_objects = F.forall(F.from_json(text, "array<struct<>>"), F.isnotnull)
-    return F.when(
-        is_json(text),
-        F.when(opens_object(text), F.array(text)).when(
-            only_objects, F.from_json(text, "array<string>")
-        ),
-    )
+    plain_objects = F.forall(F.from_json(text, "array<struct<>>"), F.isnotnull)
+    only_objects = F.rlike(text, F.lit(r"\A\s*+\[")) & F.when(
+        _is_unusual(text), F.forall(_top_level(text), lambda item: item.startswith("{"))
+    ).otherwise(plain_objects)
+    records = F.when(opens_object(text), F.array(text)).when(only_objects, json_items(text))
+    return F.when(is_json(text), records)
 
 
 def field_names(document: Column | str) -> Column:
     """The distinct top-level names of a JSON object, those with a null value included."""
-    return F.array_distinct(F.json_object_keys(document))
+    names = F.filter(_top_level(document), lambda _, place: place % 2 == 0)
+    return F.array_distinct(F.coalesce(F.json_object_keys(document), _decoded(names)))
 
 
 def text_fields(document: Column | str, names: Sequence[str]) -> Column:
     """Top-level fields of a JSON object as a struct of texts.
 
-    Strings are decoded, absent and null fields are null, and any other value is written out again
-    as compact JSON. Of a repeated name the last value counts.
+    Strings are decoded, absent and null fields are null, and any other value is compact JSON with
+    its numbers as they were written. Of a repeated name the last value counts.
     """
-    return F.from_json(document, StructType([StructField(name, StringType()) for name in names]))
+
+    def flattened(parts: Column) -> Column:
+        def member(name: Column, place: Column) -> Column:
+            is_name = (place % 2 == 0) & (F.length(name) < _LONGEST_NAME)
+            return F.when(is_name, F.concat(name, F.lit(":"), _as_string(parts[place + 1])))
+
+        return F.concat(F.lit("{"), F.array_join(F.transform(parts, member), ","), F.lit("}"))
+
+    def restored(fields: Column) -> Column:
+        return F.struct(*(_unmarked(fields[name]).alias(name) for name in names))
+
+    schema = _texts(names)
+    flat = F.from_json(let(_top_level(document), flattened), schema, _UNLIMITED)
+    marked = F.from_json(_marked(document), schema, _UNLIMITED)
+    return F.when(_is_unusual(document), flat).otherwise(let(marked, restored))
+
+
+def value_counts(document: Column | str) -> Column:
+    """Below the root of a JSON object in which no name repeats: its values, nulls and characters.
+
+    The struct has `value_count`, `null_count` and the `text_length` of its decoded strings.
+    """
+
+    def counts(tokens: Column) -> Column:
+        strings = _decoded(F.filter(tokens, lambda token: token.startswith('"')))
+        figures = {
+            "value_count": F.size(tokens) - 1,
+            "null_count": F.size(F.filter(tokens, lambda token: token == "null")),
+            "text_length": F.length(F.array_join(strings, "")),
+        }
+        return F.struct(*(figure.cast("long").alias(name) for name, figure in figures.items()))
+
+    starts = F.regexp_extract_all(document, F.lit(_NAME_OR_VALUE_START), 1)
+    return let(F.array_remove(starts, ""), counts)
 
 
 def tag_strings(document: Column | str) -> Column:
@@ -76,7 +144,64 @@ def untagged(text: Column) -> Column:
     return F.when(text.startswith(_STRING_TAG), F.substr(text, F.lit(2)))
 
 
-def string_fields(document: Column | str, names: Sequence[str]) -> list[Column]:
-    """Top-level fields of a JSON object, each null unless it holds a string."""
+def string_fields(document: Column | str, names: Sequence[str]) -> Column:
+    """Top-level fields of a JSON object as a struct, each null unless it holds a string."""
     fields = text_fields(tag_strings(document), names)
-    return [untagged(fields[name]) for name in names]
+    strings = let(fields, lambda texts: F.struct(*(untagged(texts[name]) for name in names)))
+    return strings.cast(_texts(names))
+
+
+def _texts(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
+def _is_unusual(text: Column | str) -> Column:
+    """True for valid JSON that the parser refuses, or that holds the mark of a number itself."""
+    refused = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))).isNull()
+    may_be_refused = F.octet_length(text) > _ALWAYS_PARSED_BYTES
+    return (may_be_refused & refused) | F.contains(text, F.lit(_NUMBER_MARK))
+
+
+def _marked(text: Column | str) -> Column:
+    return F.regexp_replace(text, _NEXT_FRACTION, rf'$1"\{_NUMBER_MARK}$2"')
+
+
+def _unmarked(text: Column) -> Column:
+    return F.regexp_replace(text, _MARKED_NUMBER, "$1")
+
+
+def _top_level(text: Column | str) -> Column:
+    """What the outermost brackets hold, as compact JSON: items, or names and values in turn."""
+
+    def state(depth: Column, place: Column, cuts: Column) -> Column:
+        return F.struct(depth.alias("depth"), place.alias("place"), cuts.alias("cuts"))
+
+    def step(before: Column, token: Column) -> Column:
+        opens, place, cuts = token.isin("{", "["), before["place"] + 1, before["cuts"]
+        inside = before["depth"] + opens.cast("int")
+        closes = token.isin("}", "]")
+        parts = (inside == 1) & (opens | closes | token.isin(",", ":"))
+        cuts = F.when(parts, F.array_append(cuts, place)).otherwise(cuts)
+        return state(inside - closes.cast("int"), place, cuts)
+
+    def cut(tokens: Column) -> Column:
+        def between(left: Column, right: Column) -> Column:
+            return F.array_join(F.slice(tokens, left + 1, right - left - 1), "")
+
+        start = state(F.lit(0), F.lit(0), F.array().cast("array<int>"))
+        cuts = F.aggregate(tokens, start, step)["cuts"]
+        parts = let(cuts, lambda at: F.zip_with(at, F.slice(at, 2, F.size(at)), between))
+        return F.filter(parts, lambda part: part != "")
+
+    return let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), cut)
+
+
+def _as_string(value: Column) -> Column:
+    """A JSON string that holds the value's text. Strings and null stay as they are."""
+    quoted = F.concat(F.lit('"'), F.regexp_replace(value, r'["\\]', r"\\$0"), F.lit('"'))
+    return F.when(value.rlike(r'\A["n]'), value).otherwise(quoted)
+
+
+def _decoded(values: Column) -> Column:
+    listed = F.concat(F.lit("["), F.array_join(F.transform(values, _as_string), ","), F.lit("]"))
+    return F.from_json(listed, "array<string>", _UNLIMITED)

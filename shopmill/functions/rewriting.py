@@ -8,7 +8,7 @@ import html
 import json
 import re
 import sys
-from collections import Counter
+from collections import Counter, deque
 from collections.abc import Callable, Iterator, Sequence
 from datetime import datetime
 from json.encoder import encode_basestring
@@ -23,6 +23,7 @@ from pyspark.sql.types import ArrayType, StringType
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _INSTANT = re.compile(r"(\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?)Z", re.ASCII)
+_BRACKET_OR_REST = re.compile(r'[{}\[\]]|(?:"(?:[^"\\]++|\\.)*+"?|[^"{}\[\]]++)++', re.DOTALL)
 _OVERLONG_DECIMAL_ENTITY = re.compile(r"&#0*(\d{8})\d*", re.ASCII)
 
 
@@ -41,17 +42,19 @@ _JSON_TYPES = {
 _CONSTANTS = {None: "null", True: "true", False: "false"}
 
 
-def normalised_document(line: Column | str, array_fields: Sequence[str]) -> Column:
+def normalised_document(
+    line: Column | str, array_fields: Sequence[str] = (), unwrap_dates: bool = True
+) -> Column:
     """A dumped document as plain JSON; null if the line is not one JSON object.
 
-    The `$oid` wrapper of `_id` is removed, `$date` wrappers become ISO text, and `""` becomes `[]`
-    where the nearest enclosing field is one of `array_fields`.
+    The `$oid` wrapper of `_id` is removed, `""` becomes `[]` where the nearest enclosing field is
+    one of `array_fields`, and with `unwrap_dates` the `$date` wrappers become ISO text.
     """
 
     def normalise(document: dict) -> str:
         if (object_id := _wrapped(document.get("_id"), "$oid")) is not None:
             document["_id"] = object_id
-        return _render(document, array_fields, unwrap_dates=True)
+        return _render(document, array_fields, unwrap_dates)
 
     return _map_documents(normalise)(line)
 
@@ -71,7 +74,7 @@ def compact_document(
 def verbatim_fields(text: Column | str, names: Sequence[str]) -> Column:
     """Top-level fields of a JSON object as an array of texts, for exports.
 
-    Unlike `text_fields`, this spells numbers as the document does and escapes no non-ASCII text.
+    Unlike `text_fields`, this tells names apart by case and escapes no non-ASCII text.
     """
 
     def cell(value: object) -> str | None:
@@ -121,29 +124,45 @@ def count_value_types(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 def _map_documents(rewrite: Callable[[dict], str]) -> Callable[[Column | str], Column]:
     def apply(lines: pa.Array) -> pa.Array:
         documents = map(_document_parser(), lines.to_pylist())
-        return pa.array([_rewritten(document, rewrite) for document in documents], pa.string())
+        texts = [None if each is None else _encodable(rewrite(each)) for each in documents]
+        return pa.array(texts, pa.string())
 
     # Marked as non-deterministic only so that a filter on the result does not run it twice.
     return F.arrow_udf(apply, StringType()).asNondeterministic()
 
 
-def _rewritten(document: dict | None, rewrite: Callable[[dict], str]) -> str | None:
-    try:
-        return None if document is None else _encodable(rewrite(document))
-    except RecursionError:
-        return None
-
-
 def _document_parser() -> Callable[[str | None], dict | None]:
-    def refuse(constant: str) -> None:
-        raise ValueError(f"{constant} is not JSON")
-
-    decode = json.JSONDecoder(parse_int=_Number, parse_float=_Number, parse_constant=refuse).decode
+    # Values that are parsed already stand in the text as NaN. One too many is no JSON.
+    parsed: deque = deque()
+    decode = json.JSONDecoder(
+        parse_int=_Number, parse_float=_Number, parse_constant=lambda _: parsed.popleft()
+    ).decode
+
+    def decode_by_level(line: str) -> object:
+        levels = [([], [])]
+        for piece in _BRACKET_OR_REST.findall(line):
+            if piece in ("{", "["):
+                levels.append(([], []))
+            levels[-1][0].append(piece)
+            if piece in ("}", "]"):
+                value = decode_level(*levels.pop())
+                levels[-1][0].append("NaN")
+                levels[-1][1].append(value)
+        (outermost,) = levels
+        return decode_level(*outermost)
+
+    def decode_level(pieces: list[str], values: list) -> object:
+        parsed.extend(values)
+        return decode("".join(pieces))
 
     def parse(line: str | None) -> dict | None:
         try:
-            value = decode(line or "")
-        except (ValueError, RecursionError):
+            try:
+                value = decode(line or "")
+            except RecursionError:
+                value = decode_by_level(line)
+        except (ValueError, IndexError):
+            parsed.clear()
             return None
         return value if type(value) is dict else None
 
@@ -151,22 +170,36 @@ def _document_parser() -> Callable[[str | None], dict | None]:
 
 
 def _render(root: object, array_fields: Sequence[str] = (), unwrap_dates: bool = False) -> str:
-    def render(value: object, field: str) -> str:
-        kind = type(value)
-        if kind is str:
-            return "[]" if not value and field in array_fields else encode_basestring(value)
-        if kind is dict:
-            moment = unwrap_dates and _wrapped_time(value)
-            return f'"{moment}"' if moment else members(value)
-        if kind is list:
-            return f"[{','.join([render(item, field) for item in value])}]"
-        return value if kind is _Number else _CONSTANTS[value]
-
-    def members(value: dict) -> str:
-        pairs = [f"{encode_basestring(name)}:{render(item, name)}" for name, item in value.items()]
-        return f"{{{','.join(pairs)}}}"
-
-    return members(root) if type(root) is dict else render(root, "")
+    """Compact JSON. A stack of unfinished values takes the place of recursion."""
+    parts, unfinished = [], []
+    members, closing, field = iter([root]), "", ""
+    while True:
+        for value in members:
+            if closing == "}":
+                field, value = value
+                parts += encode_basestring(field), ":"
+            kind = type(value)
+            if kind is str:
+                text = "[]" if not value and field in array_fields else encode_basestring(value)
+            elif kind is not dict and kind is not list:
+                text = value if kind is _Number else _CONSTANTS[value]
+            elif not value:
+                text = repr(value)
+            elif unwrap_dates and closing and (moment := _wrapped_time(value)):
+                text = f'"{moment}"'
+            else:
+                unfinished.append((members, closing, field))
+                opening, closing = "{}" if kind is dict else "[]"
+                members = iter(value.items() if kind is dict else value)
+                parts.append(opening)
+                break
+            parts += text, ","
+        else:
+            parts[-1] = closing
+            if not unfinished:
+                return "".join(parts)
+            members, closing, field = unfinished.pop()
+            parts.append(",")
 
 
 def _wrapped(value: object, wrapper: str) -> str | None:
@@ -174,8 +207,9 @@ def _wrapped(value: object, wrapper: str) -> str | None:
     return inner if type(inner) is str else None
 
 
-def _wrapped_time(value: dict) -> str | None:
-    instant = _INSTANT.fullmatch(_wrapped(value, "$date") or "")
+def _wrapped_time(value: object) -> str | None:
+    text = _wrapped(value, "$date")
+    instant = text and _INSTANT.fullmatch(text)
     try:
         return instant and datetime.fromisoformat(instant[1]).isoformat()
     except ValueError:

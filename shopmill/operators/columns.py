@@ -1,7 +1,7 @@
 """Ways of adding columns and constants that keep the plan cheap."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,15 @@ def with_costly_column(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """Evaluate `value` once and hand it to `body`.
+
+    The optimizer may copy a named column into a lambda, where it is evaluated for every element
+    and makes the work quadratic. It never copies a lambda's variable.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def attach_scalar(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     """Put the columns of a one-row aggregate on every row. A second row is an error."""
     packed = one_row.select(F.struct("*")).scalar()
@@ -32,3 +41,9 @@ def with_blank_rows(rows: DataFrame, column: str, values: Sequence[str | None])
         F.explode(array_constant(values, "string")).alias(column)
     )
     return rows.unionByName(blanks, allowMissingColumns=True)
+
+
+def as_sql(rows: DataFrame, *aliased: Column) -> str:
+    """Aliased expressions over the columns of `rows` as the text of a SQL select list."""
+    resolved = rows.select(*aliased)._jdf.queryExecution().analyzed().projectList()
+    return ", ".join(resolved.apply(index).sql() for index in range(len(aliased)))

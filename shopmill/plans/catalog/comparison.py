@@ -46,7 +46,7 @@ def catalog_changes(responses: DataFrame, files: DataFrame) -> DataFrame:
 
 def storefront_price_spread(files: DataFrame, rates: DataFrame) -> DataFrame:
     """The range of dollar list prices of each product that two or more storefronts offer."""
-    (store_code,) = string_fields("record", ["store_code"])
+    store_code = string_fields("record", ["store_code"])["store_code"]
     offers = (
         with_costly_column(read_records(files), "store_code", store_code)
         .withColumn("price", as_number("price"))

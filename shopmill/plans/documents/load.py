@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, LongType, StructType, TimestampNTZType
 
-from shopmill.functions.json_text import tag_strings, text_fields, untagged
+from shopmill.functions.json_text import json_items, tag_strings, text_fields, untagged
 from shopmill.functions.numbers import as_integer
 from shopmill.functions.text import matches_whole
 from shopmill.plans.documents.normalise import with_document
@@ -93,5 +93,5 @@ def _converted_items(text: Column, schema: StructType) -> Column:
     def converted(texts: Column) -> Column:
         return F.when(F.isnotnull(texts), F.struct(*_converted_fields(texts, schema)))
 
-    items = F.when(text.startswith("["), F.from_json(text, "array<string>"))
+    items = F.when(text.startswith("["), json_items(text))
     return F.transform(F.transform(items, parsed), converted)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmill.functions.json_text import is_json_object, string_fields
+from shopmill.functions.json_text import field_names, is_json_object, string_fields, value_counts
 from shopmill.functions.rewriting import compact_document, normalised_document
 from shopmill.sources.files import read_lines
 
@@ -25,19 +25,34 @@ def with_document(lines: DataFrame) -> DataFrame:
     return lines.withColumn("document", normalised_document("line_text", ARRAY_FIELDS))
 
 
+def without_redundant_text(normalised: DataFrame) -> DataFrame:
+    """Keep `line_text` only for the lines that have no `document`."""
+    return normalised.withColumn("line_text", F.when(F.isnull("document"), F.col("line_text")))
+
+
 def describe_documents(normalised: DataFrame) -> DataFrame:
     """Each document with its id, its time and the numbers of empty values left in it."""
-    doc_id, time_text = string_fields("document", ["_id", "time_stamp"])
+    strings = F.inline(F.array(string_fields("document", ["_id", "time_stamp"])))
     return normalised.where(F.isnotnull("document")).select(
         "line_id",
-        doc_id.alias("doc_id"),
-        time_text.alias("time_text"),
+        strings.alias("doc_id", "time_text"),
         _empty_arrays("document").alias("empty_arrays"),
         _empty_strings("document").alias("empty_strings"),
         "document",
     )
 
 
+def measure_documents(documents: DataFrame) -> DataFrame:
+    """Add each `document`'s id and the figures that show whether it arrived whole."""
+    return documents.select(
+        *(name for name in documents.columns if name != "document"),
+        string_fields("document", ["_id"])["_id"].alias("doc_id"),
+        F.size(field_names("document")).cast("long").alias("field_count"),
+        F.inline(F.array(value_counts("document"))),
+        "document",
+    )
+
+
 def blanks_to_empty_arrays(lines: DataFrame) -> DataFrame:
     """Each document with every `""` value, under whatever name, turned into `[]`."""
     documents = lines.select("line_id", compact_document("line_text").alias("original")).dropna()
