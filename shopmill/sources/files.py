@@ -1,15 +1,21 @@
 """CSV, JSONL and JSON files. Every export is a folder of part files, written in parallel."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType, TimestampNTZType
 
 from shopmill.functions.dates import iso_timestamp
+from shopmill.session import shuffle_partitions
+from shopmill.sources.filesystem import task_uri
 
 RECORDS_PER_FILE = 1_000_000
 
+_FILES_PER_BATCH = 1_000
+
 # Standard CSV: quotes are doubled and outer spaces belong to the value. Spark's defaults differ.
 _CSV_DIALECT = {
     "escape": '"',
@@ -69,9 +75,37 @@ def read_unnumbered_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_whole_files(spark: SparkSession, location: str) -> DataFrame:
-    """Read a folder of small text files as `(file_name, file_text)`."""
-    files = spark.read.text(location, wholetext=True)
-    return files.select(_file_name(), F.col("value").alias("file_text"))
+    """Read every file of a folder as `(file_name, file_text)`; null if it is no readable UTF-8.
+
+    Tasks list and read the files through Arrow's file systems, because Spark's own readers pass
+    over empty files and names that start with `_` or `.`, and fail on a name with a colon.
+    """
+    folder = task_uri(spark, location)
+
+    def list_names(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, path = fs.FileSystem.from_uri(folder)
+        entries = file_system.get_file_info(fs.FileSelector(path))
+        names = pa.array((entry.base_name for entry in entries if entry.is_file), pa.string())
+        yield from pa.table({"file_name": names}).to_batches(_FILES_PER_BATCH)
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, path = fs.FileSystem.from_uri(folder)
+
+        def text_of(name: str) -> str | None:
+            try:
+                with file_system.open_input_stream(f"{path}/{name}", None) as stream:
+                    return stream.read().decode()
+            except (OSError, UnicodeDecodeError):
+                return None
+
+        for batch in batches:
+            for names in pa.table(batch).to_batches(_FILES_PER_BATCH):
+                texts = pa.array(map(text_of, names["file_name"].to_pylist()), pa.string())
+                yield names.append_column("file_text", texts)
+
+    names = spark.range(0, 1, 1, 1).mapInArrow(list_names, "file_name string")
+    spread = names.repartition(shuffle_partitions(spark), "file_name")
+    return spread.mapInArrow(read, "file_name string, file_text string")
 
 
 def write_lines(

@@ -3,6 +3,7 @@
 import re
 import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 from pyspark.sql import SparkSession
 
@@ -31,6 +32,30 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def task_uri(spark: SparkSession, location: str) -> str:
+    """The location as a URI that Arrow's file systems understand, for use inside tasks."""
+    return re.sub(r"^s3[an]:", "s3:", quote(qualified(spark, location), safe="/:@"))
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    """Create a folder with its parents, unless it exists."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+
+
+def matching_names(spark: SparkSession, location: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob."""
+    file_system, glob = _resolve(spark, f"{escape_glob(location)}/{pattern}")
+    return [entry.getPath().getName() for entry in file_system.globStatus(glob) or []]
+
+
+def partition_columns(spark: SparkSession, location: str) -> Iterator[str]:
+    """The columns of a table that are kept in the names of its folders."""
+    while folders := matching_names(spark, location, "*=*"):
+        yield folders[0].partition("=")[0]
+        location = f"{location}/{folders[0]}"
+
+
 def finished_folders(spark: SparkSession, location: str) -> Iterator[str]:
     """Names of the subfolders that a Spark write has completed, from the greatest name down."""
     file_system, markers = _resolve(spark, f"{escape_glob(location)}/*/_SUCCESS")

@@ -201,3 +201,16 @@ def test_building_the_catalog_again_leaves_the_same_products(spark, odd_dir, tmp
     for _ in range(2):
         report = products.build_catalog(frontier, responses, store, str(tmp_path), older_files)
     assert_rows(report.products.table.drop("record", "from_run"), built(odd_dir))
+
+
+def test_every_file_of_a_folder_is_loaded_or_reported(spark, tmp_path):
+    folder = tmp_path / "saved pages"
+    (folder / "subfolder.json").mkdir(parents=True)
+    good = ["_a_2.json", ".b.json", "h:8080_4.json", "[x]%20*.json"]
+    for name in good:
+        (folder / name).write_text('{"product_id": 1}')
+    (folder / "empty.json").touch()
+    (folder / "latin.json").write_bytes(b'{"name": "\xe9"}')
+    report = records.append_records(read_whole_files(spark, str(folder)), f"{tmp_path}/table")
+    assert_rows(report.table.select("file_name"), zip(good))
+    assert_rows(report.unreadable_files, [("empty.json",), ("latin.json",)])
