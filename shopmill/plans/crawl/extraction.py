@@ -1,4 +1,4 @@
-"""Finding the product JSON, the payload, in a page's scripts. Pages are never shuffled."""
+"""Finding the product JSON, the payload, in a page's scripts."""
 
 import re
 from collections.abc import Callable
@@ -134,9 +134,11 @@ def page_titles(responses: DataFrame) -> DataFrame:
     return titled.select("response_id", readable_title("title").alias("page_title"), "page_size")
 
 
-def readable_title(source: Column | str) -> Column:
-    """A title's source text decoded and trimmed, or `No title` for null."""
-    return F.coalesce(trimmed(decode_entities(source)), F.lit(NO_TITLE))
+def readable_title(source: str) -> Column:
+    """A column of title sources decoded and trimmed, with `No title` for null."""
+    with_entities = F.when(F.contains(source, F.lit("&")), F.col(source))
+    decoded = F.coalesce(decode_entities(with_entities), source)
+    return F.coalesce(trimmed(decoded), F.lit(NO_TITLE))
 
 
 def without_backtracking(pattern: str) -> str:

@@ -14,6 +14,7 @@ log = logging.getLogger(__name__)
 
 SUCCESS = "success"
 FAILED = "failed"
+ERROR = "error"
 
 LEDGER_SCHEMA = "domain string, product_id string, status string, written_at timestamp_ntz"
 

@@ -28,6 +28,8 @@ RECORD_SCHEMA = """
     extracted_at timestamp_ntz, file_name string, file_text string
 """
 
+_FINDINGS = ("payload", "title", "page_size")
+
 
 def open_records(spark: SparkSession, location: str) -> KeyedTable:
     """The stored page records, one per pair: a table in place of a folder of tiny files."""
@@ -40,18 +42,17 @@ def page_outcomes(responses: DataFrame) -> DataFrame:
     A page without a payload has a `title` source and a `page_size` instead. Pages are examined
     where they are read, so that only these findings are shuffled.
     """
-    page = F.when(F.col("http_status") == HTTP_OK, or_empty("html"))
-    bare_page = F.when(F.isnull("payload"), F.col("html"))
-    findings = with_payload(responses.withColumn("html", page)).withColumns(
-        {"title": title_source(bare_page), "page_size": F.length(bare_page).cast("long")}
-    )
-    outcome = (
-        F.when(F.col("result") != FETCHED, F.col("result"))
-        .when(F.isnull("payload"), NO_PAYLOAD)
-        .otherwise(PAYLOAD)
-    )
-    resolved = resolve_attempts(findings, "fetched_at", "payload", "title", "page_size")
-    return resolved.withColumn("outcome", outcome)
+    resolved = resolve_attempts(_with_findings(responses), "fetched_at", *_FINDINGS)
+    return resolved.withColumn("outcome", _outcome())
+
+
+def chosen_outcomes(resolved: DataFrame, responses: DataFrame) -> DataFrame:
+    """Like `page_outcomes` for some stored, resolved pairs. No other page is examined."""
+    was_fetched = F.col("result") == FETCHED
+    bodies = responses.where(F.col("http_status") == HTTP_OK).select("response_id", "html")
+    findings = _with_findings(bodies.join(resolved.where(was_fetched), "response_id")).drop("html")
+    outcomes = resolved.where(~was_fetched).unionByName(findings, allowMissingColumns=True)
+    return outcomes.withColumn("outcome", _outcome())
 
 
 def with_payload_fields(outcomes: DataFrame, *names: str) -> DataFrame:
@@ -65,13 +66,13 @@ def page_title() -> Column:
     return F.when(F.col("outcome") == NO_PAYLOAD, readable_title("title")).alias("page_title")
 
 
-def page_records(
+def with_record_text(
     outcomes: DataFrame,
     moment: Column,
     url_format: str = PRODUCT_URL_FORMAT,
     exact_field_count: bool = False,
 ) -> DataFrame:
-    """Each decided pair's JSON record, stamped with `moment`: its catalog fields, or a status."""
+    """Add each decided pair's JSON record as `file_text`: its catalog fields, or a status."""
     epoch_seconds = (epoch_micros(moment).cast("decimal(20,0)") / 1_000_000).cast("decimal(20,6)")
     status_record = F.struct(
         product_url(*PAIR, url_format).alias("url"),
@@ -81,17 +82,49 @@ def page_records(
         "page_size",
         epoch_seconds.alias("timestamp"),
     )
-    text = F.when(
-        F.col("outcome") == PAYLOAD, _product_record(epoch_seconds, exact_field_count)
-    ).otherwise(F.to_json(status_record, {"ignoreNullFields": "true"}))
-    decided = outcomes.where(F.col("outcome") != FAILED_ALL_ATTEMPTS)
-    return decided.withColumn("names", field_names("payload")).select(
+    outcome = F.col("outcome")
+    text = F.when(outcome == PAYLOAD, _product_record(epoch_seconds, exact_field_count)).when(
+        outcome != FAILED_ALL_ATTEMPTS, F.to_json(status_record, {"ignoreNullFields": "true"})
+    )
+    named = outcomes.withColumn("names", field_names("payload"))
+    return named.withColumns({"extracted_at": moment, "file_text": text}).drop("names")
+
+
+def as_records(outcomes: DataFrame) -> DataFrame:
+    """The outcomes that have a `file_text`, in the layout of the stored records."""
+    return outcomes.where(F.isnotnull("file_text")).select(
         *PAIR,
         "response_id",
         "outcome",
-        moment.alias("extracted_at"),
+        "extracted_at",
         record_name(*PAIR).alias("file_name"),
-        text.alias("file_text"),
+        "file_text",
+    )
+
+
+def page_records(
+    outcomes: DataFrame,
+    moment: Column,
+    url_format: str = PRODUCT_URL_FORMAT,
+    exact_field_count: bool = False,
+) -> DataFrame:
+    """Each decided pair's record, stamped with `moment`."""
+    return as_records(with_record_text(outcomes, moment, url_format, exact_field_count))
+
+
+def _with_findings(responses: DataFrame) -> DataFrame:
+    page = F.when(F.col("http_status") == HTTP_OK, or_empty("html"))
+    bare_page = F.when(F.isnull("payload"), F.col("html"))
+    return with_payload(responses.withColumn("html", page)).withColumns(
+        {"title": title_source(bare_page), "page_size": F.length(bare_page).cast("long")}
+    )
+
+
+def _outcome() -> Column:
+    return (
+        F.when(F.col("result") != FETCHED, F.col("result"))
+        .when(F.isnull("payload"), NO_PAYLOAD)
+        .otherwise(PAYLOAD)
     )
 
 

@@ -11,11 +11,11 @@ from shopmill.functions.numbers import sum_or_zero
 from shopmill.functions.urls import record_name
 from shopmill.operators.columns import attach_scalar
 from shopmill.plans.crawl import PAIR, records
-from shopmill.plans.crawl.attempts import FAILED_ALL_ATTEMPTS
+from shopmill.plans.crawl.attempts import FAILED_ALL_ATTEMPTS, resolve_attempts
 from shopmill.plans.crawl.frontier import Frontier
-from shopmill.plans.crawl.ledger import FAILED, SUCCESS, open_ledger
+from shopmill.plans.crawl.ledger import ERROR, FAILED, SUCCESS, open_ledger
 from shopmill.sources.keyed_table import KeyedTable
-from shopmill.sources.scratch import materialise
+from shopmill.sources.scratch import Workspace, materialise
 
 
 @dataclass(frozen=True)
@@ -61,15 +61,20 @@ def run_crawl(
 ) -> CrawlRun:
     """Save a record for each pending pair that its responses decide, then update the ledger.
 
-    A 404 or a page without a payload is a success, which is not fetched again. If a run stops
-    between the two writes, its pairs are still pending and the next run replaces their records.
+    Attempts are resolved and finished pairs are skipped before any page is looked at. A 404 or a
+    page without a payload is a success, which is not fetched again. A pair whose record cannot be
+    built is marked `error` and stays pending. If a run stops between the two writes, its pairs
+    are still pending and the next run replaces their records.
     """
     extracted_at = extracted_at or datetime.now(UTC)
-    statuses = store.ledger.read()
-    outcomes = materialise(frontier.keep_pending(records.page_outcomes(responses), statuses))
-    stamp = utc_literal(extracted_at)
-    saved = records.page_records(outcomes, stamp, frontier.url_format, exact_field_count)
-    store.records.upsert(saved)
+    stamp, statuses = utc_literal(extracted_at), store.ledger.read()
+    with Workspace(responses.sparkSession) as workspace:
+        pending = workspace.store(frontier.keep_pending(resolve_attempts(responses), statuses))
+        found = records.chosen_outcomes(pending, responses)
+        outcomes = materialise(
+            records.with_record_text(found, stamp, frontier.url_format, exact_field_count)
+        )
+    store.records.upsert(records.as_records(outcomes))
     store.ledger.upsert(ledger_changes(outcomes, extracted_at))
     return CrawlRun(extracted_at, frontier, statuses, outcomes)
 
@@ -77,7 +82,7 @@ def run_crawl(
 def ledger_changes(resolved: DataFrame, written_at: datetime) -> DataFrame:
     """The ledger rows for pairs whose attempts are resolved."""
     moment = utc_literal(written_at).alias("written_at")
-    return resolved.select(*PAIR, _ledger_status().alias("status"), moment)
+    return resolved.select(*PAIR, _ledger_status(resolved).alias("status"), moment)
 
 
 def describe_pairs(outcomes: DataFrame) -> DataFrame:
@@ -85,7 +90,7 @@ def describe_pairs(outcomes: DataFrame) -> DataFrame:
     return records.with_payload_fields(outcomes, "name", "sku", "price").select(
         *PAIR,
         "outcome",
-        _ledger_status().alias("ledger_status"),
+        _ledger_status(outcomes).alias("ledger_status"),
         F.when(_is_decided(), record_name(*PAIR)).alias("record_name"),
         "name",
         "sku",
@@ -119,5 +124,7 @@ def _is_decided() -> Column:
     return F.col("result") != FAILED_ALL_ATTEMPTS
 
 
-def _ledger_status() -> Column:
-    return F.when(_is_decided(), SUCCESS).otherwise(FAILED)
+def _ledger_status(pairs: DataFrame) -> Column:
+    """Where records have been built, a pair succeeds only if it has one."""
+    has_record = F.isnotnull("file_text") if "file_text" in pairs.columns else F.lit(True)
+    return F.when(~_is_decided(), FAILED).when(has_record, SUCCESS).otherwise(ERROR)

@@ -1,8 +1,11 @@
 """Single steps of the crawl on a folder of raw tables."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shopmill.functions.dates import epoch_micros, utc_literal
 from shopmill.functions.json_text import field_names
 from shopmill.functions.urls import product_url, record_name
 from shopmill.plans.crawl import PAIR, extraction, records, run
@@ -30,10 +33,14 @@ def requested_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def payload_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many fields each payload has, and how many of them a record keeps."""
+def payload_coverage(
+    spark: SparkSession, data_dir: str, extracted_at: datetime | None = None
+) -> DataFrame:
+    """Each payload's extraction time in epoch seconds, its fields kept and its fields in all."""
+    seconds = epoch_micros(utc_literal(extracted_at or datetime.now(UTC))) / 1_000_000
     fields = extraction.product_fields(read_pages(spark, data_dir))
-    return fields.select("response_id", "fields_extracted", "total_fields_available")
+    counts = ("fields_extracted", "total_fields_available")
+    return fields.select("response_id", seconds.alias("extraction_timestamp"), *counts)
 
 
 def classified_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,12 +4,33 @@ import re
 from functools import cache
 from html.parser import HTMLParser
 
-from shopmill.plans.crawl import extraction
 from shopmill.plans.crawl.sql import PENDING_PAIRS, RESOLVED_ATTEMPTS
 from tests.support.compare import sql_rows
 from tests.support.plain_json import as_text, parse
 from tests.support.tables import read_rows
 
+# The fields, patterns and words of the extraction, stated again so that a change to them shows.
+CATALOG_FIELDS = """
+    product_id name sku attribute_set_id attribute_set type_id price min_price max_price
+    min_price_format max_price_format gold_weight none_metal_weight fixed_silver_weight
+    material_design qty collection collection_id product_type product_type_value category
+    category_name store_code platinum_palladium_info_in_alloy bracelet_without_chain
+    show_popup_quantity_eternity visible_contents gender
+""".split()
+PAYLOAD_PATTERNS = (
+    r"var\s+react_data\s*=\s*(\{.*?\});",
+    r"window\.react_data\s*=\s*(\{.*?\});",
+    r'"product_id":\s*"?\d+"?.*?(\{[^}]*"product_id"[^}]*\})',
+    r'(\{[^}]*"product_id"[^}]*"name"[^}]*\})',
+    r'var\s+\w+\s*=\s*(\{.*?"product_id".*?\});',
+    r'window\.\w+\s*=\s*(\{.*?"product_id".*?\});',
+    r'=\s*(\{.*?"attribute_set_id".*?\});',
+    r'=\s*(\{.*?"price".*?"sku".*?\});',
+)
+PAYLOAD_WORDS = ("product_id", "sku", "name", "price", "attribute_set_id")
+FALLBACK_PATTERN = r"\{[^{}]*(?:\{[^{}]*\}[^{}]*)*\}"
+FALLBACK_WORDS = ("product", "sku", "price", "name")
+
 
 class Page(HTMLParser):
     """A page's closed JavaScript blocks, its title and the payload found in it."""
@@ -22,7 +43,7 @@ class Page(HTMLParser):
         self.match = next(self._pattern_matches(), None)
         self.payload = self.match[2] if self.match else next(self._fallback_matches(), None)
         self.content = parse(self.payload) if self.payload else {}
-        self.kept = {k: v for k, v in self.content.items() if k in extraction.CATALOG_FIELDS}
+        self.kept = {k: v for k, v in self.content.items() if k in CATALOG_FIELDS}
 
     def handle_starttag(self, tag, attrs):
         if tag == "title" or (tag, dict(attrs).get("type")) == ("script", "text/javascript"):
@@ -42,19 +63,18 @@ class Page(HTMLParser):
         return (
             (index, number, text)
             for index, script in enumerate(self.scripts)
-            for number, pattern in enumerate(extraction.PAYLOAD_PATTERNS, 1)
+            for number, pattern in enumerate(PAYLOAD_PATTERNS, 1)
             for text in re.findall(pattern, script, re.DOTALL)
-            if _is_object_about(text, extraction.PAYLOAD_WORDS)
+            if _is_object_about(text, PAYLOAD_WORDS)
         )
 
     def _fallback_matches(self):
-        backtracking_pattern = extraction.FALLBACK_PATTERN.replace("*+", "*")
         return (
             text
-            for text in re.findall(backtracking_pattern, " ".join(self.scripts))
+            for text in re.findall(FALLBACK_PATTERN, " ".join(self.scripts))
             if len(text) > 100
-            and _is_object_about(text, extraction.FALLBACK_WORDS)
-            and set(parse(text)) & set(extraction.CATALOG_FIELDS)
+            and _is_object_about(text, FALLBACK_WORDS)
+            and set(parse(text)) & set(CATALOG_FIELDS)
         )
 
 

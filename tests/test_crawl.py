@@ -8,9 +8,11 @@ from datetime import UTC, datetime
 from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
-from shopmill.plans.crawl import extraction, ledger, queries, run, sql, steps
+from shopmill.plans.crawl import extraction, ledger, queries, records, run, sql, steps
 from shopmill.plans.crawl.frontier import Frontier
+from shopmill.session import session_settings
 from shopmill.sources.keyed_table import KeyedTable
 from tests.support import plain_pages
 from tests.support.compare import assert_matches_sql, assert_rows, query_cases
@@ -101,7 +103,6 @@ def host_health(data_dir):
     (queries.extract_page_title, titles),
     (queries.crawl_run, plain_pages.run_outcomes),
     (queries.crawl_host_health, host_health),
-    (steps.payload_coverage, product_fields),
     (steps.classified_pairs, plain_pages.pair_outcomes),
     (steps.stored_records, stored_records),
 )
@@ -227,3 +228,37 @@ def test_exact_field_count_counts_every_kept_field(small_crawl):
     _, responses, _ = small_crawl
     counts = extraction.product_fields(responses, exact_field_count=True).select("fields_extracted")
     assert_rows(counts.distinct(), [(3,)])
+
+
+def test_payload_coverage_carries_the_extraction_time(spark, data_dir):
+    coverage = steps.payload_coverage(spark, data_dir, datetime.fromtimestamp(1e9 + 0.5, UTC))
+    expected = [row | {"extraction_timestamp": 1e9 + 0.5} for row in product_fields(data_dir)]
+    assert_rows(coverage, expected)
+
+
+def test_only_the_deciding_pages_of_pending_pairs_are_examined(spark, small_crawl, monkeypatch):
+    examined = spark.sparkContext.accumulator(0)
+
+    @F.udf
+    def counted(html):
+        examined.add(1)
+        return html
+
+    def with_payload(pages):
+        seen = pages.withColumn("html", counted.asNondeterministic()("html"))
+        return extraction.with_payload(seen)
+
+    monkeypatch.setattr(records, "with_payload", with_payload)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for _ in range(2):
+            run.run_crawl(*small_crawl)
+            assert examined.value == 2
+
+
+def test_a_pair_whose_record_cannot_be_built_stays_pending(small_crawl, monkeypatch):
+    frontier, _, store = small_crawl
+    monkeypatch.setattr(records, "compact_document", lambda *_, **__: F.lit(None).cast("string"))
+    run.run_crawl(*small_crawl)
+    assert_rows(store.records.read().select("product_id"), [("2",), ("3",)])
+    pending = frontier.pending(store.ledger.read()).where("product_id = '01'")
+    assert_rows(pending.select("last_status"), [("error",)])
