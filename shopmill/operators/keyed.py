@@ -1,11 +1,12 @@
 """Choosing rows per key. All of these reduce on the map side, so a hot key never gathers."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+_STREAM_SALTS = 64
+
 
 def first_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], **measures: Column
@@ -33,18 +34,15 @@ def top_per_key(
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
-    """Drop repeated rows from a table, or from a stream of flat rows.
+    """Drop repeated rows from a table or a stream.
 
     A table's `distinct` starts on the map side, but a stream's would send all copies of a row to
-    one task. So a stream is first thinned out within each Arrow batch.
+    one task. So a stream's copies are first dropped within several salted groups.
     """
-
-    def thinned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            groups = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
-
-    return (rows.mapInArrow(thinned, rows.schema) if rows.isStreaming else rows).distinct()
+    if rows.isStreaming:
+        salted = rows.withColumn("_salt", F.spark_partition_id() % _STREAM_SALTS)
+        rows = salted.distinct().drop("_salt")
+    return rows.distinct()
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str], count: str = "row_count") -> DataFrame:

@@ -5,7 +5,9 @@ readers take the latest row of each key. A folder counts only once Spark has fin
 finished folders are never touched again. So a stopped write is invisible, a write can read the
 table it updates, and an upsert costs in proportion to the change. There is one writer at a time.
 
-Folders older than the latest snapshot are no longer read; expiring them is left to the storage.
+When folders pile up, the latest ones are merged with older ones of comparable size. A row is thus
+rewritten a logarithmic number of times, and small changes never rewrite the bulk of the table.
+Merged folders are no longer read; expiring them is left to the storage.
 """
 
 from collections.abc import Callable, Sequence
@@ -17,24 +19,30 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shopmill.operators.keyed import last_per_key
-from shopmill.sources.filesystem import finished_folders
+from shopmill.sources.filesystem import (
+    finished_folders,
+    make_folder,
+    matching_names,
+    size_in_bytes,
+)
 from shopmill.sources.tables import empty_table
 
 DELETED = "_deleted"
 
-_SNAPSHOT = "snapshot"
-_CHANGES = "changes"
+# Of the folders of one version, each kind sorts after those before it and supersedes them.
+_CHANGES, _CHANGES_SINCE, _SNAPSHOT = "changes", "since-", "snapshot"
+_WRITER = "_writer-"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table at `location`. Every `snapshot_every` writes it is consolidated, to bound reads."""
+    """A table at `location`. A read takes at most `max_folders` of its folders."""
 
     spark: SparkSession
     location: str
     schema: str
     keys: Sequence[str]
-    snapshot_every: int = 16
+    max_folders: int = 16
 
     def read(
         self,
@@ -48,14 +56,23 @@ class KeyedTable:
         folders = self._live_folders(before)
         if not folders:
             return empty_table(self.spark, self.schema)
-        *later, rows = map(self._read_folder, folders)
-        rows = narrow(rows)
-        if later:
-            # The oldest folder is the bulk of the table, and small changes leave it unshuffled.
-            changes = narrow(reduce(DataFrame.unionByName, later))
-            rows = self._overlaid(rows, last_per_key(changes, self.keys, ["_version"]))
+        rows = self._latest_rows(folders, narrow)
         return rows.where(~F.col(DELETED)).select(*StructType.fromDDL(self.schema).names)
 
+    def is_written(self) -> bool:
+        """True once any write has finished, even one without rows."""
+        return bool(self._live_folders())
+
+    def claim(self, writer: str) -> None:
+        """Reserve the table for one stream. Another's batch numbers would be taken for replays."""
+        others = set(matching_names(self.spark, self.location, f"{_WRITER}*")) - {_WRITER + writer}
+        if others:
+            raise RuntimeError(
+                f"{self.location} was written by a stream with another checkpoint."
+                " Restore that checkpoint, or start again at a new location."
+            )
+        make_folder(self.spark, f"{self.location}/{_WRITER}{writer}")
+
     def upsert(self, changes: DataFrame, version: int | None = None) -> None:
         """Insert or replace rows, at most one per key. A true `_deleted` column removes the key.
 
@@ -64,14 +81,15 @@ class KeyedTable:
         folders = self._live_folders()
         upcoming = _version_of(folders[0]) + 1 if folders else 0
         version = upcoming if version is None else version
+        if version < upcoming - 1:
+            raise RuntimeError(f"Batch {version} is older than the table at {self.location}.")
         if version < upcoming:
             # Stateful operators commit their state only when their output is consumed.
             changes.write.format("noop").mode("overwrite").save()
             return
         self._write(changes, version, _CHANGES)
-        if len(folders) >= self.snapshot_every:
-            # A snapshot's folder sorts after the changes of the same version, and supersedes them.
-            self._write(self.read(), version, _SNAPSHOT)
+        if len(folders) >= self.max_folders:
+            self._merge_latest(version)
 
     def replace(self, rows: DataFrame) -> None:
         """Make these rows, at most one per key, the whole content of the table."""
@@ -82,19 +100,40 @@ class KeyedTable:
         """Forget every row."""
         self.replace(empty_table(self.spark, self.schema))
 
-    def _overlaid(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
+    def _merge_latest(self, version: int) -> None:
+        folders = self._live_folders()
+        sizes = [size_in_bytes(self.spark, f"{self.location}/{folder}") for folder in folders]
+        count = 2
+        while count < len(folders) and sizes[count] <= 2 * sum(sizes[:count]):
+            count += 1
+        since = f"{_CHANGES_SINCE}{_first_version_in(folders[count - 1])}"
+        kind = _SNAPSHOT if count == len(folders) else since
+        self._write(self._latest_rows(folders[:count]), version, kind)
+
+    def _latest_rows(
+        self, folders: list[str], narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The last row of each key in these folders, deletions included."""
+        *later, oldest = map(self._read_folder, folders)
+        if not later:
+            return narrow(oldest)
+        changes = narrow(reduce(DataFrame.unionByName, later))
+        changes = last_per_key(changes, self.keys, ["_version"])
         # Packed into a struct, null parts of a key compare as equal.
         key = F.struct(*self.keys)
         changed = changes.select(key.alias("_changed"))
-        return rows.join(changed, key == F.col("_changed"), "left_anti").unionByName(changes)
+        # The oldest folder is the largest, and small changes leave it unshuffled.
+        kept = narrow(oldest).join(changed, key == F.col("_changed"), "left_anti")
+        return kept.unionByName(changes)
 
     def _live_folders(self, before: int | None = None) -> list[str]:
-        """Finished folders from the latest one back to the latest snapshot."""
+        """The finished folders that no later one has merged, from the latest back."""
         live = []
         for folder in finished_folders(self.spark, self.location):
             if before is None or _version_of(folder) < before:
                 live.append(folder)
-                if folder.endswith(_SNAPSHOT):
+                before = _first_version_in(folder)
+                if not before:
                     break
         return live
 
@@ -116,3 +155,8 @@ class KeyedTable:
 
 def _version_of(folder: str) -> int:
     return int(folder.partition("-")[0])
+
+
+def _first_version_in(folder: str) -> int:
+    _, merged, first = folder.partition(_CHANGES_SINCE)
+    return 0 if folder.endswith(_SNAPSHOT) else int(first) if merged else _version_of(folder)

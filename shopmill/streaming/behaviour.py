@@ -62,12 +62,13 @@ def maintain_sessions(events: DataFrame, output: Output) -> LiveTable:
 
 
 def match_conversions(
-    events: DataFrame, output: Output, window: timedelta = CONVERSION_WINDOW
+    events: DataFrame, output: Output, window: timedelta = CONVERSION_WINDOW, salts: int = 8
 ) -> LiveTable:
     """Append each pair of a cart addition and a purchase of that product within `window`, once.
 
     The time slot is part of the join key, which spreads a busy address over the state partitions
-    and compares an event only with those near it.
+    and compares an event only with those near it. Additions are also salted, and each purchase
+    meets every salt, so a burst on one product is shared among `salts` partitions.
     """
     visits = visitor_events(events)
     slot = time_slot(F.col("time_stamp"), window)
@@ -76,15 +77,17 @@ def match_conversions(
         *VISITOR_PRODUCT,
         F.col("time_stamp").alias("added_at"),
         F.explode(F.array(slot, slot + 1)).alias("slot"),
+        F.pmod(F.hash("_id"), F.lit(salts)).alias("salt"),
     )
     orders = each_once(purchases(visits), *VISITOR_PRODUCT, "time_stamp").select(
         F.col("_id").alias("checkout_id"),
         *VISITOR_PRODUCT,
         F.col("time_stamp").alias("paid_at"),
         slot.alias("slot"),
+        F.explode(F.sequence(F.lit(0), F.lit(salts - 1))).alias("salt"),
     )
     added_at, paid_at = F.col("added_at"), F.col("paid_at")
-    matches = additions.join(orders, [*VISITOR_PRODUCT, "slot"]).where(
+    matches = additions.join(orders, [*VISITOR_PRODUCT, "slot", "salt"]).where(
         paid_at.between(added_at, added_at + F.lit(window))
     )
     wait = whole_seconds(added_at, paid_at).alias("seconds_to_purchase")
@@ -94,13 +97,17 @@ def match_conversions(
 def _session_changes(new_events: DataFrame, read_stored: Callable[..., DataFrame]) -> DataFrame:
     """The sessions that a batch creates or changes, and deletions for those that it absorbs."""
     fresh = checkpoint(sessions.counted_spans(new_events))
-    (earliest,) = fresh.agg(F.min("span_start")).first()
+    gap = F.lit(sessions.SESSION_GAP)
+    reach = fresh.groupBy("ip").agg(
+        (F.min("span_start") - gap).alias("since"), (F.max("span_end") + gap).alias("until")
+    )
+    (earliest,) = fresh.agg(F.min("span_start") - gap).first()
 
     def within_reach(stored: DataFrame) -> DataFrame:
         # A session's end only ever grows, so this cannot hide a key's latest row alone.
-        horizon = utc_literal(earliest) - F.lit(sessions.SESSION_GAP) if earliest else None
-        recent = stored.where(F.col("session_end") >= horizon)
-        return lookup(recent, fresh.select("ip").distinct(), ["ip"], "left_semi")
+        recent = stored.where(F.col("session_end") >= (earliest and utc_literal(earliest)))
+        near = (F.col("session_end") >= F.col("since")) & (F.col("session_start") <= F.col("until"))
+        return lookup(recent, reach, ["ip"], "inner").where(near).drop("since", "until")
 
     stored = read_stored(within_reach).withColumn("was_stored", F.lit(True))
     stored = stored.withColumnsRenamed({"session_start": "span_start", "session_end": "span_end"})
@@ -111,5 +118,6 @@ def _session_changes(new_events: DataFrame, read_stored: Callable[..., DataFrame
         F.col("span_end").alias("session_end"),
         F.lit(True).alias(DELETED),
     )
-    current = sessions.total_sessions(spans).withColumn(DELETED, F.lit(False))
-    return current.unionByName(absorbed, allowMissingColumns=True)
+    totals = sessions.total_sessions(spans, F.bool_or(F.isnull("was_stored")).alias("changed"))
+    changed = totals.where("changed").drop("changed").withColumn(DELETED, F.lit(False))
+    return changed.unionByName(absorbed, allowMissingColumns=True)

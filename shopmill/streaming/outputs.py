@@ -10,6 +10,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shopmill.session import session_settings
 from shopmill.sources.keyed_table import KeyedTable
 
+# The id of the running query, which lasts as long as its checkpoint.
+_QUERY_ID = "sql.streaming.queryId"
+
 # State never expires, so it goes to disk rather than the heap, unless the session names a store.
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _STATE_ON_DISK = {
@@ -74,6 +77,7 @@ class Output:
 
         def apply(batch: DataFrame, batch_id: int) -> None:
             table = table_in(batch)
+            table.claim(batch.sparkSession.sparkContext.getLocalProperty(_QUERY_ID))
             table.upsert(to_changes(batch, partial(table.read, batch_id)), batch_id)
 
         writer = updates.writeStream.outputMode("update").foreachBatch(apply)

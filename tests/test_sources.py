@@ -2,7 +2,9 @@
 
 import json
 from datetime import datetime
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import Phase, given, settings
@@ -45,7 +47,7 @@ def test_jsonl_keeps_nulls_and_microseconds(spark, tmp_path):
 
 @pytest.fixture
 def stock(spark, tmp_path):
-    return KeyedTable(spark, str(tmp_path), "item string, count long", ["item"], snapshot_every=3)
+    return KeyedTable(spark, str(tmp_path), "item string, count long", ["item"], max_folders=3)
 
 
 def changes(spark, **counts):
@@ -74,6 +76,30 @@ def test_failed_write_is_invisible_and_a_replayed_one_is_ignored(spark, stock):
     assert_rows(stock.read(), [("a", 3)])
 
 
+def test_small_batches_never_rewrite_the_bulk_of_a_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "item string, count long", ["item"], max_folders=6)
+    table.replace(spark.range(50_000).selectExpr("concat('i', id) AS item", "id + 1 AS count"))
+    bulk = sum(file.stat().st_size for file in tmp_path.rglob("*.parquet"))
+    for batch in range(40):
+        table.upsert(changes(spark, **{f"i{batch}": -1 if batch % 2 else None}))
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 1.3 * bulk
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 6
+    assert table.read().count() == 50_000 - 20
+    assert_rows(table.read().where("count < 0"), [(f"i{n}", -1) for n in range(1, 40, 2)])
+
+
+def test_a_workspace_removes_its_own_tables_when_they_are_superseded(spark):
+    def is_stored(table):
+        return all(Path(urlparse(file).path).exists() for file in table.inputFiles())
+
+    kept = scratch.materialise(spark.range(1))
+    with scratch.Workspace(spark) as workspace:
+        first = workspace.store(spark.range(3))
+        second = workspace.supersede(first.where("id > 0"))
+        assert not is_stored(first) and second.count() == 2
+    assert not is_stored(second) and is_stored(kept)
+
+
 def test_scratch_space_lies_in_the_shared_folder(spark):
     first, second = scratch.scratch_folder(spark), scratch.scratch_folder(spark)
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

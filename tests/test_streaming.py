@@ -1,6 +1,7 @@
 """Each stream must end up as its batch counterpart, however its input arrives."""
 
 import random
+import shutil
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -167,3 +168,22 @@ def test_late_event_joins_two_sessions_once_although_its_batch_is_replayed(
         patch.setattr(KeyedTable, "upsert", stop_after_writing)
         feed.deliver([event("search", 1_800)])
     assert_rows(feed.deliver([event("search", ip=None)]).select("event_count"), [(3,)])
+
+
+def test_a_table_refuses_a_stream_with_another_checkpoint(spark, tmp_path):
+    feed = Feed(spark, tmp_path, "crawl_ledger", crawl.maintain_ledger)
+    feed.deliver([(1, "a.test", "1", "failed")])
+    shutil.copytree(tmp_path / "output/table", tmp_path / "restored/table")
+    feed.output = Output(f"{tmp_path}/restored")
+    with pytest.raises(Exception, match="another checkpoint"):
+        feed.deliver([(2, "a.test", "1", "success")])
+
+
+def test_a_late_event_rewrites_only_the_session_that_it_changes(spark, tmp_path):
+    day = 86_400
+    feed = Feed(spark, tmp_path, "shop_events", behaviour.maintain_sessions)
+    feed.deliver([event("search", n * day, ip) for n in range(10) for ip in ("a", "b")])
+    late = [event("search", 60, "a"), event("search", 10 * day, "a"), event("search", 9 * day, "b")]
+    assert feed.deliver(late).count() == 21
+    written = spark.read.parquet(str(max(tmp_path.glob("output/table/0*"))))
+    assert_rows(written.select("ip", "event_count"), [("a", 2), ("a", 1), ("b", 2)])
