@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from shopmill.functions.numbers import sum_or_zero
 from shopmill.operators.joins import lookup, tiled_join
 from shopmill.operators.keyed import top_per_key
+from shopmill.session import shuffle_partitions
 from shopmill.sources.files import observed
 from shopmill.sources.scratch import materialise
 
 LARGE_BASKET = 200
 
+_SHORT_BASKET = 16
 _BASKET = ["scope", "basket", "copies"]
 _PAIR = ["scope", "item", "partner"]
 _PARTNER_CLASS = ["scope", "partner_class"]
@@ -83,7 +85,7 @@ class _Baskets:
     rows: DataFrame
     large: int
     count: int
-    any_large: bool
+    longest: int
 
     @classmethod
     def unscoped(cls, baskets: DataFrame, large: int) -> "_Baskets":
@@ -95,7 +97,7 @@ class _Baskets:
     @classmethod
     def store(cls, rows: DataFrame, large: int) -> "_Baskets":
         rows, seen = observed(
-            rows, count=sum_or_zero("copies"), any_large=F.count_if(F.size("items") > large) > 0
+            rows, count=sum_or_zero("copies"), longest=F.zeroifnull(F.max(F.size("items")))
         )
         return cls(materialise(rows), large, **seen.get)
 
@@ -110,7 +112,7 @@ class _Baskets:
         )
         counts = self._small_pairs().groupBy(*_PAIR).agg(F.sum("copies").alias("count"))
         counts = counts.select("scope", F.inline(mirrored), "count")
-        if self.any_large:
+        if self.longest > self.large:
             counts = self._with_large_baskets(counts, min_count, partners_needed)
         return counts.where(F.col("count") >= min_count)
 
@@ -118,7 +120,7 @@ class _Baskets:
         """Baskets for the next set size: an item joins the scope, its frequent partners remain."""
         pairs = frequent.select(*_PAIR)
         found = lookup(self._small_pairs(), pairs, _PAIR, "left_semi")
-        if self.any_large:
+        if self.longest > self.large:
             members = self._large_members()
             possible = tiled_join(members, pairs, ["scope", "item"])
             present = members.withColumnsRenamed(_AS_PARTNER)
@@ -129,11 +131,20 @@ class _Baskets:
         return remaining.where(F.size("items") > 1)
 
     def _small_pairs(self) -> DataFrame:
-        small = self.rows.where(F.size("items").between(2, self.large))
-        later_items = F.slice("items", F.col("position") + 2, F.size("items"))
-        return small.select("*", F.posexplode("items").alias("position", "item")).select(
-            *_BASKET, "item", F.explode(later_items).alias("partner")
-        )
+        """Long baskets make far more pairs than they take bytes, so their work is dealt out."""
+
+        def with_later_items(least: int, most: int) -> DataFrame:
+            sized = self.rows.where(F.size("items").between(least, min(most, self.large)))
+            members = sized.select("*", F.posexplode("items").alias("position", "item"))
+            later = F.slice("items", F.col("position") + 2, F.size("items"))
+            return members.select(*_BASKET, "item", later.alias("later"))
+
+        members = with_later_items(2, _SHORT_BASKET)
+        if self.longest > _SHORT_BASKET:
+            tasks = shuffle_partitions(self.rows.sparkSession)
+            dealt = with_later_items(_SHORT_BASKET + 1, self.large).repartition(tasks)
+            members = members.union(dealt)
+        return members.select(*_BASKET, "item", F.explode("later").alias("partner"))
 
     def _large_members(self) -> DataFrame:
         large = self.rows.where(F.size("items") > self.large)

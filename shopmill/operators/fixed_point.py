@@ -4,23 +4,22 @@ PageRank and the absorption probabilities of a Markov chain both have this form.
 """
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.functions.numbers import sum_or_zero
-from shopmill.operators.columns import attach_scalar
+from shopmill.operators.columns import array_constant, attach_scalar
 from shopmill.operators.joins import lookup
 from shopmill.sources.files import observed
-from shopmill.sources.scratch import materialise
+from shopmill.sources.scratch import Workspace, materialise
 
-# A system with up to this many unknowns is a matrix of 8 MB, which is solved directly.
-DENSE_NODES = 1_000
 MAX_STEPS = 10_000
 
 # The steps of one pass form one plan, which shuffles the edges only once.
 _STEPS_PER_PASS = 8
+_REMEMBERED_PASSES = 8
+# Passes are combined only if that promises to shrink the change by this factor.
+_WORTH_COMBINING = 5
 
 
 def page_rank(edges: DataFrame, damping: float, tolerance: float = 1e-6) -> DataFrame:
@@ -48,51 +47,91 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float = 1e-6) -> Data
     return scaled.selectExpr("node", "weight_in", "weight_out", "value / total AS score")
 
 
-def solve_fixed_point(
-    nodes: DataFrame, edges: DataFrame, dense_nodes: int = DENSE_NODES
-) -> DataFrame:
+def solve_fixed_point(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-13) -> DataFrame:
     """Solve for `(node, value)`, given stored `(node, base)` and edges `(source, target, weight)`.
 
     An edge adds `weight` times the value of its source to its target. Bases and weights must not
-    be negative.
+    be negative. Plain iteration crawls where little leaks out of a loop. So each node's edges to
+    itself are divided out beforehand, and each pass starts from the combination of the last few
+    whose changes cancel best (Anderson, 1965). It stops once no value moves by more than
+    `tolerance` times the largest.
     """
-    if nodes.count() > dense_nodes:
-        return _iterate(nodes, edges, tolerance=1e-10).select("node", "value")
-    unknowns = nodes.select("node", "base").toArrow()
-    cells = edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")).toArrow()
-    names = unknowns["node"].combine_chunks()
-    row, column = (pc.index_in(cells[end], names).to_numpy() for end in ("target", "source"))
-    system = np.eye(len(names))
-    system[row, column] -= cells["weight"].to_numpy()
-    values = np.linalg.solve(system, unknowns["base"].to_numpy()).clip(min=0.0)
-    return nodes.sparkSession.createDataFrame(pa.table({"node": names, "value": values}))
-
-
-def _iterate(
-    nodes: DataFrame, edges: DataFrame, tolerance: float, rescale: Column | None = None
-) -> DataFrame:
+    is_loop = F.col("source") == F.col("target")
+    loops = edges.where(is_loop).groupBy("target").agg(F.sum("weight").alias("stays"))
+    links = lookup(_links(nodes, edges.where(~is_loop)), loops, ["target"])
+    leaves = 1 - F.coalesce("stays", F.lit(0.0))
+    divided = links.withColumns({name: F.col(name) / leaves for name in ("weight", "base")})
+    passes, nothing = Workspace(nodes.sparkSession), F.array().cast("array<double>")
+    state = nodes.select("node", nothing.alias("values"), nothing.alias("changes"))
+    shares, products = [], np.zeros((_REMEMBERED_PASSES, _REMEMBERED_PASSES))
+    changes = [F.get("changes", age) for age in range(_REMEMBERED_PASSES)]
+    value, change = F.col("values")[0], changes[0]
+    with Workspace(nodes.sparkSession) as workspace:
+        links = workspace.store(divided.drop("stays"))
+        for number in range(1, MAX_STEPS // _STEPS_PER_PASS):
+            state, observation = observed(
+                _remembered_pass(links, state, shares),
+                change=F.max(F.abs(change)),
+                largest=F.max(value),
+                products=F.array(*(F.sum(change * earlier) for earlier in changes)),
+            )
+            state, measured = passes.supersede(state), observation.get
+            if not measured["change"] or measured["change"] <= tolerance * measured["largest"]:
+                return state.select("node", F.greatest(value, F.lit(0.0)).alias("value"))
+            products = np.roll(products, 1, axis=(0, 1))
+            products[0] = products[:, 0] = [product or 0.0 for product in measured["products"]]
+            shares = _cancelling_shares(products[:number, :number])
+    raise ArithmeticError(f"No fixed point within {MAX_STEPS} steps.")
+
+
+def _remembered_pass(links: DataFrame, state: DataFrame, shares: list[float]) -> DataFrame:
+    """Go on from a combination of earlier `values`; put the result and its change before those."""
+    terms = F.zip_with("values", array_constant(shares, "double"), lambda a, b: F.zeroifnull(a * b))
+    start = state.withColumn("start", F.aggregate(terms, F.lit(0.0), lambda a, b: a + b))
+    stepped = _one_pass(links, start.select("node", F.col("start").alias("value")))
+    latest = {"values": F.col("value"), "changes": F.col("value") - F.col("start")}
+    kept = (
+        F.slice(F.array_prepend(name, value), 1, _REMEMBERED_PASSES).alias(name)
+        for name, value in latest.items()
+    )
+    return start.join(stepped, "node").select("node", *kept)
+
+
+def _cancelling_shares(products: np.ndarray) -> list[float]:
+    """Shares that add up to one and give the shortest sum of vectors with these inner products."""
+    scales = np.diag(products) ** -0.5
+    balanced = products * np.outer(scales, scales) + 1e-14 * np.eye(len(scales))
+    shares = scales * np.linalg.solve(balanced, scales)
+    shares /= shares.sum()
+    pays = _WORTH_COMBINING**2 * (shares @ products @ shares) < products[0, 0]
+    return shares.tolist() if pays else [1.0]
+
+
+def _iterate(nodes: DataFrame, edges: DataFrame, tolerance: float, rescale: Column) -> DataFrame:
     """Add each node's `value`. `rescale` is an aggregate to multiply by between passes."""
-    # A weightless loop brings each node its base, also where no edge leads to it.
-    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "base")
-    links = materialise(loops.union(edges.selectExpr("source", "target", "weight", "0D")))
-    measures = {"change": F.max(F.try_divide(F.abs(F.col("value") - F.col("earlier")), "value"))}
-    if rescale is not None:
-        measures["factor"] = rescale
-
-    state, factor = nodes.withColumn("value", F.col("base")), 1.0
-    if rescale is not None:
-        (factor,) = state.agg(rescale).first()
-    for _ in range(MAX_STEPS // _STEPS_PER_PASS):
-        start = state.select(*nodes.columns, (F.col("value") * factor).alias("earlier"))
-        stepped = _one_pass(links, start.select("node", F.col("earlier").alias("value")))
-        state, observation = observed(start.join(stepped, "node"), **measures)
-        state = materialise(state)
-        if (observation.get["change"] or 0.0) <= tolerance:
-            return state
-        factor = observation.get.get("factor", 1.0)
+    change = F.max(F.try_divide(F.abs(F.col("value") - F.col("earlier")), "value"))
+    passes, state = Workspace(nodes.sparkSession), nodes.withColumn("value", F.col("base"))
+    (factor,) = state.agg(rescale).first()
+    with Workspace(nodes.sparkSession) as workspace:
+        links = workspace.store(_links(nodes, edges))
+        for _ in range(MAX_STEPS // _STEPS_PER_PASS):
+            start = state.select(*nodes.columns, (F.col("value") * factor).alias("earlier"))
+            stepped = _one_pass(links, start.select("node", F.col("earlier").alias("value")))
+            compared = start.join(stepped, "node")
+            state, observation = observed(compared, change=change, factor=rescale)
+            state = passes.supersede(state)
+            if (observation.get["change"] or 0.0) <= tolerance:
+                return state
+            factor = observation.get["factor"]
     raise ArithmeticError(f"No fixed point within {MAX_STEPS} steps.")
 
 
+def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The edges, and a weightless loop that brings each node its base."""
+    loops = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "base")
+    return loops.union(edges.selectExpr("source", "target", "weight", "0D"))
+
+
 def _one_pass(links: DataFrame, values: DataFrame) -> DataFrame:
     # Null-safe for the reason given in `lookup`: the edges of a hub can then be split.
     from_node = F.equal_null("source", "node")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shopmill.operators import baskets, fixed_point, joins, learning, positions, timeline
 from shopmill.operators.components import connected_components
 from shopmill.operators.similarity import similar_pairs
-from shopmill.session import session_settings
+from shopmill.session import session_settings, shuffle_partitions
 from shopmill.sources.scratch import checkpoint
 from tests.support.compare import assert_rows
 
@@ -111,9 +111,15 @@ def test_components_of_a_long_shuffled_chain_and_a_hub(table, chance):
     assert_rows(connected_components(table(edges, "a long, b long")), expected)
 
 
-@pytest.mark.parametrize("size, dense_nodes", [(30, 0), (30, 1_000), (1_200, 1_000)])
-def test_fixed_point_is_the_same_by_every_method(table, chance, size, dense_nodes):
-    edges = [(source, chance.randrange(size), 0.15) for source in range(1, size) for _ in range(2)]
+@pytest.mark.parametrize(
+    "size, staying, to_twin, onward",
+    [(30, 0, 0, 0.15), (1_200, 0, 0, 0.15), (1_001, 0.999, 0, 0.00049), (6, 0, 0.9999, 0.00001)],
+    ids=["small", "large", "moves to itself", "moves back and forth"],
+)
+def test_fixed_point_of_fast_and_slow_chains(table, chance, size, staying, to_twin, onward):
+    edges = [(n, chance.randrange(size), onward) for n in range(1, size) for _ in range(2)]
+    edges += [(n, n ^ 1, float(to_twin)) for n in range(size // 2 * 2)]
+    edges += [(n, n, float(staying)) for n in range(size)]
     base = [chance.choice([0.0, 1.0]) for _ in range(size)]
     system = np.eye(size)
     for source, target, weight in edges:
@@ -121,7 +127,6 @@ def test_fixed_point_is_the_same_by_every_method(table, chance, size, dense_node
     solved = fixed_point.solve_fixed_point(
         table(enumerate(base), "node long, base double"),
         table(edges, "source long, target long, weight double"),
-        dense_nodes,
     )
     assert_rows(solved, enumerate(np.linalg.solve(system, base).tolist()))
 
@@ -164,6 +169,13 @@ def test_frequent_sets_do_not_depend_on_which_baskets_are_large(table, mixed_bas
     assert_rows(baskets.frequent_sets(rows, 4, 3, large), expected)
 
 
+def test_the_pairs_of_one_long_basket_are_made_by_all_tasks(spark):
+    equal = spark.range(3).selectExpr("id AS basket", "sequence(1L, 100L) AS items")
+    pairs = baskets._Baskets.unscoped(equal, baskets.LARGE_BASKET)._small_pairs()
+    made = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(made) == 4_950 and max(made) <= 2 * 4_950 / shuffle_partitions(spark)
+
+
 def test_two_huge_baskets_are_not_expanded_into_their_billions_of_pairs(spark):
     huge = spark.range(2).selectExpr("id AS basket", "sequence(1L, 60000L) AS items")
     best = baskets.top_partners(huge, 2, 2).select("item", "partner", "basket_count")
