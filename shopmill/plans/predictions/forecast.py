@@ -1,7 +1,8 @@
 """Paid orders per storefront and day for the weeks after a cutoff.
 
 Most storefronts are too small to show a pattern of their own. So the weekday profile and the trend
-are fitted to the whole shop, and each storefront gets its recent share of that curve.
+are fitted to the whole shop, and each storefront gets its share of that curve. All three use
+every earlier day, with weights that halve every eight weeks.
 """
 
 from datetime import date
@@ -19,9 +20,9 @@ from shopmill.plans.predictions import Prediction
 from shopmill.plans.warehouse.fact import paid_orders
 from shopmill.sources.scratch import materialise
 
-HISTORY_DAYS = 84
+BASELINE_DAYS = 84
 HORIZON_DAYS = 14
-SHARE_HALF_LIFE_DAYS = 56
+HALF_LIFE_DAYS = 56
 
 
 def forecast_orders(
@@ -37,20 +38,16 @@ def forecast_orders(
     dated = each_once(orders, "storefront", F.datediff("time_stamp", F.lit(first_day)).alias("day"))
     daily = materialise(dated.groupBy("storefront", "day").count())
 
-    in_history = day.between(-HISTORY_DAYS, -1)
-    totals = dict(daily.where(in_history).groupBy("day").sum("count").collect())
-    days = np.arange(-HISTORY_DAYS, 0)
+    earlier = daily.where(day < 0)
+    totals = dict(earlier.groupBy("day").sum("count").collect())
+    days = np.arange(min(totals, default=0) // 7 * 7, 0)
     history = np.array([totals.get(offset, 0) for offset in days], dtype=float)
-    weighted_total = float(history @ 2 ** (days / SHARE_HALF_LIFE_DAYS)) or 1.0
+    weighted_total = float(history @ 2 ** (days / HALF_LIFE_DAYS)) or 1.0
 
-    weighted = count * F.pow(2.0, day / SHARE_HALF_LIFE_DAYS)
-    storefronts = (
-        daily.where(day < 0)
-        .groupBy("storefront")
-        .agg(
-            (sum_or_zero(F.when(in_history, count)) / HISTORY_DAYS).alias("baseline_orders"),
-            (sum_or_zero(F.when(in_history, weighted)) / weighted_total).alias("share"),
-        )
+    recent = sum_or_zero(F.when(day >= -BASELINE_DAYS, count))
+    storefronts = earlier.groupBy("storefront").agg(
+        (recent / BASELINE_DAYS).alias("baseline_orders"),
+        (F.sum(count * F.pow(2.0, day / HALF_LIFE_DAYS)) / weighted_total).alias("share"),
     )
     curve = F.posexplode(array_constant(_shop_curve(history, horizon), "double"))
     ahead = storefronts.select("*", curve.alias("day", "shop_orders"))
@@ -72,10 +69,12 @@ def _shop_curve(history: np.ndarray, horizon: int) -> list[float]:
     """Extend daily totals of whole weeks: a line through the weeks, split up by weekday."""
     if not history.any():
         return [0.0] * horizon
-    weeks = history.reshape(-1, 7)[np.flatnonzero(history)[0] // 7 :]
-    weekly = weeks.sum(axis=1)
+    weeks = history.reshape(-1, 7)
+    numbers = np.arange(-len(weeks), 0)
+    weights = 2 ** (7 * numbers / HALF_LIFE_DAYS)
     # A young shop has too few weeks to tell a trend from noise.
-    trend = np.polyfit(np.arange(len(weekly)), weekly, deg=1 if len(weekly) >= 6 else 0)
-    ahead = np.arange(horizon)
-    level = np.polyval(trend, len(weekly) + ahead // 7).clip(min=0.0)
-    return (level * weeks.sum(axis=0)[ahead % 7] / weekly.sum()).tolist()
+    degree = 1 if len(weeks) >= 6 else 0
+    trend = np.polyfit(numbers, weeks.sum(axis=1), degree, w=np.sqrt(weights))
+    ahead, weekdays = np.arange(horizon), weights @ weeks
+    level = np.polyval(trend, ahead // 7).clip(min=0.0)
+    return (level * weekdays[ahead % 7] / (weekdays.sum() or 1.0)).tolist()

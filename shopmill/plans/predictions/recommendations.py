@@ -1,13 +1,15 @@
-"""Which unseen products to offer each account: an item-to-item nearest-neighbour model.
+"""Which unseen products to offer each account, from how accounts move between products.
 
-Every unseen product has a score: the votes of the account's own products for it, plus a tiny term
-for its popularity. The best ones are found exactly without scoring them all, because a product
-without votes can be among them only if it is one of the most popular unseen ones.
+Every step of every account from one product to another links the two. An unseen product's score is
+its strongest link to any product of the account, or its popularity if that counts for more. No
+link is discarded, yet the best offers are found exactly without scoring them all: each product's
+links are ranked, and a list is read past its head only if its next link beats the offers so far.
 """
 
+import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmill.event_types import CART_ADD, PRODUCT_VIEW
@@ -19,86 +21,105 @@ from shopmill.operators.timeline import SLOT_WIDTH, Running, with_history
 from shopmill.plans.behaviour.visits import product_actions
 from shopmill.plans.customers.accounts import account_events
 from shopmill.plans.predictions import Prediction
-from shopmill.sources.scratch import materialise
+from shopmill.sources.scratch import Workspace, materialise
 
-# Two products are related when an account comes to them within this many products of each other.
-CONTEXT = 5
-# The k of the nearest-neighbour model.
-NEIGHBOURS = 30
+# Popularity counts like a link from a product that every account has met, times this.
+POPULARITY_WEIGHT = 0.15
 
 _USER_PRODUCT = ["user_key", "product_key"]
 
 
-def recommend_products(events: DataFrame, cutoff: datetime, count: int = 10) -> Prediction:
+def recommend_products(
+    events: DataFrame,
+    cutoff: datetime,
+    count: int = 10,
+    popularity_weight: float = POPULARITY_WEIGHT,
+) -> Prediction:
     """Offer `count` unseen products to every account that met a product before `cutoff`.
 
     The metrics are the share of accounts who went on to an offered product after the cutoff, among
     those who went on to any unseen one, and the same share for the most popular products.
     """
-    interactions = account_events(product_actions(events, PRODUCT_VIEW, CART_ADD))
-    first_met = materialise(
-        interactions.groupBy(*_USER_PRODUCT).agg(F.min("time_stamp").alias("met"))
-    )
-    earlier = F.col("met") < utc_literal(cutoff)
-    history = materialise(_numbered_history(first_met.where(earlier)))
-    audiences = history.groupBy("product_key").agg(F.count("*").alias("audience"))
-    ordered = audiences.withColumn("obscurity", -F.col("audience"))
-    popularity, _ = number_rows(ordered, ["obscurity", "product_key"], "place")
-    popular = _popular_unseen(history, popularity, count)
-
-    related = lookup(history, _neighbours(history, popularity), ["product_key"], "inner")
-    votes = related.select("user_key", F.col("neighbour").alias("product_key"), "place", "vote")
-    votes = votes.join(history, _USER_PRODUCT, "left_anti")
-    votes = votes.union(popular.select(*_USER_PRODUCT, "place", F.lit(0.0)))
-    score = F.round(F.sum("vote"), 9) + 1e-6 / F.col("place")
-    scores = votes.groupBy(*_USER_PRODUCT, "place").agg(score.alias("score"))
-    best_first = [F.desc("score"), "product_key"]
-    offers = top_per_key(scores, ["user_key"], best_first, count, "offer_rank")
-    offers = materialise(offers.select("user_key", "offer_rank", "product_key", "score"))
-
-    later = lookup(first_met.where(~earlier), popularity, ["product_key"], "left_semi")
-    later = lookup(later, history.where("position = 0"), ["user_key"], "left_semi")
-    baseline = top_per_key(popular, ["user_key"], ["place"], count, "offer_rank")
-    return Prediction(offers, _hit_rates(later, hit_rate=offers, popular_hit_rate=baseline))
-
-
-def _numbered_history(first_met: DataFrame) -> DataFrame:
-    """Number each account's products from 0, in the order in which it came to them."""
-    numbered = with_history(
-        first_met,
+    actions = account_events(product_actions(events, PRODUCT_VIEW, CART_ADD))
+    is_earlier = F.col("time_stamp") < utc_literal(cutoff)
+    with Workspace(events.sparkSession) as workspace:
+        interactions = workspace.store(actions.select(*_USER_PRODUCT, "time_stamp").distinct())
+        earlier = interactions.where(is_earlier)
+        history = workspace.store(earlier.select(*_USER_PRODUCT).distinct())
+        accounts = history.groupBy("user_key").agg(F.count("*").alias("seen"))
+        audiences = history.groupBy("product_key").agg(F.count("*").alias("audience"))
+        ordered = audiences.withColumn("obscurity", -F.col("audience"))
+        popularity, _ = number_rows(ordered, ["obscurity", "product_key"], "place")
+
+        # The most popular unseen products lie within one more place for each that was seen.
+        places = accounts.select("user_key", _each(1, F.col("seen") + count).alias("place"))
+        prior = F.col("audience") * popularity_weight / math.sqrt(accounts.count() or 1)
+        popular = _unseen(lookup(places, popularity, ["place"], "inner"), history)
+        popular = workspace.store(popular.select(*_USER_PRODUCT, "place", prior.alias("score")))
+        links = workspace.store(_ranked_links(earlier, popularity))
+        offers = materialise(_best_offers(history, accounts, links, popular, count, workspace))
+
+        later = _unseen(interactions.where(~is_earlier), history)
+        later = lookup(later, popularity, ["product_key"], "left_semi")
+        later = lookup(later, accounts, ["user_key"], "left_semi")
+        baseline = top_per_key(popular, ["user_key"], ["place"], count, "offer_rank")
+        return Prediction(offers, _hit_rates(later, hit_rate=offers, popular_hit_rate=baseline))
+
+
+def _ranked_links(interactions: DataFrame, popularity: DataFrame) -> DataFrame:
+    """`(origin, rank, product_key, place, score)`. The work per account is linear in its steps."""
+    steps = with_history(
+        interactions,
         ["user_key"],
-        time_slot(F.col("met"), SLOT_WIDTH),
-        ["met", "product_key"],
-        position=Running(F.sum, F.lit(1)),
+        time_slot(F.col("time_stamp"), SLOT_WIDTH),
+        ["time_stamp", "product_key"],
+        previous=Running(F.max, F.struct("time_stamp", "product_key")),
     )
-    return numbered.select(*_USER_PRODUCT, F.zeroifnull("position").alias("position"))
-
-
-def _neighbours(history: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Each product's most related products. The work per account is linear in its history."""
-    position = F.col("position")
-    nearby = F.array_remove(F.sequence(position - CONTEXT, position + CONTEXT), position)
-    context = history.select(
-        "user_key", F.col("product_key").alias("neighbour"), F.explode(nearby).alias("position")
+    ends = F.array("previous.product_key", "product_key")
+    moves = steps.where("previous.product_key != product_key").select(
+        "user_key", F.explode(F.array(ends, F.reverse(ends))).alias("ends")
     )
-    together = history.join(context, ["user_key", "position"]).groupBy("product_key", "neighbour")
-    places = popularity.select(F.col("product_key").alias("neighbour"), "place")
-    placed = lookup(together.count(), places, ["neighbour"])
-    nearest = top_per_key(placed, ["product_key"], [F.desc("count"), "place"], NEIGHBOURS, "rank")
+    directed = moves.selectExpr("user_key", "ends[0] AS origin", "ends[1] AS product_key")
+    counted = directed.distinct().groupBy("origin", "product_key").count()
+    placed = lookup(counted, popularity.select("product_key", "place"), ["product_key"])
+    sized = lookup(placed, popularity.selectExpr("product_key AS origin", "audience"), ["origin"])
+    rank = F.row_number().over(Window.partitionBy("origin").orderBy(F.desc("count"), "place"))
     # A best seller says less about an account's taste than a niche product does.
-    sized = nearest.join(popularity.select("product_key", "audience"), "product_key")
-    return sized.withColumn("vote", F.col("count") / F.sqrt("audience"))
-
-
-def _popular_unseen(history: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """At least the `count` most popular unseen products of each account, if there are so many.
-
-    They lie within the first `count` places plus one more for each product that it has seen.
-    """
-    last_place = F.col("position") + count + 1
-    places = F.sequence(F.when(F.col("position") == 0, 1).otherwise(last_place), last_place)
-    wanted = history.select("user_key", F.explode(places).alias("place"))
-    return lookup(wanted, popularity, ["place"], "inner").join(history, _USER_PRODUCT, "left_anti")
+    score = F.col("count") / F.sqrt(F.col("audience") + 1)
+    return sized.select("origin", rank.alias("rank"), "product_key", "place", score.alias("score"))
+
+
+def _best_offers(
+    history: DataFrame,
+    accounts: DataFrame,
+    links: DataFrame,
+    popular: DataFrame,
+    count: int,
+    workspace: Workspace,
+) -> DataFrame:
+    def best(known: DataFrame, lists: DataFrame, ranks: Column) -> DataFrame:
+        linked = lookup(lists.withColumn("rank", ranks), links, ["origin", "rank"], "inner")
+        both = _unseen(linked, history).select(popular.columns).union(known.select(popular.columns))
+        scores = both.groupBy(*_USER_PRODUCT, "place").agg(F.max("score").alias("score"))
+        return top_per_key(scores, ["user_key"], [F.desc("score"), "place"], count, "offer_rank")
+
+    lists = history.withColumnRenamed("product_key", "origin")
+    so_far = workspace.store(best(popular, lists, _each(1, F.lit(count))))
+    weakest = so_far.where(F.col("offer_rank") == count).selectExpr("user_key", "score AS to_beat")
+    next_links = links.where(F.col("rank") == count + 1).select("origin", "score")
+    longer = lookup(lists, next_links, ["origin"], "inner")
+    promising = lookup(longer, weakest.join(accounts, "user_key"), ["user_key"], "inner")
+    promising = promising.where("score >= to_beat").drop("score")
+    offers = best(so_far, promising, _each(count + 1, F.col("seen") + count))
+    return offers.select("user_key", "offer_rank", "product_key", "score")
+
+
+def _each(first: int, last: Column) -> Column:
+    return F.explode(F.sequence(F.lit(first), last))
+
+
+def _unseen(rows: DataFrame, history: DataFrame) -> DataFrame:
+    return rows.join(history, _USER_PRODUCT, "left_anti")
 
 
 def _hit_rates(later: DataFrame, **offers: DataFrame) -> dict[str, float | None]:

@@ -1,7 +1,10 @@
 """The models: their quality on held-out rows, and that nothing held out leaks into them."""
 
+import random
 from collections import Counter, defaultdict
 from datetime import timedelta
+from itertools import pairwise
+from math import sqrt
 
 import pytest
 from pyspark.sql import functions as F
@@ -168,3 +171,42 @@ def test_forecast_beats_the_baseline_without_seeing_the_future(spark, large_samp
 
     past = events.where(F.to_date("time_stamp") < FIRST_FORECAST_DAY)
     assert_rows(forecast.forecast_orders(past, FIRST_FORECAST_DAY).rows.drop("actual_orders"), rows)
+
+
+def test_orders_before_the_last_twelve_weeks_count_in_the_forecast(spark):
+    url, day = "https://www.acme.com/checkout", 86_400
+    orders = [event("checkout_success", -100 * day, current_url=url.replace(".com", ".de"))]
+    orders += [event("checkout_success", n * day, current_url=url) for n in range(56)]
+    rows = forecast.forecast_orders(frame(spark, "shop_events", orders), FIRST_FORECAST_DAY).rows
+    old_shop = rows.where("storefront = 'acme.de' AND baseline_orders = 0")
+    assert old_shop.where("forecast_orders > 0").count() == 14
+
+
+def test_offers_are_the_best_of_all_links(spark):
+    chance = random.Random(1)
+    # Most steps touch one of two hubs, and some accounts have seen most of what those lead to.
+    walks = [
+        [chance.choice([step % 2, chance.randrange(60)]) for step in range(chance.choice([4, 150]))]
+        for _ in range(40)
+    ]
+    views = [
+        event("view_product_detail", step, user_id_db=str(user), product_id=str(product))
+        for user, walk in enumerate(walks)
+        for step, product in enumerate(walk)
+    ]
+    audiences = Counter(product for walk in walks for product in set(walk))
+    links = Counter(pair for walk in walks for pair in set(map(frozenset, pairwise(walk))))
+    expected = []
+    for user, walk in enumerate(walks):
+        scores = {
+            product: max(
+                audience * recommendations.POPULARITY_WEIGHT / sqrt(len(walks)),
+                *(links[frozenset({own, product})] / sqrt(audiences[own] + 1) for own in walk),
+            )
+            for product, audience in audiences.items()
+            if product not in walk
+        }
+        best = sorted(scores, key=lambda product: (-scores[product], -audiences[product], product))
+        expected += [(user, rank, key, scores[key]) for rank, key in enumerate(best[:10], 1)]
+    events = frame(spark, "shop_events", views)
+    assert_rows(recommendations.recommend_products(events, TRAINING_CUTOFF).rows, expected)
