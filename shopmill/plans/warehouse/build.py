@@ -1,56 +1,77 @@
 """Building the whole warehouse from the four raw tables."""
 
-from dataclasses import dataclass
-from functools import partial, reduce
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shopmill.plans.warehouse import dimensions, fact, marts
-from shopmill.plans.warehouse.publishing import LAYERS, Warehouse, stored_as
+from shopmill.plans.warehouse import fact, marts
+from shopmill.plans.warehouse.publishing import LAYERS, MODELS_BY_LAYER, Warehouse, stored_as
 from shopmill.plans.warehouse.quality import resolved_visits
 from shopmill.plans.warehouse.rules import STANDARD, Rules
+from shopmill.plans.warehouse.views import StagingViews
 from shopmill.session import run_together
-from shopmill.sources.tables import read_table
+from shopmill.sources.files import write_table
+from shopmill.sources.filesystem import partition_columns
+from shopmill.sources.schemas import RAW_SCHEMAS
+from shopmill.sources.tables import read_collection
 
 
 @dataclass(frozen=True)
 class RawTables:
-    """What the warehouse is built from."""
+    """What the warehouse is built from, with the `locations` of those that are Parquet tables."""
 
     shop_events: DataFrame
     ip_locations: DataFrame
     exchange_rates: DataFrame
     raw_products: DataFrame
+    locations: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def read(
-        cls, spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None
+        cls,
+        spark: SparkSession,
+        data_dir: str,
+        warehouse: Warehouse | None = None,
+        **elsewhere: str,
     ) -> "RawTables":
-        """Read the tables of a folder. Rates loaded into the warehouse take precedence."""
-        read = partial(read_table, spark, data_dir)
-        read_rates = warehouse.read if warehouse and warehouse.has("exchange_rates") else read
-        return cls(
-            shop_events=read("shop_events"),
-            ip_locations=read("ip_locations"),
-            exchange_rates=read_rates("exchange_rates"),
-            raw_products=read("raw_products"),
-        )
+        """Read the tables of a folder, except those whose location is given by name.
+
+        Rates that were loaded into the warehouse take precedence.
+        """
+        names = ("shop_events", "ip_locations", "exchange_rates", "raw_products")
+        locations = {name: f"{data_dir}/{name}.parquet" for name in names} | elsewhere
+        if warehouse and warehouse.has("exchange_rates"):
+            locations["exchange_rates"] = warehouse.folder_of("exchange_rates")
+        tables = (read_collection(spark, locations[name], RAW_SCHEMAS[name]) for name in names)
+        return cls(*tables, locations)
 
 
 def publish_staging(
-    raw: RawTables, warehouse: Warehouse, rules: Rules = STANDARD
+    raw: RawTables,
+    warehouse: Warehouse,
+    rules: Rules = STANDARD,
+    models: Sequence[str] = MODELS_BY_LAYER["staging"],
 ) -> dict[str, DataFrame]:
-    """Publish the staging views, which compute nothing until they are read."""
-    sales = fact.staged_sales(raw.shop_events, raw.ip_locations, raw.exchange_rates, rules)
-    models = {
-        "stg_date": dimensions.dim_date(raw.shop_events),
-        "stg_ip_location": dimensions.dim_ip_location(raw.ip_locations, rules),
-        "stg_products": dimensions.dim_products(raw.raw_products),
-        "stg_user": dimensions.dim_user(raw.shop_events),
-        "stg_fact_sales_order": sales,
-    }
-    return {model: warehouse.publish(model, rows) for model, rows in models.items()}
+    """Publish staging views over registered raw tables. They compute nothing until they are read.
+
+    A raw table whose columns do not all lie in Parquet files is first stored in the warehouse.
+    """
+
+    @cache
+    def source(table: str) -> str:
+        rows, location = getattr(raw, table), raw.locations.get(table)
+        declared = set(StructType.fromDDL(RAW_SCHEMAS[table]).names)
+        if not location or declared.intersection(partition_columns(warehouse.spark, location)):
+            location = warehouse.folder_of(f"src_{table}")
+            write_table(rows, location)
+        return warehouse.register(f"src_{table}", RAW_SCHEMAS[table], location)
+
+    views = StagingViews(warehouse.spark, source, rules)
+    return {model: warehouse.publish_view(model, getattr(views, model)()) for model in models}
 
 
 def build_warehouse(

@@ -1,6 +1,9 @@
 """The date, place, product and user dimensions."""
 
-from pyspark.sql import DataFrame
+import operator
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.functions.dates import date_key, date_parts
@@ -20,20 +23,33 @@ def dated_events(events: DataFrame) -> DataFrame:
 def dim_date(events: DataFrame) -> DataFrame:
     """One row per day with any event. `date` is the day of the month, as the dashboards expect."""
     days = dated_events(events).select(F.to_date("time_stamp").alias("day")).distinct()
-    return days.select(
-        date_key("day").alias("date_key"),
-        F.dayofmonth("day").cast("long").alias("date"),
-        *date_parts("day"),
-    )
+    return days.select(*calendar_columns())
 
 
-def valid_places(ip_locations: DataFrame, rules: Rules = STANDARD) -> DataFrame:
-    """The rows with a known city, region and country, trimmed and given a `location_key`."""
-    for field in _PLACE_FIELDS:
-        ip_locations = ip_locations.where(is_known(field))
+def calendar_columns() -> list[Column]:
+    """The columns of the date dimension for a `day`."""
+    day_of_month = F.dayofmonth("day").cast("long")
+    return [date_key("day").alias("date_key"), day_of_month.alias("date"), *date_parts("day")]
+
+
+def is_valid_place() -> Column:
+    """True for a row of the IP table with a known city, region and country."""
+    return reduce(operator.and_, map(is_known, _PLACE_FIELDS))
+
+
+def place_columns(rules: Rules = STANDARD) -> dict[str, Column]:
+    """The trimmed names of a row of the IP table, and their `location_key`."""
     key = surrogate_key("country_long", "city", "region", separator=rules.key_separator)
-    cleaned = {field: trimmed(field) for field in _PLACE_FIELDS} | {"location_key": key}
-    return ip_locations.withColumns(cleaned).withColumnRenamed("country_long", "country_name")
+    names = {field: trimmed(field) for field in ("country_short", "region", "city")}
+    return names | {"country_name": trimmed("country_long"), "location_key": key}
+
+
+def valid_places(ip_locations: DataFrame, rules: Rules = STANDARD) -> DataFrame:
+    """The valid rows of the IP table, trimmed and given a `location_key`."""
+    columns = place_columns(rules)
+    columns["country_long"] = columns.pop("country_name")
+    cleaned = ip_locations.where(is_valid_place()).withColumns(columns)
+    return cleaned.withColumnRenamed("country_long", "country_name")
 
 
 def dim_ip_location(ip_locations: DataFrame, rules: Rules = STANDARD) -> DataFrame:
@@ -45,22 +61,30 @@ def dim_ip_location(ip_locations: DataFrame, rules: Rules = STANDARD) -> DataFra
 
 def dim_products(raw_products: DataFrame) -> DataFrame:
     """The distinct cleaned catalog rows. Differing versions of a product repeat its key."""
-    return raw_products.select(
+    return raw_products.select(*product_columns()).distinct()
+
+
+def product_columns() -> list[Column]:
+    """The columns of the product dimension for a row of the raw catalog."""
+    return [
         F.coalesce("product_id", F.lit(MISSING_KEY)).alias("product_key"),
         clean_name("name").alias("product_name"),
         clean_text("category_name").alias("category_name"),
         clean_text("collection").alias("collection_name"),
         clean_text("product_type").alias("product_type"),
         clean_text("gender").alias("product_gender"),
-    ).distinct()
+    ]
+
+
+def user_columns() -> dict[str, Column]:
+    """An event's `user_key` and its cleaned address."""
+    return {"user_key": integer_key("user_id_db"), "email_address": clean_text("email_address")}
 
 
 def identified_events(events: DataFrame) -> DataFrame:
     """Events with an account or an email address, given a `user_key` and a cleaned address."""
     identified = events.where("user_id_db IS NOT NULL OR email_address IS NOT NULL")
-    return identified.withColumns(
-        {"user_key": integer_key("user_id_db"), "email_address": clean_text("email_address")}
-    )
+    return identified.withColumns(user_columns())
 
 
 def user_addresses(events: DataFrame) -> DataFrame:

@@ -9,21 +9,23 @@ from pyspark.sql import functions as F
 
 from shopmill.plans.warehouse import fact
 from shopmill.plans.warehouse.rules import STANDARD, Rules
-from shopmill.session import shuffle_partitions
 from shopmill.sources.files import write_table
-from shopmill.sources.filesystem import exists, finished_folders
+from shopmill.sources.filesystem import exists, finished_folders, matching_names
 from shopmill.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
+# The day under which lines without a date are filed.
+_UNDATED = 0
+
 
 @dataclass(frozen=True)
 class IncrementalFact:
     """The fact at `<location>/fact`, partitioned by day, and its inputs at `<location>/loads`.
 
     A late event can change the mean price of a stored line, which the line itself cannot tell. So
-    the summed cart lines of every load are kept under the load's name, and the days that a load
-    touches are worked out again from all of them.
+    the summed cart lines of every load are kept by day under the load's name, and the days that a
+    load touches are worked out again from all of them.
     """
 
     spark: SparkSession
@@ -46,12 +48,15 @@ class IncrementalFact:
         """
         if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", load_name, re.ASCII):
             raise ValueError(f"A load name must be usable as a folder name: {load_name!r}")
-        loads = f"{self.location}/loads"
-        load = write_table(fact.cart_lines(events, self.rules), f"{loads}/{load_name}")
+        by_day = fact.cart_lines(events, self.rules).hint("rebalance", "date_key")
+        load = write_table(
+            by_day.withColumn("day", F.coalesce("date_key", F.lit(_UNDATED))),
+            f"{self.location}/loads/{load_name}",
+            partition_by=["day"],
+        )
         days = [day for (day,) in load.select("date_key").distinct().collect()]
         if days:
-            folders = [f"{loads}/{name}" for name in finished_folders(self.spark, loads)]
-            parts = self.spark.read.schema(load.schema).parquet(*folders).where(_on_days(days))
+            parts = self.spark.read.schema(by_day.schema).parquet(*self._day_folders(days))
             lines = parts.groupBy(*fact.LINE_KEYS).agg(
                 *(F.sum(name).alias(name) for name in fact.LINE_SUMS)
             )
@@ -63,17 +68,18 @@ class IncrementalFact:
     def _fact_folder(self) -> str:
         return f"{self.location}/fact"
 
+    def _day_folders(self, days: list[int | None]) -> list[str]:
+        """The folders of these days in all finished loads. No other day is even listed."""
+        loads = f"{self.location}/loads"
+        pattern = "day={" + ",".join(str(_UNDATED if day is None else day) for day in days) + "}"
+        return [
+            f"{loads}/{load}/{folder}"
+            for load in finished_folders(self.spark, loads)
+            for folder in matching_names(self.spark, f"{loads}/{load}", pattern)
+        ]
+
     def _replace_days(self, lines: DataFrame) -> None:
-        # Ranges split a busy day over many tasks, keep a quiet one in one file, and bring equal
-        # rows together, so that removing those needs no further shuffle.
-        ranges = lines.select(*fact.FACT_COLUMNS).repartitionByRange(
-            shuffle_partitions(self.spark), "date_key", "sales_hash_key", "local_time"
-        )
-        writer = fact.fact_rows(ranges).write.option("partitionOverwriteMode", "dynamic")
+        # Rebalancing splits a busy day over many tasks and keeps a quiet one in one file.
+        writer = fact.fact_rows(lines).hint("rebalance", "date_key").write
+        writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self._fact_folder, "overwrite", partitionBy="date_key")
-
-
-def _on_days(days: list[int | None]) -> str:
-    """A filter of constants, one per calendar day at most, so that Parquet can skip other days."""
-    dated = ", ".join(str(day) for day in days if day is not None) or "NULL"
-    return f"date_key IN ({dated})" + (" OR date_key IS NULL" if None in days else "")

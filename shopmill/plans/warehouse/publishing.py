@@ -1,6 +1,8 @@
 """Where and how each model of the warehouse is published."""
 
-from collections.abc import Mapping
+import uuid
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,7 @@ from shopmill.sources.filesystem import exists, qualified
 from shopmill.sources.scratch import scratch_folder
 
 MODELS_BY_LAYER = {
+    "source": ("src_shop_events", "src_ip_locations", "src_exchange_rates", "src_raw_products"),
     "seed": ("exchange_rates",),
     "staging": ("stg_date", "stg_ip_location", "stg_products", "stg_user", "stg_fact_sales_order"),
     "core": ("dim_date", "dim_ip_location", "dim_products", "dim_user", "fact_sales_order"),
@@ -20,7 +23,7 @@ MODELS_BY_LAYER = {
         "sales_by_location",
         "product_top_ten",
     ),
-    "check": ("check_join",),
+    "check": ("check_join", "failing_rows"),
 }
 LAYERS = {model: layer for layer, models in MODELS_BY_LAYER.items() for model in models}
 
@@ -32,10 +35,10 @@ def stored_as(model: str) -> str:
 
 @dataclass(frozen=True)
 class Warehouse:
-    """Tables at `<location>/<schema>/<model>`, registered in the session's catalog.
+    """Views and tables in the session's catalog, the tables at `<location>/<schema>/<model>`.
 
     `schemas` maps a model or a layer to a schema name, which is used exactly as given; everything
-    else goes to `default_schema`. Views belong to the session and carry the bare model name.
+    else goes to `default_schema`.
     """
 
     spark: SparkSession
@@ -44,44 +47,76 @@ class Warehouse:
     schemas: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
-    def in_scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A throw-away warehouse with a schema of its own, which replaces nobody's tables."""
+    @contextmanager
+    def in_scratch(cls, spark: SparkSession, *own_schemas: str) -> Iterator["Warehouse"]:
+        """A throw-away warehouse, in which the given layers get schemas of their own.
+
+        Its schemas are dropped after the `with` block. DataFrames taken from it stay readable.
+        """
         location = scratch_folder(spark)
-        return cls(spark, location, f"scratch_{location.rpartition('-')[2]}")
+        default = f"scratch_{uuid.uuid4().hex}"
+        schemas = {layer: f"{default}_{layer}" for layer in own_schemas}
+        try:
+            yield cls(spark, location, default, schemas)
+        finally:
+            for schema in (default, *schemas.values()):
+                spark.sql(f"DROP SCHEMA IF EXISTS {_quoted(schema)} CASCADE")
 
     def schema_of(self, model: str) -> str:
-        """The schema that a model's table belongs to."""
+        """The schema that a model belongs to."""
         return self.schemas.get(model) or self.schemas.get(LAYERS[model]) or self.default_schema
 
+    def name_of(self, model: str) -> str:
+        """The model's name in SQL."""
+        return f"{_quoted(self.schema_of(model))}.{model}"
+
+    def folder_of(self, model: str) -> str:
+        """Where the model's table lies. The catalog would resolve a relative path its own way."""
+        return f"{self._schema_folder(model)}/{model}"
+
     def publish(self, model: str, rows: DataFrame) -> DataFrame:
-        """Publish a model, replacing the earlier one, and return what was published."""
-        if stored_as(model) == "view":
-            rows.createOrReplaceTempView(model)
+        """Write a model as a table, replacing the earlier one, and return what was published."""
+        self._create_schema(model)
+        writer = rows.write.option("path", self.folder_of(model))
+        writer.saveAsTable(self.name_of(model), "parquet", "overwrite")
+        return self.spark.table(self.name_of(model))
+
+    def publish_view(self, model: str, query: str) -> DataFrame:
+        """Define a model as a view, replacing the earlier one, and return what was published."""
+        self._create_schema(model)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name_of(model)} AS {query}")
+        return self.spark.table(self.name_of(model))
+
+    def register(self, source: str, columns: str, location: str) -> str:
+        """Point an external table at Parquet files, which stay untouched. Returns its SQL name."""
+        self._create_schema(source)
+        name, path = self.name_of(source), {"path": qualified(self.spark, location)}
+        if self.spark.catalog.tableExists(name):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION :path", path)
         else:
-            folder = self._folder(model)
-            self.spark.sql(
-                f"CREATE SCHEMA IF NOT EXISTS {_quoted(self.schema_of(model))} LOCATION :parent",
-                args={"parent": folder.rpartition("/")[0]},
-            )
-            rows.write.saveAsTable(self._name(model), "parquet", "overwrite", path=folder)
-        return self.spark.table(self._name(model))
+            storage = "USING parquet OPTIONS (recursiveFileLookup true) LOCATION :path"
+            self.spark.sql(f"CREATE TABLE {name} ({columns}) {storage}", path)
+        return name
 
     def has(self, model: str) -> bool:
         """True if a table has been written for the model."""
-        return exists(self.spark, self._folder(model))
+        return exists(self.spark, self.folder_of(model))
 
     def read(self, model: str) -> DataFrame:
         """A published model. Tables are also found when another catalog registered them."""
-        if stored_as(model) == "view" or self.spark.catalog.tableExists(self._name(model)):
-            return self.spark.table(self._name(model))
-        return self.spark.read.parquet(self._folder(model))
-
-    def _name(self, model: str) -> str:
-        return model if stored_as(model) == "view" else f"{_quoted(self.schema_of(model))}.{model}"
-
-    def _folder(self, model: str) -> str:
-        # The catalog would resolve a relative path against its own folder.
-        return qualified(self.spark, f"{self.location}/{self.schema_of(model)}/{model}")
+        if stored_as(model) == "view" or self.spark.catalog.tableExists(self.name_of(model)):
+            return self.spark.table(self.name_of(model))
+        return self.spark.read.parquet(self.folder_of(model))
+
+    def _create_schema(self, model: str) -> None:
+        # Dropping a schema removes its location, so that is kept apart from the tables' folders.
+        self.spark.sql(
+            f"CREATE SCHEMA IF NOT EXISTS {_quoted(self.schema_of(model))} LOCATION :path",
+            {"path": f"{self._schema_folder(model)}/_managed"},
+        )
+
+    def _schema_folder(self, model: str) -> str:
+        return qualified(self.spark, f"{self.location}/{self.schema_of(model)}")
 
 
 def _quoted(identifier: str) -> str:

@@ -3,14 +3,15 @@
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.functions.numbers import as_integer, sum_or_zero
 from shopmill.operators.joins import lookup
+from shopmill.operators.keyed import duplicate_keys
 from shopmill.plans.warehouse.dimensions import valid_places
 from shopmill.plans.warehouse.publishing import Warehouse
 from shopmill.plans.warehouse.rules import STANDARD, Rules
@@ -47,6 +48,8 @@ DECLARED_CHECKS = {
     "product_top_ten": Checks(),
 }
 
+FAILURE_COLUMNS = ("model", "column_name", "check_name", "failing_value", "occurrences")
+
 
 @dataclass(frozen=True)
 class QualityReport:
@@ -91,6 +94,36 @@ def check_warehouse(warehouse: Warehouse) -> QualityReport:
     return QualityReport(warehouse.spark.createDataFrame(results), passed=not failed)
 
 
+def failing_rows(model: str, rows: DataFrame, checks: Checks) -> DataFrame:
+    """Each whole row once for every check that it fails, after the `FAILURE_COLUMNS`.
+
+    Only `unique` has a `failing_value` and its number of `occurrences`.
+    """
+
+    def failure(name: str, check: str, value: Column, occurrences: Column) -> Column:
+        fields = F.lit(model), F.lit(name), F.lit(check), value, occurrences
+        return F.struct(*map(Column.alias, fields, FAILURE_COLUMNS))
+
+    columns, nothing = rows.columns, F.lit(None).cast("long")
+    required = (name for name in columns if name not in checks.nullable)
+    failures = [F.when(F.isnull(n), failure(n, "not_null", nothing, nothing)) for n in required]
+    if key := checks.unique:
+        rows = lookup(rows, duplicate_keys(rows, [key], "_uses"), [key])
+        uses = F.col("_uses")
+        failures.append(F.when(uses > 1, failure(key, "unique", F.col(key), uses)))
+    return rows.select(F.inline(F.array_compact(F.array(*failures))), *columns)
+
+
+def store_failing_rows(warehouse: Warehouse) -> DataFrame:
+    """Replace the table `failing_rows` of a built warehouse. It has the columns of all models."""
+    per_model = (
+        failing_rows(model, warehouse.read(model), checks)
+        for model, checks in DECLARED_CHECKS.items()
+    )
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), per_model)
+    return warehouse.publish("failing_rows", together)
+
+
 def product_visits(events: DataFrame) -> DataFrame:
     """The distinct `(product_key, ip)` of all events that name a product by an integer."""
     visits = events.where("product_id IS NOT NULL AND ip IS NOT NULL")

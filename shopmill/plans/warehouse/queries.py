@@ -13,6 +13,17 @@ from shopmill.sources.tables import read_table
 # An `_id` starts with the second of arrival in hex; this one falls on 4 February 2024.
 SECOND_LOAD_FROM_ID = "65c00000"
 
+_TRACING_COLUMNS = (
+    "product_key",
+    "order_key",
+    "date_key",
+    "ip_address",
+    "line_total_usd",
+    "product_name",
+    "city",
+    "country_short",
+)
+
 
 def read_fact_inputs(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The events, the IP table and the exchange rates."""
@@ -47,47 +58,47 @@ def derive_users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stg_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a view of the days on which any event happened."""
-    return _publish(derive_dates(spark, data_dir), "stg_date")
+    return _stage(spark, data_dir, "stg_date")
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the days on which any event happened as a dimension table."""
-    return _publish(stg_date(spark, data_dir), "dim_date")
+    return _stage(spark, data_dir, "stg_date", table="dim_date")
 
 
 def stg_ip_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a view of the valid places of the IP table."""
-    return _publish(derive_places(spark, data_dir), "stg_ip_location")
+    return _stage(spark, data_dir, "stg_ip_location")
 
 
 def dim_ip_location(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the valid places of the IP table as a dimension table."""
-    return _publish(stg_ip_location(spark, data_dir), "dim_ip_location")
+    return _stage(spark, data_dir, "stg_ip_location", table="dim_ip_location")
 
 
 def stg_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a view of the cleaned catalog."""
-    return _publish(derive_products(spark, data_dir), "stg_products")
+    return _stage(spark, data_dir, "stg_products")
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the cleaned catalog as a dimension table."""
-    return _publish(stg_products(spark, data_dir), "dim_products")
+    return _stage(spark, data_dir, "stg_products", table="dim_products")
 
 
 def stg_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a view of the users that have exactly one email address."""
-    return _publish(derive_users(spark, data_dir), "stg_user")
+    return _stage(spark, data_dir, "stg_user")
 
 
 def dim_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the users that have exactly one email address as a dimension table."""
-    return _publish(stg_user(spark, data_dir), "dim_user")
+    return _stage(spark, data_dir, "stg_user", table="dim_user")
 
 
 def stg_fact_sales_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the sales lines with all the copies that the rate lookup makes."""
-    return _publish(fact.staged_sales(*read_fact_inputs(spark, data_dir)), "stg_fact_sales_order")
+    return _stage(spark, data_dir, "stg_fact_sales_order")
 
 
 def fact_sales_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,14 +149,23 @@ def check_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every model and list what was published."""
     raw = build.RawTables.read(spark, data_dir)
-    return build.model_sizes(build.build_warehouse(raw, Warehouse.in_scratch(spark)))
+    with Warehouse.in_scratch(spark) as warehouse:
+        return build.model_sizes(build.build_warehouse(raw, warehouse))
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build every model and run all declared checks on them."""
-    warehouse = Warehouse.in_scratch(spark)
-    build.build_warehouse(build.RawTables.read(spark, data_dir), warehouse)
-    return quality.check_warehouse(warehouse).results
+    with Warehouse.in_scratch(spark) as warehouse:
+        build.build_warehouse(build.RawTables.read(spark, data_dir), warehouse)
+        return quality.check_warehouse(warehouse).results
+
+
+def quality_failing_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build every model, store the rows that fail a check, and list what helps to trace them."""
+    with Warehouse.in_scratch(spark) as warehouse:
+        build.build_warehouse(build.RawTables.read(spark, data_dir), warehouse)
+        failing = quality.store_failing_rows(warehouse)
+    return failing.select(*quality.FAILURE_COLUMNS, *_TRACING_COLUMNS)
 
 
 def fact_incremental_merge(
@@ -174,4 +194,12 @@ def _daily_figures(sales: DataFrame, moment: str) -> DataFrame:
 
 
 def _publish(rows: DataFrame, model: str) -> DataFrame:
-    return Warehouse.in_scratch(rows.sparkSession).publish(model, rows)
+    with Warehouse.in_scratch(rows.sparkSession) as warehouse:
+        return warehouse.publish(model, rows)
+
+
+def _stage(spark: SparkSession, data_dir: str, view: str, table: str | None = None) -> DataFrame:
+    raw = build.RawTables.read(spark, data_dir)
+    with Warehouse.in_scratch(spark) as warehouse:
+        rows = build.publish_staging(raw, warehouse, models=[view])[view]
+        return warehouse.publish(table, rows) if table else rows

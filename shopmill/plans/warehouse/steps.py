@@ -1,7 +1,5 @@
 """Single steps of the warehouse build on a folder of raw tables, to trace a figure to its rows."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +17,6 @@ from shopmill.plans.warehouse.queries import (
     derive_fact,
     derive_places,
     derive_products,
-    read_fact_inputs,
 )
 from shopmill.sources.tables import read_table
 
@@ -238,14 +235,12 @@ def fact_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def published_sales_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Publish the staged sales as a view and the fact as a table in a schema of its layer's own."""
-    scratch = Warehouse.in_scratch(spark)
-    warehouse = replace(scratch, schemas={"core": f"{scratch.default_schema}_core"})
-    models = {
-        "stg_fact_sales_order": fact.staged_sales(*read_fact_inputs(spark, data_dir)),
-        "fact_sales_order": derive_fact(spark, data_dir),
-    }
-    return build.model_sizes({name: warehouse.publish(name, rows) for name, rows in models.items()})
+    """Publish the staged sales as a view and the fact as a table, each in its layer's schema."""
+    raw = build.RawTables.read(spark, data_dir)
+    with Warehouse.in_scratch(spark, "staging", "core") as warehouse:
+        view = build.publish_staging(raw, warehouse, models=["stg_fact_sales_order"])
+        table = warehouse.publish("fact_sales_order", derive_fact(spark, data_dir))
+    return build.model_sizes(view | {"fact_sales_order": table})
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:

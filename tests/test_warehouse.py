@@ -1,18 +1,20 @@
 """The star schema, its marts and its checks."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from shopmill.plans.warehouse import build, fact, marts, quality, queries, rates, sql, steps
 from shopmill.plans.warehouse.dimensions import dim_ip_location
 from shopmill.plans.warehouse.incremental import IncrementalFact
 from shopmill.plans.warehouse.publishing import Warehouse
 from shopmill.plans.warehouse.rules import Rules
-from tests.support.compare import assert_matches_sql, assert_rows, query_cases, rows_of
+from tests.support.compare import assert_matches_sql, assert_rows, query_cases, rows_of, sql_rows
 from tests.support.tables import event, frame, write_tables
 
 
@@ -142,6 +144,12 @@ def small_shop(spark, tmp_path_factory):
     return build.RawTables.read(spark, folder)
 
 
+@pytest.fixture
+def warehouse(spark):
+    with Warehouse.in_scratch(spark) as scratch:
+        yield scratch
+
+
 def fact_of(raw, **corrections):
     inputs = raw.shop_events, raw.ip_locations, raw.exchange_rates
     return fact.fact_sales_order(*inputs, Rules(**corrections))
@@ -165,7 +173,7 @@ def test_two_builds_give_the_hand_worked_figures(spark, small_shop, tmp_path):
             (5, 7, 20200406, -1, 2, 10, "Unknown", 20),
         ],
     )
-    assert spark.table("stg_fact_sales_order").count() == 9
+    assert spark.table("hand_worked.stg_fact_sales_order").count() == 9
     assert_rows(
         spark.table("hand_worked.dim_date").drop("day_of_month", "month", "year"),
         [(20200405, 5, 1, 96), (20200406, 6, 2, 97), (20200407, 7, 3, 98), (20200505, 5, 3, 126)],
@@ -198,8 +206,7 @@ def test_two_builds_give_the_hand_worked_figures(spark, small_shop, tmp_path):
     )
 
 
-def test_one_rate_per_symbol_passes_every_check(spark, small_shop):
-    warehouse = Warehouse.in_scratch(spark)
+def test_one_rate_per_symbol_passes_every_check(warehouse, small_shop):
     build.build_warehouse(small_shop, warehouse, Rules(one_rate_per_symbol=True))
     assert quality.check_warehouse(warehouse).passed
 
@@ -240,20 +247,18 @@ def test_unlocated_sale_stays_on_the_map_without_a_place(small_shop):
     assert_rows(mapped.where("city IS NULL"), unplaced)
 
 
-def test_tables_are_found_without_the_catalog(spark, small_shop):
-    warehouse = Warehouse.in_scratch(spark)
+def test_tables_are_found_without_the_catalog(spark, warehouse, small_shop):
     warehouse.publish("exchange_rates", small_shop.exchange_rates)
     spark.sql(f"DROP TABLE {warehouse.default_schema}.exchange_rates")
     assert warehouse.read("exchange_rates").count() == 6
 
 
 @pytest.mark.parametrize("rate", ["abc", "NaN", "12d", '"1,5"'])
-def test_faulty_rate_file_is_refused_and_replaces_nothing(spark, tmp_path, rate):
+def test_faulty_rate_file_is_refused_and_replaces_nothing(warehouse, tmp_path, rate):
     header = "country_name,country_code,currency_symbol,currency_name,exchange_rate_to_usd\r\n"
     good, faulty = tmp_path / "good.csv", tmp_path / "faulty.csv"
     good.write_bytes(f'{header}"Isles, Free",NA, $,"",6.4E-07\r\nZ,Z,z,z,\r\n'.encode())
     faulty.write_bytes(f"{header}Nowhere,NO,n,name,{rate}\r\n".encode())
-    warehouse = Warehouse.in_scratch(spark)
     rates.load_exchange_rates(warehouse, str(good))
     with pytest.raises((PySparkException, Py4JJavaError), match="not a number"):
         rates.load_exchange_rates(warehouse, str(faulty))
@@ -284,3 +289,79 @@ def test_merge_rewrites_only_touched_days_and_can_be_repeated(
     assert day_files(20200405) != touched
     rebuilt = fact.fact_sales_order(small_shop.shop_events.unionByName(late), *lookups)
     assert_rows(stored.read(), rows_of(rebuilt))
+
+
+def test_merging_one_day_reads_no_other_day(spark, small_shop, tmp_path):
+    stored = IncrementalFact(spark, str(tmp_path))
+    lookups = small_shop.ip_locations, small_shop.exchange_rates
+    stored.merge("first", small_shop.shop_events, *lookups)
+    # The other days' files are corrupted on purpose, so that opening one would fail.
+    others = [file for file in tmp_path.glob("loads/**/*.parquet") if "20200405" not in str(file)]
+    for file in others:
+        file.write_bytes(b"not Parquet")
+    resent = order(1, "100", "7", None, "2020-04-05 10:00", [(1, 2, "600.00", "€")])
+    stored.merge("second", frame(spark, "shop_events", [resent]), *lookups)
+    assert others
+    assert_rows(stored.read().where("product_key = 1").select("product_quantity"), [(6,)])
+
+
+def test_views_lie_in_their_schema_and_outlast_the_session(spark, small_shop, sample_dir, tmp_path):
+    first = Warehouse(spark, f"{tmp_path}/a", "shop_a", {"staging": "stg_a"})
+    second = Warehouse(spark, f"{tmp_path}/b", "shop_b")
+    build.publish_staging(build.RawTables.read(spark, sample_dir), first)
+    build.publish_staging(build.RawTables.read(spark, sample_dir), second)
+    build.publish_staging(replace(small_shop, locations={}), first)
+
+    later = spark.newSession()
+    assert later.catalog.getTable("stg_a.stg_products").tableType == "VIEW"
+    assert later.table("stg_a.stg_fact_sales_order").count() == 9
+    assert first.read("stg_products").count() == later.table("stg_a.stg_products").count() == 6
+    assert_matches_sql(later.table("shop_b.stg_products"), sample_dir, sql.DIM_PRODUCTS)
+
+
+@pytest.mark.parametrize(
+    "rules",
+    [
+        Rules(one_rate_per_symbol=True, keep_unlocated=True),
+        Rules(weighted_total=True, localized_prices=True, key_separator="'\\|"),
+    ],
+)
+def test_sales_view_follows_the_corrections(spark, odd_dir, warehouse, rules):
+    raw = build.RawTables.read(spark, odd_dir)
+    expected = fact.staged_sales(raw.shop_events, raw.ip_locations, raw.exchange_rates, rules)
+    view = build.publish_staging(raw, warehouse, rules)["stg_fact_sales_order"]
+    assert view.dtypes == expected.dtypes
+    assert_rows(view, rows_of(expected))
+
+
+def test_a_scratch_warehouse_leaves_no_schema_behind(spark, odd_dir):
+    before = spark.catalog.listDatabases()
+    assert steps.published_sales_models(spark, odd_dir).count() == 2
+    assert spark.catalog.listDatabases() == before
+
+
+def test_failing_rows_add_up_to_the_report(spark, data_dir):
+    failing = queries.quality_failing_rows(spark, data_dir)
+    counted = failing.groupBy("model", "column_name", "check_name").agg(
+        F.expr("if(check_name = 'unique', count(DISTINCT failing_value), count(*)) AS failures")
+    )
+    report = sql_rows(data_dir, sql.QUALITY_REPORT)
+    assert_rows(counted, [check for check in report if check["failures"]])
+    repeats = failing.dropna(subset="occurrences").groupBy("model", "failing_value", "occurrences")
+    assert repeats.count().where("count != occurrences").isEmpty()
+
+
+def test_a_row_is_listed_under_each_check_that_it_fails(spark):
+    values = [(1, "a"), (1, None), (2, "b"), (None, None), (None, "c")]
+    rows = spark.createDataFrame(values, "id long, name string")
+    assert_rows(
+        quality.failing_rows("model", rows, quality.Checks("id")).drop("model"),
+        [
+            ("id", "unique", 1, 2, 1, "a"),
+            ("id", "unique", 1, 2, 1, None),
+            ("name", "not_null", None, None, 1, None),
+            ("id", "not_null", None, None, None, None),
+            ("name", "not_null", None, None, None, None),
+            ("id", "not_null", None, None, None, "c"),
+        ],
+    )
