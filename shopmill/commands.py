@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
-from functools import partial
 from typing import Literal
 
 from pyspark.sql import SparkSession
@@ -21,9 +20,11 @@ from shopmill.plans.crawl.run import CrawlStore, run_crawl
 from shopmill.plans.customers import queries as customers
 from shopmill.plans.discovery import hosts, product_ids
 from shopmill.plans.documents import export, fields, load
+from shopmill.plans.documents.archive import EventArchive
 from shopmill.plans.documents.daily_sales import dump_to_daily_sales
 from shopmill.plans.documents.normalise import with_document
 from shopmill.plans.predictions import queries as predictions
+from shopmill.plans.refresh.run import refresh_shop
 from shopmill.plans.sales import queries as sales
 from shopmill.plans.warehouse import build, quality, rates
 from shopmill.plans.warehouse.incremental import IncrementalFact
@@ -51,6 +52,8 @@ PARAMETER_HELP = {
     "product_table": "Parquet table with one record per product",
     "prefer_payload": "let a status record win only if its product has no other",
     "exact_field_count": "do not count one field too few in a record's _metadata",
+    "names": "a raw table's NAME, or NAME=FORMAT:LOCATION with jsonl, json_files or a Spark format",
+    "store_failures": "keep the rows that fail a check in the table failing_rows",
     "rate_file": "CSV list of exchange rates",
     "warehouse": "folder that holds the warehouse's tables",
     "schema": "schema of the tables that --schema-for does not name",
@@ -243,9 +246,23 @@ def export_collections(
     base: str,
     names: Sequence[str] = export.PLAIN_COLLECTIONS,
 ) -> bool:
-    """Export raw tables unchanged as JSONL below an existing location. Fails if any does."""
-    read = partial(read_table, spark, data_dir)
-    return not export.export_collections(spark, names, read, base).failed
+    """Export collections with all their fields as JSONL below an existing location.
+
+    Fails if any of them does.
+    """
+    sources = {name: source for name, _, source in (entry.partition("=") for entry in names)}
+
+    def read(name: str) -> export.Collection:
+        source = sources[name] or f"parquet:{data_dir}/{name}.parquet"
+        source_format, _, location = source.partition(":")
+        return export.read_source(spark, location, source_format)
+
+    return not export.export_collections(spark, list(sources), read, base).failed
+
+
+def archive_events(spark: SparkSession, data_dir: str, output: str) -> None:
+    """Store the event log without redelivered rows, arranged by day and event type."""
+    EventArchive(spark, output).replace(read_table(spark, data_dir, "shop_events"))
 
 
 def compact_jsonl(
@@ -309,13 +326,31 @@ def check_warehouse(
     schema: str = "shop",
     schema_for: Sequence[str] = (),
     correct: Sequence[Correction] = (),
+    store_failures: bool = False,
 ) -> bool:
     """Run all declared checks on a built warehouse. Fails if any check does."""
     target = _warehouse(spark, warehouse, schema, schema_for)
     build.publish_staging(build.RawTables.read(spark, data_dir, target), target, _rules(correct))
+    if store_failures:
+        quality.store_failing_rows(target)
     return quality.check_warehouse(target).passed
 
 
+def refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output: str,
+    warehouse: str,
+    schema: str = "shop",
+    schema_for: Sequence[str] = (),
+    correct: Sequence[Correction] = (),
+    brand: str = DEFAULT_BRAND,
+) -> bool:
+    """Run every stage, from the dump to the checked warehouse. Fails if any check does."""
+    target = _warehouse(spark, warehouse, schema, schema_for)
+    return refresh_shop(data_dir, output, target, _rules(correct), brand).checks.passed
+
+
 def merge_fact(
     spark: SparkSession,
     events: str,
@@ -391,6 +426,7 @@ COMMANDS = (
     load_products,
     export_events,
     export_collections,
+    archive_events,
     compact_jsonl,
     discover_fields,
     load_events,
@@ -398,6 +434,7 @@ COMMANDS = (
     load_rates,
     build_warehouse,
     check_warehouse,
+    refresh,
     merge_fact,
     report,
     recommend_products,

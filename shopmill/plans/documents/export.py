@@ -11,8 +11,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.functions.numbers import sum_or_zero
+from shopmill.functions.rewriting import normalised_document
 from shopmill.operators.columns import with_blank_rows
-from shopmill.sources.files import RECORDS_PER_FILE, observed, write_jsonl, write_lines
+from shopmill.plans.catalog.records import read_records
+from shopmill.sources.files import (
+    RECORDS_PER_FILE,
+    observed,
+    read_csv,
+    read_unnumbered_lines,
+    read_whole_files,
+    write_jsonl,
+    write_lines,
+)
 from shopmill.sources.filesystem import exists
 from shopmill.sources.tables import empty_table, read_collection
 
@@ -33,6 +43,16 @@ class ExportReport:
     exported: int
 
 
+@dataclass(frozen=True)
+class Documents:
+    """A collection without a schema: one column of texts, of which the JSON objects count."""
+
+    texts: DataFrame
+
+
+Collection = DataFrame | Documents
+
+
 @dataclass(frozen=True)
 class CollectionsReport:
     """The collections that were exported, as read back, and the error of each that was not."""
@@ -69,22 +89,37 @@ def read_export(spark: SparkSession, location: str, outcome: str = EXPORTED) ->
     return spark.read.text(folder).toDF("document")
 
 
+def read_source(spark: SparkSession, location: str, source_format: str) -> Collection:
+    """A collection with all the fields that it has; no schema is declared.
+
+    The format is `jsonl` for lines of documents, `json_files` for a folder of record files, or
+    that of any Spark data source. CSV must have a header.
+    """
+    if source_format == "jsonl":
+        return Documents(read_unnumbered_lines(spark, location).select("line_text"))
+    if source_format == "json_files":
+        return Documents(read_records(read_whole_files(spark, location)).select("record"))
+    if source_format == "csv":
+        return read_csv(spark, location, schema=None)
+    return spark.read.load(location, source_format, mergeSchema=True)
+
+
 def export_collections(
-    spark: SparkSession, names: Sequence[str], read: Callable[[str], DataFrame], base: str
+    spark: SparkSession, names: Sequence[str], read: Callable[[str], Collection], base: str
 ) -> CollectionsReport:
-    """Export each collection unchanged to `<base>/<name>`. A failure does not stop the rest."""
+    """Export each collection as JSONL to `<base>/<name>`. A failure does not stop the rest.
+
+    Nothing changes, except that the `$oid` wrapper of a document's `_id` is removed.
+    """
     if not exists(spark, base):
         raise FileNotFoundError(f"The base location does not exist: {base}")
     report = CollectionsReport({}, {})
     for name in names:
         try:
-            rows = read(name)
-            write_jsonl(rows, f"{base}/{name}")
+            report.exported[name] = _export_collection(read(name), f"{base}/{name}")
         except (PySparkException, Py4JJavaError, LookupError) as error:
             log.error("Could not export %s: %s", name, error)
             report.failed[name] = str(error)
-        else:
-            report.exported[name] = read_collection(spark, f"{base}/{name}", rows.schema, "json")
     return report
 
 
@@ -108,6 +143,15 @@ def compact_lines(
     return lines.sparkSession.read.text(location).toDF("line_text")
 
 
+def _export_collection(collection: Collection, location: str) -> DataFrame:
+    if isinstance(collection, DataFrame):
+        write_jsonl(collection, location)
+        return read_collection(collection.sparkSession, location, collection.schema, "json")
+    texts = collection.texts.toDF("text")
+    write_lines(texts.select(normalised_document("text", unwrap_dates=False)).dropna(), location)
+    return texts.sparkSession.read.text(location).toDF("document")
+
+
 def _field_figures(name: str, rows: DataFrame) -> DataFrame:
     texts = rows.select(*(rows[field].cast("string") for field in rows.columns))
     values = texts.unpivot([], rows.columns, "field", "value").groupBy("field", "value").count()

@@ -1,11 +1,13 @@
 """The document jobs on a folder of raw tables, writing to scratch space."""
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmill.plans.documents import daily_sales, export, fields, load, normalise
+from shopmill.plans.catalog.queries import read_files
+from shopmill.plans.catalog.records import read_records
+from shopmill.plans.documents import archive, daily_sales, export, fields, load, normalise
 from shopmill.sources.scratch import materialise, scratch_folder
 from shopmill.sources.tables import read_for_parsing, read_table
 
@@ -19,7 +21,8 @@ def read_dump(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalise and export every event document, and describe each one."""
-    normalised = materialise(normalise.with_document(read_dump(spark, data_dir)))
+    lines = normalise.with_document(read_dump(spark, data_dir))
+    normalised = materialise(normalise.without_redundant_text(lines))
     export.export_documents(normalised, f"{scratch_folder(spark)}/export")
     return normalise.describe_documents(normalised)
 
@@ -33,6 +36,31 @@ def export_collections(spark: SparkSession, data_dir: str) -> DataFrame:
     return export.account_for(report.exported)
 
 
+def export_schemaless_collections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the dump, the page records and the IP table whole, and measure each exported line."""
+    records = read_records(read_files(spark, data_dir))
+    sources = {
+        "events": export.Documents(read_dump(spark, data_dir).select("line_text")),
+        "page_records": export.Documents(records.select("record")),
+        "ip_locations": export.read_source(spark, f"{data_dir}/ip_locations.parquet", "parquet"),
+    }
+    base = scratch_folder(spark)
+    report = export.export_collections(spark, list(sources), sources.get, base)
+    if report.failed:
+        raise RuntimeError(f"Not every collection could be exported: {report.failed}")
+    lines = (spark.read.text(f"{base}/{name}").select(F.lit(name), "value") for name in sources)
+    together = reduce(DataFrame.union, lines).toDF("collection_name", "document")
+    return normalise.measure_documents(together)
+
+
+def archive_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each event once, by day and type, and account for what was stored and dropped."""
+    events = read_table(spark, data_dir, "shop_events")
+    stored = archive.EventArchive(spark, f"{scratch_folder(spark)}/events")
+    stored.replace(events)
+    return archive.account_for(events, stored.read())
+
+
 def compact_jsonl(spark: SparkSession, data_dir: str, prefix: str = DUMP_PREFIX) -> DataFrame:
     """Merge the dump's JSONL files with a prefix, and count the copies of each merged line."""
     lines = read_table(spark, data_dir, "event_documents")

@@ -28,3 +28,14 @@ EXPORTED_TIMES = """
 SELECT _id, replace(strftime(time_stamp, '%Y-%m-%dT%H:%M:%S.%f'), '.000000', '') AS time_text
 FROM shop_events
 """
+
+ARCHIVED_DAYS = """
+    SELECT time_stamp::DATE AS event_date, collection, count(*) AS event_count,
+        sum(copies - 1)::BIGINT AS copies_dropped, min(_id) AS first_id, max(_id) AS last_id,
+        coalesce(sum(items), 0)::BIGINT AS cart_items
+    FROM (
+        SELECT _id, time_stamp, collection, len(cart_products) AS items, count(*) AS copies
+        FROM shop_events GROUP BY ALL
+    )
+    GROUP BY ALL
+"""

@@ -88,7 +88,9 @@ def test_from_a_dump_and_a_rate_file_to_a_checked_warehouse(spark, run, tmp_path
         "load-events @merged @raw/shop_events.parquet",
         "load-rates @rates.csv @warehouse --schema cli",
         f"build-warehouse {warehouse}",
-        f"check-warehouse {warehouse}",
+        f"check-warehouse {warehouse} --store-failures",
+        "archive-events @raw @archive",
+        "refresh @raw @run @refreshed --schema again --correct localized_prices",
         "stream users @raw @users",
         "dump-to-sales @merged @raw @chain --correct localized_prices",
     ):
@@ -96,9 +98,29 @@ def test_from_a_dump_and_a_rate_file_to_a_checked_warehouse(spark, run, tmp_path
 
     assert_rows(spark.table("reports.total_revenue"), [(42,)])
     assert_rows(spark.read.parquet(f"{tmp_path}/chain/daily_sales"), [(20240105, 1, 1, 2, 21)])
+    assert_rows(spark.table("again.total_revenue"), [(21,)])
+    assert spark.table("cli.failing_rows").isEmpty()
+    assert_rows(spark.read.parquet(f"{tmp_path}/archive").select("_id").dropna(), [("a1",)])
     assert run("export-collections @raw @chain --names ip_locations missing") == 1
 
 
+def test_collections_of_any_format_keep_their_undeclared_fields(spark, run, tmp_path):
+    spark.sql("SELECT 1 AS extra, string(NULL) AS ip").write.parquet(f"{tmp_path}/own.parquet")
+    (tmp_path / "log.jsonl").write_text('{"_id": {"$oid": "a"}, "at": {"$date": ""}, "n":1.50}\n[]')
+    (tmp_path / "list.csv").write_text('code,name\n007,"a,b"\n')
+    (tmp_path / "pages").mkdir()
+    (tmp_path / "pages" / "a.json").write_text('[{"option": ""}]')
+    (tmp_path / "out").mkdir()
+    names = "own log=jsonl:@log.jsonl list=csv:@list.csv pages=json_files:@pages"
+    assert run(f"export-collections @ @out --names {names}") == 0
+    assert {folder.name: sum(lines_in(folder), []) for folder in (tmp_path / "out").iterdir()} == {
+        "own": ['{"extra":1,"ip":null}'],
+        "log": ['{"_id":"a","at":{"$date":""},"n":1.50}'],
+        "list": ['{"code":"007","name":"a,b"}'],
+        "pages": ['{"option":""}'],
+    }
+
+
 @pytest.mark.parametrize(
     "line, result, expected",
     [

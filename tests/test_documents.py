@@ -7,17 +7,19 @@ from functools import partial
 import pytest
 
 from shopmill.plans.documents import export, fields, load, normalise, queries, sql, steps
+from shopmill.plans.documents.archive import EventArchive
 from shopmill.plans.documents.daily_sales import dump_to_daily_sales
 from shopmill.plans.warehouse.sql import FACT_SALES_ORDER
 from shopmill.sources.files import read_lines, read_unnumbered_lines
 from shopmill.sources.tables import read_table
 from tests.support import plain_json as plain
 from tests.support.compare import assert_matches_sql, assert_rows, query_cases, rows_of, sql_rows
-from tests.support.tables import frame, lines_in, read_rows, write_tables
+from tests.support.tables import START, event, frame, lines_in, read_rows, write_tables
 
 
 @query_cases(
     (queries.export_collections, sql.COLLECTION_FIGURES),
+    (queries.archive_event_log, sql.ARCHIVED_DAYS),
     (queries.compact_jsonl, sql.MERGED_LINE_COPIES),
     (steps.exported_times, sql.EXPORTED_TIMES),
 )
@@ -225,3 +227,46 @@ def test_field_list_is_written_as_one_json_array(spark, tmp_path, text, names, s
     report = fields.save_field_list(read_lines(spark, f"{tmp_path}/dump.jsonl"), f"{tmp_path}/out")
     (file,) = lines_in(tmp_path / "out")
     assert (json.loads("".join(file)), report.lines_skipped) == (names, skipped)
+
+
+def test_schemaless_collections_arrive_whole(spark, data_dir):
+    def unwrapped(document):
+        wrapper = document.get("_id")
+        is_wrapped = isinstance(wrapper, dict) and [*map(type, wrapper.values())] == [str]
+        return document | {"_id": wrapper["$oid"]} if is_wrapped and "$oid" in wrapper else document
+
+    sources = {
+        "events": plain.dumped_documents(data_dir).values(),
+        "page_records": [row["record"] for row in plain.load_records(plain.saved_files(data_dir))],
+        "ip_locations": read_rows(data_dir, "ip_locations"),
+    }
+    expected = Counter(
+        (name, json.dumps(unwrapped(document))) for name in sources for document in sources[name]
+    )
+    for row in rows_of(queries.export_schemaless_collections(spark, data_dir)):
+        name, doc_id, *counts, text = row.values()
+        document = json.loads(text)
+        values = [value for _, value in plain.values_below(document)]
+        characters = sum(len(value) for value in values if isinstance(value, str))
+        assert counts == [len(document), len(values), values.count(None), characters]
+        assert doc_id == (document["_id"] if isinstance(document.get("_id"), str) else None)
+        expected[name, json.dumps(document)] -= 1
+    assert not any(expected.values())
+
+
+def test_archive_keeps_rows_whole_and_reads_only_the_wanted_folders(spark, tmp_path):
+    types = ["search", "", None, " search", "checkout_success"]
+    events = [event(kind, day * 86_400, cart=[None]) for kind in types for day in range(3)]
+    events.append(event("search", time_stamp=None))
+    stored = EventArchive(spark, str(tmp_path))
+    for _ in range(2):
+        stored.replace(frame(spark, "shop_events", events + events[:4]))
+    assert_rows(stored.read(), rows_of(frame(spark, "shop_events", events)))
+
+    wanted = stored.read(START.date(), "search")
+    (needed,) = wanted.selectExpr("input_file_name()").first()
+    # All other files are corrupted on purpose, so that opening one would fail.
+    for file in tmp_path.rglob("*.parquet"):
+        if not needed.endswith(str(file)):
+            file.write_bytes(b"not Parquet")
+    assert_rows(stored.read(START.date(), "search").select("_id"), [events[0]])

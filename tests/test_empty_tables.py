@@ -25,6 +25,8 @@ JOBS = [
     catalog.export_catalog,
     catalog.build_catalog,
     documents.export_collections,
+    documents.export_schemaless_collections,
+    documents.archive_event_log,
     documents.compact_jsonl,
     documents.discover_event_fields,
     documents.event_field_profile,
