@@ -24,15 +24,23 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
+def samples():
+    """The folder that holds the samples."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01 and sf0.1.", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(samples):
     """The small sample of the shop's tables."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return f"{samples}/sf0.01"
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir():
+def large_sample_dir(samples):
     """A sample that is large enough to judge estimates and models."""
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return f"{samples}/sf0.1"
 
 
 @pytest.fixture(scope="session")

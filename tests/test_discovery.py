@@ -33,6 +33,11 @@ def test_step_matches_sql(spark, odd_dir, query, expected):
     assert_matches_sql(query(spark, odd_dir), odd_dir, expected)
 
 
+def test_hosts_come_in_code_point_order(spark, sample_dir):
+    listed = [domain for (domain,) in steps.sorted_hosts(spark, sample_dir).collect()]
+    assert len(listed) > 10 and listed == sorted(listed)
+
+
 def test_saving_hosts_replaces_the_list_and_reports_counts(spark, tmp_path):
     def views(*urls):
         rows = [event("view_product_detail", current_url=url) for url in urls]
