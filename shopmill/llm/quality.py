@@ -7,13 +7,13 @@ Resampling", 2023). Fitting shuffles only bucket counts, and scoring shuffles no
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.llm.corpus import WORD_PATTERN, whole_text, words
-from shopmill.llm.expressions import let, neighbours, total, unused_name
+from shopmill.llm.expressions import let, total, unused_name
 from shopmill.operators.columns import array_constant, with_costly_column
 
 BUCKETS = 2**16
@@ -60,7 +60,10 @@ def fit_log_ratios(
     marked = docs.select("doc_id", "text").join(
         F.broadcast(sample.withColumn("trusted", F.lit(True))), "doc_id", "left"
     )
-    features = marked.select("trusted", F.explode(_features(buckets)).alias("bucket"))
+    pairs = let(_tokens(), lambda tokens: F.arrays_zip(tokens, F.slice(tokens, 2, F.size(tokens))))
+    tokens = marked.select("trusted", F.inline(pairs).alias("token", "following"))
+    both = F.array(*_features(F.col("token"), F.col("following"), buckets))
+    features = tokens.select("trusted", F.explode(both).alias("bucket"))
     counts = features.groupBy("bucket").agg(F.count("trusted"), F.count("*")).collect()
     share = sum(target for _, target, _ in counts) / max(sum(raw for _, _, raw in counts), 1)
     ratios = [0] * buckets
@@ -98,7 +101,7 @@ def _verdict(log_ratios: Sequence[int], min_score: float) -> Column:
     def measure(text_words: Column) -> Column:
         return F.struct(
             F.size(text_words).cast("long").alias("n_words"),
-            total(text_words, F.char_length).alias("word_chars"),
+            F.char_length(F.concat_ws("", text_words)).cast("long").alias("word_chars"),
             F.regexp_count(whole_text(), F.lit(_SYMBOL_PATTERN)).cast("long").alias("n_symbols"),
             _repeated_lines().cast("long").alias("n_dup_lines"),
             _repeated_words(text_words).alias("n_repeat_words"),
@@ -118,27 +121,27 @@ def _verdict(log_ratios: Sequence[int], min_score: float) -> Column:
     return let(let(words(), measure), decide)
 
 
-def _features(buckets: int) -> Column:
-    """The bucket of each token and of each pair of neighbouring tokens."""
+def _tokens() -> Column:
+    return F.regexp_extract_all(whole_text(), F.lit(_TOKEN_PATTERN), 0)
 
-    def bucket(*tokens: Column) -> Column:
-        return F.pmod(F.xxhash64(*tokens), F.lit(buckets)).cast("int")
 
-    def of_tokens(tokens: Column) -> Column:
-        singles = F.transform(tokens, lambda token: bucket(token))
-        return F.concat(singles, neighbours(tokens, lambda left, right: bucket(left, right)))
-
-    return let(F.regexp_extract_all(whole_text(), F.lit(_TOKEN_PATTERN), 0), of_tokens)
+def _features(token: Column, following: Column, buckets: int) -> list[Column]:
+    """The buckets of a token and of the pair that it starts. The last token pairs with nothing."""
+    return [F.pmod(F.hash(*gram), F.lit(buckets)) for gram in ([token], [token, following])]
 
 
 def _score(log_ratios: Sequence[int]) -> Column:
-    ratios = array_constant(log_ratios, "int")
+    ratios = array_constant(log_ratios, "long")
+
+    def weigh(token: Column, following: Column) -> Column:
+        single, pair = _features(token, following, len(log_ratios))
+        return ratios[single] + ratios[pair]
 
-    def mean_ratio(features: Column) -> Column:
-        length = F.greatest(F.size(features), F.lit(1))
-        return total(features, lambda bucket: ratios[bucket]) / length / _UNITS_PER_NAT
+    def mean_ratio(tokens: Column) -> Column:
+        weights = F.zip_with(tokens, F.slice(tokens, 2, F.size(tokens)), weigh)
+        return total(weights) / F.greatest(2 * F.size(tokens), F.lit(1)) / _UNITS_PER_NAT
 
-    return let(_features(len(log_ratios)), mean_ratio)
+    return let(_tokens(), mean_ratio)
 
 
 def _repeated_lines() -> Column:
@@ -147,18 +150,30 @@ def _repeated_lines() -> Column:
 
 
 def _repeated_words(text_words: Column) -> Column:
-    """Sorting brings equal windows together, which takes n log n steps however much repeats."""
+    """Sorting brings equal windows together, which takes n log n steps however much repeats.
+
+    The windows are first sorted as numbers, each a hash above its start. Only those that share
+    their hash are then sorted by their words.
+    """
+
+    def window_at(start: Column) -> list[Column]:
+        return [text_words[start + offset] for offset in range(_REPEAT_WORDS)]
+
+    def twins(values: Column, alike: Callable[[Column, Column], Column]) -> Column:
+        def with_twin(ordered: Column) -> Column:
+            def has_twin(own: Column, rank: Column) -> Column:
+                return alike(own, F.get(ordered, rank - 1)) | alike(own, F.get(ordered, rank + 1))
+
+            return F.filter(ordered, has_twin)
 
-    def window(_: Column, start: Column) -> Column:
-        members = (text_words[start + offset] for offset in range(_REPEAT_WORDS))
-        return F.struct(F.xxhash64(*members).alias("hash"), start.alias("start"))
+        return let(F.sort_array(values), with_twin)
 
-    def repeated_starts(windows: Column) -> Column:
-        def has_twin(own: Column, rank: Column) -> Column:
-            before, after = F.get(windows, rank - 1), F.get(windows, rank + 1)
-            return (own["hash"] == before["hash"]) | (own["hash"] == after["hash"])
+    def as_number(_: Column, start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(*window_at(start)), 32) + start
 
-        return F.sort_array(F.filter(windows, has_twin)["start"])
+    def as_words(number: Column) -> Column:
+        start = number.bitwiseAND(2**32 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *window_at(start)).alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         def until_next(start: Column, rank: Column) -> Column:
@@ -167,5 +182,7 @@ def _repeated_words(text_words: Column) -> Column:
         return total(F.transform(starts, until_next))
 
     count = F.greatest(F.size(text_words) - (_REPEAT_WORDS - 1), F.lit(0))
-    windows = F.sort_array(F.transform(F.slice(text_words, 1, count), window))
-    return let(let(windows, repeated_starts), covered)
+    numbers = F.transform(F.slice(text_words, 1, count), as_number)
+    suspects = twins(numbers, lambda a, b: F.shiftrightunsigned(a.bitwiseXOR(b), 32) == 0)
+    repeated = twins(F.transform(suspects, as_words), lambda a, b: a["words"] == b["words"])
+    return let(F.sort_array(repeated["start"]), covered)
