@@ -1,4 +1,4 @@
-"""The command line. Each function of `shopmill.commands` becomes a subcommand.
+"""The command line. Each function in a module's `COMMANDS` becomes a subcommand.
 
 Its parameters are the arguments: those without a default are positional, the others are options.
 """
@@ -7,15 +7,16 @@ import argparse
 import inspect
 import logging
 from collections.abc import Sequence
+from types import ModuleType
 from typing import Literal, get_args, get_origin
 
-from shopmill.commands import COMMANDS, PARAMETER_HELP
+from shopmill import commands
 from shopmill.session import build_session, local_settings
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: ModuleType = commands) -> int:
     """Run one job. The exit status is 1 if the job reports that it did not succeed."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     command, cores = options.pop("command"), options.pop("local")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("shopmill").setLevel(logging.INFO)
@@ -23,12 +24,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 1 if command(spark, **options) is False else 0
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all commands."""
-    parser = argparse.ArgumentParser("shopmill", description="Analytics jobs for an online shop.")
+def build_parser(jobs: ModuleType) -> argparse.ArgumentParser:
+    """The parser for all commands of a module."""
+    parser = argparse.ArgumentParser(jobs.__package__, description=jobs.__doc__)
     parser.add_argument("--local", type=int, metavar="CORES", help="run on this machine alone")
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
-    for command in COMMANDS:
+    for command in jobs.COMMANDS:
         description = inspect.getdoc(command)
         subparser = subparsers.add_parser(
             command.__name__.replace("_", "-"),
@@ -37,12 +38,14 @@ def build_parser() -> argparse.ArgumentParser:
         )
         subparser.set_defaults(command=command)
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
-            _add_argument(subparser, parameter)
+            _add_argument(subparser, parameter, jobs.PARAMETER_HELP.get(parameter.name))
     return parser
 
 
-def _add_argument(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
-    kind, settings = parameter.annotation, {"help": PARAMETER_HELP.get(parameter.name)}
+def _add_argument(
+    parser: argparse.ArgumentParser, parameter: inspect.Parameter, explanation: str | None
+) -> None:
+    kind, settings = parameter.annotation, {"help": explanation}
     if get_origin(kind) is Sequence:
         (kind,), settings["nargs"] = get_args(kind), "+"
     if get_origin(kind) is Literal:
