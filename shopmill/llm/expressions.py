@@ -6,15 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate `value` once and hand it to `body`.
-
-    The optimizer may copy a named column into a lambda, where it is evaluated for every element
-    and makes the work quadratic in the length of a text. It never copies a lambda's variable.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def total(values: Column, term: Callable[[Column], Column] = lambda value: value) -> Column:
     """The sum of an integer term over an array."""
     return F.aggregate(values, F.lit(0).cast("long"), lambda so_far, value: so_far + term(value))

@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from shopmill.llm import licence_texts as texts
 from shopmill.llm.corpus import whole_text
-from shopmill.llm.expressions import let, neighbours
-from shopmill.operators.columns import array_constant, with_costly_column
+from shopmill.llm.expressions import neighbours
+from shopmill.operators.columns import array_constant, let, with_costly_column
 
 NO_NOTICE, UNKNOWN = "none", "unknown"
 CLASSES = (NO_NOTICE, UNKNOWN, *texts.NAMES)

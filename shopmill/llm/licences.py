@@ -7,9 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.llm import licence_texts as texts
-from shopmill.llm.expressions import let
 from shopmill.llm.licence_model import CLASSES, NO_NOTICE, UNKNOWN, LicenceModel, ngrams, paragraphs
-from shopmill.operators.columns import array_constant
+from shopmill.operators.columns import array_constant, let
 
 MIN_SIMILARITY = 0.8
 

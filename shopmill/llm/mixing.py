@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopmill.llm.corpus import document_key, words
-from shopmill.llm.expressions import let, quotient, total, unused_name
+from shopmill.llm.expressions import quotient, total, unused_name
 from shopmill.llm.sampling import multivariate_hypergeometric, permuted
-from shopmill.operators.columns import array_constant
+from shopmill.operators.columns import array_constant, let
 from shopmill.operators.joins import lookup
 from shopmill.operators.positions import number_rows
 from shopmill.session import shuffle_partitions

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.llm.corpus import WORD_PATTERN, whole_text, words
-from shopmill.llm.expressions import let, total, unused_name
-from shopmill.operators.columns import array_constant, with_costly_column
+from shopmill.llm.expressions import total, unused_name
+from shopmill.operators.columns import array_constant, let, with_costly_column
 
 BUCKETS = 2**16
 MAX_TRUSTED = 1_000_000

@@ -3,7 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from shopmill.llm.expressions import let, total
+from shopmill.llm.expressions import total
+from shopmill.operators.columns import let
 
 # Outcomes further from the mean than this many standard deviations, and as many steps again, are
 # together less likely than a double can tell from zero.

@@ -13,7 +13,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopmill.sources.filesystem import exists, qualified
+from shopmill.sources.filesystem import exists, make_folder, task_uri
 
 _BUFFER_BYTES = 1024**2
 
@@ -22,10 +22,8 @@ def new_folder(spark: SparkSession, location: str) -> str:
     """Create a folder that must not exist yet, and return its URI for the tasks."""
     if exists(spark, location):
         raise FileExistsError(f"{location} exists already.")
-    uri = quote(qualified(spark, location), safe="/:@")
-    file_system, path = fs.FileSystem.from_uri(uri)
-    file_system.create_dir(path)
-    return uri
+    make_folder(spark, location)
+    return task_uri(spark, location)
 
 
 def list_files(spark: SparkSession, location: str, pattern: str) -> DataFrame:
