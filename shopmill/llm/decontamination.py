@@ -3,7 +3,8 @@
 A window as long as the item slides over every word of every document. Its SimHash, over pairs of
 words, is looked up in a multi-index of the items' fingerprints, which returns all within a Hamming
 radius. Each such candidate is verified by the exact weighted Jaccard similarity of the shingles of
-item and window. A verbatim copy is always found, whatever its case, spacing and punctuation; an
+item and window. An item's shingle weighs less the more items have it, so a template that they share
+proves little. A verbatim copy is always found, whatever its case, spacing and punctuation; an
 edited one is found if its fingerprint stays within the radius.
 
 Items whose lengths differ by less than an eighth share a window size, and all their windows of that
@@ -24,6 +25,7 @@ from pyspark.sql import functions as F
 from shopmill.llm.arrays import end_to_end, portions, shingle_hashes, word_hashes
 from shopmill.llm.expressions import unused_name
 from shopmill.llm.simhash import HammingIndex, SlidingSimHash
+from shopmill.operators.joins import lookup
 from shopmill.sources.scratch import Workspace
 
 _LEAKS_TYPE = "array<struct<item_id long, first_word long, n_words long, similarity double>>"
@@ -45,7 +47,7 @@ _SIZE_BITS = 4
 _BYTES_AT_ONCE = 512 * 1024
 _WINDOWS_AT_ONCE = 16_384
 
-_Item = tuple[int | None, str]
+_Item = tuple[int | None, str, dict[int, int]]
 
 
 @dataclass(frozen=True)
@@ -80,23 +82,41 @@ def _with_leaks(docs: DataFrame, name: str, benchmark: DataFrame, matching: Matc
     """One pass without a shuffle for each block, so that a task holds one block's index."""
     passes = Workspace(docs.sparkSession)
     marked = docs.withColumn(name, F.array().cast(_LEAKS_TYPE))
-    for number, items in enumerate(_blocks(benchmark, matching.block_bytes)):
-        so_far = passes.supersede(marked) if number else marked
-        leaks = _leaks_of(docs.sparkSession, items, matching)
-        marked = so_far.withColumn(name, F.sort_array(F.concat(name, leaks)))
+    with Workspace(docs.sparkSession) as workspace:
+        items = workspace.store(_weighted_items(benchmark, matching.shingle_words))
+        for number, block in enumerate(_blocks(items, matching.block_bytes)):
+            so_far = passes.supersede(marked) if number else marked
+            leaks = _leaks_of(docs.sparkSession, block, matching)
+            marked = so_far.withColumn(name, F.sort_array(F.concat(name, leaks)))
     return marked
 
 
-def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[list[_Item]]:
-    """The items in a fixed order, fetched a partition at a time and cut into bounded blocks."""
-    items = benchmark.select(F.col("item_id").cast("long"), "text").where("text != ''").distinct()
+def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
+    """The distinct items, each with the number of `holders` of those shingles that others have."""
+
+    def shingles(texts: pa.Array) -> pa.Array:
+        words, bounds = _words(texts)
+        each = (_shingles(own, len(own), shingle_words) for own in np.split(words, bounds[1:-1]))
+        return pa.array(map(list, each), pa.list_(pa.int64()))
+
+    items = benchmark.select(F.col("item_id").cast("long"), F.make_valid_utf8("text").alias("text"))
+    items = items.where("text != ''").distinct().withColumn("digest", F.md5("text"))
+    listed = F.explode(F.arrow_udf(shingles, "array<long>")("text")).alias("shingle")
+    held = items.select("digest", listed).distinct()
+    shared = lookup(held, held.groupBy("shingle").count().where("count > 1"), ["shingle"], "inner")
+    holders = F.map_from_entries(F.collect_list(F.struct("shingle", "count"))).alias("holders")
+    return items.join(shared.groupBy("digest").agg(holders), "digest", "left").drop("digest")
+
+
+def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[_Item]]:
+    """The items from short to long, fetched a partition at a time and cut into bounded blocks."""
     block, size = [], 0
-    for item_id, text in items.orderBy(F.length("text"), "item_id", "text").toLocalIterator():
+    for item_id, text, holders in items.orderBy(F.length("text")).toLocalIterator():
         size += len(text.encode())
         if block and size > block_bytes:
             yield block
             block, size = [], len(text.encode())
-        block.append((item_id, text))
+        block.append((item_id, text, holders or {}))
     if block:
         yield block
 
@@ -115,18 +135,13 @@ def _leaks_of(spark: SparkSession, items: list[_Item], matching: Matching) -> Co
 
 
 class _ItemIndex:
-    """The fingerprints of a block of items, by window size, and their weighted shingles.
-
-    A shingle weighs less the more items of the block have it, so a shared template proves little.
-    """
+    """The fingerprints of a block of items, by window size."""
 
     def __init__(self, items: list[_Item], matching: Matching):
         self._matching = matching
-        self._ids = [item_id for item_id, _ in items]
-        words, bounds = _words(pa.array([text for _, text in items]))
+        self._ids, texts, self._holders = zip(*items)
+        words, bounds = _words(pa.array(texts))
         self._words = np.split(words, bounds[1:-1])
-        self._shingles = [self._shingles_of(own, len(own)) for own in self._words]
-        self._holders = Counter(shingle for own in self._shingles for shingle in own)
 
         by_size = defaultdict(list)
         for item, own in enumerate(self._words):
@@ -170,16 +185,20 @@ class _ItemIndex:
                     yield from zip(*(column.tolist() for column in found))
 
     def _similarity(self, item: int, window: np.ndarray) -> float:
-        own, other = self._shingles[item], self._shingles_of(window, len(self._words[item]))
-        return self._weight(own & other) / self._weight(own | other)
+        def weight(shingles: Counter) -> float:
+            holders = self._holders[item].get
+            return math.fsum(n / (1 + math.log(holders(own, 1))) for own, n in shingles.items())
+
+        own, other = (
+            _shingles(words, len(self._words[item]), self._matching.shingle_words)
+            for words in (self._words[item], window)
+        )
+        return weight(own & other) / weight(own | other)
 
-    def _shingles_of(self, words: np.ndarray, item_words: int) -> Counter:
-        width = max(min(self._matching.shingle_words, item_words), 1)
-        return Counter(shingle_hashes(words, width).tolist())
 
-    def _weight(self, shingles: Counter) -> float:
-        holders = self._holders.get
-        return math.fsum(count / (1 + math.log(holders(own, 1))) for own, count in shingles.items())
+def _shingles(words: np.ndarray, item_words: int, shingle_words: int) -> Counter:
+    width = max(min(shingle_words, item_words), 1)
+    return Counter(shingle_hashes(words, width).view(np.int64).tolist())
 
 
 def _words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
