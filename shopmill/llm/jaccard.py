@@ -171,10 +171,11 @@ class _Join:
 
     def _blocks(self, firsts: DataFrame) -> DataFrame:
         """`(block, set_id, load, across)`, the last being the number of parts of the block."""
-        least_load = self._similarity.tile_shingles // self._similarity.tile_sets
+        full = self._similarity.tile_shingles
+        load = F.greatest("n_shingles", F.lit(full // self._similarity.tile_sets))
         prefixes = self._sets.select(
             "set_id",
-            F.greatest("n_shingles", F.lit(least_load)).alias("load"),
+            F.least(load, F.lit(full)).alias("load"),
             F.slice("tokens", 1, F.col("prefix").cast("int")).alias("token"),
         )
         distinct = prefixes.join(firsts, "set_id", "left_semi")
