@@ -123,7 +123,8 @@ def plan_mix(
     units = materialise(counted).withColumn("origin", F.struct("unit.source"))
     targets = _targets(units, weights, share, max_epochs)
     budgets = targets.withColumn("budget", F.round("target").cast("long"))
-    blocks = _deal_blocks(budgets.where("budget > 0"), layout)
+    # Until they are stored, the planner takes the blocks for as few as the sources they grow from.
+    blocks = materialise(_deal_blocks(budgets.where("budget > 0"), layout))
     draws = lookup(_draws(units, budgets, layout), blocks, ["origin", "block"], "inner")
     return Mix(docs, units, targets, draws.drop("origin", "block"), layout)
 
