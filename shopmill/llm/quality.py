@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shopmill.llm.corpus import WORD_PATTERN, whole_text, words
 from shopmill.llm.expressions import total, unused_name
+from shopmill.llm.sampling import bounded_sample
 from shopmill.operators.columns import array_constant, let, with_costly_column
 
 BUCKETS = 2**16
@@ -55,8 +56,7 @@ def fit_log_ratios(
     scaled to the target's size and both get `prior_count` more in each bucket, so a feature that
     is too rare to judge weighs next to nothing. Without trusted text all ratios are zero.
     """
-    ids = trusted.select("doc_id").dropna().distinct()
-    sample = ids.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_trusted)
+    sample = bounded_sample(trusted.select("doc_id").dropna().distinct(), max_trusted, "doc_id")
     marked = docs.select("doc_id", "text").join(
         F.broadcast(sample.withColumn("trusted", F.lit(True))), "doc_id", "left"
     )

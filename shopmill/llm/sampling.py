@@ -1,6 +1,6 @@
-"""Random draws as column expressions. They depend on a seed alone, so retried tasks agree."""
+"""Random draws that depend on a seed alone, so retried tasks agree."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.llm.expressions import total
@@ -12,11 +12,17 @@ _REACH = 12
 _SHUFFLE_ROUNDS = 48
 
 
-def uniform(*seed: Column) -> Column:
+def uniform(*seed: Column | str) -> Column:
     """A number in [0, 1)."""
     return F.shiftrightunsigned(F.xxhash64(*seed), 11) / 2.0**53
 
 
+def bounded_sample(rows: DataFrame, count: int, *seed: Column | str) -> DataFrame:
+    """All rows, or nearly `count` of them and never more. Only those drawn reach one task."""
+    luck = uniform(*seed)
+    return rows.where(luck * rows.count() < count).orderBy(luck).limit(count)
+
+
 def hypergeometric(good: Column, bad: Column, draws: Column, seed: Column) -> Column:
     """How many good items there are among `draws` taken without replacement.
 
