@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shopmill.llm.arrays import binary_array, end_to_end, run_bounds
 from shopmill.llm.corpus import small_batches
+from shopmill.session import shuffle_partitions
 from shopmill.sources.scratch import Workspace
 
 BUNDLE_BYTES = 4 * 1024**2
@@ -27,7 +28,6 @@ _FINGERPRINTS_PER_BUCKET = 1_000_000
 _TALLY_SCHEMA = "bundle long, bucket long, tags binary, counts binary"
 _TAG_BITS = 32
 _MAX_COUNT = 2**32 - 1
-_BUNDLES_PER_TASK = 6
 
 
 @dataclass(frozen=True)
@@ -49,7 +49,7 @@ class Bundles:
         def apply(stored: pa.Table, received: pa.Table) -> pa.Table:
             return work(stored["bundle"][0].as_py(), _unpack(stored["packed"][0]), received)
 
-        # Bundles are small for the work that they hold, so their number sets that of the tasks.
+        # Bundles are small for the work that they hold, so their tasks must not be merged by size.
         stored, received = (
             side.repartition(self.tasks, "bundle").groupBy("bundle")
             for side in (self.table, messages)
@@ -72,10 +72,9 @@ def store_bundles(rows: DataFrame, workspace: Workspace, bundle_bytes: int) -> B
     packed = numbered.mapInArrow(pack, "bundle long, size long, packed binary")
     with small_batches(spark, bundle_bytes):
         table = workspace.store(packed)
-    text_bytes = table.agg(F.sum("size")).first()[0] or 0
-    tasks = text_bytes // (bundle_bytes * _BUNDLES_PER_TASK)
-    cores = spark.sparkContext.defaultParallelism
-    return Bundles(table.drop("size"), text_bytes, max(tasks, cores))
+    text_bytes, count = table.agg(F.sum("size"), F.count("*")).first()
+    tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    return Bundles(table.drop("size"), text_bytes or 0, min(tasks, count or 1))
 
 
 @dataclass(frozen=True)
