@@ -11,7 +11,7 @@ from shopmill.sources.tables import read_collection
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     # Judgements of some of the documents; 1 means yes.
-    "labels": "doc_id long, quality int, toxic int",
+    "labels": "doc_id long, quality long, toxic long",
     # Evaluation items, which must not be trained on.
     "benchmark": "item_id long, text string",
     "pages": "page_id long, url string, html string",

@@ -3,12 +3,13 @@ from collections import defaultdict
 from fractions import Fraction
 from itertools import combinations
 
+import duckdb
 import numpy as np
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
-from shopmill.llm import queries
+from shopmill.llm import queries, sql
 from shopmill.llm.jaccard import (
     Similarity,
     drop_near_duplicates,
@@ -70,9 +71,12 @@ def tangled_rows():
     return list(enumerate(texts + texts[:10]))
 
 
-def test_sample_matches_all_pairs(spark, sample_dir):
-    expected = plain_groups(stored_rows(sample_dir, "documents", "doc_id", "text"))
-    assert_rows(queries.near_duplicates(spark, sample_dir), expected)
+def test_sample_matches_all_pairs_in_python_and_in_sql(spark, sample_dir):
+    groups = queries.near_duplicates(spark, sample_dir)
+    assert_rows(groups, plain_groups(stored_rows(sample_dir, "documents", "doc_id", "text")))
+    with duckdb.connect() as database:
+        database.execute(f"CREATE VIEW documents AS FROM '{sample_dir}/documents.parquet'")
+        assert_rows(groups, database.execute(sql.NEAR_DUPLICATE_GROUPS).fetchall())
 
 
 @pytest.mark.parametrize("similarity", [Similarity(), SMALL_TILES])
