@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shopmill.llm import licence_texts as texts
 from shopmill.llm.corpus import whole_text
 from shopmill.llm.expressions import neighbours
+from shopmill.llm.sampling import bounded_sample
 from shopmill.operators.columns import array_constant, let, with_costly_column
 
 NO_NOTICE, UNKNOWN = "none", "unknown"
@@ -108,9 +109,9 @@ def fit_licence_model(docs: DataFrame, max_sample: int = MAX_SAMPLE, seed: int =
 
 
 def _ordinary_paragraphs(docs: DataFrame, count: int, seed: int) -> list[str]:
-    """One paragraph each of the documents with the least hashes."""
+    """One paragraph each of a sample of the documents."""
     luck = F.xxhash64(F.lit(seed), "doc_id", "text").alias("luck")
-    drawn = docs.select(luck, "text").orderBy("luck").limit(count)
+    drawn = bounded_sample(docs.select(luck, "text"), count, "luck")
     one = let(paragraphs(), lambda own: own[F.pmod(F.xxhash64("luck"), F.size(own)).cast("int")])
     chosen = drawn.select("luck", one.alias("text"))
     usable = chosen.where((F.length("text") <= _SAMPLE_CHARS) & ~F.col("text").rlike(_CUES))
