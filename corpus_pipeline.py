@@ -14,23 +14,23 @@ from shopmill.llm.expressions import unused_name
 from shopmill.sources.scratch import Workspace
 
 
-def filter_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is short, repetitive or unlike the well-labelled text, so null and empty texts."""
-    trusted = quality.trusted_ids(read_corpus(spark, data_dir, "labels"))
+    trusted = quality.trusted_ids(read_corpus(spark, sf_dir, "labels"))
     return quality.keep_quality(docs, quality.fit_log_ratios(docs, trusted))
 
 
-def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the row with the least id of each group of copies, repeated rows included."""
     return jaccard.drop_near_duplicates(docs)
 
 
-def decontaminate(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that hold a benchmark item. Texts without words stay."""
-    return decontamination.drop_leaks(docs, read_corpus(spark, data_dir, "benchmark"))
+    return decontamination.drop_leaks(docs, read_corpus(spark, sf_dir, "benchmark"))
 
 
-def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take whole documents, each up to three times, so that every source comes nearest its target.
 
     A null source is one more source, and texts without words are not taken.
@@ -38,7 +38,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     return mixing.plan_mix(docs, mixing.cyclic_weights(docs)).whole_rows()
 
 
-def shard(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Shuffle all rows into shards of equal bytes, adding or replacing `shard` and `slot`.
 
     The repeats that mixing made are numbered first, so that they land apart from each other.
@@ -59,9 +59,9 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, data_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each is written as Parquet and read again."""
-    docs, tables = read_corpus(spark, data_dir), Workspace(spark)
+    docs, tables = read_corpus(spark, sf_dir), Workspace(spark)
     for _, stage in STAGES:
-        docs = tables.supersede(stage(spark, docs, data_dir))
+        docs = tables.supersede(stage(spark, docs, sf_dir))
     return docs
