@@ -160,7 +160,7 @@ class _ItemIndex:
         words, bounds = _words(texts)
         best = [{} for _ in range(len(texts))]
         verified = set()
-        for _, start, size, item, offset in sorted(set(self._candidates(words))):
+        for _, start, size, item, offset in self._candidates(words):
             row = int(np.searchsorted(bounds, start, "right")) - 1
             first = max(start - offset, bounds[row])
             last = min(start - offset + len(self._words[item]), bounds[row + 1])
@@ -174,15 +174,19 @@ class _ItemIndex:
         return [list(own.values()) for own in best]
 
     def _candidates(self, words: np.ndarray) -> Iterator[tuple[int, ...]]:
-        """`(distance, start, size, item, offset in the item)` of windows within the radius."""
+        """The windows within the radius, a stretch of words at a time and the nearest first."""
         for base in range(0, len(words) if self._tables else 0, _WINDOWS_AT_ONCE):
-            stretch = words[base : base + _WINDOWS_AT_ONCE + max(self._tables) - 1]
-            for size, prints in zip(self._tables, _fingerprints(stretch, list(self._tables))):
-                index, owners, offsets = self._tables[size]
-                for starts, stored, distances in index.search(prints[:_WINDOWS_AT_ONCE]):
-                    sizes = np.full(len(starts), size)
-                    found = distances, base + starts, sizes, owners[stored], offsets[stored]
-                    yield from zip(*(column.tolist() for column in found))
+            yield from sorted(set(self._candidates_from(words, base)))
+
+    def _candidates_from(self, words: np.ndarray, base: int) -> Iterator[tuple[int, ...]]:
+        """`(distance, start, size, item, offset in the item)`, possibly repeated."""
+        stretch = words[base : base + _WINDOWS_AT_ONCE + max(self._tables) - 1]
+        for size, prints in zip(self._tables, _fingerprints(stretch, list(self._tables))):
+            index, owners, offsets = self._tables[size]
+            for starts, stored, distances in index.search(prints[:_WINDOWS_AT_ONCE]):
+                sizes = np.full(len(starts), size)
+                found = distances, base + starts, sizes, owners[stored], offsets[stored]
+                yield from zip(*(column.tolist() for column in found))
 
     def _similarity(self, item: int, window: np.ndarray) -> float:
         def weight(shingles: Counter) -> float:
