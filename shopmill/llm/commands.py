@@ -2,6 +2,7 @@
 
 import logging
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -24,9 +25,11 @@ from shopmill.sources.files import read_csv, write_table
 
 log = logging.getLogger(__name__)
 
+_write_new = partial(write_table, mode="error")
+
 PARAMETER_HELP = {
     "data_dir": "folder of corpus tables, each named <table>.parquet",
-    "output": "where the result goes",
+    "output": "where the result goes; it must not exist yet",
     "tokenizer": "file of the tokenizers library; by default byte_bpe_50k.json in TOKENIZER_DIR",
     "weights": "CSV with the header source,weight; by default the sources weigh 5, 2, 1 in turn",
     "archive": "folder of .warc.gz files",
@@ -39,36 +42,36 @@ def filter_quality(spark: SparkSession, data_dir: str, output: str) -> None:
     """Keep the documents that read like the well-labelled ones."""
     docs = read_corpus(spark, data_dir)
     trusted = quality.trusted_ids(read_corpus(spark, data_dir, "labels"))
-    write_table(quality.keep_quality(docs, quality.fit_log_ratios(docs, trusted)), output)
+    _write_new(quality.keep_quality(docs, quality.fit_log_ratios(docs, trusted)), output)
 
 
 def drop_near_duplicates(spark: SparkSession, data_dir: str, output: str) -> None:
     """Keep one document of each group of near copies."""
-    write_table(jaccard.drop_near_duplicates(read_corpus(spark, data_dir)), output)
+    _write_new(jaccard.drop_near_duplicates(read_corpus(spark, data_dir)), output)
 
 
 def remove_repeats(
     spark: SparkSession, data_dir: str, output: str, window: int = repeats.WINDOW_BYTES
 ) -> None:
     """Cut out of each document the passages that an earlier one has."""
-    write_table(repeats.remove_repeats(read_corpus(spark, data_dir), window), output)
+    _write_new(repeats.remove_repeats(read_corpus(spark, data_dir), window), output)
 
 
 def decontaminate(spark: SparkSession, data_dir: str, output: str) -> None:
     """Keep the documents that hold no benchmark item."""
     docs, benchmark = (read_corpus(spark, data_dir, name) for name in ("documents", "benchmark"))
-    write_table(decontamination.drop_leaks(docs, benchmark), output)
+    _write_new(decontamination.drop_leaks(docs, benchmark), output)
 
 
 def scan_licences(spark: SparkSession, data_dir: str, output: str) -> None:
     """List each document's licence notices."""
     docs = read_corpus(spark, data_dir)
-    write_table(licences.find_licences(docs, fit_licence_model(docs)), output)
+    _write_new(licences.find_licences(docs, fit_licence_model(docs)), output)
 
 
 def scan_secrets(spark: SparkSession, data_dir: str, output: str) -> None:
     """List where each document holds credentials."""
-    write_table(secret_scan.find_secrets(read_corpus(spark, data_dir)), output)
+    _write_new(secret_scan.find_secrets(read_corpus(spark, data_dir)), output)
 
 
 def mix_sources(
@@ -78,13 +81,13 @@ def mix_sources(
     docs = read_corpus(spark, data_dir)
     given = weights and read_csv(spark, weights, "source string, weight double")
     drawn = mixing.plan_mix(docs, given or mixing.cyclic_weights(docs)).documents()
-    write_table(drawn.sortWithinPartitions("shard", "slot"), output, partition_by=["shard"])
+    _write_new(drawn.sortWithinPartitions("shard", "slot"), output, partition_by=["shard"])
 
 
 def shard(spark: SparkSession, data_dir: str, output: str, shards: int = sharding.SHARDS) -> None:
     """Shuffle the documents into folders of nearly equal bytes."""
     placed = sharding.shard_documents(read_corpus(spark, data_dir), shards)
-    write_table(placed.sortWithinPartitions("shard", "slot"), output, partition_by=["shard"])
+    _write_new(placed.sortWithinPartitions("shard", "slot"), output, partition_by=["shard"])
 
 
 def write_tokens(
@@ -109,7 +112,7 @@ def hash_archive(spark: SparkSession, archive: str, output: str) -> None:
 def audit_archive(spark: SparkSession, primary_trees: str, replica_trees: str, output: str) -> bool:
     """List where two copies of an archive differ. Fails if they do."""
     trees = (fixity.MerkleTrees(spark, location) for location in (primary_trees, replica_trees))
-    return write_table(fixity.audit(*trees), output).isEmpty()
+    return _write_new(fixity.audit(*trees), output).isEmpty()
 
 
 COMMANDS = (

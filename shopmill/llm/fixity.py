@@ -35,16 +35,17 @@ class MerkleTrees:
 
     @classmethod
     def build(cls, spark: SparkSession, archive: str, location: str) -> "MerkleTrees":
-        """Read the archive once and store its trees, replacing earlier ones."""
+        """Read the archive once and store its trees. Earlier trees are never overwritten."""
         extents = read_extents(spark, archive).withColumnRenamed("offset", "node")
         leaves = extents.withColumn("hash", _hash("leaf", F.hex("node"), F.hex("digest")))
-        nodes = write_table(leaves, f"{location}/level=0")
+        nodes = write_table(leaves, f"{location}/level=0", "error")
         for level in range(1, len(LEVEL_BITS)):
             children = F.sort_array(F.collect_list(F.struct("node", F.hex("hash").alias("hash"))))
             parents = nodes.groupBy("file", _parent(level - 1).alias("parent")).agg(
                 _hash("node", children["hash"]).alias("hash")
             )
-            nodes = write_table(parents.toDF("file", "node", "hash"), f"{location}/level={level}")
+            named = parents.withColumnRenamed("parent", "node")
+            nodes = write_table(named, f"{location}/level={level}", "error")
         return cls(spark, location)
 
     def level(self, level: int) -> DataFrame:
