@@ -27,7 +27,7 @@ MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
 # Runs of punctuation are tokens of their own, so that debris shows apart from the word it is on.
-_TOKEN_PATTERN = r"[\p{L}\p{N}]+|[^\p{L}\p{N}\s]+"
+_TOKEN_PATTERN = r"\p{javaLetterOrDigit}+|[^\p{javaLetterOrDigit}\s]+"
 _SYMBOL_PATTERN = r"[#*$%&|<>]"
 _REPEAT_WORDS = 3
 # Log ratios are whole multiples of this fraction of a nat, so their sums are exact.
@@ -60,10 +60,11 @@ def fit_log_ratios(
     marked = docs.select("doc_id", "text").join(
         F.broadcast(sample.withColumn("trusted", F.lit(True))), "doc_id", "left"
     )
-    pairs = let(_tokens(), lambda tokens: F.arrays_zip(tokens, F.slice(tokens, 2, F.size(tokens))))
-    tokens = marked.select("trusted", F.inline(pairs).alias("token", "following"))
-    both = F.array(*_features(F.col("token"), F.col("following"), buckets))
-    features = tokens.select("trusted", F.explode(both).alias("bucket"))
+    listed = marked.select("trusted", _tokens().alias("tokens"))
+    # The outer form keeps the optimizer from tokenising once more to filter out empty texts.
+    tokens = listed.select("*", F.posexplode_outer("tokens").alias("place", "token"))
+    both = F.array(*_features(F.col("token"), F.get("tokens", F.col("place") + 1), buckets))
+    features = tokens.where("place >= 0").select("trusted", F.explode(both).alias("bucket"))
     counts = features.groupBy("bucket").agg(F.count("trusted"), F.count("*")).collect()
     share = sum(target for _, target, _ in counts) / max(sum(raw for _, _, raw in counts), 1)
     ratios = [0] * buckets
