@@ -20,8 +20,9 @@ from shopmill.operators.columns import array_constant, let, with_costly_column
 BUCKETS = 2**16
 MAX_TRUSTED = 1_000_000
 PRIOR_COUNT = 20
-# In nats per feature. Zero is a text that is as likely under either model.
-MIN_SCORE = -0.15
+# In nats per feature. Zero is a text that is as likely under either model; good text scores a
+# little lower if the corpus holds many untrusted copies of it.
+MIN_SCORE = -0.3
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
