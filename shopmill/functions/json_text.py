@@ -31,7 +31,43 @@ _NAME_OR_VALUE_START = rf'{_STRING}\s*+:|({_STRING}|[{{\[]|[^\s"{{}}\[\],:]++)'
 _NEXT_FRACTION = rf'\G((?:[^"\d-]++|{_STRING}|(?!-0)-?\d++(?![.eE]))*+)([\d.eE+-]++)'
 # A control character, which valid JSON can spell in this one way only.
 _NUMBER_MARK = r"\u0001"
-_MARKED_NUMBER = r'\A\x01|"\\u0001([^"]++)"'
+_UNMARKED = r"""regexp_replace({}, r'\A\x01|"\\u0001([^"]++)"', '$1')"""
+
+# Cuts tokens at the outermost brackets and at the commas and colons directly inside them.
+_CUT_AT_TOP_LEVEL = """
+    tokens -> aggregate(
+        tokens,
+        named_struct('depth', 0, 'place', 1, 'cuts', CAST(array() AS array<int>)),
+        (state, token) -> named_struct(
+            'depth', state.depth + int(token IN ('{', '[')) - int(token IN ('}', ']')),
+            'place', state.place + 1,
+            'cuts', if(
+                state.depth = 0 OR state.depth = 1 AND token IN ('}', ']', ',', ':'),
+                array_append(state.cuts, state.place),
+                state.cuts
+            )
+        ),
+        state -> filter(
+            zip_with(
+                state.cuts,
+                slice(state.cuts, 2, size(state.cuts)),
+                (cut, next_cut) -> array_join(slice(tokens, cut + 1, next_cut - cut - 1), '')
+            ),
+            part -> part != ''
+        )
+    )
+"""
+# A JSON string that holds the text of a `part`. Strings and null stay as they are.
+_AS_STRING = r"""
+    if(left(part, 1) IN ('"', 'n'), part, '"' || regexp_replace(part, r'["\\]', r'\\$0') || '"')
+"""
+_AS_FLAT_ARRAY = f"parts -> '[' || array_join(transform(parts, part -> {_AS_STRING}), ',') || ']'"
+_AS_FLAT_OBJECT = f"""
+    parts -> '{{' || array_join(transform(parts, (part, place) -> CASE
+        WHEN place % 2 = 1 AND length(get(parts, place - 1)) < {_LONGEST_NAME}
+        THEN parts[place - 1] || ':' || {_AS_STRING}
+    END), ',') || '}}'
+"""
 
 _STRING_TAG = "="
 # The quote that opens a string after a name, or any unescaped quote before a brace.
@@ -68,7 +104,7 @@ def json_items(array: Column | str) -> Column:
     """The items of a JSON array as texts, read as by `text_fields`."""
     marked = F.from_json(_marked(array), "array<string>", _UNLIMITED)
     return F.when(_is_unusual(array), _decoded(_top_level(array))).otherwise(
-        F.transform(marked, _unmarked)
+        _applied(f"items -> transform(items, item -> {_UNMARKED.format('item')})", marked)
     )
 
 
@@ -94,21 +130,12 @@ def text_fields(document: Column | str, names: Sequence[str]) -> Column:
     Strings are decoded, absent and null fields are null, and any other value is compact JSON with
     its numbers as they were written. Of a repeated name the last value counts.
     """
-
-    def flattened(parts: Column) -> Column:
-        def member(name: Column, place: Column) -> Column:
-            is_name = (place % 2 == 0) & (F.length(name) < _LONGEST_NAME)
-            return F.when(is_name, F.concat(name, F.lit(":"), _as_string(parts[place + 1])))
-
-        return F.concat(F.lit("{"), F.array_join(F.transform(parts, member), ","), F.lit("}"))
-
-    def restored(fields: Column) -> Column:
-        return F.struct(*(_unmarked(fields[name]).alias(name) for name in names))
-
     schema = _texts(names)
-    flat = F.from_json(let(_top_level(document), flattened), schema, _UNLIMITED)
+    flat = F.from_json(_applied(_AS_FLAT_OBJECT, _top_level(document)), schema, _UNLIMITED)
     marked = F.from_json(_marked(document), schema, _UNLIMITED)
-    return F.when(_is_unusual(document), flat).otherwise(let(marked, restored))
+    unmarked = ", ".join(_UNMARKED.format(f"fields.`{name}`") for name in names)
+    restored = _applied(f"fields -> struct({unmarked})", marked).cast(schema)
+    return F.when(_is_unusual(document), flat).otherwise(restored)
 
 
 def value_counts(document: Column | str) -> Column:
@@ -166,42 +193,15 @@ def _marked(text: Column | str) -> Column:
     return F.regexp_replace(text, _NEXT_FRACTION, rf'$1"\{_NUMBER_MARK}$2"')
 
 
-def _unmarked(text: Column) -> Column:
-    return F.regexp_replace(text, _MARKED_NUMBER, "$1")
-
-
 def _top_level(text: Column | str) -> Column:
     """What the outermost brackets hold, as compact JSON: items, or names and values in turn."""
+    return _applied(_CUT_AT_TOP_LEVEL, F.regexp_extract_all(text, F.lit(_TOKEN), 0))
 
-    def state(depth: Column, place: Column, cuts: Column) -> Column:
-        return F.struct(depth.alias("depth"), place.alias("place"), cuts.alias("cuts"))
-
-    def step(before: Column, token: Column) -> Column:
-        opens, place, cuts = token.isin("{", "["), before["place"] + 1, before["cuts"]
-        inside = before["depth"] + opens.cast("int")
-        closes = token.isin("}", "]")
-        parts = (inside == 1) & (opens | closes | token.isin(",", ":"))
-        cuts = F.when(parts, F.array_append(cuts, place)).otherwise(cuts)
-        return state(inside - closes.cast("int"), place, cuts)
-
-    def cut(tokens: Column) -> Column:
-        def between(left: Column, right: Column) -> Column:
-            return F.array_join(F.slice(tokens, left + 1, right - left - 1), "")
-
-        start = state(F.lit(0), F.lit(0), F.array().cast("array<int>"))
-        cuts = F.aggregate(tokens, start, step)["cuts"]
-        parts = let(cuts, lambda at: F.zip_with(at, F.slice(at, 2, F.size(at)), between))
-        return F.filter(parts, lambda part: part != "")
 
-    return let(F.regexp_extract_all(text, F.lit(_TOKEN), 0), cut)
-
-
-def _as_string(value: Column) -> Column:
-    """A JSON string that holds the value's text. Strings and null stay as they are."""
-    quoted = F.concat(F.lit('"'), F.regexp_replace(value, r'["\\]', r"\\$0"), F.lit('"'))
-    return F.when(value.rlike(r'\A["n]'), value).otherwise(quoted)
+def _decoded(values: Column) -> Column:
+    return F.from_json(_applied(_AS_FLAT_ARRAY, values), "array<string>", _UNLIMITED)
 
 
-def _decoded(values: Column) -> Column:
-    listed = F.concat(F.lit("["), F.array_join(F.transform(values, _as_string), ","), F.lit("]"))
-    return F.from_json(listed, "array<string>", _UNLIMITED)
+def _applied(function: str, value: Column) -> Column:
+    """Apply a lambda that is written in SQL, which takes one call to the JVM however long it is."""
+    return F.call_function("transform", F.array(value), F.expr(function))[0]
