@@ -2,6 +2,7 @@
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from shopmill import cli
 from shopmill.llm import commands
@@ -43,9 +44,11 @@ def test_mixed_documents_are_sharded_in_order_and_encoded(spark, run, sample_dir
 
 def test_an_audit_fails_once_the_archive_has_changed(run, sample_dir, tmp_path):
     assert run(f"archive-pages {sample_dir} @warc") == run("hash-archive @warc @before") == 0
-    assert run("audit-archive @before @before @findings") == 0
+    assert run("audit-archive @before @before @nothing") == 0
     # The file is cut short on purpose.
     (file,) = (tmp_path / "warc").iterdir()
     file.write_bytes(file.read_bytes()[:-1])
     assert run("hash-archive @warc @after") == 0
     assert run("audit-archive @before @after @findings") == 1
+    with pytest.raises(PySparkException, match="already exists"):
+        run("audit-archive @before @before @findings")
