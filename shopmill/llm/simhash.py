@@ -8,27 +8,39 @@ import numpy as np
 from shopmill.llm.arrays import bounds_of, portions, ranges
 
 _BLOCKS, _BLOCK_BITS = 4, 16
+# Where each block's values begin in a table that holds those of all blocks.
+_BLOCK_STARTS = np.arange(_BLOCKS)[:, None] << _BLOCK_BITS
 _CANDIDATES_AT_ONCE = 1_000_000
 
 
 class SlidingSimHash:
-    """Running counts of each bit of some feature hashes, which give any window's SimHash at once.
+    """Running votes on each bit of some feature hashes, which give any window's SimHash at once.
 
-    Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002).
+    Charikar, "Similarity Estimation Techniques from Rounding Algorithms" (2002). The 64 balances of
+    ones over zeros are bit-sliced: a plane has one binary digit of each, so that one operation on
+    a word serves them all. They may wrap around, as only their differences matter.
     """
 
     def __init__(self, features: np.ndarray, longest_window: int):
-        self._counter = np.min_scalar_type(longest_window)
-        bits = np.unpackbits(features.view(np.uint8)).astype(self._counter, copy=False)
-        # Several counters are summed as one word. Their carries cancel in a window's difference.
-        words = bits.view(np.uint64).reshape(len(features), 8 * self._counter.itemsize)
-        self._running = np.zeros((len(features) + 1, words.shape[1]), np.uint64)
-        np.cumsum(words, axis=0, out=self._running[1:])
+        self._planes = np.zeros((longest_window.bit_length() + 1, len(features) + 1), np.uint64)
+        flips = ~np.zeros_like(features)
+        for plane in self._planes:
+            np.bitwise_xor.accumulate(flips, out=plane[1:])
+            flips &= plane[1:] ^ features
 
     def windows(self, size: int) -> np.ndarray:
-        """For each run of `size` features, the bits that most of them have."""
-        counts = (self._running[size:] - self._running[:-size]).view(self._counter)
-        return np.packbits(counts > size // 2).view(np.uint64)
+        """For each run of `size` features, the bits that most of them have.
+
+        These are the signs of the balances before the run minus those after it.
+        """
+        *digits, sign = self._planes[: size.bit_length() + 1]
+        borrow = np.zeros_like(sign[size:])
+        for plane in digits:
+            before, after = plane[:-size], plane[size:]
+            changes = before ^ after
+            changes &= after ^ borrow
+            borrow ^= changes
+        return sign[:-size] ^ sign[size:] ^ borrow
 
 
 class HammingIndex:
@@ -36,38 +48,55 @@ class HammingIndex:
 
     Norouzi et al., "Fast Search in Hamming Space with Multi-Index Hashing" (2012). Fingerprints
     within the radius differ by at most a quarter of it in one of their four blocks, so each block
-    is filed under all values that near to it.
+    is filed under all values that near to it. A query is looked up only if the distances from its
+    blocks to the nearest stored ones add up to no more than the radius, which loses no match.
     """
 
     def __init__(self, fingerprints: np.ndarray, radius: int):
         self._fingerprints, self._radius = fingerprints, radius
-        self._tables = []
-        for block, values in enumerate(_blocks(fingerprints)):
-            # The remainder of the radius can only spoil so many blocks by one more bit.
-            flips = _flip_masks((radius - block) // _BLOCKS)
-            keys = (values[:, None] ^ flips).ravel()
-            entries = (np.argsort(keys, kind="stable") // max(len(flips), 1)).astype(np.int32)
-            counts = np.bincount(keys, minlength=2**_BLOCK_BITS)
-            self._tables.append((counts > 0, bounds_of(counts).astype(np.int32), entries))
+        self._nearest = [_nearest_distances(values) for values in _blocks(fingerprints)]
+        # The remainder of the radius can only spoil so many blocks by one more bit.
+        keys = np.hstack(
+            [
+                own[:, None] ^ _flip_masks((radius - block) // _BLOCKS)
+                for block, own in enumerate(_blocks(fingerprints) + _BLOCK_STARTS)
+            ]
+        )
+        self._entries = (np.argsort(keys, axis=None) // keys.shape[1]).astype(np.int32)
+        counts = np.bincount(keys.ravel(), minlength=_BLOCKS << _BLOCK_BITS)
+        self._filled, self._bounds = counts > 0, bounds_of(counts).astype(np.int32)
 
     def search(self, queries: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Arrays of query indexes, stored indexes and distances. A pair may come more than once."""
-        for (filled, bounds, entries), keys in zip(self._tables, _blocks(queries)):
-            asking = np.flatnonzero(filled.take(keys))
-            keys = keys[asking].astype(np.intp)
-            starts, counts = bounds[keys], bounds[keys + 1] - bounds[keys]
-            for part in portions(bounds_of(counts), _CANDIDATES_AT_ONCE):
-                asked = np.repeat(asking[part], counts[part])
-                stored = entries[ranges(starts[part], counts[part])]
-                distances = np.bitwise_count(queries[asked] ^ self._fingerprints[stored])
-                if (near := distances <= self._radius).any():
-                    yield asked[near], stored[near], distances[near]
+        least = sum(map(np.take, self._nearest, _blocks(queries)))
+        hopeful = np.flatnonzero(least <= self._radius)
+        keys = (_blocks(queries[hopeful]) + _BLOCK_STARTS).T.ravel()
+        hits = np.flatnonzero(self._filled[keys])
+        asking, starts = hopeful[hits // _BLOCKS], self._bounds[keys[hits]]
+        counts = self._bounds[keys[hits] + 1] - starts
+        for part in portions(bounds_of(counts), _CANDIDATES_AT_ONCE):
+            asked = np.repeat(asking[part], counts[part])
+            stored = self._entries[ranges(starts[part], counts[part])]
+            distances = np.bitwise_count(queries[asked] ^ self._fingerprints[stored])
+            if (near := distances <= self._radius).any():
+                yield asked[near], stored[near], distances[near]
 
 
 def _blocks(fingerprints: np.ndarray) -> np.ndarray:
     return fingerprints.view(np.uint16).reshape(-1, _BLOCKS).T
 
 
+def _nearest_distances(values: np.ndarray) -> np.ndarray:
+    """For every value of a block, the fewest bits in which it differs from one of these."""
+    by_bytes = np.full((256, 256), _BLOCK_BITS, np.uint8)
+    by_bytes.flat[values] = 0
+    for _ in range(by_bytes.ndim):
+        for bit in range(8):
+            by_bytes = np.minimum(by_bytes, by_bytes[np.arange(256) ^ (1 << bit)] + 1)
+        by_bytes = by_bytes.T.copy()
+    return by_bytes.ravel()
+
+
 def _flip_masks(most_bits: int) -> np.ndarray:
     chosen = (bits for n in range(most_bits + 1) for bits in combinations(range(_BLOCK_BITS), n))
     return np.array([sum(1 << bit for bit in bits) for bits in chosen], np.uint16)

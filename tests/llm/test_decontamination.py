@@ -28,6 +28,29 @@ def test_sliding_fingerprints_are_bitwise_majorities(size):
     assert SlidingSimHash(features, size).windows(size).tolist() == expected
 
 
+def test_unanimous_votes_win_in_every_window_however_the_balances_wrap():
+    feature = 0x0123456789ABCDEF
+    sliding = SlidingSimHash(np.full(300, feature, np.uint64), 64)
+    for size in range(1, 65):
+        assert sliding.windows(size).tolist() == [feature] * (301 - size)
+
+
+@pytest.mark.parametrize("count", [0, 1, 4])
+def test_fewer_features_than_a_window_give_no_fingerprint_and_no_match(count):
+    prints = SlidingSimHash(np.ones(count, np.uint64), 5).windows(5)
+    assert prints.tolist() == []
+    assert list(HammingIndex(np.ones(1, np.uint64), 3).search(prints)) == []
+
+
+@pytest.mark.parametrize("spread", [(11, 0, 0, 0), (0, 0, 0, 11), (3, 3, 3, 2), (2, 3, 3, 3)])
+def test_the_radius_is_exact_however_it_spreads_over_the_blocks(spread):
+    stored = np.array([0xFEDCBA9876543210], np.uint64)
+    on_edge = sum((2**bits - 1) << (16 * block + 1) for block, bits in enumerate(spread))
+    probes = stored ^ np.array([on_edge | 1, on_edge], np.uint64)
+    results = HammingIndex(stored, 11).search(probes)
+    assert {match for columns in results for match in zip(*columns)} == {(1, 0, 11)}
+
+
 @pytest.mark.parametrize("radius", [0, 2, 3, 4, 7, 9, 11])
 def test_the_index_finds_all_within_the_radius(radius):
     chance = np.random.default_rng(radius)
