@@ -3,7 +3,7 @@
 Tokens and pairs of tokens are hashed into a fixed number of buckets. Counting them gives one
 multinomial for the trusted documents and one for the raw corpus, and a document's score is the
 mean log ratio of its features (Xie et al., "Data Selection for Language Models via Importance
-Resampling", 2023). Fitting shuffles only bucket counts, and scoring shuffles nothing.
+Resampling", 2023). Fitting shuffles the texts once to merge copies, and scoring shuffles nothing.
 """
 
 import math
@@ -20,8 +20,8 @@ from shopmill.operators.columns import array_constant, let, with_costly_column
 BUCKETS = 2**16
 MAX_TRUSTED = 1_000_000
 PRIOR_COUNT = 20
-# In nats per feature. Zero is a text that is as likely under either model; good text scores a
-# little lower if the corpus holds many untrusted copies of it.
+# In nats per feature. Zero is a text that is as likely under either model; good text scores
+# lower if the corpus holds many untrusted near copies of it.
 MIN_SCORE = -0.3
 
 MIN_WORDS = 50
@@ -52,7 +52,8 @@ def fit_log_ratios(
 ) -> list[int]:
     """For each bucket, the log of its probability in trusted text over that in all text.
 
-    The raw model counts every document. The target model counts those whose `doc_id` is in
+    Both models count a text once however often it occurs, so that copies do not weigh against
+    themselves. The raw model counts every text. The target model counts those with a `doc_id` in
     `trusted`, of which at most `max_trusted` are drawn by hash and broadcast. The raw counts are
     scaled to the target's size and both get `prior_count` more in each bucket, so a feature that
     is too rare to judge weighs next to nothing. Without trusted text all ratios are zero.
@@ -61,7 +62,8 @@ def fit_log_ratios(
     marked = docs.select("doc_id", "text").join(
         F.broadcast(sample.withColumn("trusted", F.lit(True))), "doc_id", "left"
     )
-    listed = marked.select("trusted", _tokens().alias("tokens"))
+    texts = marked.groupBy("text").agg(F.max("trusted").alias("trusted"))
+    listed = texts.select("trusted", _tokens().alias("tokens"))
     # The outer form keeps the optimizer from tokenising once more to filter out empty texts.
     tokens = listed.select("*", F.posexplode_outer("tokens").alias("place", "token"))
     both = F.array(*_features(F.col("token"), F.get("tokens", F.col("place") + 1), buckets))

@@ -3,7 +3,7 @@ from collections import Counter
 import pytest
 
 import corpus_pipeline
-from shopmill.llm.corpus import SCHEMAS
+from shopmill.llm.corpus import SCHEMAS, read_corpus
 from shopmill.sources.scratch import materialise
 from tests.llm.support import documents, edited, odd_rows, prose, with_clashing_columns, words_of
 from tests.support.compare import assert_rows, rows_of
@@ -52,6 +52,19 @@ def test_each_stage_does_its_part(spark, tmp_path):
     assert_rows(corpus_pipeline.run(spark, folder), rows_of(sharded))
 
 
+def test_a_third_of_the_rows_as_clean_copies_is_kept_and_leaves_one(spark, sample_dir):
+    docs = read_corpus(spark, sample_dir)
+    clean = corpus_pipeline.filter_quality(spark, docs, sample_dir).where("n_chars < 2000")
+    unlabelled = clean.join(read_corpus(spark, sample_dir, "labels"), "doc_id", "left_anti")
+    text = unlabelled.orderBy("doc_id").first()["text"]
+    copied = docs.union(documents(spark, [(-1 - n, text) for n in range(docs.count() // 2)]))
+
+    kept = materialise(corpus_pipeline.filter_quality(spark, copied, sample_dir))
+    assert kept.where(kept.text == text).count() == copied.where(copied.text == text).count()
+    left = corpus_pipeline.drop_near_duplicates(spark, kept, sample_dir)
+    assert left.where(left.text == text).count() == 1
+
+
 @pytest.mark.parametrize("rows", [[], odd_rows()])
 def test_every_stage_takes_odd_and_empty_tables(spark, tmp_path, rows):
     docs = with_clashing_columns(documents(spark, rows))

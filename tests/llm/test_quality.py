@@ -76,6 +76,15 @@ def test_filter_leaves_every_column_as_it_was(spark):
     assert kept.columns == docs.columns
 
 
+@pytest.mark.parametrize("first_trusted", [0, -50])
+def test_copies_change_neither_model(spark, first_trusted):
+    rows = [(number, prose(number, 200)) for number in range(40)]
+    copies = [(-number, rows[0][1]) for number in range(1, 51)]
+    trusted = spark.range(first_trusted, 20).toDF("doc_id")
+    alone = quality.fit_log_ratios(documents(spark, rows), trusted, buckets=256)
+    assert quality.fit_log_ratios(documents(spark, copies + rows), trusted, buckets=256) == alone
+
+
 def test_only_undisputed_labels_are_trusted(spark):
     labels = [(1, 1, 0), (1, 1, 0), (2, 1, 1), (3, 1, 0), (3, 0, 0), (4, None, 0), (5, 1, None)]
     table = spark.createDataFrame(labels, "doc_id long, quality int, toxic int")
