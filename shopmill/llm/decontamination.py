@@ -2,10 +2,10 @@
 
 A window as long as the item slides over every word of every document. Its SimHash, over pairs of
 words, is looked up in a multi-index of the items' fingerprints, which returns all within a Hamming
-radius. Each such candidate is verified by the exact weighted Jaccard similarity of the shingles of
-item and window. An item's shingle weighs less the more items have it, so a template that they share
-proves little. A verbatim copy is always found, whatever its case, spacing and punctuation; an
-edited one is found if its fingerprint stays within the radius.
+radius. Each such candidate is verified by weighted containment: the exact share of the item's
+shingles that the window has. A shingle weighs less the more items have it, so a template that they
+share proves little. A verbatim copy is always found, whatever its case, spacing and punctuation; an
+edited or partial one is found if enough shingles are left and its fingerprint is within the radius.
 
 Items whose lengths differ by less than an eighth share a window size, and all their windows of that
 size are indexed. The passes over a text thus grow with the logarithm of the longest item.
@@ -197,7 +197,7 @@ class _ItemIndex:
             _shingles(words, len(self._words[item]), self._matching.shingle_words)
             for words in (self._words[item], window)
         )
-        return weight(own & other) / weight(own | other)
+        return weight(own & other) / weight(own)
 
 
 def _shingles(words: np.ndarray, item_words: int, shingle_words: int) -> Counter:

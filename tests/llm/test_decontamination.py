@@ -101,6 +101,24 @@ def test_most_edited_copies_are_found(spark):
     assert sum(map(len, found.values())) >= 0.97 * len(items)
 
 
+def test_a_changed_word_costs_a_short_item_only_its_own_shingles(spark):
+    items = [(n, prose(f"item {n}", 24 + n % 15)) for n in range(150)]
+    # The edits are made up for the test.
+    changed = [(n, " ".join([*text.split()[:12], "x", *text.split()[13:]])) for n, text in items]
+    rows = [(n, f"{prose(n, 30)} {text} {prose(-n, 30)}") for n, text in changed]
+    leaks = [leak for own in leaks_by_id(spark, rows, items).values() for leak in own]
+    assert len(leaks) >= 0.85 * len(items)
+    assert all(0.75 <= score <= (size - 9) / (size - 4) for _, _, size, score in leaks)
+
+
+def test_the_words_around_a_partial_item_do_not_count_against_it(spark):
+    items = [(n, prose(f"item {n}", 54)) for n in range(100)]
+    rows = [(n, f"{prose(n, 30)} {prose(f'item {n}', 46)} {prose(-n, 30)}") for n, _ in items]
+    scores = [leak[-1] for own in leaks_by_id(spark, rows, items).values() for leak in own]
+    assert len(scores) >= 0.7 * len(items)
+    assert max(scores) == 42 / 50
+
+
 def test_a_template_that_all_items_share_proves_nothing(spark):
     template = prose("template", 80)
     items = [(n, f"{template} {prose(n, 8)}") for n in range(200)]
