@@ -15,18 +15,22 @@ import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow.parquet as pq
+from pyarrow import fs
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.llm.arrays import end_to_end, portions, shingle_hashes, word_hashes
 from shopmill.llm.expressions import unused_name
 from shopmill.llm.simhash import HammingIndex, SlidingSimHash
 from shopmill.operators.joins import lookup
-from shopmill.sources.scratch import Workspace
+from shopmill.sources.filesystem import task_uri
+from shopmill.sources.scratch import Workspace, scratch_folder
 
 _LEAKS_TYPE = "array<struct<item_id long, first_word long, n_words long, similarity double>>"
 _LEAKS = pa.list_(
@@ -46,13 +50,14 @@ _FEATURE_WORDS = 2
 _SIZE_BITS = 4
 _BYTES_AT_ONCE = 512 * 1024
 _WINDOWS_AT_ONCE = 16_384
+_ITEMS_AT_ONCE = 256
 
 _Item = tuple[int | None, str, dict[int, int]]
 
 
 @dataclass(frozen=True)
 class Matching:
-    """What counts as a leak, and how many bytes of the benchmark are broadcast at a time."""
+    """What counts as a leak, and how many bytes of the benchmark a task indexes at a time."""
 
     radius: int = 11
     shingle_words: int = 5
@@ -68,27 +73,26 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Match
     shingle. Repeated rows and null ids, in either table, are treated like any other, and other
     columns are ignored.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    return _with_leaks(texts, "leaks", benchmark, matching).drop("text")
+    return docs.select(F.col("doc_id").cast("long"), _leaks_of(benchmark, matching).alias("leaks"))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """The rows in which `find_leaks` finds nothing, with all their columns unchanged."""
     leaks = unused_name(docs, "leaks")
-    return _with_leaks(docs, leaks, benchmark, matching).where(F.size(leaks) == 0).drop(leaks)
+    marked = docs.withColumn(leaks, _leaks_of(benchmark, matching))
+    return marked.where(F.size(leaks) == 0).drop(leaks)
 
 
-def _with_leaks(docs: DataFrame, name: str, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """One pass without a shuffle for each block, so that a task holds one block's index."""
-    passes = Workspace(docs.sparkSession)
-    marked = docs.withColumn(name, F.array().cast(_LEAKS_TYPE))
-    with Workspace(docs.sparkSession) as workspace:
+def _stored_items(benchmark: DataFrame, matching: Matching) -> str:
+    """Write the weighted items to shared storage from short to long, and give the folder's URI."""
+    spark = benchmark.sparkSession
+    location = f"{scratch_folder(spark)}/items"
+    with Workspace(spark) as workspace:
         items = workspace.store(_weighted_items(benchmark, matching.shingle_words))
-        for number, block in enumerate(_blocks(items, matching.block_bytes)):
-            so_far = passes.supersede(marked) if number else marked
-            leaks = _leaks_of(docs.sparkSession, block, matching)
-            marked = so_far.withColumn(name, F.sort_array(F.concat(name, leaks)))
-    return marked
+        (size,) = items.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()
+        files = size // matching.block_bytes + 1
+        items.orderBy(F.length("text"), "text").coalesce(files).write.parquet(location)
+    return task_uri(spark, location)
 
 
 def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
@@ -108,30 +112,52 @@ def _weighted_items(benchmark: DataFrame, shingle_words: int) -> DataFrame:
     return items.join(shared.groupBy("digest").agg(holders), "digest", "left").drop("digest")
 
 
-def _blocks(items: DataFrame, block_bytes: int) -> Iterator[list[_Item]]:
-    """The items from short to long, fetched a partition at a time and cut into bounded blocks."""
+def _read_items(folder_uri: str) -> Iterator[_Item]:
+    file_system, folder = fs.FileSystem.from_uri(folder_uri)
+    files = file_system.get_file_info(fs.FileSelector(folder))
+    for path in sorted(file.path for file in files if file.extension == "parquet"):
+        with pq.ParquetFile(path, filesystem=file_system) as file:
+            for batch in file.iter_batches(_ITEMS_AT_ONCE, use_threads=False):
+                for item in batch.to_pylist():
+                    yield item["item_id"], item["text"], dict(item["holders"] or ())
+
+
+def _blocks(folder_uri: str, block_bytes: int) -> Iterator[list[_Item]]:
+    """The stored items, cut into bounded blocks."""
     block, size = [], 0
-    for item_id, text, holders in items.orderBy(F.length("text")).toLocalIterator():
+    for item_id, text, holders in _read_items(folder_uri):
         size += len(text.encode())
         if block and size > block_bytes:
             yield block
             block, size = [], len(text.encode())
-        block.append((item_id, text, holders or {}))
+        block.append((item_id, text, holders))
     if block:
         yield block
 
 
-def _leaks_of(spark: SparkSession, items: list[_Item], matching: Matching) -> Column:
-    shared = spark.sparkContext.broadcast(items)
+def _leaks_of(benchmark: DataFrame, matching: Matching) -> Column:
+    """One pass without a shuffle, in which each batch of texts meets the blocks in turn."""
+    folder_uri = _stored_items(benchmark, matching)
+
+    def indexes() -> Iterator[_ItemIndex]:
+        return (_ItemIndex(block, matching) for block in _blocks(folder_uri, matching.block_bytes))
 
     def search(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        index = _ItemIndex(shared.value, matching)
+        # A lone block is indexed once for all batches; several might not fit in memory together.
+        several = any(islice(_blocks(folder_uri, matching.block_bytes), 1, 2))
+        lone = [] if several else list(indexes())
         for texts in batches:
-            parts = portions(end_to_end(texts)[1], _BYTES_AT_ONCE)
-            yield pa.array([leaks for part in parts for leaks in index.leaks(texts[part])], _LEAKS)
+            parts = list(portions(end_to_end(texts)[1], _BYTES_AT_ONCE))
+            found = [[] for _ in range(len(texts))]
+            for index in indexes() if several else lone:
+                for part in parts:
+                    for own, leaks in zip(found[part], index.leaks(texts[part])):
+                        own.extend(leaks)
+            yield pa.array(found, _LEAKS)
 
     # Marked as non-deterministic only so that a filter on the result does not run it twice.
-    return F.arrow_udf(search, _LEAKS_TYPE).asNondeterministic()(F.make_valid_utf8("text"))
+    searched = F.arrow_udf(search, _LEAKS_TYPE).asNondeterministic()
+    return F.sort_array(searched(F.make_valid_utf8("text")))
 
 
 class _ItemIndex:

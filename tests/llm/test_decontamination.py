@@ -93,6 +93,18 @@ def test_items_of_any_length_are_found_anywhere(spark, block_bytes):
     assert leaks_by_id(spark, rows, items, Matching(block_bytes=block_bytes)) == expected
 
 
+def test_many_blocks_take_one_pass_and_no_item_is_collected(spark, tmp_path, monkeypatch):
+    items = [(n, prose(f"item {n}", 20 + n)) for n in range(6)]
+    rows = [(1, " ".join(text for _, text in items)), (2, prose("clean", 80))]
+    documents(spark, rows).write.parquet(f"{tmp_path}/documents")
+    docs = spark.read.parquet(f"{tmp_path}/documents")
+    monkeypatch.setattr(type(docs), "toLocalIterator", lambda _: pytest.fail("Items collected."))
+    found = find_leaks(docs, benchmark(spark, items), Matching(block_bytes=1))
+    assert set(found.inputFiles()) == set(docs.inputFiles())
+    held = {row["doc_id"]: [leak["item_id"] for leak in row["leaks"]] for row in rows_of(found)}
+    assert held == {1: list(range(6)), 2: []}
+
+
 def test_most_edited_copies_are_found(spark):
     items = [(n, prose(f"item {n}", 45 + n % 60)) for n in range(300)]
     rows = [(n, f"{prose(n, 30)} {edited(text, n, 1)} {prose(-n, 30)}") for n, text in items]
