@@ -1,9 +1,10 @@
 """Which unseen products to offer each account, from how accounts move between products.
 
-Every step of every account from one product to another links the two. An unseen product's score is
-its strongest link to any product of the account, or its popularity if that counts for more. No
-link is discarded, yet the best offers are found exactly without scoring them all: each product's
-links are ranked, and a list is read past its head only if its next link beats the offers so far.
+Every account links the products that it has met, by half as much for each further step that parts
+them where they are nearest. An unseen product's score is its strongest link to any product of the
+account, or its popularity if that counts for more. The best offers are found exactly without
+scoring all links: each product's links are ranked, and a list is read past its head only if its
+next link beats the offers so far.
 """
 
 import math
@@ -27,6 +28,8 @@ from shopmill.sources.scratch import Workspace, materialise
 POPULARITY_WEIGHT = 0.15
 
 _USER_PRODUCT = ["user_key", "product_key"]
+# Beyond this many steps a weight is 2**-63 or less, which a double cannot add to that of one step.
+_REACH = 63
 
 
 def recommend_products(
@@ -56,7 +59,8 @@ def recommend_products(
         prior = F.col("audience") * popularity_weight / math.sqrt(accounts.count() or 1)
         popular = _unseen(lookup(places, popularity, ["place"], "inner"), history)
         popular = workspace.store(popular.select(*_USER_PRODUCT, "place", prior.alias("score")))
-        links = workspace.store(_ranked_links(earlier, popularity))
+        steps = workspace.store(_numbered_steps(earlier))
+        links = workspace.store(_ranked_links(steps, popularity))
         offers = materialise(_best_offers(history, accounts, links, popular, count, workspace))
 
         later = _unseen(interactions.where(~is_earlier), history)
@@ -66,26 +70,42 @@ def recommend_products(
         return Prediction(offers, _hit_rates(later, hit_rate=offers, popular_hit_rate=baseline))
 
 
-def _ranked_links(interactions: DataFrame, popularity: DataFrame) -> DataFrame:
-    """`(origin, rank, product_key, place, score)`. The work per account is linear in its steps."""
+def _numbered_steps(interactions: DataFrame) -> DataFrame:
     steps = with_history(
         interactions,
         ["user_key"],
         time_slot(F.col("time_stamp"), SLOT_WIDTH),
         ["time_stamp", "product_key"],
-        previous=Running(F.max, F.struct("time_stamp", "product_key")),
+        step=Running(F.sum, F.lit(1)),
     )
-    ends = F.array("previous.product_key", "product_key")
-    moves = steps.where("previous.product_key != product_key").select(
-        "user_key", F.explode(F.array(ends, F.reverse(ends))).alias("ends")
-    )
-    directed = moves.selectExpr("user_key", "ends[0] AS origin", "ends[1] AS product_key")
-    counted = directed.distinct().groupBy("origin", "product_key").count()
-    placed = lookup(counted, popularity.select("product_key", "place"), ["product_key"])
+    return steps.select(*_USER_PRODUCT, F.zeroifnull("step").alias("step"))
+
+
+def _link_weights(steps: DataFrame) -> DataFrame:
+    """`(origin, product_key, weight)`. The work per account is linear in its steps."""
+    stretch = F.floor(F.col("step") / _REACH)
+    starts = steps.withColumn("stretch", F.explode(F.array(stretch, stretch + 1)))
+    starts = starts.withColumnsRenamed({"product_key": "origin", "step": "start"})
+    pairs = starts.join(steps.withColumn("stretch", stretch), ["user_key", "stretch"])
+    apart, ends = F.col("step") - F.col("start"), ["origin", "product_key"]
+    moves = pairs.where(apart.between(1, _REACH)).where("origin != product_key")
+    own = moves.groupBy("user_key", F.least(*ends).alias("low"), F.greatest(*ends).alias("high"))
+    nearest = own.agg(F.min(apart).cast("int").alias("apart"))
+    # Whole numbers add up to the same in any order, so ties fall the same way in every run.
+    units = F.expr(f"shiftleft(1L, {_REACH} - apart)").cast("decimal(38, 0)")
+    weight = F.sum(units).cast("double") / 2.0 ** (_REACH - 1)
+    links = nearest.groupBy("low", "high").agg(weight.alias("weight"))
+    return links.selectExpr("stack(2, low, high, high, low) AS (origin, product_key)", "weight")
+
+
+def _ranked_links(steps: DataFrame, popularity: DataFrame) -> DataFrame:
+    """`(origin, rank, product_key, place, score)`."""
+    links = _link_weights(steps)
+    placed = lookup(links, popularity.select("product_key", "place"), ["product_key"])
     sized = lookup(placed, popularity.selectExpr("product_key AS origin", "audience"), ["origin"])
-    rank = F.row_number().over(Window.partitionBy("origin").orderBy(F.desc("count"), "place"))
     # A best seller says less about an account's taste than a niche product does.
-    score = F.col("count") / F.sqrt(F.col("audience") + 1)
+    score = F.col("weight") / F.sqrt(F.col("audience") + 1)
+    rank = F.row_number().over(Window.partitionBy("origin").orderBy(score.desc(), "place"))
     return sized.select("origin", rank.alias("rank"), "product_key", "place", score.alias("score"))
 
 

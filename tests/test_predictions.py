@@ -3,8 +3,8 @@
 import random
 from collections import Counter, defaultdict
 from datetime import timedelta
-from itertools import pairwise
-from math import sqrt
+from itertools import combinations
+from math import fsum, sqrt
 
 import pytest
 from pyspark.sql import functions as F
@@ -182,6 +182,17 @@ def test_orders_before_the_last_twelve_weeks_count_in_the_forecast(spark):
     assert old_shop.where("forecast_orders > 0").count() == 14
 
 
+def test_products_several_steps_apart_are_linked(spark):
+    views = [
+        event("view_product_detail", 2_000 * step, user_id_db=str(user), product_id=str(step))
+        for user, length in [(1, 9), (2, 1)]
+        for step in range(length)
+    ]
+    events = frame(spark, "shop_events", views)
+    offers = recommendations.recommend_products(events, TRAINING_CUTOFF, popularity_weight=0).rows
+    assert_rows(offers, [(2, step, step, 0.5 ** (step - 1) / sqrt(3)) for step in range(1, 9)])
+
+
 def test_offers_are_the_best_of_all_links(spark):
     chance = random.Random(1)
     # Most steps touch one of two hubs, and some accounts have seen most of what those lead to.
@@ -195,7 +206,12 @@ def test_offers_are_the_best_of_all_links(spark):
         for step, product in enumerate(walk)
     ]
     audiences = Counter(product for walk in walks for product in set(walk))
-    links = Counter(pair for walk in walks for pair in set(map(frozenset, pairwise(walk))))
+    weights = defaultdict(Counter)
+    for user, walk in enumerate(walks):
+        for (start, origin), (step, product) in combinations(enumerate(walk), 2):
+            by_user = weights[frozenset({origin, product})]
+            by_user[user] = max(by_user[user], 0.5 ** (step - start - 1))
+    links = Counter({pair: fsum(by_user.values()) for pair, by_user in weights.items()})
     expected = []
     for user, walk in enumerate(walks):
         scores = {
