@@ -58,7 +58,8 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
     Positions count code points, and the end is exclusive. Spans of different kinds may overlap.
 
-    - `assign`: six or more characters assigned to a password, secret, token or API key.
+    - `assign`: six or more characters assigned to a password, secret, token or API key. The
+      span is the whole assignment, from that name to the end of the value.
     - `access`: an access key id. `hex`: 24 or more lower-case hex digits.
     - `rsa_key`, `dsa_key`, `ec_key`, `pkcs8_key`, `encrypted_key`, `openssh_key`: a private key
       whose nested lengths all add up, in PEM armour, bare base64 or hex, or several of these.
@@ -80,7 +81,7 @@ def _scan(texts: pa.Array) -> pa.Array:
     for kind, (pattern, least) in _PATTERNS.items():
         for row, text in matching(pattern):
             matches = re.finditer(pattern, text, re.ASCII)
-            found[row] += [(kind, *match.span(1)) for match in matches if len(match[1]) >= least]
+            found[row] += [(kind, *match.span()) for match in matches if len(match[1]) >= least]
     for row, text in matching(_MAY_BE_ENCODED):
         found[row] += _confirmed(text, _MAX_LAYERS)
     return pa.array([sorted(spans, key=lambda span: span[1]) for spans in found], _SPANS)

@@ -19,7 +19,7 @@ ASSIGNMENT = (
 
 def plain_spans(text):
     text = text or ""
-    spans = [(*m.span(2), 0) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 6]
+    spans = [(*m.span(), 0) for m in re.finditer(ASSIGNMENT, text, re.I | re.A) if len(m[2]) >= 6]
     spans += [(*m.span(), 1) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20]
     spans += [(*m.span(), 2) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24]
     ordered = sorted(spans, key=lambda span: (span[0], span[2]))
@@ -134,6 +134,15 @@ def test_patterns_on_odd_and_random_texts(spark):
     assert spans_by_id(spark, []) == []
 
 
+def test_an_assignment_spans_its_name_and_is_judged_by_its_value(spark):
+    texts = ['é😀 API_Key" : "abcdef"', "password = abcde", f"token={'0a' * 12}"]
+    assert dict(spans_by_id(spark, enumerate(texts))) == {
+        0: [("assign", 3, 21)],
+        1: [],
+        2: [("assign", 0, 30), ("hex", 6, 30)],
+    }
+
+
 def test_sample_report(spark, sample_dir):
     expected = []
     for doc_id, text in stored_rows(sample_dir, "documents", "doc_id", "text"):
