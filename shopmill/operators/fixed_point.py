@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shopmill.functions.numbers import sum_or_zero
 from shopmill.operators.columns import array_constant, attach_scalar
 from shopmill.operators.joins import lookup
+from shopmill.operators.pieces import rows_per_piece
 from shopmill.sources.files import observed
 from shopmill.sources.scratch import Workspace, materialise
 
@@ -20,6 +21,8 @@ _STEPS_PER_PASS = 8
 _REMEMBERED_PASSES = 8
 # Passes are combined only if that promises to shrink the change by this factor.
 _WORTH_COMBINING = 5
+# Once only this share of the nodes still moves, they are solved apart from the others.
+_FEW_NODES = 0.05
 
 
 def page_rank(edges: DataFrame, damping: float, tolerance: float = 1e-6) -> DataFrame:
@@ -42,7 +45,8 @@ def page_rank(edges: DataFrame, damping: float, tolerance: float = 1e-6) -> Data
     # At the fixed point as much leaks out as is added. Restoring that balance before each pass
     # removes the slowest part of the error, and with it about three steps in four.
     leak = F.col("value") * F.when(F.col("weight_out") > 0, 1 - damping).otherwise(1.0)
-    values = _iterate(nodes, shares, tolerance, rescale=F.sum("base") / F.sum(leak))
+    start = nodes.withColumn("value", F.col("base"))
+    values = _iterate(start, shares, tolerance, rescale=F.sum("base") / F.sum(leak))
     scaled = attach_scalar(values, values.agg(F.sum("value").alias("total")))
     return scaled.selectExpr("node", "weight_in", "weight_out", "value / total AS score")
 
@@ -68,9 +72,10 @@ def solve_fixed_point(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-
     value, change = F.col("values")[0], changes[0]
     with Workspace(nodes.sparkSession) as workspace:
         links = workspace.store(divided.drop("stays"))
+        from_node = _from_node(links)
         for number in range(1, MAX_STEPS // _STEPS_PER_PASS):
             state, observation = observed(
-                _remembered_pass(links, state, shares),
+                _remembered_pass(links, from_node, state, shares),
                 change=F.max(F.abs(change)),
                 largest=F.max(value),
                 products=F.array(*(F.sum(change * earlier) for earlier in changes)),
@@ -84,11 +89,13 @@ def solve_fixed_point(nodes: DataFrame, edges: DataFrame, tolerance: float = 1e-
     raise ArithmeticError(f"No fixed point within {MAX_STEPS} steps.")
 
 
-def _remembered_pass(links: DataFrame, state: DataFrame, shares: list[float]) -> DataFrame:
+def _remembered_pass(
+    links: DataFrame, from_node: Column, state: DataFrame, shares: list[float]
+) -> DataFrame:
     """Go on from a combination of earlier `values`; put the result and its change before those."""
     terms = F.zip_with("values", array_constant(shares, "double"), lambda a, b: F.zeroifnull(a * b))
     start = state.withColumn("start", F.aggregate(terms, F.lit(0.0), lambda a, b: a + b))
-    stepped = _one_pass(links, start.select("node", F.col("start").alias("value")))
+    stepped = _one_pass(links, from_node, start.selectExpr("node", "start AS value"))
     latest = {"values": F.col("value"), "changes": F.col("value") - F.col("start")}
     kept = (
         F.slice(F.array_prepend(name, value), 1, _REMEMBERED_PASSES).alias(name)
@@ -108,34 +115,73 @@ def _cancelling_shares(products: np.ndarray) -> list[float]:
 
 
 def _iterate(nodes: DataFrame, edges: DataFrame, tolerance: float, rescale: Column) -> DataFrame:
-    """Add each node's `value`. `rescale` is an aggregate to multiply by between passes."""
-    change = F.max(F.try_divide(F.abs(F.col("value") - F.col("earlier")), "value"))
-    passes, state = Workspace(nodes.sparkSession), nodes.withColumn("value", F.col("base"))
+    """Settle each node's `value`. `rescale` is an aggregate to multiply by between passes.
+
+    A large graph nearly always has a few small, closed cycles, which need over twice the passes of
+    the rest. They take those alone; only a pass over all nodes can end the iteration.
+    """
+    moved = F.abs(F.col("value") - F.col("earlier")) > tolerance * F.col("value")
+    counts = {"nodes": F.count("*"), "moved": F.count_if(moved)}
+    passes, state, details = Workspace(nodes.sparkSession), nodes, nodes.drop("value").columns
     (factor,) = state.agg(rescale).first()
     with Workspace(nodes.sparkSession) as workspace:
         links = workspace.store(_links(nodes, edges))
+        from_node = _from_node(links)
         for _ in range(MAX_STEPS // _STEPS_PER_PASS):
-            start = state.select(*nodes.columns, (F.col("value") * factor).alias("earlier"))
-            stepped = _one_pass(links, start.select("node", F.col("earlier").alias("value")))
-            compared = start.join(stepped, "node")
-            state, observation = observed(compared, change=change, factor=rescale)
-            state = passes.supersede(state)
-            if (observation.get["change"] or 0.0) <= tolerance:
+            start = state.select(*details, (F.col("value") * factor).alias("earlier"))
+            stepped = _one_pass(links, from_node, start.selectExpr("node", "earlier AS value"))
+            state, observation = observed(start.join(stepped, "node"), factor=rescale, **counts)
+            state, measured = passes.supersede(state), observation.get
+            if not measured["moved"]:
                 return state
-            factor = observation.get["factor"]
+            factor = measured["factor"]
+            if measured["moved"] <= _FEW_NODES * measured["nodes"]:
+                solved = _solve_apart(state.withColumn("moved", moved), links, tolerance)
+                merged = state.join(solved, "node", "left")
+                value = F.coalesce("solved", "value").alias("value")
+                state = passes.supersede(merged.select(*details, value))
+                (factor,) = state.agg(rescale).first()
     raise ArithmeticError(f"No fixed point within {MAX_STEPS} steps.")
 
 
+def _solve_apart(state: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
+    """The `solved` value of each node that `moved`, if all other nodes keep their `value`."""
+    receivers = state.where("moved").selectExpr("node AS target")
+    senders = state.selectExpr("node AS source", "value", "moved")
+    with Workspace(state.sparkSession) as workspace:
+        incoming = lookup(links, workspace.store(receivers), ["target"], "left_semi")
+        incoming = workspace.store(lookup(incoming, senders, ["source"], "inner"))
+        nodes = incoming.groupBy(F.col("target").alias("node")).agg(
+            F.expr("sum(base + if(moved, 0, weight * value)) AS base"),
+            F.expr("max(value) FILTER (WHERE source = target) AS value"),
+        )
+        edges = incoming.where("moved AND weight > 0")
+        solved = _iterate(workspace.store(nodes), edges, tolerance, rescale=F.lit(1.0))
+    return solved.selectExpr("node", "value AS solved")
+
+
 def _links(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """The edges, and a weightless loop that brings each node its base."""
     loops = nodes.selectExpr("node AS source", "node AS target", "0D AS weight", "base")
     return loops.union(edges.selectExpr("source", "target", "weight", "0D"))
 
 
-def _one_pass(links: DataFrame, values: DataFrame) -> DataFrame:
-    # Null-safe for the reason given in `lookup`: the edges of a hub can then be split.
-    from_node = F.equal_null("source", "node")
+def _from_node(links: DataFrame) -> Column:
+    """The condition that joins each link to the value of its source.
+
+    With `=`, values are joined where they were added up, so a step takes one shuffle. Comparing
+    null-safely takes a second one, but lets the links of a hub be split, as `lookup` explains.
+    """
+    degrees = links.groupBy("source").count()
+    hubs = degrees.where(F.col("count") > rows_per_piece(links.sparkSession))
+    return F.col("source") == F.col("node") if hubs.isEmpty() else F.equal_null("source", "node")
+
+
+def _one_pass(links: DataFrame, from_node: Column, values: DataFrame) -> DataFrame:
+    # Spark would infer this filter for some steps only, and shuffle the links again for those.
+    links = links.where("source IS NOT NULL AND target IS NOT NULL")
     target, received = F.col("target").alias("node"), F.expr("sum(base + weight * value) AS value")
     for _ in range(_STEPS_PER_PASS):
-        values = links.join(values, from_node).groupBy(target).agg(received)
+        # Hashing the values spares every step a sort of all links, or a broadcast.
+        values = links.join(values.hint("shuffle_hash"), from_node).groupBy(target).agg(received)
     return values

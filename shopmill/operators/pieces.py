@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.operators.joins import lookup
@@ -15,6 +15,11 @@ PIECE_ROWS = 5_000_000
 _BYTES_PER_ROW = 16
 
 
+def rows_per_piece(spark: SparkSession) -> int:
+    """About how many rows of one group a single task may be left with."""
+    return int(spark.conf.get(PIECE_ROWS_SETTING, str(PIECE_ROWS)))
+
+
 def with_piece(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
@@ -24,7 +29,7 @@ def with_piece(
     cuts are divided at them. All other groups are the single piece 0. Looking for cuts costs one
     more read of the rows, which is skipped if there are too few of them to matter.
     """
-    piece_rows = int(rows.sparkSession.conf.get(PIECE_ROWS_SETTING, str(PIECE_ROWS)))
+    piece_rows = rows_per_piece(rows.sparkSession)
     undivided = rows.withColumn(name, F.lit(0))
     if _estimated_bytes(rows) < piece_rows * _BYTES_PER_ROW:
         return undivided

@@ -50,16 +50,23 @@ def with_session_history(
     keys: Sequence[str],
     order: Sequence[str],
     gap: timedelta,
+    activity: DataFrame | None = None,
     **measures: Running,
 ) -> DataFrame:
     """Add `session_start`, and each measure over the strictly earlier rows of the same session.
 
     The first column of `order` is the time. A pause of more than `gap` starts a new session.
+    Rows of `activity` open and prolong sessions too, but are neither measured nor returned. They
+    may repeat each other or `rows`, and only their first and last time in each slot are shuffled.
     """
     time = order[0]
     marked = _marked(rows, keys, time_slot(F.col(time), gap), order, measures)
     spans = marked.groupBy(*keys, *_SLOT).agg(*_span_bounds(time), *_totals(measures))
-    carried = _carried(with_session_start(spans, keys, gap), [*keys, "session_start"], measures)
+    if activity is not None:
+        further = activity_spans(activity, keys, time, gap)
+        spans = spans.unionByName(further, allowMissingColumns=True)
+    own_spans = with_session_start(spans, keys, gap).where(F.isnotnull("_piece"))
+    carried = _carried(own_spans, [*keys, "session_start"], measures)
     measures = {**measures, "session_start": Running(F.max, F.col("session_start"))}
     return _resumed(marked, carried.drop("span_start", "span_end"), keys, order, measures)
 

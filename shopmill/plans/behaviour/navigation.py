@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shopmill.event_types import PAID_ORDER, PRODUCT_VIEW
-from shopmill.functions.numbers import as_integer
 from shopmill.operators.fixed_point import page_rank, solve_fixed_point
 from shopmill.operators.joins import lookup
 from shopmill.operators.timeline import Running
 from shopmill.plans.behaviour.sessions import along_sessions, latest, session_events
+from shopmill.plans.behaviour.visits import product_actions
 from shopmill.sources.scratch import materialise
 
 DAMPING = 0.85
@@ -16,9 +16,9 @@ DAMPING = 0.85
 
 def product_moves(events: DataFrame) -> DataFrame:
     """How many `moves` sessions made from a `source` product's page to a different `target`'s."""
-    viewed = F.when(F.col("collection") == PRODUCT_VIEW, as_integer("product_id")).alias("target")
-    steps = along_sessions(session_events(events, viewed), previous=latest("target"))
-    moves = steps.select(F.col("previous.value").alias("source"), "target")
+    views = session_events(product_actions(events, PRODUCT_VIEW), "product_key")
+    steps = along_sessions(views, log=events, previous=latest("product_key"))
+    moves = steps.selectExpr("previous.value AS source", "product_key AS target")
     moves = moves.where("source != target")
     return moves.groupBy("source", "target").agg(F.count("*").alias("moves"))
 

@@ -61,9 +61,17 @@ def visitor_sessions(events: DataFrame) -> DataFrame:
     )
 
 
-def along_sessions(distinct_events: DataFrame, **measures: Running) -> DataFrame:
-    """Give each event its `session_start` and the measures over its session's earlier events."""
-    return with_session_history(distinct_events, ["ip"], EVENT_ORDER, SESSION_GAP, **measures)
+def along_sessions(
+    distinct_events: DataFrame, log: DataFrame | None = None, **measures: Running
+) -> DataFrame:
+    """Give each event its `session_start` and the measures over its session's earlier events.
+
+    If the events were picked from a `log`, pass that too: the sessions are then those of the log.
+    """
+    activity = None if log is None else visitor_events(log)
+    return with_session_history(
+        distinct_events, ["ip"], EVENT_ORDER, SESSION_GAP, activity, **measures
+    )
 
 
 def latest(column: str) -> Running:

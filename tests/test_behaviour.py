@@ -9,7 +9,7 @@ import numpy as np
 
 from shopmill.event_types import RECOMMENDATION_CLICKED
 from shopmill.operators.pieces import PIECE_ROWS_SETTING
-from shopmill.plans.behaviour import conversion, queries, sessions, sql, traffic
+from shopmill.plans.behaviour import conversion, navigation, queries, sessions, sql, traffic
 from shopmill.plans.customers.queries import user_email_history
 from shopmill.plans.customers.sql import EMAIL_HISTORY
 from shopmill.session import session_settings
@@ -105,6 +105,15 @@ def test_exactly_thirty_minutes_continue_a_session(spark):
     assert_rows(found.select("event_count"), [(2,), (1,)])
 
 
+def test_any_event_keeps_the_session_between_two_views_going(spark):
+    views = [(0, "1"), (HOUR, "2"), (1.5 * HOUR, "ring"), (2 * HOUR, "3"), (3 * HOUR + TICK, "4")]
+    events = [event("view_product_detail", seconds, product_id=key) for seconds, key in views]
+    events += [event(None, 0.5 * HOUR), event("search", 2.5 * HOUR)]
+    events += [event("search", 2.75 * HOUR, ip="192.0.2.2")]
+    moves = navigation.product_moves(frame(spark, "shop_events", events * 2))
+    assert_rows(moves, [(1, 2, 1), (2, 3, 1)])
+
+
 def test_exactly_a_day_is_not_abandoned_and_exactly_a_week_is_credited(spark):
     events = [event("checkout_success", 0, cart=[(1, 1, "1", "$")])]
     for name, seconds in [("early", -TICK), ("just", 0)]:

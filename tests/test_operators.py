@@ -139,6 +139,27 @@ def test_page_rank_of_a_cycle_beside_a_dead_end(table):
     assert [row.score for row in ranks.orderBy("node").collect()] == pytest.approx(exact, rel=1e-7)
 
 
+def test_a_closed_cycle_takes_its_further_passes_alone(spark, monkeypatch):
+    size = 20_000
+    tangle = spark.range(8 * size).selectExpr(f"id % {size}", f"pmod(xxhash64(id), {size})")
+    cycle = spark.range(3).selectExpr(f"{size} + id", f"{size} + 1 - id % 2")
+    edges = tangle.union(cycle).toDF("source", "target").withColumn("weight", F.lit(1))
+    source, target, _ = (column.to_numpy() for column in edges.toArrow().columns)
+    exact = np.ones(size + 3)
+    for _ in range(300):
+        exact = 1 + np.bincount(target, (0.85 * exact / np.bincount(source))[source], size + 3)
+    one_pass, links_read = fixed_point._one_pass, []
+
+    def counted_pass(links, *others):
+        links_read.append(links.count())
+        return one_pass(links, *others)
+
+    monkeypatch.setattr(fixed_point, "_one_pass", counted_pass)
+    ranks = fixed_point.page_rank(edges, 0.85).orderBy("node").toArrow()
+    np.testing.assert_allclose(ranks["score"], exact / exact.sum(), rtol=1e-6)
+    assert sum(count > size for count in links_read) <= 5
+
+
 @pytest.fixture
 def mixed_baskets(chance):
     small = [chance.sample(range(25), chance.randrange(1, 5)) for _ in range(60)]

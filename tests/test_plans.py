@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from shopmill.operators import fixed_point
 from shopmill.operators.joins import lookup
 from shopmill.operators.pieces import PIECE_ROWS_SETTING
+from shopmill.plans.behaviour import navigation, sessions
 from shopmill.plans.behaviour import queries as behaviour
-from shopmill.plans.behaviour import sessions
 from shopmill.plans.crawl import extraction, records
 from shopmill.plans.crawl import queries as crawl
 from shopmill.plans.crawl.steps import pending_pairs
@@ -16,6 +17,7 @@ from shopmill.plans.documents import load
 from shopmill.plans.sales import queries as sales
 from shopmill.plans.warehouse.queries import derive_fact
 from shopmill.session import session_settings
+from shopmill.sources.scratch import materialise
 from shopmill.sources.tables import read_table
 
 NOTHING_IS_SMALL = {
@@ -102,3 +104,33 @@ def test_gateway_with_a_third_of_the_events_is_spread_over_the_tasks(spark, paus
         tasks = steps.groupBy(F.spark_partition_id()).agg(F.count("previous")).collect()
     assert sum(count for _, count in tasks) == 90_000 - 9_001
     assert max(count for _, count in tasks) < 90_000 / 16
+
+
+def test_moves_read_only_the_visitor_and_time_of_other_events(spark, sample_dir, plan_of):
+    moves = navigation.product_moves(read_table(spark, sample_dir, "shop_events"))
+    scans = re.findall(r"PushedFilters: (.*)\nReadSchema: (.*)", plan_of(moves, "formatted"))
+    of_all_types = [columns for filters, columns in scans if "view_product_detail" not in filters]
+    assert of_all_types == ["struct<time_stamp:timestamp_ntz,ip:string>"]
+
+
+def finished_pass(spark):
+    """One pass over a graph in which a third of the links leave one hub."""
+    ends = "if(id % 3 = 0, 0, id % 1000) AS source", "pmod(xxhash64(id), 1000) AS target"
+    links = spark.range(60_000, numPartitions=4).selectExpr(*ends, "1e-3 AS weight", "1D AS base")
+    values = materialise(spark.range(1_000).selectExpr("id AS node", "1D AS value"))
+    links = materialise(links)
+    stepped = fixed_point._one_pass(links, fixed_point._from_node(links), values)
+    assert len(stepped.collect()) == 1_000
+    return stepped
+
+
+def test_a_graph_step_takes_one_shuffle_and_neither_sorts_nor_broadcasts(spark, plan_of):
+    plan, _ = plan_of(finished_pass(spark)).split("Initial Plan")
+    assert plan.count("- Exchange") == 2 + fixed_point._STEPS_PER_PASS
+    assert not re.search("Sort|Broadcast", plan)
+
+
+def test_the_links_of_a_hub_are_split(spark, plan_of):
+    few_tasks = {"spark.sql.adaptive.coalescePartitions.enabled": "true"}
+    with session_settings(spark, NOTHING_IS_SMALL | few_tasks | {PIECE_ROWS_SETTING: "1000"}):
+        assert "skew=true" in plan_of(finished_pass(spark))
