@@ -1,5 +1,6 @@
 """One Spark session and the folders of raw tables that the tests run on."""
 
+import logging
 import os
 
 import pytest
@@ -23,6 +24,15 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def log_level():
+    """The command line sets the library's log level, which must not reach later tests."""
+    log = logging.getLogger("shopmill")
+    level = log.level
+    yield
+    log.setLevel(level)
+
+
 @pytest.fixture(scope="session")
 def samples():
     """The folder that holds the samples."""

@@ -2,12 +2,11 @@
 
 import math
 from functools import cache
+from pathlib import Path
 
 import duckdb
 import pytest
 
-from tests.support.tables import SCHEMAS
-
 
 def rows_of(frame):
     """A DataFrame as a list of dicts."""
@@ -47,8 +46,8 @@ def query_cases(*pairs):
 @cache
 def _database(data_dir):
     database = duckdb.connect()
-    for name in SCHEMAS:
-        database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
+    for table in Path(data_dir).glob("*.parquet"):
+        database.execute(f"CREATE VIEW {table.stem} AS FROM '{table}'")
     return database
 
 
