@@ -91,5 +91,6 @@ def build_catalog(
     if older_files is not None:
         kept = older_files.join(files.select("file_name"), "file_name", "left_anti")
         files = files.unionByName(kept.withColumn("from_run", F.lit(False)))
-    load = append_records(files, f"{scratch_folder(responses.sparkSession)}/records")
+    record_table = f"{scratch_folder(responses.sparkSession)}/records"
+    load = append_records(files, record_table, store_unreadable=True)
     return CatalogReport(crawl, load, write_products(load.table, location, prefer_payload))

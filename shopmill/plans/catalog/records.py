@@ -40,16 +40,24 @@ def with_field_count(records: DataFrame) -> DataFrame:
     return records.withColumn("field_count", F.size(field_names("record")).cast("long"))
 
 
-def append_records(files: DataFrame, location: str) -> LoadReport:
-    """Append every readable record to the table of crawled records, without deduplicating."""
+def append_records(files: DataFrame, location: str, store_unreadable: bool = False) -> LoadReport:
+    """Append every readable record to the table of crawled records, without deduplicating.
+
+    With `store_unreadable`, each bad file leaves a row without a record at `location`, so that
+    listing those files parses nothing again. The report's `table` leaves these rows out.
+    """
     parsed = _parsed(files)
     counted, counts = observed(
         parsed,
         records_loaded=F.coalesce(F.sum(F.array_size("records")), F.lit(0)),
         files_skipped=F.count_if(F.isnull("records")),
     )
-    table = write_table(_one_row_per_record(counted), location, mode="append")
-    unreadable = parsed.where(F.isnull("records")).select("file_name")
+    table = write_table(_one_row_per_record(counted, store_unreadable), location, mode="append")
+    if store_unreadable:
+        unreadable = table.where(F.isnull("record_index")).select("file_name")
+        table = table.where(F.isnotnull("record_index"))
+    else:
+        unreadable = parsed.where(F.isnull("records")).select("file_name")
     report = LoadReport(**counts.get, table=table, unreadable_files=unreadable)
     log.info("Loaded %d records; skipped %d bad files", report.records_loaded, report.files_skipped)
     return report
@@ -60,9 +68,13 @@ def _parsed(files: DataFrame) -> DataFrame:
     return with_costly_column(wanted, "records", json_records("file_text")).drop("file_text")
 
 
-def _one_row_per_record(parsed: DataFrame) -> DataFrame:
+def _one_row_per_record(parsed: DataFrame, keep_unreadable: bool = False) -> DataFrame:
+    explode = F.posexplode_outer if keep_unreadable else F.posexplode
+    if keep_unreadable:
+        # An empty array is readable, so it must leave no row.
+        parsed = parsed.where("records IS NULL OR array_size(records) > 0")
     records = (
-        parsed.select("*", F.posexplode("records").alias("record_index", "record"))
+        parsed.select("*", explode("records").alias("record_index", "record"))
         .withColumn("record_index", F.col("record_index").cast("long"))
         .drop("records")
     )

@@ -3,7 +3,7 @@
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopmill.functions.numbers import sum_or_zero
@@ -21,6 +21,9 @@ from shopmill.plans.warehouse.rules import STANDARD, Rules
 from shopmill.sources.files import write_csv, write_table
 from shopmill.sources.tables import read_for_parsing, read_table
 
+# A core table holds the distinct rows of its staging view, so the two have the same products.
+_SAME_PRODUCTS = build.STORED_VIEWS | {"stg_fact_sales_order": "fact_sales_order"}
+
 
 @dataclass(frozen=True)
 class Refresh:
@@ -31,10 +34,15 @@ class Refresh:
 
     def summary(self) -> DataFrame:
         """Each dataset's rows, products, revenue and failures; null where it has no such thing."""
-        figures = reduce(DataFrame.union, (_figures(*entry) for entry in self.datasets.items()))
+        figures = reduce(DataFrame.union, map(self._figures_of, self.datasets))
         per_model = self.checks.results.groupBy(F.col("model").alias("dataset"))
         return figures.join(per_model.agg(F.sum("failures").alias("failures")), "dataset", "left")
 
+    def _figures_of(self, name: str) -> DataFrame:
+        known = self.checks.totals.get(name, {})
+        source = _SAME_PRODUCTS.get(name, name) if known else name
+        return _figures(name, self.datasets[source], known)
+
 
 def refresh_shop(
     data_dir: str,
@@ -75,7 +83,8 @@ def refresh_shop(
         "page_records": catalog.load.table,
         "raw_products": raw.raw_products,
     }
-    return Refresh(datasets, quality.check_warehouse(warehouse))
+    checks = quality.check_warehouse(warehouse, copies=build.STORED_VIEWS, totals_of=_totals)
+    return Refresh(datasets, checks)
 
 
 def _all_events(spark: SparkSession, data_dir: str, export_location: str) -> DataFrame:
@@ -86,13 +95,22 @@ def _all_events(spark: SparkSession, data_dir: str, export_location: str) -> Dat
     return read_table(spark, data_dir, "shop_events").select(loaded.columns).union(loaded)
 
 
-def _figures(name: str, rows: DataFrame) -> DataFrame:
+def _totals(rows: DataFrame) -> dict[str, Column]:
+    totals = {"row_count": F.count("*")}
+    if "line_total_usd" in rows.columns:
+        totals["revenue_usd"] = sum_or_zero("line_total_usd")
+    return totals
+
+
+def _figures(name: str, rows: DataFrame, known: dict[str, float]) -> DataFrame:
+    """One row of the summary. If the totals are `known`, the rows are read only for products."""
     keys = [key for key in ("product_key", "product_id") if key in rows.columns]
     distinct_products = F.count_distinct(keys[0]) if keys else F.lit(None)
-    revenue = sum_or_zero("line_total_usd") if "line_total_usd" in rows.columns else F.lit(None)
-    return rows.agg(
+    totals = {total: F.lit(value) for total, value in known.items()} or _totals(rows)
+    source = rows if keys or not known else rows.sparkSession.range(0, 1, 1, 1)
+    return source.select(
         F.lit(name).alias("dataset"),
-        F.count("*").alias("row_count"),
+        totals["row_count"].cast("long").alias("row_count"),
         distinct_products.cast("long").alias("products"),
-        revenue.cast("double").alias("revenue_usd"),
+        totals.get("revenue_usd", F.lit(None)).cast("double").alias("revenue_usd"),
     )

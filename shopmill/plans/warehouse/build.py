@@ -19,6 +19,14 @@ from shopmill.sources.filesystem import partition_columns
 from shopmill.sources.schemas import RAW_SCHEMAS
 from shopmill.sources.tables import read_collection
 
+# The staging views that a build stores row for row, each with the table that it becomes.
+STORED_VIEWS = {
+    "stg_date": "dim_date",
+    "stg_ip_location": "dim_ip_location",
+    "stg_products": "dim_products",
+    "stg_user": "dim_user",
+}
+
 
 @dataclass(frozen=True)
 class RawTables:
@@ -84,14 +92,8 @@ def build_warehouse(
     """
     staging = publish_staging(raw, warehouse, rules)
     sales = fact.fact_sales_order(raw.shop_events, raw.ip_locations, raw.exchange_rates, rules)
-    core = _publish_tables(
-        warehouse,
-        fact_sales_order=sales,
-        dim_date=staging["stg_date"],
-        dim_ip_location=staging["stg_ip_location"],
-        dim_products=staging["stg_products"],
-        dim_user=staging["stg_user"],
-    )
+    dimensions = {table: staging[view] for view, table in STORED_VIEWS.items()}
+    core = _publish_tables(warehouse, fact_sales_order=sales, **dimensions)
     sales, products = core["fact_sales_order"], core["dim_products"]
     reports = _publish_tables(
         warehouse,

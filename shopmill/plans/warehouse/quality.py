@@ -1,7 +1,7 @@
 """Declared checks on the published models."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -48,50 +48,70 @@ DECLARED_CHECKS = {
     "product_top_ten": Checks(),
 }
 
+RESULT_COLUMNS = ("model", "column_name", "check_name", "failures")
 FAILURE_COLUMNS = ("model", "column_name", "check_name", "failing_value", "occurrences")
 
 
 @dataclass(frozen=True)
 class QualityReport:
-    """`results` holds `(model, column_name, check_name, failures)` for every declared check."""
+    """The `RESULT_COLUMNS` of every declared check, and by model any `totals` taken on the way."""
 
     results: DataFrame
     passed: bool
+    totals: dict[str, dict[str, float]]
 
 
-def run_checks(model: str, rows: DataFrame, checks: Checks) -> DataFrame:
+def run_checks(model: str, rows: DataFrame, checks: Checks, **totals: Column) -> DataFrame:
     """Run all checks of one model in a single pass, giving a row per check.
 
     `not_null` counts rows; `unique` counts the non-null values that occur more than once.
+    `totals` are counts or sums that the same pass takes and puts beside every check.
     """
     required = [name for name in rows.columns if name not in checks.nullable]
     failures = {(name, "not_null"): F.count_if(F.isnull(name)) for name in required}
+    sums = [total.alias(name) for name, total in totals.items()]
     if checks.unique:
-        per_value = [count.alias(f"{name}_nulls") for (name, _), count in failures.items()]
+        per_value = [count.alias(f"{name}_nulls") for (name, _), count in failures.items()] + sums
         rows = rows.groupBy(checks.unique).agg(F.count(checks.unique).alias("_uses"), *per_value)
         failures = {(name, "not_null"): sum_or_zero(f"{name}_nulls") for name in required}
         failures[checks.unique, "unique"] = F.count_if(F.col("_uses") > 1)
+        sums = [sum_or_zero(name).alias(name) for name in totals]
     results = (F.struct(*map(F.lit, check), count) for check, count in failures.items())
-    listed = rows.agg(F.array(*results).alias("results")).select(F.lit(model), F.inline("results"))
-    return listed.toDF("model", "column_name", "check_name", "failures")
+    overall = rows.agg(F.array(*results).alias("results"), *sums)
+    return overall.select(F.lit(model), F.inline("results"), *totals).toDF(*RESULT_COLUMNS, *totals)
 
 
-def check_warehouse(warehouse: Warehouse) -> QualityReport:
+def check_warehouse(
+    warehouse: Warehouse,
+    copies: Mapping[str, str] | None = None,
+    totals_of: Callable[[DataFrame], dict[str, Column]] = lambda rows: {},
+) -> QualityReport:
     """Run every declared check on a built warehouse, whether or not others fail.
 
     Under the standard rules `sales_hash_key` is expected to repeat: an order that is sent again,
     a symbol with several rates and an address with two places each add rows with the same key.
+
+    `copies` maps a view to a table known to hold its current rows, which is read in its place.
+    `totals_of` gives the counts or sums to take of a model's rows while they are checked.
     """
 
-    def results_of(model: str) -> pa.Table:
-        return run_checks(model, warehouse.read(model), DECLARED_CHECKS[model]).toArrow()
+    def results_of(model: str) -> tuple[pa.Table, dict[str, float]]:
+        rows = warehouse.read((copies or {}).get(model, model))
+        wanted = totals_of(rows)
+        found = run_checks(model, rows, DECLARED_CHECKS[model], **wanted).toArrow()
+        return found.select(RESULT_COLUMNS), {name: found[name][0].as_py() for name in wanted}
 
     per_model = (partial(results_of, model) for model in DECLARED_CHECKS)
-    results = pa.concat_tables(run_together(warehouse.spark, per_model), promote_options="default")
+    tables, totals = zip(*run_together(warehouse.spark, per_model))
+    results = pa.concat_tables(tables, promote_options="default")
     failed = [result for result in results.to_pylist() if result["failures"]]
     for result in failed:
         log.warning("%(model)s.%(column_name)s fails %(check_name)s %(failures)d times", result)
-    return QualityReport(warehouse.spark.createDataFrame(results), passed=not failed)
+    return QualityReport(
+        warehouse.spark.createDataFrame(results),
+        passed=not failed,
+        totals=dict(zip(DECLARED_CHECKS, totals)),
+    )
 
 
 def failing_rows(model: str, rows: DataFrame, checks: Checks) -> DataFrame:

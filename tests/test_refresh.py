@@ -4,14 +4,19 @@ import json
 
 import pytest
 
+from shopmill.plans.catalog.products import build_catalog
+from shopmill.plans.crawl.frontier import Frontier
+from shopmill.plans.crawl.run import CrawlStore
 from shopmill.plans.crawl.sql import PENDING_PAIRS
 from shopmill.plans.discovery import sql as discovery_sql
 from shopmill.plans.refresh.run import refresh_shop
-from shopmill.plans.warehouse import build, sql
+from shopmill.plans.warehouse import build, quality, sql
 from shopmill.plans.warehouse.publishing import Warehouse
+from shopmill.session import session_settings
+from shopmill.sources.tables import read_table
 from tests.support import plain_json as plain
 from tests.support import plain_pages
-from tests.support.compare import rows_of, sql_rows
+from tests.support.compare import assert_matches_sql, assert_rows, rows_of, sql_rows
 from tests.support.tables import SCHEMAS, lines_in, read_rows, write_tables
 
 
@@ -59,5 +64,67 @@ def test_a_stopped_refresh_ends_like_the_plain_chain(spark, data_dir, tmp_path,
     sales, fact = sql_rows(built, sql.FACT_SALES_ORDER), summary["fact_sales_order"]
     assert fact["products"] == len({sale["product_key"] for sale in sales})
     assert fact["revenue_usd"] == pytest.approx(sum(sale["line_total_usd"] or 0 for sale in sales))
+    assert_matches_sql(refresh.checks.results, built, sql.QUALITY_REPORT)
     assert summary["hosts"]["products"] is summary["hosts"]["revenue_usd"] is None
     assert any(len(file) > 1 for file in lines_in(tmp_path / "run" / "unreadable_files"))
+
+
+def counted_by_hand(name, dataset):
+    rows = rows_of(dataset)
+    products = revenue = None
+    for key in {"product_key", "product_id"}.intersection(dataset.columns):
+        products = len({row[key] for row in rows} - {None})
+    if "line_total_usd" in dataset.columns:
+        revenue = sum(row["line_total_usd"] or 0 for row in rows)
+    return name, len(rows), products, revenue
+
+
+@pytest.mark.parametrize("empty", [False, True], ids=["odd rows", "no rows"])
+def test_no_view_is_computed_twice(spark, odd_dir, tmp_path, monkeypatch, capsys, empty):
+    raw = write_tables(tmp_path / "raw") if empty else odd_dir
+    run_checks, from_events = quality.run_checks, []
+
+    def watched(model, rows, checks, **totals):
+        if any("shop_events.parquet" in file for file in rows.inputFiles()):
+            from_events.append(model)
+        return run_checks(model, rows, checks, **totals)
+
+    monkeypatch.setattr(quality, "run_checks", watched)
+    with Warehouse.in_scratch(spark) as warehouse:
+        refresh = refresh_shop(raw, f"{tmp_path}/run", warehouse)
+
+    expected = [counted_by_hand(*entry) for entry in refresh.datasets.items()]
+    assert_rows(refresh.summary().drop("failures"), expected)
+    assert from_events == ["stg_fact_sales_order"]
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        refresh.summary().explain()
+    # The one scan that is left counts the products of the event log itself.
+    assert capsys.readouterr().out.count("shop_events.parquet") == 1
+
+
+def test_unreadable_files_are_listed_without_parsing_again(spark, tmp_path):
+    # These files are made up for the test, and some are corrupted on purpose.
+    files = [
+        ("two.json", '[{"product_id": 1}, {"product_id": 1}]'),
+        ("bare.json", "{}"),
+        ("none.json", "[]"),
+        *[("cut.json", '{"product_id": ')] * 2,
+        ("blank.json", ""),
+        ("null.json", None),
+        ("notes.txt", "{"),
+        (None, "{"),
+    ]
+    raw = write_tables(tmp_path / "raw", page_files=files)
+    load = build_catalog(
+        Frontier.from_tables(spark, raw),
+        read_table(spark, raw, "page_responses"),
+        CrawlStore.at(spark, f"{tmp_path}/crawl"),
+        f"{tmp_path}/products",
+        read_table(spark, raw, "page_files"),
+    ).load
+
+    assert (load.records_loaded, load.files_skipped) == (3, 4)
+    loaded = load.table.select("file_name", "record_index", "product_id")
+    assert_rows(loaded, [("two.json", 0, "1"), ("two.json", 1, "1"), ("bare.json", 0, None)])
+    assert_rows(load.unreadable_files, [*[("cut.json",)] * 2, ("blank.json",), ("null.json",)])
+    assert not any("page_files" in file for file in load.unreadable_files.inputFiles())
