@@ -1,7 +1,8 @@
 """Choosing rows per key. All of these reduce on the map side, so a hot key never gathers."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,13 +34,18 @@ def top_per_key(
     return ranked.where(F.col(rank) <= count).withColumn(rank, F.col(rank).cast("long"))
 
 
-def distinct_rows(rows: DataFrame) -> DataFrame:
+def distinct_rows(rows: DataFrame, mostly_unique: bool = False) -> DataFrame:
     """Drop repeated rows from a table or a stream.
 
     A table's `distinct` starts on the map side, but a stream's would send all copies of a row to
     one task. So a stream's copies are first dropped within several salted groups.
+
+    That would shuffle and store `mostly_unique` rows twice. Their copies are first dropped where
+    they are read instead, which needs columns that are not nested.
     """
-    if rows.isStreaming:
+    if rows.isStreaming and mostly_unique:
+        rows = _without_nearby_copies(rows)
+    elif rows.isStreaming:
         salted = rows.withColumn("_salt", F.spark_partition_id() % _STREAM_SALTS)
         rows = salted.distinct().drop("_salt")
     return rows.distinct()
@@ -56,6 +62,17 @@ def drop_conflicting_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return counted.where("_rows = 1").drop("_rows")
 
 
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """The distinct rows of each Arrow batch. This takes no shuffle, no state and bounded memory."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def _one_per_key(
     pick: Callable[[Column, Column], Column],
     rows: DataFrame,

@@ -42,7 +42,8 @@ def count_hourly_traffic(events: DataFrame, output: Output) -> LiveTable:
             non_empty("ip").alias("visitor"),
         )
         .unpivot(keys, ["event", "visitor"], "kind", "mark")
-        .where(F.isnotnull("mark"))
+        .where(F.isnotnull("mark")),
+        mostly_unique=True,
     )
     counts = marks.groupBy(*keys).agg(
         F.count_if(F.col("kind") == "event").alias("event_count"),

@@ -17,7 +17,7 @@ from shopmill.streaming import behaviour, crawl, queries, sql, warehouse
 from shopmill.streaming.outputs import Output
 from tests.support import plain_json, plain_pages
 from tests.support.compare import assert_matches_sql, assert_rows, query_cases
-from tests.support.tables import arrow_table, event, read_rows
+from tests.support.tables import START, arrow_table, event, read_rows
 
 
 @query_cases(
@@ -187,3 +187,46 @@ def test_a_late_event_rewrites_only_the_session_that_it_changes(spark, tmp_path)
     assert feed.deliver(late).count() == 21
     written = spark.read.parquet(str(max(tmp_path.glob("output/table/0*"))))
     assert_rows(written.select("ip", "event_count"), [("a", 2), ("a", 1), ("b", 2)])
+
+
+def test_traffic_marks_are_shuffled_once_and_a_burst_is_reduced_first(spark, tmp_path):
+    burst = [event("search") for _ in range(1_000)]
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(arrow_table("shop_events", burst), tmp_path / "inbox/0.parquet")
+    settings = {
+        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "200",
+    }
+    with session_settings(spark, settings):
+        events = stream_files(spark, f"{tmp_path}/inbox", "shop_events")
+        live = behaviour.count_hourly_traffic(events, Output(f"{tmp_path}/output"))
+    assert_rows(live.result(), [(START, "search", 1_000, 1)])
+
+    operators = live.query.recentProgress[0].stateOperators
+    (marks,) = (operator for operator in operators if operator.operatorName == "dedupe")
+    # Of the visitor's thousand marks, one for each of the ten Arrow batches is shuffled.
+    assert marks.customMetrics["numDroppedDuplicateRows"] == 9
+
+
+def test_traffic_of_repeated_and_incomplete_events(spark, tmp_path):
+    first, unnamed = event("search", ip="a"), event("search", ip="b", _id=None)
+    rows = [
+        *[first, unnamed] * 2,
+        event("search", 3_600, "a", _id=first["_id"]),
+        event("search", time_stamp=None),
+        event("search", ip=first["_id"]),
+        event(None, ip=None),
+        event("Unknown", ip=""),
+        event("", ip=" "),
+        event("checkout", ip=None, _id=None),
+    ]
+    expected = [
+        (START, "search", 2, 3),
+        (START.replace(hour=1), "search", 1, 1),
+        (START, "Unknown", 2, 0),
+        (START, "", 1, 1),
+    ]
+    feed = Feed(spark, tmp_path, "shop_events", behaviour.count_hourly_traffic)
+    assert_rows(feed.deliver([]), [])
+    assert_rows(feed.deliver(rows), expected)
+    assert_rows(feed.deliver(rows[::-1]), expected)
