archive_event_log: drop copies and file events in one shuffle

Symptom: Whole event rows were shuffled twice, by id to drop redelivered copies and again by day and type for the write.
Evidence: On 1.8M events (0.06 GB) the two shuffles wrote 224 and 199 MB, 423 MB written and read in all, at 893 CPU seconds a GB and with up to 92 MB in a task.
Fix: The pass that counts rows per day and type now runs first and cuts the folders into tasks of equal size, where one sort drops copies and orders the files. It also finds ids with very many or disagreeing rows, which alone are still reduced by id. EventArchive.replace returns those counts and account_for takes them.
Effect: at 1 GB of input CPU 579 -> 585 s, shuffle 4.60 -> 2.23 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.11 GB, longest task 14 -> 8 s, peak JVM execution memory of a task 570 -> 201 MB; at 6 GB of input CPU 2338 -> 1923 s, shuffle 27.86 -> 13.37 GB, spill 10.40 -> 10.09 GB, read 6.49 -> 6.19 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 940 -> 1040 MB; with hot keys, at 1 GB of input CPU 597 -> 529 s, shuffle 4.58 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.11 GB, longest task 13 -> 7 s, peak JVM execution memory of a task 570 -> 201 MB.

@@ -3,17 +3,25 @@
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopmill.functions.numbers import sum_or_zero
+from shopmill.session import shuffle_partitions
 from shopmill.sources.files import write_table
 from shopmill.sources.schemas import RAW_SCHEMAS
+from shopmill.sources.scratch import materialise
 
 # Types are filed by a hash, because a folder's name cannot tell an empty type from a missing one,
 # and because misspelt types would each get folders of their own.
 TYPE_BUCKETS = 16
 
+# Fewer rows in a task would cut folders into tiny files, and more would make its sort spill.
+MIN_TASK_ROWS, MAX_TASK_ROWS = 10_000, 500_000
+
+# An event with more copies than this loses them before they can crowd one task.
+MANY_COPIES = 1_000
+
 _FOLDERS = ("event_date", "type_bucket")
 
 
@@ -24,18 +32,23 @@ class EventArchive:
     spark: SparkSession
     location: str
 
-    def replace(self, events: DataFrame) -> None:
+    def replace(self, events: DataFrame) -> DataFrame:
         """Store each `_id` once, in place of the earlier log. A stopped write is simply rerun.
 
-        Events without an id cannot be told to be copies, so they all stay.
+        Events without an id cannot be told to be copies, so they all stay. Returns the `count` of
+        the rows received, copies included, for each `group` of a day and a type.
         """
-        once = events.where("_id IS NOT NULL").dropDuplicates(["_id"])
-        filed = once.unionByName(events.where("_id IS NULL")).withColumns(
+        received, unusual_ids = _take_stock(events)
+        filed = _with_one_row_for(events, unusual_ids).withColumns(
             {"event_date": F.to_date("time_stamp"), "type_bucket": _bucket(F.col("collection"))}
         )
-        # Rebalancing splits a busy folder over many tasks and keeps a quiet one in one file.
-        arranged = filed.hint("rebalance", *_FOLDERS).sortWithinPartitions(*_FOLDERS, "collection")
+        # Copies share a folder and a task, so one shuffle and one sort both drop and file them.
+        same_event = Window.partitionBy(*_FOLDERS, "collection", "_id", "_task").orderBy(F.lit(0))
+        numbered = _deal_out(filed, received).withColumn("_copy", F.row_number().over(same_event))
+        once = numbered.where("_copy = 1 OR _id IS NULL").select(filed.columns)
+        arranged = once.sortWithinPartitions(*_FOLDERS, "collection")
         write_table(arranged, self.location, partition_by=_FOLDERS)
+        return received
 
     def read(self, day: date | None = None, event_type: str | None = None) -> DataFrame:
         """The stored events, or only those of a day or a type. Other folders are not opened."""
@@ -49,19 +62,74 @@ class EventArchive:
         return events.drop(*_FOLDERS)
 
 
-def account_for(source: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per day and type: the stored events, the copies dropped, their ids' range and cart items."""
-    group = F.struct(F.to_date("time_stamp").alias("event_date"), "collection").alias("group")
-    kept = stored.groupBy(group).agg(
+def account_for(received: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per day and type: the stored events, the copies dropped, their ids' range and cart items.
+
+    `received` holds the counts that `EventArchive.replace` returned.
+    """
+    kept = stored.groupBy(_group()).agg(
         F.count("*").alias("event_count"),
         F.min("_id").alias("first_id"),
         F.max("_id").alias("last_id"),
         sum_or_zero(F.array_size("cart_products")).alias("cart_items"),
     )
     dropped = (F.col("count") - F.col("event_count")).alias("copies_dropped")
-    compared = kept.join(source.groupBy(group).count(), "group")
+    compared = kept.join(received, "group")
     return compared.select("group.*", "event_count", dropped, "first_id", "last_id", "cart_items")
 
 
+def _take_stock(events: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `count` of rows per `group`, and the `id_hash` of unusual ids, from three columns.
+
+    An id is unusual if it has very many copies, or if its rows differ in day or type.
+    """
+    keys = events.select(_group(), _id_hash(), F.xxhash64(_group()).alias("group_hash"))
+    counts = keys.groupingSets([["group"], ["id_hash"]], "group", "id_hash").agg(
+        F.count("*").alias("count"), (F.min("group_hash") != F.max("group_hash")).alias("differs")
+    )
+    unusual = F.isnotnull("id_hash") & (F.col("differs") | (F.col("count") > MANY_COPIES))
+    stock = materialise(counts.where(F.isnotnull("group") | unusual))
+    return stock.select("group", "count").dropna(), stock.select("id_hash").dropna()
+
+
+def _with_one_row_for(events: DataFrame, ids: DataFrame) -> DataFrame:
+    """The events, with one row left of each id whose `id_hash` is listed."""
+    if ids.isEmpty():
+        return events
+    listed = _id_hash() == F.col("id_hash")
+    once = events.join(ids, listed, "left_semi").dropDuplicates(["_id"])
+    return events.join(ids, listed, "left_anti").unionByName(once)
+
+
+def _deal_out(filed: DataFrame, received: DataFrame) -> DataFrame:
+    """Line the folders up and cut them into tasks of equal size, numbered in `_task`.
+
+    A busy folder is thus split by id over many tasks, and quiet ones share one. Range partitioning
+    would do the same, but only after reading all events once more for its sample.
+    """
+    (total,) = received.agg(sum_or_zero("count")).first()
+    share = total // shuffle_partitions(filed.sparkSession) + 1
+    task_rows = min(max(share, MIN_TASK_ROWS), MAX_TASK_ROWS)
+
+    folder = F.struct("group.event_date", _bucket(F.col("group.collection")).alias("type_bucket"))
+    sizes = received.groupBy(folder.alias("folder")).agg(F.sum("count").alias("rows"))
+    starts = sizes.withColumn("start", F.sum("rows").over(Window.orderBy("folder")) - F.col("rows"))
+    # There are at most `TYPE_BUCKETS` folders a day, however many events there are.
+    placed = filed.join(F.broadcast(starts), F.struct(*_FOLDERS) == F.col("folder"), "left")
+
+    spread = F.coalesce(_id_hash(), F.xxhash64("time_stamp", F.spark_partition_id()))
+    position = F.col("start") + F.pmod(spread, F.col("rows"))
+    tasks = placed.select(*filed.columns, (position / task_rows).cast("int").alias("_task"))
+    return tasks.repartitionById(total // task_rows + 1, "_task")
+
+
+def _group() -> Column:
+    return F.struct(F.to_date("time_stamp").alias("event_date"), "collection").alias("group")
+
+
+def _id_hash() -> Column:
+    return F.when(F.isnotnull("_id"), F.xxhash64("_id")).alias("id_hash")
+
+
 def _bucket(event_type: Column) -> Column:
     return F.pmod(F.hash(event_type), F.lit(TYPE_BUCKETS))

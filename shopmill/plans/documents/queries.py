@@ -57,8 +57,8 @@ def archive_event_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each event once, by day and type, and account for what was stored and dropped."""
     events = read_table(spark, data_dir, "shop_events")
     stored = archive.EventArchive(spark, f"{scratch_folder(spark)}/events")
-    stored.replace(events)
-    return archive.account_for(events, stored.read())
+    received = stored.replace(events)
+    return archive.account_for(received, stored.read())
 
 
 def compact_jsonl(spark: SparkSession, data_dir: str, prefix: str = DUMP_PREFIX) -> DataFrame:
